@@ -36,6 +36,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:

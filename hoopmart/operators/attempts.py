@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.scalars import period_number
+from hoopmart.functions.scalars import MICROS_PER_SECOND, period_number
 from hoopmart.model import CAREER_SET
 from hoopmart.operators.fetch import TRANSIENT_STATUSES, Answer
 from hoopmart.operators.frames import aggregate, first_per_group, last_per_key, lookup
-from hoopmart.operators.ordered import sum_of, with_preceding
+from hoopmart.operators.ordered import latest_of, sum_of, with_preceding
 from hoopmart.operators.payloads import inspect_payloads
 from hoopmart.runtime import materialize
 
@@ -77,6 +77,21 @@ def blocked_episodes(attempts: DataFrame) -> DataFrame:
     ).drop("episode")
 
 
+def recovery_after_retries(attempts: DataFrame) -> DataFrame:
+    """Per status and number of calls so far: how often another call followed, and how often that one succeeded."""
+    calls = attempts.selectExpr(*REQUEST, "attempt_id", "sent_at", "http_status").distinct()
+    followed = with_preceding(
+        calls, REQUEST, ["attempt_id"], calls_so_far=sum_of("1L"), earlier=latest_of("struct(http_status, sent_at)")
+    )
+    return aggregate(
+        followed.where("earlier IS NOT NULL"),
+        ["earlier.http_status AS after_status", "calls_so_far"],
+        "count(*) AS retries",
+        "count_if(http_status BETWEEN 200 AND 299) AS recovered",
+        f"avg(unix_micros(sent_at) - unix_micros(earlier.sent_at)) / {MICROS_PER_SECOND} AS mean_gap_seconds",
+    )
+
+
 def hourly_health(calls: DataFrame) -> DataFrame:
     """Errors and latency of distinct calls over one-hour windows that start every UTC quarter hour."""
     windows = aggregate(

@@ -1,8 +1,4 @@
-"""Key, relationship and reconciliation checks for any set of declared tables.
-
-Nearly all of them come from one grouping, ``key_counts``. It is aggregated in each task before it is
-shuffled, so hot and repeated keys cost nothing extra, and it holds null equal to null.
-"""
+"""Key, relationship and reconciliation checks for any set of declared tables."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,86 +6,53 @@ from pyspark.sql import DataFrame
 
 from hoopmart.errors import DataQualityError
 from hoopmart.functions.scalars import any_null, text_literal
-from hoopmart.model import ForeignKey, Table
-from hoopmart.operators.frames import aggregate, stack
+from hoopmart.model import Table
+from hoopmart.operators.frames import aggregate
+from hoopmart.operators.tallies import Comparison, Keys, compare_keys
 
 # For each check of a table's key: when it passes, the wording of its detail, and the numbers in that.
 _KEY_CHECKS = {
-    "row_count": ("source_rows = stored_rows", "expected=%d, actual=%d", "source_rows, stored_rows"),
-    "duplicate_keys": ("duplicate_key_groups = 0", "duplicate_key_groups=%d", "duplicate_key_groups"),
+    "row_count": ("other_rows = own_rows", "expected=%d, actual=%d", "other_rows, own_rows"),
+    "duplicate_keys": ("repeated_keys = 0", "duplicate_key_groups=%d", "repeated_keys"),
     "null_keys": ("null_key_rows = 0", "null_key_rows=%d", "null_key_rows"),
-    "source_key_reconciliation": ("missing + extra = 0", "missing_in_db=%d, extra_in_db=%d", "missing, extra"),
+    "source_key_reconciliation": (
+        "only_other_keys + only_own_keys = 0",
+        "missing_in_db=%d, extra_in_db=%d",
+        "only_other_keys, only_own_keys",
+    ),
 }
 _CHECKS_WITHOUT_SOURCE = ("duplicate_keys", "null_keys")
 
 
-def key_counts(key: Sequence[str], stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """One row per distinct key, with its number of ``stored_rows`` and of ``source_rows``."""
-    columns = [f"`{column}`" for column in key]
-    sides = [stored.selectExpr(*columns, "true AS _stored")]
-    if source is not None:
-        sides.append(source.selectExpr(*columns, "false AS _stored"))
-    return aggregate(stack(sides), columns, "count_if(_stored) AS stored_rows", "count_if(NOT _stored) AS source_rows")
-
-
-def key_profile(key: Sequence[str], stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """One row of counts that describe a table's keys, and how they differ from its source's."""
-    return aggregate(
-        key_counts(key, stored, source),
-        [],
-        "coalesce(sum(stored_rows), 0) AS stored_rows",
-        "coalesce(sum(source_rows), 0) AS source_rows",
-        "count_if(stored_rows > 0) AS distinct_keys",
-        f"count_if(stored_rows > 0 AND NOT {any_null(key)}) AS complete_keys",
-        f"coalesce(sum(IF({any_null(key)}, stored_rows, 0)), 0) AS null_key_rows",
-        "count_if(stored_rows > 1) AS duplicate_key_groups",
-        "count_if(stored_rows = 0) AS missing",
-        "count_if(source_rows = 0) AS extra",
-    )
-
-
-def key_differences(key: Sequence[str], stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The keys that only one ``side`` has: ``missing_in_db`` or ``extra_in_db``."""
-    one_sided = key_counts(key, stored, source).where("stored_rows = 0 OR source_rows = 0")
-    return one_sided.selectExpr(*key, "IF(stored_rows = 0, 'missing_in_db', 'extra_in_db') AS side")
-
-
-def missing_parent_rows(child: DataFrame, foreign_key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """One row that counts the child rows without a parent. A null has none, unless it is allowed."""
-    counts = key_counts(
-        ["id"],
-        stored=child.selectExpr(f"`{foreign_key.column}` AS id"),
-        source=parent.selectExpr(f"`{foreign_key.parent_column}` AS id"),
-    )
-    is_orphan = f"IF(id IS NULL, {not foreign_key.nullable}, source_rows = 0)"
-    return aggregate(counts, [], f"coalesce(sum(IF({is_orphan}, stored_rows, 0)), 0) AS orphans")
-
-
 def quality_checks(
     tables: Sequence[Table], stored: Mapping[str, DataFrame], sources: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """The standard checks, as rows of ``check_no``, ``name``, ``passed`` and ``detail``.
 
-    A table with a key is checked for repeated and null keys, and with ``sources`` also for its row count and
-    its set of keys. Then comes one check per foreign key. ``stored`` and ``sources`` are by table name,
-    and ``stored`` includes the parents.
+    A table with a key is checked for repeated and null keys, and with ``sources`` also for its row count
+    and its set of keys. Then comes one check per foreign key, for which a null has no parent unless it is
+    allowed. ``stored`` and ``sources`` are by table name, and ``stored`` includes the parents.
     """
     kinds = tuple(_KEY_CHECKS) if sources else _CHECKS_WITHOUT_SOURCE
-    keyed, results = [table for table in tables if table.key], []
+    keyed, comparisons = [table for table in tables if table.key], []
     for place, table in enumerate(keyed, start=1):
-        profile = key_profile(table.key, stored[table.name], sources[table.name] if sources else None)
         checks = [
             _check(turn * len(keyed) + place, f"{table.name}.{kind}", *_KEY_CHECKS[kind])
             for turn, kind in enumerate(kinds)
         ]
-        results.append(_as_rows(profile, checks))
+        source = Keys(sources[table.name], table.key) if sources else None
+        comparisons.append(Comparison(Keys(stored[table.name], table.key), source, checks))
 
-    relationships = [(table, foreign_key) for table in tables for foreign_key in table.foreign_keys]
-    for number, (table, foreign_key) in enumerate(relationships, start=len(kinds) * len(keyed) + 1):
-        counted = missing_parent_rows(stored[table.name], foreign_key, stored[foreign_key.parent])
-        name = f"{table.name}.{foreign_key.column}_relationship"
-        results.append(_as_rows(counted, [_check(number, name, "orphans = 0", "missing_parent_rows=%d", "orphans")]))
-    return stack(results)
+    number = len(kinds) * len(keyed)
+    for table in tables:
+        for link in table.foreign_keys:
+            number += 1
+            orphans = "unmatched_rows" if link.nullable else "unmatched_rows + null_key_rows"
+            name = f"{table.name}.{link.column}_relationship"
+            check = _check(number, name, f"{orphans} = 0", "missing_parent_rows=%d", orphans)
+            child, parent = Keys(stored[table.name], [link.column]), Keys(stored[link.parent], [link.parent_column])
+            comparisons.append(Comparison(child, parent, [check]))
+    return compare_keys(comparisons)
 
 
 def column_checks(table: Table, rows: DataFrame) -> DataFrame:
@@ -108,7 +71,7 @@ def column_checks(table: Table, rows: DataFrame) -> DataFrame:
         _check(1, f"{table.name}.required_columns", "unfilled = 0", "unfilled_rows=%d", "unfilled"),
         _check(2, f"{table.name}.column_types", "misfits = 0", "misfit_rows=%d", "misfits"),
     ]
-    return _as_rows(counts, checks)
+    return counts.selectExpr(f"inline(array({', '.join(checks)}))")
 
 
 def require_columns(table: Table, rows: DataFrame) -> None:
@@ -134,7 +97,3 @@ def quality_gate(checks: DataFrame) -> None:
 def _check(number: int, name: str, passed: str, wording: str, numbers: str) -> str:
     detail = f"format_string('{wording}', {numbers})"
     return f"struct({number} AS check_no, {text_literal(name)} AS name, {passed} AS passed, {detail} AS detail)"
-
-
-def _as_rows(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
-    return counts.selectExpr(f"inline(array({', '.join(checks)}))")

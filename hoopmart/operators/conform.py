@@ -117,7 +117,7 @@ def _is_plain(result_set: ResultSet) -> str:
     numbers = {cell: kind for cell, kind in result_set.cells.items() if kind in NUMBER_KINDS}
     pattern = ",".join(PLAIN_SPELLING[kind] for kind in numbers.values())
     has_key = [f"NOT {has_no_value(cell, result_set.cells[cell])}" for cell in result_set.key]
-    texts = ", ".join(f"coalesce({cell}, '0')" for cell in numbers)
+    texts = ", ".join(f"coalesce({cell}, '0')" for cell in numbers) or "''"
     return " AND ".join([rf"concat_ws(',', {texts}) RLIKE r'\A{pattern}\z'", *has_key])
 
 

@@ -15,9 +15,10 @@ LISTING_AS_REPORTED = ("season", "run_league_id AS league_id", "request_key AS p
 
 
 def listings(roster_payloads: DataFrame) -> DataFrame:
-    """Each run's players as ``request_key``, with the place at which each was ``first_listed`` in a valid row."""
+    """Each run's players as ``request_key``, each with the place of its first valid row in source order."""
     rows = typed_rows(inspect_payloads(with_run(roster_payloads), ROSTER_SET), ROSTER_SET, [*RUN, "payload_seq"])
-    return aggregate(rows, [*RUN, "person_id AS request_key"], f"min({struct_of(SOURCE_ORDER)}) AS first_listed")
+    first = aggregate(rows, [*RUN, "person_id AS request_key"], f"min({struct_of(SOURCE_ORDER)}) AS first_row")
+    return first.selectExpr(*LISTING, "first_row.*")
 
 
 def inspect_answers(career_payloads: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame)
                      WHEN row_count IS NULL THEN 'unsound'
                      WHEN outcome = 'empty' THEN 'empty_object'
                      ELSE 'no_rows' END"""
-    return with_place(unanswered, RUN, ["first_listed"]).selectExpr(*LISTING_AS_REPORTED, f"{reason} AS reason", "place")
+    return with_place(unanswered, RUN, SOURCE_ORDER).selectExpr(*LISTING_AS_REPORTED, f"{reason} AS reason", "place")
 
 
 def players_without_season_line(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopmart.runtime import ship_with_tasks
@@ -21,14 +22,7 @@ ship_with_tasks(__name__)
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
 _SECONDS = re.compile(r"[0-9]+(\.[0-9]+)?")
-_RESULT_TYPES = {
-    "outcome": ("string", pa.string()),
-    "attempts": ("int", pa.int32()),
-    "http_status": ("int", pa.int32()),
-    "wait_seconds": ("double", pa.float64()),
-    "payload": ("string", pa.string()),
-    "ended": ("double", pa.float64()),
-}
+_RESULT_SCHEMA = "outcome string, attempts int, http_status int, wait_seconds double, payload string, ended double"
 
 
 class Answer(NamedTuple):
@@ -39,6 +33,17 @@ class Answer(NamedTuple):
     payload: str | None = None
 
 
+class Result(NamedTuple):
+    """How a request ended: ``ok``, with its payload, ``rejected`` or ``exhausted``. The waits leave out jitter."""
+
+    outcome: str
+    attempts: int
+    http_status: int | None
+    wait_seconds: float
+    payload: str | None
+    ended: float
+
+
 # Makes one call: given a request's target, the number of the attempt from 1, and the timeout in seconds.
 Transport = Callable[[Any, int, float], Answer]
 
@@ -68,30 +73,29 @@ class FetchPolicy:
 
 
 def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, clock: Clock) -> DataFrame:
-    """Make each request, replacing its ``target`` by the result. No failure stops another request.
+    """Make each request, replacing its ``target`` by the fields of its ``Result``, whose end is ``fetched_at``.
 
-    ``outcome`` is ``ok``, ``rejected`` or ``exhausted``, and only ``ok`` has a ``payload``. ``wait_seconds``
-    leaves out jitter. Each of ``policy.concurrency`` tasks makes one call at a time. Every action on the
-    result calls the service again, so write it to a table first.
+    Each of ``policy.concurrency`` tasks makes one call at a time. Every action on the result calls the
+    service again, so write it to a table first.
     """
-    carried = requests.drop("target").schema
-    results = StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, (sql_type, _) in _RESULT_TYPES.items()))
+    results = StructType.fromDDL(_RESULT_SCHEMA)
+    arrow_results = to_arrow_schema(results)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Responses are far larger than requests, so they are handed on a few at a time.
             for few in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                rows = [_request(target, transport, policy, clock) for target in few["target"].to_pylist()]
-                done = few.drop_columns("target")
-                for index, (name, (_, arrow_type)) in enumerate(_RESULT_TYPES.items()):
-                    done = done.append_column(name, pa.array([row[index] for row in rows], arrow_type))
-                yield done
+                rows = [make_request(target, transport, policy, clock) for target in few["target"].to_pylist()]
+                made = pa.RecordBatch.from_pylist([row._asdict() for row in rows], arrow_results)
+                yield few.drop_columns("target").append_column("result", made.to_struct_array())
 
-    fetched = requests.repartition(policy.concurrency).mapInArrow(fetch_partition, StructType([*carried, *results]))
-    return fetched.selectExpr("* EXCEPT (ended)", "timestamp_seconds(ended) AS fetched_at")
+    schema = StructType([*requests.drop("target").schema]).add("result", results)
+    fetched = requests.repartition(policy.concurrency).mapInArrow(fetch_partition, schema)
+    return fetched.selectExpr("*", "result.*", "timestamp_seconds(result.ended) AS fetched_at").drop("result", "ended")
 
 
-def _request(target: Any, transport: Transport, policy: FetchPolicy, clock: Clock) -> tuple:
+def make_request(target: Any, transport: Transport, policy: FetchPolicy, clock: Clock) -> Result:
+    """Call until an answer settles the request or the attempts run out. An error in a call counts as silence."""
     attempt, waited = 1, 0.0
     while True:
         try:
@@ -101,7 +105,8 @@ def _request(target: Any, transport: Transport, policy: FetchPolicy, clock: Cloc
             answer = Answer()
         outcome = _outcome(answer) or ("exhausted" if attempt == policy.attempts else None)
         if outcome:
-            return outcome, attempt, answer.http_status, waited, answer.payload if outcome == "ok" else None, clock.now()
+            payload = answer.payload if outcome == "ok" else None
+            return Result(outcome, attempt, answer.http_status, waited, payload, clock.now())
 
         if _SECONDS.fullmatch(asked := (answer.retry_after or "").strip()):
             pause, jitter = float(asked), 0.0

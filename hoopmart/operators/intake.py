@@ -4,6 +4,8 @@ The account is a *ledger*: one entry per row of each sound payload, and one entr
 for each payload that gives no rows. Rows, rejections and warnings are all selections from it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.scalars import text_literal
@@ -33,8 +35,14 @@ _WARNING = """
          WHEN array_size(unknown) > 0 THEN concat('unknown headers: ', to_json(unknown)) END"""
 
 
+def of_runs(payloads: DataFrame, runs: Iterable[tuple[str, str]]) -> DataFrame:
+    """The payloads of a few seasons and leagues. Unlike a join, this filter reaches the scan."""
+    wanted = (f"season = {text_literal(season)} AND league_id = {text_literal(league)}" for season, league in runs)
+    return payloads.where(" OR ".join(wanted) or "false")
+
+
 def of_run(payloads: DataFrame, season: str, league_id: str) -> DataFrame:
-    return payloads.where(f"season = {text_literal(season)} AND league_id = {text_literal(league_id)}")
+    return of_runs(payloads, [(season, league_id)])
 
 
 def with_run(payloads: DataFrame) -> DataFrame:

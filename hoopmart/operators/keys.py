@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from hoopmart.functions.scalars import any_null, each_that_holds, struct_of
-from hoopmart.model import FACT_KEY, FACTS, PLAYERS, SOURCE_ORDER, STAR, Star
-from hoopmart.operators.checks import key_differences
+from hoopmart.model import FACT_KEY, FACTS, PLAYERS, SOURCE_ORDER, STAR, Star, Table
 from hoopmart.operators.frames import aggregate, lookup, stack
 from hoopmart.runtime import materialize
 
@@ -69,11 +68,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unreconciled_keys(stored: Star, source: Star) -> DataFrame:
     """For each table of the star, the keys that are only stored or only in the source."""
-    differences = stack(
-        key_differences(table.key, stored_rows, source_rows).selectExpr(f"'{table.name}' AS table_name", "*")
-        for table, stored_rows, source_rows in zip(STAR, stored, source, strict=True)
+
+    def keys(table: Table, rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.selectExpr(f"'{table.name}' AS table_name", *table.key, f"{is_stored} AS is_stored")
+
+    both = stack(
+        keys(table, rows, is_stored)
+        for star, is_stored in ((stored, True), (source, False))
+        for table, rows in zip(STAR, star, strict=True)
     )
-    return differences.selectExpr("table_name", *FACT_KEY, "side")
+    side = "CASE WHEN bool_and(is_stored) THEN 'extra_in_db' WHEN NOT bool_or(is_stored) THEN 'missing_in_db' END"
+    return aggregate(both, ["table_name", *FACT_KEY], f"{side} AS side").where("side IS NOT NULL")
 
 
 def constraint_violations(star: Star) -> DataFrame:

@@ -6,7 +6,9 @@ within the slices, and a group that spans several gets one extra row in each, wh
 value reached so far.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 1 << 15
 SAMPLED_ROWS_PER_SLICE = 16
 
+_TO_THE_MICROSECOND = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
+
 
 class Fold(NamedTuple):
     """A running value: the SQL expression that goes in, and the aggregate that combines it."""
@@ -49,19 +53,82 @@ def latest_of(value: str) -> Fold:
     return Fold(value, "last")
 
 
-def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
-    """Add a column per fold, computed over the earlier rows of each row's group; null if there are none.
+class Slicing:
+    """Where to cut some rows, by group and then by order, into slices of about equal size.
 
-    ``order`` names columns that sort ascending and tell all rows of a group apart. The result is exact:
-    a sample only decides where the slices are cut.
+    ``order`` names columns that sort ascending and tell all rows of a group apart. The cuts come from a
+    sample of bounded size. They decide only how the work is divided, never what a scan returns.
     """
-    return _scan(materialize(rows), groups, order, folds)
+
+    def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> None:
+        self.groups, self.order = list(groups), list(order)
+        slices = min(SLICES_PER_TASK * task_slots(rows.sparkSession), MAX_SLICES)
+        share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
+        sample = rows.sample(share, seed=0).selectExpr(*groups, *order)
+        self._types = dict(sample.dtypes)
+
+        every_nth = f"filter(sort_array(collect_list(struct(*))), (row, n) -> (n + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
+        self._cuts_as_json = sample.selectExpr(f"to_json({every_nth}, {_TO_THE_MICROSECOND})").first()[0]
+        cut_groups = [[cut.get(column) for column in groups] for cut in json.loads(self._cuts_as_json)]
+        self._cut_count = len(cut_groups)
+        # A group with one cut at most is no larger than two slices, which is small enough for one task.
+        self.is_needed = any(group == following for group, following in pairwise(cut_groups))
+
+    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold, computed over the earlier rows of each row's group; null if there are none.
+
+        ``rows`` are those that were sampled, or some of them. If slicing is needed they are read twice.
+        """
+        inputs = [f"{fold.value} AS _into_{name}" for name, fold in folds.items()]
+
+        def running(partition: Sequence[str], order: Sequence[str], prefix: str = "") -> list[str]:
+            window = f"PARTITION BY {', '.join(partition or ['true'])} ORDER BY {', '.join(order)}"
+            earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            return [f"{fold.over(f'_into_{name}', earlier)} AS {prefix}{name}" for name, fold in folds.items()]
+
+        if not self.is_needed:
+            return rows.selectExpr("*", *inputs).selectExpr(*rows.columns, *running(self.groups, self.order))
+
+        sliced = self._with_slices(rows.selectExpr("*", *inputs))
+        # Only the first and the last group of a slice can go on in another, so this has two rows per slice at most.
+        totals = [f"{fold.total(f'_into_{name}', self.order)} AS _into_{name}" for name, fold in folds.items()]
+        carried_in = aggregate(sliced.where("_at_edge"), [*self.groups, "_slice"], *totals).selectExpr(
+            *self.groups, "_slice", "true AS _carried", *running(self.groups, ["_slice"], prefix="_into_")
+        )
+        scanned = stack([sliced, carried_in]).selectExpr(
+            *rows.columns, "_carried", *running([*self.groups, "_slice"], ["_carried NULLS LAST", *self.order])
+        )
+        return scanned.where("_carried IS NULL").drop("_carried")
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts below a row, and ``_at_edge`` if a cut beside it is in its group."""
+        # The cuts are a constant of the plan, so every task and every retry assigns the same slices.
+        fields = ", ".join(f"{column}: {sql_type}" for column, sql_type in self._types.items())
+        cuts = F.from_json(F.lit(self._cuts_as_json), f"array<struct<{fields}>>")
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(self._cut_count.bit_length())))
+        is_above = f"{struct_of(self._types)} > get(_cuts, below + stride - 1)"
+
+        def in_group_of(cut: str) -> str:
+            return " AND ".join(f"{column} <=> get(_cuts, {cut}).{column}" for column in self.groups) or "true"
+
+        searched = rows.withColumn("_cuts", cuts).selectExpr(
+            "* EXCEPT (_cuts)",
+            f"aggregate(array({strides}), 0, (below, stride) -> IF({is_above}, below + stride, below)) AS _slice",
+            f"{in_group_of('_slice - 1')} OR {in_group_of('_slice')} AS _touched",
+        )
+        return compute_once(searched, "_touched AS _at_edge")
+
+
+def with_preceding(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+    """Add a column per fold, computed over the earlier rows of each row's group; null if there are none."""
+    rows = materialize(rows)
+    return Slicing(rows, groups, order).scan(rows, **folds)
 
 
 def with_running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
     """For each named SQL value add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``."""
     rows = materialize(rows)
-    scanned = _scan(rows, groups, order, {f"_{name}": sum_of(value) for name, value in values.items()})
+    scanned = Slicing(rows, groups, order).scan(rows, **{f"_{name}": sum_of(value) for name, value in values.items()})
     before = scanned.selectExpr(*rows.columns, *(f"coalesce(_{name}, 0) AS {name}_before" for name in values))
     totals = aggregate(rows, groups, *(f"sum({value}) AS {name}_total" for name, value in values.items()))
     return lookup_group(before, totals, groups)
@@ -81,21 +148,15 @@ def stretches(rows: DataFrame, groups: Sequence[str], order: Sequence[str], valu
     the row after it, if any.
     """
     place = struct_of(order)
+    rows = materialize(rows.selectExpr(*groups, "false AS _closing", *order, value))
+    slicing = Slicing(rows, groups, ["_closing", *order])
+
     # Each stretch is reported by the row that ends it. One more row closes the last stretch of each group.
-    closed = stack(
-        [
-            rows.selectExpr(*groups, "false AS _closing", *order, value),
-            rows.selectExpr(*groups, "true AS _closing").distinct(),
-        ]
-    )
-    sequence = ["_closing", *order]
-    changes = with_preceding(
-        closed, groups, sequence, _index=sum_of("1L"), _previous=latest_of(f"struct({value}, {place} AS place)")
-    ).where(f"_closing OR _previous IS NULL OR NOT _previous.{value} <=> {value}")
-    ends = with_preceding(
-        changes,
-        groups,
-        sequence,
+    closed = stack([rows, rows.selectExpr(*groups, "true AS _closing").distinct()])
+    changes = slicing.scan(closed, _index=sum_of("1L"), _previous=latest_of(f"struct({value}, {place} AS place)"))
+    changes = changes.where(f"_closing OR _previous IS NULL OR NOT _previous.{value} <=> {value}")
+    ends = slicing.scan(
+        materialize(changes) if slicing.is_needed else changes,
         stretch_no=sum_of("1L"),
         _start=latest_of(f"struct({value}, {place} AS place, coalesce(_index, 0) AS index)"),
     )
@@ -108,47 +169,3 @@ def stretches(rows: DataFrame, groups: Sequence[str], order: Sequence[str], valu
         "_previous.place AS last_row",
         f"IF(_closing, NULL, {place}) AS next_row",
     )
-
-
-def _scan(rows: DataFrame, groups: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    sliced = _slice(rows, groups, order).selectExpr(
-        "*", *(f"{fold.value} AS _into_{name}" for name, fold in folds.items())
-    )
-
-    def running(partition: Sequence[str], by: Sequence[str], prefix: str) -> list[str]:
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(by)}"
-        earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return [f"{fold.over(f'_into_{name}', earlier)} AS {prefix}{name}" for name, fold in folds.items()]
-
-    # Only the first and the last group of a slice can go on in another, so this has two rows per slice at most.
-    slice_totals = aggregate(
-        sliced.where("_at_edge"),
-        [*groups, "_at_edge", "_slice"],
-        *(f"{fold.total(f'_into_{name}', order)} AS _into_{name}" for name, fold in folds.items()),
-    )
-    carried_in = slice_totals.selectExpr(
-        *groups, "_slice", "true AS _carried", *running([*groups, "_at_edge"], ["_slice"], prefix="_into_")
-    )
-    scanned = stack([sliced, carried_in]).selectExpr(
-        *rows.columns, "_carried", *running([*groups, "_slice"], ["_carried NULLS LAST", *order], prefix="")
-    )
-    return scanned.where("_carried IS NULL").drop("_carried")
-
-
-def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises with group and order, and ``_at_edge`` for a group that a cut touches."""
-    placed = rows.selectExpr("*", f"struct({struct_of(groups or ['0 AS whole'])} AS grp, {', '.join(order)}) AS _place")
-    slices = min(SLICES_PER_TASK * task_slots(rows.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
-    every_nth = f"filter(sort_array(collect_list(_place)), (place, n) -> (n + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
-    as_json, count = placed.sample(share, seed=0).selectExpr(f"to_json({every_nth})", f"size({every_nth})").first()
-
-    # The cuts become a constant of the plan, so every task and every retry assigns the same slices.
-    cuts = F.sort_array(F.from_json(F.lit(as_json), f"array<{placed.schema['_place'].dataType.simpleString()}>"))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(count, 1).bit_length())))
-    binary_search = f"""aggregate(array({strides}), 0,
-        (below, stride) -> IF(get(_cuts, below + stride - 1) < _place, below + stride, below))"""
-    return compute_once(placed.withColumn("_cuts", cuts), f"{binary_search} AS _slice").selectExpr(
-        "* EXCEPT (_place, _cuts)",
-        "_place.grp <=> get(_cuts, _slice).grp OR _place.grp <=> get(_cuts, _slice - 1).grp AS _at_edge",
-    )

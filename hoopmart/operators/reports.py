@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import fact_team_label, summary_team_label, team_label
-from hoopmart.model import FACT_KEY, FACTS, PLAYERS, TEAMS, Star
-from hoopmart.operators.checks import key_profile
-from hoopmart.operators.frames import aggregate, lookup, stack
+from hoopmart.model import FACT_KEY, FACTS, HEADLINE_STATS, PLAYERS, TEAMS, Star, Table
+from hoopmart.operators.frames import aggregate, lookup
+from hoopmart.operators.tallies import Comparison, Keys, compare_keys
 
 # The stats that team summaries add up, and the names of their sums.
 SUMMED_STATS = {"pts": "career_points", "reb": "career_rebounds", "ast": "career_assists"}
@@ -77,23 +77,31 @@ def team_id_distribution(star: Star) -> DataFrame:
 
 def uncovered_players(star: Star) -> DataFrame:
     """The players without any career row, by name."""
-    uncovered = _without_facts(star).selectExpr("player_id", "display_first_last", "current_team_id", "source_season")
-    return uncovered.orderBy("display_first_last", "player_id")
+    players = star.players.selectExpr("player_id", "display_first_last", "current_team_id", "source_season")
+    covered = star.facts.selectExpr("player_id").distinct()
+    return players.join(covered, "player_id", "left_anti").orderBy("display_first_last", "player_id")
 
 
 def quality_summary(star: Star) -> DataFrame:
     """Row, key and coverage counts, as ``metric`` and ``value``."""
-    distinct_counts = (
-        (PLAYERS, star.players, "distinct_player_ids", "complete_keys"),
-        (TEAMS, star.teams, "distinct_team_ids", "complete_keys"),
-        (FACTS, star.facts, "distinct_keys", "distinct_keys"),
+
+    def metric(name: str, total: str) -> str:
+        return f"struct('{name}' AS metric, {total} AS value)"
+
+    def key_metrics(table: Table, rows: DataFrame, **distinct: str) -> Comparison:
+        totals = {"row_count": "own_rows", "null_key_rows": "null_key_rows", **distinct}
+        metrics = [metric(f"{table.name}.{name}", total) for name, total in totals.items()]
+        return Comparison(Keys(rows, table.key), None, metrics)
+
+    uncovered = metric("players_without_career_totals", "unmatched_rows + null_key_rows")
+    return compare_keys(
+        [
+            key_metrics(PLAYERS, star.players, distinct_player_ids="complete_keys"),
+            key_metrics(TEAMS, star.teams, distinct_team_ids="complete_keys"),
+            key_metrics(FACTS, star.facts, distinct_keys="distinct_keys"),
+            Comparison(Keys(star.players, PLAYERS.key), Keys(star.facts, PLAYERS.key), [uncovered]),
+        ]
     )
-    metrics = [_without_facts(star).selectExpr("'players_without_career_totals' AS metric", "count(*) AS value")]
-    for table, rows, distinct_metric, distinct_count in distinct_counts:
-        counts = {"row_count": "stored_rows", "null_key_rows": "null_key_rows", distinct_metric: distinct_count}
-        pairs = ", ".join(f"'{table.name}.{metric}', {count}" for metric, count in counts.items())
-        metrics.append(key_profile(table.key, rows).selectExpr(f"stack({len(counts)}, {pairs}) AS (metric, value)"))
-    return stack(metrics).orderBy("metric")
 
 
 def wide_careers(star: Star) -> DataFrame:
@@ -111,8 +119,20 @@ def wide_careers(star: Star) -> DataFrame:
     )
 
 
-def _without_facts(star: Star) -> DataFrame:
-    return star.players.join(star.facts.selectExpr("player_id").distinct(), "player_id", "left_anti")
+def careers_counted_once(facts: DataFrame) -> DataFrame:
+    """One row per player and league, with the headline stats of the all-teams row or else the teams' sum.
+
+    Totals only grow, so of rows with the same key each stat takes its greatest value.
+    """
+    keys = aggregate(facts.dropna(subset=list(FACT_KEY)), FACT_KEY, *(f"max({stat}) AS {stat}" for stat in HEADLINE_STATS))
+    has_total = "bool_or(team_id = 0)"
+    return aggregate(
+        keys,
+        ["player_id", "league_id"],
+        f"IF({has_total}, 'all_teams_row', 'summed_teams') AS basis",
+        "count_if(team_id <> 0) AS teams",
+        *(f"IF({has_total}, sum(IF(team_id = 0, {stat}, NULL)), sum({stat})) AS {stat}" for stat in HEADLINE_STATS),
+    )
 
 
 STANDARD_REPORTS = {

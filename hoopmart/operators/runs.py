@@ -32,6 +32,7 @@ FAILURE_STAGES = (
     "career_duplicate",
     "orphan_fact",
 )
+STAGE_NUMBER = f"array_position({text_array(FAILURE_STAGES)}, stage)"
 
 
 def listed_players(roster: DataFrame, alias: str) -> DataFrame:
@@ -75,9 +76,8 @@ def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:
 
 def run_verdicts(roster: DataFrame, issues: DataFrame) -> DataFrame:
     """Per run, the first stage at which it has an issue, or ``published``."""
-    first_stage = f"min_by(stage, array_position({text_array(FAILURE_STAGES)}, stage))"
     mentions = stack([roster.selectExpr(*RUN).distinct(), issues.selectExpr(*RUN, "stage")])
-    return aggregate(mentions, RUN, f"coalesce({first_stage}, 'published') AS verdict")
+    return aggregate(mentions, RUN, f"coalesce(min_by(stage, {STAGE_NUMBER}), 'published') AS verdict")
 
 
 def as_star(roster: DataFrame, answers: DataFrame) -> Star:
@@ -103,20 +103,18 @@ def load_warnings(roster: DataFrame, answers: DataFrame) -> DataFrame:
     return stack([payload_warnings(roster), payload_warnings(answers), mismatches])
 
 
-def newest_sound_answers(roster: DataFrame, careers: DataFrame) -> DataFrame:
-    """The entries of a career ledger that belong to each listed player's newest sound payload."""
+def salvage_answers(roster: DataFrame, careers: DataFrame) -> DataFrame:
+    """The entries of each listed player's newest sound payload, with orphans and repeats rejected."""
     key = [*RUN, "request_key"]
     sound = careers.where("opens_payload AND NOT reason <=> 'unsound_payload'").selectExpr(*key, *PAYLOAD_TIME_ORDER)
     chosen = newest_answers(sound).join(listed_players(roster, "request_key"), key, "left_semi")
-    return careers.join(chosen.selectExpr("payload_seq"), "payload_seq", "left_semi")
+    answers = reject_repeats(careers.join(chosen.selectExpr("payload_seq"), "payload_seq", "left_semi"), FACT_KEY)
 
-
-def reject_orphans(roster: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give the accepted career rows of players who are not listed the reason ``orphan_row``."""
     listed = listed_players(roster, "player_id").selectExpr("*", "true AS _listed")
-    joined = lookup(answers, listed, [*RUN, "player_id"])
+    # All rows of an orphaned key are orphans, the repeats among them too.
+    is_orphan = "row_no IS NOT NULL AND NOT reason <=> 'invalid_row' AND _listed IS NULL"
     detail = "concat('player ', player_id, ' is not loaded')"
-    return _reject(joined, "_listed IS NULL", "orphan_row", detail).drop("_listed")
+    return _reject(lookup(answers, listed, [*RUN, "player_id"]), is_orphan, "orphan_row", detail).drop("_listed")
 
 
 def reject_repeats(ledger: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -125,15 +123,14 @@ def reject_repeats(ledger: DataFrame, key: Sequence[str]) -> DataFrame:
     keys = aggregate(accepted_rows(ledger), [*RUN, *key], f"min({place}) AS _first", "count(*) AS copies")
     joined = lookup(ledger, keys.where("copies > 1").drop("copies"), [*RUN, *key])
     detail = "format_string('repeats row %d of payload %d', _first.row_no, _first.payload_seq)"
-    return _reject(joined, f"{place} > _first", "duplicate_row", detail).drop("_first")
+    return _reject(joined, f"reason IS NULL AND {place} > _first", "duplicate_row", detail).drop("_first")
 
 
 def _reject(ledger: DataFrame, condition: str, reason: str, detail: str) -> DataFrame:
-    applies = f"row_no IS NOT NULL AND reason IS NULL AND {condition}"
     return ledger.selectExpr(
         "* EXCEPT (reason, detail)",
-        f"IF({applies}, '{reason}', reason) AS reason",
-        f"IF({applies}, {detail}, detail) AS detail",
+        f"IF({condition}, '{reason}', reason) AS reason",
+        f"IF({condition}, {detail}, detail) AS detail",
     )
 
 

@@ -12,7 +12,8 @@ from hoopmart.functions.scalars import text_literal
 from hoopmart.model import (
     CAREER_PAYLOADS,
     CAREER_SET,
-    FACT_KEY,
+    ENDPOINTS,
+    MEASURES,
     ROSTER_PAYLOADS,
     ROSTER_SET,
     RUN,
@@ -30,13 +31,14 @@ from hoopmart.operators.intake import (
     QUARANTINE,
     WARNINGS,
     accepted_rows,
+    of_runs,
     payload_warnings,
     read_ledger,
     rejections,
     with_run,
 )
-from hoopmart.runtime import concurrently, materialize
-from hoopmart.sources.store import Store
+from hoopmart.runtime import concurrently, materialize, staging
+from hoopmart.sources.store import Store, open_tables
 from hoopmart.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -57,19 +59,21 @@ ISSUES = Table(
         "detail": "string",
     },
 )
-STAR_BY_RUN = tuple(replace(table, columns={**table.columns, **dict.fromkeys(RUN, "string")}) for table in STAR)
+STAR_BY_RUN = tuple(
+    replace(table, columns={**table.columns, **dict.fromkeys(RUN, "string")}, partition_by=RUN) for table in STAR
+)
 
 
 def ingest_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every valid row of every roster response as a typed player. The rest goes to ``quarantine``."""
-    ledger = read_ledger(TableFolder(spark, data_dir).read_for_parsing(ROSTER_PAYLOADS), ROSTER_SET)
+    ledger = read_ledger(open_tables(spark, data_dir).read_for_parsing(ROSTER_PAYLOADS), ROSTER_SET)
     shape = partial(as_players, keep=[*SOURCE_ORDER, "run_league_id AS league_id"])
     return _publish_ledger(Store(spark, output_dir), ledger, LISTED_PLAYERS, shape)
 
 
 def ingest_career_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every valid row of every career response as typed totals. The rest goes to ``quarantine``."""
-    ledger = read_ledger(TableFolder(spark, data_dir).read_for_parsing(CAREER_PAYLOADS), CAREER_SET)
+    ledger = read_ledger(open_tables(spark, data_dir).read_for_parsing(CAREER_PAYLOADS), CAREER_SET)
     return _publish_ledger(Store(spark, output_dir), ledger, FETCHED_TOTALS, lambda rows: rows)
 
 
@@ -81,51 +85,53 @@ def backfill_all_runs(
     Runs are loaded together in waves, and each wave is one version of the store. Running it again leaves
     the published runs alone and tries all others. ``read_run`` opens a published run.
     """
-    landed, store = TableFolder(spark, data_dir), Store(spark, output_dir)
-    rosters, careers = with_run(landed.read_for_parsing(ROSTER_PAYLOADS)), with_run(landed.read(CAREER_PAYLOADS))
+    landed, store = open_tables(spark, data_dir), Store(spark, output_dir)
+    rosters, careers = landed.read_for_parsing(ROSTER_PAYLOADS), landed.read(CAREER_PAYLOADS)
     published = store.read_across(BACKFILLED_RUNS).where("verdict = 'published'")
-    landed_runs = with_run(landed.read(ROSTER_PAYLOADS)).selectExpr(*RUN).distinct()
+    pending = landed.read(ROSTER_PAYLOADS).selectExpr(*_RUN).distinct().join(published, list(_RUN), "left_anti")
 
     outcomes = [published]
-    for wave in in_waves(landed_runs.join(with_run(published), list(RUN), "left_anti"), RUN, runs_per_wave):
+    for wave in in_waves(pending, list(_RUN), runs_per_wave):
+        few_runs = wave.collect()
         with store.draft() as folder:
-            _backfill(folder, lookup(rosters, wave, RUN, "left_semi"), lookup(careers, wave, RUN, "left_semi"))
+            _backfill(folder, of_runs(rosters, few_runs), of_runs(careers, few_runs))
         outcomes.append(folder.read(BACKFILLED_RUNS))
     return stack(outcomes)
 
 
+def diagnose_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that would stop the strict load of any run, so that all of it can be put right in one go."""
+    landed = open_tables(spark, data_dir)
+    roster = materialize(read_ledger(landed.read_for_parsing(ROSTER_PAYLOADS), ROSTER_SET))
+    answers = materialize(runs.read_answers(roster, landed.read(CAREER_PAYLOADS)).drop(*MEASURES))
+    return _as_reported(runs.load_issues(roster, answers).selectExpr(*ISSUES.columns))
+
+
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the best valid data of every run instead of failing, and count what was set aside.
 
     A player's newest sound answer is used, and the first row of a repeated key. Every payload and row
     that is set aside goes to ``quarantine`` with its reason. ``read_run`` opens a loaded run.
     """
-    landed = TableFolder(spark, data_dir)
-
-    def sort_out_roster() -> DataFrame:
-        ledger = materialize(read_ledger(landed.read_for_parsing(ROSTER_PAYLOADS), ROSTER_SET))
-        return materialize(runs.reject_repeats(ledger, ROSTER_SET.key))
-
-    roster, careers = concurrently(
-        spark, sort_out_roster, lambda: materialize(read_ledger(landed.read_for_parsing(CAREER_PAYLOADS), CAREER_SET))
-    )
-    candidates = runs.reject_orphans(roster, runs.newest_sound_answers(roster, careers))
-    answers = materialize(runs.reject_repeats(materialize(candidates), FACT_KEY))
-
-    star = runs.as_star(roster, answers)
-    set_aside = stack([rejections(roster), rejections(careers).where("row_no IS NULL"), rejections(answers)])
-    counted = {
-        "entries": stack([roster.selectExpr(*RUN), careers.selectExpr(*RUN)]),
-        **dict(zip(_SIZES, star, strict=True)),
-        **{f"{reason}s": set_aside.where(f"reason = '{reason}'") for reason in _REASONS},
-    }
-    with Store(spark, output_dir).draft() as folder:
-        concurrently(
+    landed = open_tables(spark, data_dir)
+    with staging(spark) as stage, Store(spark, output_dir).draft() as folder:
+        ledgers = [read_ledger(landed.read_for_parsing(table), wanted) for table, wanted in ENDPOINTS]
+        listed, careers = concurrently(spark, *(partial(stage, ledger) for ledger in ledgers))
+        roster, answers = concurrently(
             spark,
-            partial(_write_by_run, folder, star),
-            partial(folder.write, QUARANTINE, set_aside.hint("rebalance")),
-            lambda: folder.write(SALVAGED_RUNS, _as_reported(count_each(counted, per=RUN))),
+            lambda: stage(runs.reject_repeats(listed, ROSTER_SET.key)),
+            lambda: stage(runs.salvage_answers(listed, careers)),
         )
+
+        star = runs.as_star(roster, answers)
+        set_aside = stack([rejections(roster), rejections(careers).where("row_no IS NULL"), rejections(answers)])
+        folder.write_all([*zip(STAR_BY_RUN, star, strict=True), (QUARANTINE, set_aside.hint("rebalance"))])
+        counted = {
+            "entries": stack([listed.selectExpr(*RUN), careers.selectExpr(*RUN)]),
+            **dict(zip(_SIZES, star, strict=True)),
+            **{f"{reason}s": folder.read(QUARANTINE).where(f"reason = '{reason}'") for reason in _REASONS},
+        }
+        folder.write(SALVAGED_RUNS, _as_reported(count_each(counted, per=RUN)))
     return folder.read(SALVAGED_RUNS)
 
 
@@ -141,11 +147,12 @@ def read_run(store: Store, season: str, league_id: str) -> Star:
 def _publish_ledger(store: Store, ledger: DataFrame, table: Table, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ledger = materialize(ledger)
     with store.draft() as folder:
-        concurrently(
-            store.spark,
-            lambda: folder.write(table, shape(accepted_rows(ledger))),
-            lambda: folder.write(QUARANTINE, rejections(ledger).hint("rebalance")),
-            lambda: folder.write(WARNINGS, payload_warnings(ledger).hint("rebalance")),
+        folder.write_all(
+            [
+                (table, shape(accepted_rows(ledger))),
+                (QUARANTINE, rejections(ledger).hint("rebalance")),
+                (WARNINGS, payload_warnings(ledger).hint("rebalance")),
+            ]
         )
     rejected, warned = count_each({"rejected": folder.read(QUARANTINE), "warned": folder.read(WARNINGS)}).first()
     if rejected or warned:
@@ -154,26 +161,16 @@ def _publish_ledger(store: Store, ledger: DataFrame, table: Table, shape: Callab
 
 
 def _backfill(folder: TableFolder, roster_payloads: DataFrame, career_payloads: DataFrame) -> None:
-    roster = materialize(read_ledger(roster_payloads, ROSTER_SET))
-    answers = materialize(runs.read_answers(roster, career_payloads))
-    folder.write(ISSUES, runs.load_issues(roster, answers).hint("rebalance"))
-    verdicts = materialize(runs.run_verdicts(roster, folder.read(ISSUES)))
-
-    good_runs = verdicts.where("verdict = 'published'")
-    star = Star(*(lookup(rows, good_runs, RUN, "left_semi") for rows in runs.as_star(roster, answers)))
-    outcomes = verdicts.join(count_each(dict(zip(_SIZES, star, strict=True)), per=RUN), list(RUN), "left")
-    concurrently(
-        folder.spark, partial(_write_by_run, folder, star), partial(folder.write, BACKFILLED_RUNS, _as_reported(outcomes))
-    )
-
-
-def _write_by_run(folder: TableFolder, star: Star) -> None:
-    """Write each table with a directory per run. Rebalancing joins a small run's files and splits a large one's."""
-    writes = [
-        partial(folder.write, table, rows.hint("rebalance", *RUN), partition_by=RUN)
-        for table, rows in zip(STAR_BY_RUN, star, strict=True)
-    ]
-    concurrently(folder.spark, *writes)
+    with staging(folder.spark) as stage:
+        roster = stage(read_ledger(roster_payloads, ROSTER_SET))
+        answers = stage(runs.read_answers(roster, career_payloads))
+        folder.write(ISSUES, runs.load_issues(roster, answers).hint("rebalance"))
+        verdicts = stage(runs.run_verdicts(roster, folder.read(ISSUES)))
+
+        good_runs = verdicts.where("verdict = 'published'")
+        star = Star(*(lookup(rows, good_runs, RUN, "left_semi") for rows in runs.as_star(roster, answers)))
+        outcomes = verdicts.join(count_each(dict(zip(_SIZES, star, strict=True)), per=RUN), list(RUN), "left")
+        folder.write_all([*zip(STAR_BY_RUN, star, strict=True), (BACKFILLED_RUNS, _as_reported(outcomes))])
 
 
 def _as_reported(per_run: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from hoopmart.operators import history, merge
 from hoopmart.operators.audits import distribution_shift
 from hoopmart.plans.extracts import read_careers, read_roster
 from hoopmart.sources.store import Store, open_tables
-from hoopmart.sources.tables import TableFolder
 
 
 def upsert_players(
@@ -61,7 +60,7 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late career rows arrive, by day, for choosing how long an incremental load must wait."""
-    return history.lateness_by_day(TableFolder(spark, data_dir).read(CAREER_ROWS))
+    return history.lateness_by_day(open_tables(spark, data_dir).read(CAREER_ROWS))
 
 
 def _merge(copy: Store, original_dir: str, table: Table, updates: DataFrame) -> DataFrame:

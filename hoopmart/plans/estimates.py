@@ -6,7 +6,6 @@ from hoopmart.model import CAREER_ROWS, FACTS
 from hoopmart.operators import sketches
 from hoopmart.plans.extracts import read_careers
 from hoopmart.sources.store import open_tables
-from hoopmart.sources.tables import TableFolder
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_request_keys(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The requested ids that take at least ``share`` of all fetched rows, with estimated counts."""
-    return sketches.heavy_hitters(TableFolder(spark, data_dir).read(CAREER_ROWS), "request_key", share)
+    return sketches.heavy_hitters(open_tables(spark, data_dir).read(CAREER_ROWS), "request_key", share)
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from hoopmart.model import (
     CAREER_ROWS,
     CAREER_SET,
     DEFAULT_SEASON,
+    ENDPOINTS,
     EXTRACTS,
     FACTS,
     ROSTER_ROWS,
@@ -17,40 +18,53 @@ from hoopmart.model import (
 )
 from hoopmart.operators import audits, conform
 from hoopmart.operators.frames import stack
-from hoopmart.runtime import materialize
-from hoopmart.sources.store import Store
-from hoopmart.sources.tables import TableFolder
+from hoopmart.operators.payloads import inspect_payloads, unnest_rows
+from hoopmart.sources.store import Store, open_tables
+from hoopmart.sources.tables import as_declared
 
 log = logging.getLogger(__name__)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the roster extract, typed."""
-    return conform.valid_roster_rows(TableFolder(spark, data_dir).read(ROSTER_ROWS))
+    return conform.valid_roster_rows(open_tables(spark, data_dir).read(ROSTER_ROWS))
 
 
 def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the career extract, typed."""
-    return conform.valid_career_rows(TableFolder(spark, data_dir).read_for_parsing(CAREER_ROWS))
+    return conform.valid_career_rows(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS))
+
+
+def build_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unnest the sound responses into ``roster_rows`` and ``career_rows``, and return the latter.
+
+    Cells stay text, so nothing is lost to typing. The store can then be given to any batch job on extracts.
+    """
+    landed, extracts = open_tables(spark, data_dir), {}
+    for (payloads, wanted), (extract, _) in zip(ENDPOINTS, EXTRACTS, strict=True):
+        keep = [column for column in extract.columns if column != "row_no" and column not in wanted.cells]
+        rows = unnest_rows(inspect_payloads(landed.read_for_parsing(payloads), wanted), wanted, keep)
+        extracts[extract.name] = as_declared(rows, extract)
+    return Store(spark, output_dir).publish(extracts)[CAREER_ROWS.name]
 
 
 def normalize_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: str = DEFAULT_SEASON
 ) -> DataFrame:
     """The valid roster rows as typed players. The others are published as ``invalid_rows``."""
-    typed = conform.type_cells(TableFolder(spark, data_dir).read(ROSTER_ROWS), ROSTER_SET)
+    typed = conform.type_cells(open_tables(spark, data_dir).read(ROSTER_ROWS), ROSTER_SET)
     return conform.as_players(_sort_out(typed, Store(spark, output_dir)), text_literal(season), keep=SOURCE_ORDER)
 
 
 def normalize_career_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The valid career rows as typed facts. The others are published as ``invalid_rows``."""
-    typed = conform.type_cells(TableFolder(spark, data_dir).read_for_parsing(CAREER_ROWS), CAREER_SET)
+    typed = conform.type_cells(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS), CAREER_SET)
     return _sort_out(typed, Store(spark, output_dir)).selectExpr(*SOURCE_ORDER, "request_key", *FACTS.columns)
 
 
 def coercion_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw cell that would stop a load, with its field, its value and the reason."""
-    extracts = TableFolder(spark, data_dir)
+    extracts = open_tables(spark, data_dir)
     typed = {table.name: conform.type_cells(extracts.read(table), result_set) for table, result_set in EXTRACTS}
     return stack(conform.cell_faults(rows).selectExpr(f"'{name}' AS dataset", "*") for name, rows in typed.items())
 
@@ -73,11 +87,11 @@ def team_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full and readable each raw career number column is, and its range of values."""
-    return audits.number_cell_profile(TableFolder(spark, data_dir).read(CAREER_ROWS), CAREER_SET)
+    return audits.number_cell_profile(open_tables(spark, data_dir).read(CAREER_ROWS), CAREER_SET)
 
 
 def _sort_out(typed: DataFrame, store: Store) -> DataFrame:
-    typed = materialize(typed)
+    """Publish the invalid rows and return the others. Reading the extract twice costs less than copying it."""
     invalid = typed.where("faults IS NOT NULL").selectExpr(*SOURCE_ORDER, "faults").hint("rebalance")
     if count := store.replace("invalid_rows", invalid).count():
         log.warning("%d invalid rows were set aside in %s", count, store.root)

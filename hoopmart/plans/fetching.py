@@ -13,6 +13,7 @@ from hoopmart.model import (
     DEFAULT_SEASON,
     FETCH_ATTEMPTS,
     ROSTER_PAYLOADS,
+    SOURCE_ORDER,
     Table,
 )
 from hoopmart.operators import attempts
@@ -23,6 +24,7 @@ from hoopmart.operators.intake import of_run, with_run
 from hoopmart.operators.payloads import inspect_payloads
 from hoopmart.runtime import materialize
 from hoopmart.sources.services import NO_WAITING, RecordedService, Service, play_back
+from hoopmart.sources.store import open_tables
 from hoopmart.sources.tables import TableFolder, literal_table
 
 DEFAULT_POLICY = FetchPolicy()
@@ -65,7 +67,7 @@ def fetch_season(
 
     wanted = listings(of_run(landing.read(ROSTER_PAYLOADS), season, league_id))
     if max_players is not None:
-        wanted = wanted.orderBy("first_listed").limit(max_players)
+        wanted = wanted.orderBy(*SOURCE_ORDER).limit(max_players)
     return _complete_careers(wanted, [landing], landing, service, policy)
 
 
@@ -82,7 +84,7 @@ def resume_career_fetch(
     ``output_dir``, which may be ``data_dir`` itself. Without a ``service``, each player's latest request in
     ``fetch_attempts`` is played back.
     """
-    landed, landing = TableFolder(spark, data_dir), TableFolder(spark, output_dir)
+    landed, landing = open_tables(spark, data_dir), TableFolder(spark, output_dir)
     if service is None:
         recording = attempts.recorded_answers(landed.read(FETCH_ATTEMPTS), policy.attempts)
         service = RecordedService(last_per_key(recording, ["request_key"], ["request_id"]))
@@ -112,7 +114,7 @@ def fetch_career_totals(
     a second run with the same ``output_dir`` makes only the requests that have not landed.
     """
     landing = TableFolder(spark, output_dir)
-    requests = attempts.recorded_answers(TableFolder(spark, data_dir).read(FETCH_ATTEMPTS), policy.attempts)
+    requests = attempts.recorded_answers(open_tables(spark, data_dir).read(FETCH_ATTEMPTS), policy.attempts)
     pending = requests.join(landing.read_if_present(FETCH_RESULTS), list(FETCH_RESULTS.key), "left_anti")
     for wave in in_waves(pending, FETCH_RESULTS.key, policy.wave_size):
         landing.append(FETCH_RESULTS, fetch(wave, transport, policy, clock))
@@ -121,13 +123,18 @@ def fetch_career_totals(
 
 def summarize_failures(spark: SparkSession, data_dir: str, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
     """How many players' latest request failed, by fetch or by shape, with the five lowest ids as examples."""
-    calls = TableFolder(spark, data_dir).read_for_parsing(FETCH_ATTEMPTS)
+    calls = open_tables(spark, data_dir).read_for_parsing(FETCH_ATTEMPTS)
     return attempts.failure_summary(attempts.failed_keys(calls, policy.attempts), "request_key")
 
 
 def access_denied_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the service blocked or throttled the fetcher, and how many players each one hit."""
-    return attempts.blocked_episodes(TableFolder(spark, data_dir).read(FETCH_ATTEMPTS))
+    return attempts.blocked_episodes(open_tables(spark, data_dir).read(FETCH_ATTEMPTS))
+
+
+def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often trying again has paid off after each status, for choosing the attempts and the backoff."""
+    return attempts.recovery_after_retries(open_tables(spark, data_dir).read(FETCH_ATTEMPTS))
 
 
 def _complete_careers(

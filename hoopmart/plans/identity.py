@@ -10,7 +10,6 @@ from hoopmart.operators.names import near_namesakes
 from hoopmart.plans.extracts import read_careers
 from hoopmart.runtime import materialize
 from hoopmart.sources.store import open_tables
-from hoopmart.sources.tables import TableFolder
 
 
 def player_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def resolve_id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest teammate steps from each league's lowest player id to every other; null if there is no path."""
     player, squad = ["league_id", "player_id"], ["league_id", "season_id", "team_id"]
-    lines = season_lines(TableFolder(spark, data_dir).read_for_parsing(CAREER_PAYLOADS))
+    lines = season_lines(open_tables(spark, data_dir).read_for_parsing(CAREER_PAYLOADS))
     memberships = materialize(lines.where("team_id <> 0 AND season_id IS NOT NULL").selectExpr("player_id", *squad).distinct())
     origins = aggregate(memberships, ["league_id"], "min(player_id) AS player_id")
 

@@ -2,9 +2,9 @@
 
 import logging
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.errors import DataQualityError, HoopmartError, ResponseShapeError
 from hoopmart.model import (
@@ -15,6 +15,7 @@ from hoopmart.model import (
     ROSTER_SET,
     RUN,
     SOURCE_ORDER,
+    STAR,
     Star,
     Table,
 )
@@ -22,10 +23,10 @@ from hoopmart.operators import runs
 from hoopmart.operators.frames import aggregate, count_each, first_per_group
 from hoopmart.operators.intake import WARNINGS, accepted_rows, first_rows, of_run, read_ledger
 from hoopmart.operators.reports import team_summary, with_current_team
-from hoopmart.plans.publishing import audit_star, write_star
+from hoopmart.plans.publishing import audit_star
 from hoopmart.plans.reports import write_standard_reports
-from hoopmart.runtime import concurrently, materialize
-from hoopmart.sources.store import Store
+from hoopmart.runtime import concurrently, staging
+from hoopmart.sources.store import Store, open_tables
 from hoopmart.sources.tables import TableFolder, empty_star, empty_table, literal_table
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ RUN_SUMMARY = Table(
     },
 )
 MISSING_CAREERS = Table("missing_careers", {"player_id": "bigint", "payload_seq": "bigint", "row_no": "int"})
+ROSTER_PLACES = Table("roster_places", {"person_id": "bigint", "place": "int"})
 TRIAL_PLAYERS = Table(
     "trial_players",
     {
@@ -58,36 +60,34 @@ TRIAL_PLAYERS = Table(
 EXAMPLES_PER_FAILURE = 5
 
 
-class Load(NamedTuple):
-    """A published load, and the ledger of the roster that it was made from."""
-
-    folder: TableFolder
-    roster: DataFrame
-
-
-def load_run(landed: TableFolder, store: Store, season: str, league_id: str, max_players: int | None = None) -> Load:
+def load_run(
+    landed: TableFolder, store: Store, season: str, league_id: str, max_players: int | None = None
+) -> TableFolder:
     """Publish a run as the store's next version, or raise and leave the store as it was.
 
     Beside the three tables go ``run_summary``, ``missing_careers``, ``warnings`` and ``quality_checks``.
-    With ``max_players`` only the first roster rows are loaded, and the other tables shrink to match.
+    With ``max_players`` only the first roster rows are loaded, the other tables shrink to match, and
+    ``roster_places`` says which rows those were.
     """
-    roster = read_ledger(of_run(landed.read_for_parsing(ROSTER_PAYLOADS), season, league_id), ROSTER_SET)
-    roster = materialize(roster)
-    if max_players is not None:
-        roster = materialize(first_rows(roster, max_players))
-    answers = materialize(runs.read_answers(roster, of_run(landed.read(CAREER_PAYLOADS), season, league_id)))
-    _stop_on_issues(roster, runs.load_issues(roster, answers))
-
-    source = runs.as_star(roster, answers)
-    with store.draft() as folder:
-        concurrently(
-            store.spark,
-            partial(write_star, folder, source),
-            lambda: folder.write(MISSING_CAREERS, runs.unanswered_players(roster, answers)),
-            lambda: folder.write(WARNINGS, runs.load_warnings(roster, answers)),
-        )
-        concurrently(store.spark, partial(audit_star, folder, source), partial(_write_summary, folder, source))
-    return Load(folder, roster)
+    with staging(store.spark) as stage:
+        roster = stage(read_ledger(of_run(landed.read_for_parsing(ROSTER_PAYLOADS), season, league_id), ROSTER_SET))
+        if max_players is not None:
+            roster = stage(first_rows(roster, max_players))
+        answers = stage(runs.read_answers(roster, of_run(landed.read(CAREER_PAYLOADS), season, league_id)))
+        _stop_on_issues(roster, runs.load_issues(roster, answers))
+
+        source = runs.as_star(roster, answers)
+        outputs = [
+            *zip(STAR, source, strict=True),
+            (MISSING_CAREERS, runs.unanswered_players(roster, answers)),
+            (WARNINGS, runs.load_warnings(roster, answers).hint("rebalance")),
+        ]
+        if max_players is not None:
+            outputs.append((ROSTER_PLACES, first_per_group(accepted_rows(roster), RUN, SOURCE_ORDER, max_players)))
+        with store.draft() as folder:
+            folder.write_all(outputs)
+            concurrently(store.spark, partial(audit_star, folder, source), partial(_write_summary, folder, source))
+    return folder
 
 
 def ingest_full_refresh(
@@ -102,7 +102,7 @@ def ingest_full_refresh(
     load = _try_load(spark, data_dir, Store(spark, output_dir), season, league_id, max_players)
     if load is None:
         return literal_table(spark, RUN_SUMMARY, [("failed", *[None] * (len(RUN_SUMMARY.columns) - 1))])
-    return load.folder.read(RUN_SUMMARY)
+    return load.read(RUN_SUMMARY)
 
 
 def ingest_smoke_run(
@@ -117,11 +117,10 @@ def ingest_smoke_run(
     load = _try_load(spark, data_dir, Store(spark, output_dir), season, league_id, max_players)
     if load is None:
         return empty_table(spark, TRIAL_PLAYERS)
-    star = load.folder.read_star()
-    places = first_per_group(accepted_rows(load.roster), RUN, SOURCE_ORDER, max_players)
+    star = load.read_star()
     players = (
         with_current_team(star.players, star.teams)
-        .join(places.selectExpr("person_id AS player_id", "place"), "player_id")
+        .join(load.read(ROSTER_PLACES).withColumnRenamed("person_id", "player_id"), "player_id")
         .join(aggregate(star.facts, ["player_id"], "count(*) AS fact_rows"), "player_id", "left")
     )
     return players.fillna({"fact_rows": 0}).selectExpr(*TRIAL_PLAYERS.columns).orderBy("place")
@@ -139,14 +138,14 @@ def ingest_and_report(
     load = _try_load(spark, data_dir, store, season, league_id)
     if load is None:
         return team_summary(empty_star(spark))
-    return write_standard_reports(load.folder, Store(spark, f"{store.root}/reports"))["current_team_career_summary"]
+    return write_standard_reports(load, Store(spark, f"{store.root}/reports"))["current_team_career_summary"]
 
 
 def _try_load(
     spark: SparkSession, data_dir: str, store: Store, season: str, league_id: str, max_players: int | None = None
-) -> Load | None:
+) -> TableFolder | None:
     try:
-        return load_run(TableFolder(spark, data_dir), store, season, league_id, max_players)
+        return load_run(open_tables(spark, data_dir), store, season, league_id, max_players)
     except HoopmartError as error:
         log.error("Season %s of league %s was not published: %s", season, league_id, error)
         return None
@@ -154,19 +153,17 @@ def _try_load(
 
 def _stop_on_issues(roster: DataFrame, issues: DataFrame) -> None:
     """Fail at the first stage that has issues, with their number and the first few of them."""
-    judged = runs.run_verdicts(roster, issues).first()
-    stage = judged.verdict if judged else "roster_empty"
-    if stage == "published":
-        return
-    if stage == "roster_empty":
-        raise DataQualityError("roster_empty: the roster has no rows")
-
-    found = issues.where(f"stage = '{stage}'")
-    place = "concat_ws(' ', 'payload', payload_seq, 'row ' || row_no, 'for player ' || request_key)"
-    first = found.orderBy(*SOURCE_ORDER, "detail").limit(EXAMPLES_PER_FAILURE)
-    examples = "; ".join(text for (text,) in first.selectExpr(f"{place} || ': ' || detail").collect())
-    error = ResponseShapeError if stage.endswith("_shape") else DataQualityError
-    raise error(f"{stage}: {found.count()} found, beginning with {examples}")
+    if roster.isEmpty():
+        raise DataQualityError("roster_empty: no roster has landed for this run")
+    first = issues.orderBy(F.expr(runs.STAGE_NUMBER), *SOURCE_ORDER, "detail").limit(EXAMPLES_PER_FAILURE)
+    place = "'payload ' || payload_seq, 'row ' || row_no, 'player ' || request_key"
+    examples = first.selectExpr("stage", f"concat_ws(', ', {place}, detail) AS text").collect()
+    if examples:
+        stage = examples[0].stage
+        count = issues.where(f"stage = '{stage}'").count()
+        texts = "; ".join(example.text for example in examples if example.stage == stage)
+        error = ResponseShapeError if stage.endswith("_shape") else DataQualityError
+        raise error(f"{stage}: {count} found, beginning with {texts}")
 
 
 def _write_summary(folder: TableFolder, source: Star) -> None:

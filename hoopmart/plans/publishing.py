@@ -1,25 +1,18 @@
 """Replacing the published star schema: all three tables or none, and only if they pass every check."""
 
-from functools import partial
-
 from hoopmart.model import STAR, Star, Table
 from hoopmart.operators.checks import column_checks, quality_checks, quality_gate, require_columns
 from hoopmart.operators.frames import stack
-from hoopmart.runtime import concurrently
 from hoopmart.sources.store import Store
 from hoopmart.sources.tables import TableFolder
 
 QUALITY_CHECKS = Table("quality_checks", {"check_no": "int", "name": "string", "passed": "boolean", "detail": "string"})
 
 
-def write_star(folder: TableFolder, star: Star) -> None:
-    concurrently(folder.spark, *(partial(folder.write, table, rows) for table, rows in zip(STAR, star, strict=True)))
-
-
 def audit_star(folder: TableFolder, source: Star) -> None:
     """Check the files that were written against the rows that went in. Keeps the results, and fails on a bad one."""
     checks = quality_checks(STAR, folder.read_star().by_table_name(), source.by_table_name())
-    folder.write(QUALITY_CHECKS, checks.coalesce(1))
+    folder.write(QUALITY_CHECKS, checks)
     quality_gate(folder.read(QUALITY_CHECKS))
 
 
@@ -30,6 +23,6 @@ def refresh(store: Store, star: Star) -> TableFolder:
         require_columns(table, rows)
     quality_gate(stack(column_checks(table, rows) for table, rows in offered))
     with store.draft() as folder:
-        write_star(folder, star)
+        folder.write_star(star)
         audit_star(folder, star)
     return folder

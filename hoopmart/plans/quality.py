@@ -14,7 +14,6 @@ from hoopmart.operators.frames import stack
 from hoopmart.plans.extracts import read_careers, read_roster
 from hoopmart.runtime import concurrently, materialize
 from hoopmart.sources.store import open_star, open_tables
-from hoopmart.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +46,7 @@ def validate_source(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
     An extract that lacks a declared column always fails. With ``strict``, so does any verdict but ``passed``.
     """
-    extracts = TableFolder(spark, data_dir)
+    extracts = open_tables(spark, data_dir)
 
     def judge(table: Table, result_set: ResultSet) -> DataFrame:
         checks.require_columns(table, spark.read.parquet(extracts.location(table)))
@@ -63,7 +62,7 @@ def validate_source(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that occur more than once in the extract, telling redelivered rows from refetches."""
-    return keys.repeated_keys(key_values(TableFolder(spark, data_dir).read(CAREER_ROWS), CAREER_SET), FACT_KEY)
+    return keys.repeated_keys(key_values(open_tables(spark, data_dir).read(CAREER_ROWS), CAREER_SET), FACT_KEY)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -73,7 +72,7 @@ def quality_suite(spark: SparkSession, data_dir: str, store_dir: str | None = No
     or with ``strict`` raised.
     """
     stored, source = open_star(spark, store_dir or data_dir), _source_keys(spark, data_dir)
-    results = materialize(checks.quality_checks(STAR, stored.by_table_name(), source.by_table_name()).orderBy("check_no"))
+    results = materialize(checks.quality_checks(STAR, stored.by_table_name(), source.by_table_name()))
     if strict:
         checks.quality_gate(results)
     elif verdict := checks.gate_verdict(results):

@@ -9,7 +9,6 @@ from hoopmart.model import FACTS, PLAYERS
 from hoopmart.operators import rankings, reports
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.sampling import closure, stratified_sample
-from hoopmart.plans.publishing import write_star
 from hoopmart.runtime import materialize
 from hoopmart.sources.store import Store, open_star, open_tables
 from hoopmart.sources.tables import TableFolder
@@ -86,12 +85,17 @@ def closed_player_sample(
     star = open_star(spark, data_dir)
     chosen = materialize(stratified_sample(star.players, "current_team_id", "player_id", share, seed))
     with Store(spark, output_dir).draft() as folder:
-        write_star(folder, closure(star, chosen))
+        folder.write_star(closure(star, chosen))
     fact_counts = aggregate(folder.read(FACTS), ["player_id"], "count(*) AS fact_rows")
     counted = folder.read(PLAYERS).join(fact_counts, "player_id", "left")
     return counted.selectExpr("player_id", "current_team_id", "coalesce(fact_rows, 0) AS fact_rows")
 
 
+def consolidated_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each career's games, points, rebounds and assists counted once, however it was split or repeated."""
+    return reports.careers_counted_once(open_tables(spark, data_dir).read(FACTS))
+
+
 def stat_leaderboards(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """A leaderboard for every counting stat in every league, on which ties share a place."""
     return rankings.leaderboards_by_league(open_star(spark, data_dir), places)

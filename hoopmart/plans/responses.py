@@ -10,8 +10,7 @@ from hoopmart.operators.frames import stack
 from hoopmart.operators.history import without_unchanged_refetches
 from hoopmart.operators.payloads import find_result_set, inspect_payloads, open_result_set, parse_payloads
 from hoopmart.sources.landed_files import read_landed_files
-from hoopmart.sources.store import Store
-from hoopmart.sources.tables import TableFolder
+from hoopmart.sources.store import Store, open_tables
 
 
 def account_for_roster_files(spark: SparkSession, files_dir: str) -> DataFrame:
@@ -54,30 +53,30 @@ def rescue_unknown_cells(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def missing_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players for whom a run got no career rows, in roster order and with the reason."""
-    landed = TableFolder(spark, data_dir)
+    landed = open_tables(spark, data_dir)
     return coverage.players_without_rows(landed.read_for_parsing(ROSTER_PAYLOADS), landed.read(CAREER_PAYLOADS))
 
 
 def season_detail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players listed for a season whose career response has totals but no line for that season."""
-    landed = TableFolder(spark, data_dir)
+    landed = open_tables(spark, data_dir)
     return coverage.players_without_season_line(landed.read_for_parsing(ROSTER_PAYLOADS), landed.read(CAREER_PAYLOADS))
 
 
 def season_sum_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The career totals that are not the sum of the season lines in their own response."""
-    return coverage.season_sum_mismatches(TableFolder(spark, data_dir).read_for_parsing(CAREER_PAYLOADS))
+    return coverage.season_sum_mismatches(open_tables(spark, data_dir).read_for_parsing(CAREER_PAYLOADS))
 
 
 def compact_landed_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the career responses without the refetches that brought nothing new, and list those kept."""
-    kept = without_unchanged_refetches(TableFolder(spark, data_dir).read(CAREER_PAYLOADS))
+    kept = without_unchanged_refetches(open_tables(spark, data_dir).read(CAREER_PAYLOADS))
     return Store(spark, output_dir).replace(CAREER_PAYLOADS.name, kept).drop("payload")
 
 
 def _both_endpoints(spark: SparkSession, data_dir: str, step: Callable[[DataFrame, ResultSet], DataFrame]) -> DataFrame:
     """All landed payloads with their ``endpoint``, parsed and taken through a step for their wanted set."""
-    landed = TableFolder(spark, data_dir)
+    landed = open_tables(spark, data_dir)
     return stack(
         step(parse_payloads(drift.with_endpoint(landed.read_for_parsing(table), wanted)), wanted)
         for table, wanted in ENDPOINTS

@@ -1,4 +1,4 @@
--- The three result sets that are read, with their required and their other known headers.
+-- The result sets that are read, with their required and their other known headers.
 WITH fact AS (
     SELECT string_split('PLAYER_ID LEAGUE_ID TEAM_ID GP GS MIN FGM FGA FG_PCT FG3M FG3A FG3_PCT '
         || 'FTM FTA FT_PCT OREB DREB REB AST STL BLK TOV PF PTS', ' ') AS headers
@@ -9,3 +9,4 @@ SELECT 'roster' AS kind, 'roster' AS endpoint, 'commonallplayers' AS wanted_name
     ['PLAYERCODE', 'PLAYER_SLUG', 'TEAM_CODE', 'TEAM_SLUG', 'OTHERLEAGUE_EXPERIENCE_CH'] AS ignored
 UNION ALL SELECT 'career', 'career', 'careertotalsregularseason', headers, [] FROM fact
 UNION ALL SELECT 'season', 'career', 'seasontotalsregularseason', list_append(headers, 'SEASON_ID'), [] FROM fact
+UNION ALL SELECT 'logged', 'call', 'careertotalsregularseason', headers, [] FROM fact

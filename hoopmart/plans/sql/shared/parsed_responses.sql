@@ -1,7 +1,8 @@
--- Every landed payload, with its body if that is a JSON object and the entries of its list of sets.
+-- Every landed or logged payload, with its body if that is a JSON object and the entries of its list of sets.
 WITH landed AS (
     SELECT 'roster' AS endpoint, * FROM roster_payloads
     UNION ALL BY NAME SELECT 'career' AS endpoint, * FROM career_payloads
+    UNION ALL BY NAME SELECT DISTINCT 'call' AS endpoint, attempt_id AS payload_seq, payload FROM fetch_attempts
 ), bodies AS (
     SELECT * EXCLUDE (payload),
         CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END::JSON AS body

@@ -2,8 +2,9 @@
 
 import sys
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,6 +55,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that computes rows once, into a table that is removed when the block ends.
+
+    For wide rows that are read many times, a table beats a checkpoint: each reader takes only its columns.
+    """
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        Files(spark, folder).discard(folder)
+
+
 def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
 ) -> DataFrame:
@@ -61,16 +75,13 @@ def iterate(
 
     A table has a true size. A checkpoint inherits an estimate, which every self-join would square.
     """
-    spark, rows, previous = start.sparkSession, start, None
-    while True:
-        folder = scratch_folder(spark)
-        rows.write.parquet(folder)
-        if previous:
-            Files(spark, previous).discard(previous)
-        state, previous = spark.read.schema(rows.schema).parquet(folder), folder
-        if is_done(state):
-            return state
-        rows = step(state)
+    spark = start.sparkSession
+    state = _write_and_read(start, folder := scratch_folder(spark))
+    while not is_done(state):
+        spent, folder = folder, scratch_folder(spark)
+        state = _write_and_read(step(state), folder)
+        Files(spark, spent).discard(spent)
+    return state
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -88,3 +99,8 @@ def task_slots(spark: SparkSession) -> int:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

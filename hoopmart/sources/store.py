@@ -2,14 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.errors import NothingPublishedError
 from hoopmart.model import Star, Table
-from hoopmart.runtime import concurrently
 from hoopmart.sources.files import Files
 from hoopmart.sources.tables import TableFolder, empty_table, table_like
 
@@ -59,7 +57,7 @@ class Store:
         """Publish a version with a table for each named frame, and read them back."""
         tables = [table_like(name, rows) for name, rows in frames.items()]
         with self.draft() as folder:
-            concurrently(self.spark, *(partial(folder.write, table, frames[table.name]) for table in tables))
+            folder.write_all(zip(tables, frames.values(), strict=True))
         return {table.name: folder.read(table) for table in tables}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folders of Parquet tables, read and written with declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopmart.model import STAR, Star, Table
-from hoopmart.runtime import scratch_folder
+from hoopmart.runtime import concurrently, scratch_folder
 from hoopmart.sources.files import Files
 
 # A lone file below this size may well be a single row group, which one task would have to parse alone.
@@ -49,9 +50,19 @@ class TableFolder:
     def read_star(self) -> Star:
         return Star(*map(self.read, STAR))
 
-    def write(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, table: Table, rows: DataFrame) -> None:
         """Create a table with the declared columns, order and types. An empty one keeps its schema."""
-        as_declared(rows, table).write.parquet(self.location(table), partitionBy=list(partition_by) or None)
+        rows = as_declared(rows, table)
+        if table.partition_by:
+            # Rebalancing makes one file of a small partition, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
+        rows.write.parquet(self.location(table), partitionBy=list(table.partition_by) or None)
+
+    def write_all(self, tables: Iterable[tuple[Table, DataFrame]]) -> None:
+        concurrently(self.spark, *(partial(self.write, table, rows) for table, rows in tables))
+
+    def write_star(self, star: Star) -> None:
+        self.write_all(zip(STAR, star, strict=True))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. After a stop at any point, each row is there once or not at all.

@@ -62,12 +62,12 @@ class Batch:
         self.folder.write(table, changes)
 
     def keep_last(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Upsert each key's last row so far in ``order``, whichever batch brought it.
+        """Upsert ``rows``, one per key, except where an earlier batch brought a row that is later in ``order``.
 
         Returns the change, for keeping sums up to date: for the keys in ``rows``, the rows that now count
         with ``sign`` 1, and those that counted before with ``sign`` -1.
         """
-        arrived = materialize(last_per_key(as_declared(rows, table), table.key, order))
+        arrived = materialize(as_declared(rows, table))
         if self.number == 0:
             self.upsert(table, arrived)
             return arrived.selectExpr("*", "1L AS sign")

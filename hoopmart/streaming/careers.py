@@ -6,11 +6,11 @@ from hoopmart.functions.labels import summary_team_label
 from hoopmart.functions.scalars import utc_day
 from hoopmart.model import CAREER_PAYLOADS, CAREER_ROWS, CAREER_SET, FACT_KEY, FACTS, PLAYERS, TEAMS, TIME_ORDER, Table
 from hoopmart.operators.conform import valid_career_rows
-from hoopmart.operators.frames import aggregate, stack
+from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
 from hoopmart.operators.intake import FETCHED_TOTALS, QUARANTINE, accepted_rows, read_ledger, rejections
 from hoopmart.operators.merge import newest_facts
 from hoopmart.operators.reports import SUMMED_STATS, with_current_team
-from hoopmart.runtime import concurrently, materialize, task_slots
+from hoopmart.runtime import materialize, task_slots
 from hoopmart.sources.store import Store, open_tables
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
@@ -60,12 +60,8 @@ def stream_career_ingest(
         )
         so_far = stack([read_replaced(batch.store, DAILY_INTAKE), days])
         intake = aggregate(so_far, DAILY_INTAKE.key, *(f"sum({name}) AS {name}" for name in _INTAKE))
-        concurrently(
-            spark,
-            lambda: batch.folder.write(FETCHED_TOTALS, accepted_rows(ledger)),
-            lambda: batch.folder.write(QUARANTINE, rejections(ledger).hint("rebalance")),
-            lambda: batch.folder.write(DAILY_INTAKE, intake),
-        )
+        rejected = rejections(ledger).hint("rebalance")
+        batch.folder.write_all([(FETCHED_TOTALS, accepted_rows(ledger)), (QUARANTINE, rejected), (DAILY_INTAKE, intake)])
 
     store = Store(spark, output_dir)
     # A batch may be a single file, which one task would otherwise parse alone.
@@ -102,7 +98,8 @@ def stream_team_summary(
     )
 
     def write(batch: Batch) -> None:
-        change = batch.keep_last(COUNTED_FACTS, labels.join(batch.rows, "player_id"), TIME_ORDER).selectExpr(
+        counted = lookup(last_per_key(batch.rows, FACT_KEY, TIME_ORDER), labels, ["player_id"], "inner")
+        change = batch.keep_last(COUNTED_FACTS, counted, TIME_ORDER).selectExpr(
             "current_team",
             "sign AS fact_rows",
             *(f"sign * {stat} AS {total}" for stat, total in SUMMED_STATS.items()),

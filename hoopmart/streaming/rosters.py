@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.functions.scalars import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
 from hoopmart.model import CAREER_ROWS, ROSTER_ROWS, SOURCE_ORDER, TEAM_ATTRIBUTES, TEAMS, TIME_ORDER, Table
 from hoopmart.operators.conform import first_description, valid_roster_rows
-from hoopmart.operators.frames import aggregate, lookup, stack
+from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
 from hoopmart.runtime import materialize
 from hoopmart.sources.store import Store
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_replaced, read_stream
@@ -36,7 +36,8 @@ def stream_team_dimension(
 
     def write(batch: Batch) -> None:
         rows = materialize(batch.rows)
-        moves = batch.keep_last(NEWEST_LISTINGS, rows, TIME_ORDER).selectExpr("team_id", "sign AS current_players")
+        newest = last_per_key(rows.drop(*TEAM_ATTRIBUTES), ["player_id"], TIME_ORDER)
+        moves = batch.keep_last(NEWEST_LISTINGS, newest, TIME_ORDER).selectExpr("team_id", "sign AS current_players")
         seen = aggregate(rows, ["team_id"], *(f"{first_description(name)} AS first_{name}" for name in TEAM_ATTRIBUTES))
         teams = aggregate(
             stack([read_replaced(batch.store, LIVE_TEAMS), seen, moves]).where("team_id IS NOT NULL"),
