@@ -8,10 +8,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart import model
-from hoopmart.model import CAREER_SET, ROSTER_SET, SEASON_SET, ResultSet
+from hoopmart.model import CAREER_SET, ROSTER_SET, SEASON_SET, ResultSet, Table
 from hoopmart.plans.quality import ORDER_SCHEMA
+from hoopmart.sources.tables import literal_table
 
 INPUT_TABLES = {
     table.name: table
@@ -50,6 +52,11 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame from a schema such as ``id bigint, name string``."""
+    return literal_table(spark, Table("rows", dict(column.split() for column in schema.split(", "))), rows)
+
+
 def listing(person_id: object, **cells: object) -> dict:
     return {"person_id": person_id, "display_first_last": f"Player {person_id}", "team_id": 7, **cells}
 

@@ -31,8 +31,8 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(tuple(_comparable(name, value) for name, value in row.items()) for row in table.to_pylist())
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    table = actual.toArrow()
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(table) == _columns(expected), f"{_columns(table)} is not {_columns(expected)}"
     got, wanted = bag(table), bag(expected)
     extra, lacking = list((got - wanted).elements()), list((wanted - got).elements())
