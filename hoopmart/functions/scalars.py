@@ -7,7 +7,8 @@ SECONDS_PER_DAY = 86_400
 
 
 def text_literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """Any text as a SQL literal. The dollar sign is escaped because Spark would expand ``${name}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 

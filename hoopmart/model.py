@@ -29,7 +29,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their Spark SQL types, in order, and the constraints on its rows."""
+    """A table's columns with their Spark SQL types, in order, and the constraints on its rows.
+
+    ``newest_by`` decides between rows with the same key when a stream upserts them.
+    """
 
     name: str
     columns: dict[str, str]
@@ -37,6 +40,7 @@ class Table:
     required: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:

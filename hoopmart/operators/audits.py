@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.cells import NUMBER_KINDS, cell_value
 from hoopmart.functions.scalars import each_that_holds, is_finite, struct_of, text_array
-from hoopmart.model import COUNTING_STATS, FACT_KEY, SOURCE_ORDER, TEAM_ATTRIBUTES, ResultSet, Star
+from hoopmart.model import COUNTING_STATS, FACT_KEY, SOURCE_ORDER, TEAM_ATTRIBUTES, ResultSet
 from hoopmart.operators.frames import aggregate, lookup, melt, stack
 from hoopmart.operators.ordered import with_running_sums
 
@@ -43,9 +43,9 @@ def overlapping_careers(facts: DataFrame) -> DataFrame:
     )
 
 
-def roster_contradictions(star: Star) -> DataFrame:
+def roster_contradictions(players: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per player and way in which the roster entry contradicts itself or the career rows."""
-    with_games = star.facts.where("gp > 0").selectExpr("player_id", "true AS has_games").distinct()
+    with_games = facts.where("gp > 0").selectExpr("player_id", "true AS has_games").distinct()
     findings = each_that_holds(
         "finding",
         flag_without_games="games_played_flag IN ('Y', 'y') AND has_games IS NULL",
@@ -53,7 +53,7 @@ def roster_contradictions(star: Star) -> DataFrame:
         years_reversed="from_year > to_year",
         active_without_team="roster_status = 1 AND coalesce(current_team_id, 0) = 0",
     )
-    return star.players.join(with_games, "player_id", "left").selectExpr("player_id", findings, "display_first_last")
+    return players.join(with_games, "player_id", "left").selectExpr("player_id", findings, "display_first_last")
 
 
 def team_description_conflicts(roster: DataFrame) -> DataFrame:

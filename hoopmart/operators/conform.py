@@ -14,6 +14,8 @@ from hoopmart.operators.frames import aggregate, compute_once, stack
 # The wording of the warning about a career row that names another player than the one requested.
 MISMATCH_WARNING = "career endpoint for player_id=%d returned PLAYER_ID=%d"
 
+FAULTS_TYPE = "array<struct<field: string, code: string, raw_value: string>>"
+
 
 def type_cells(rows: DataFrame, result_set: ResultSet) -> DataFrame:
     """Replace the text cells of a result set by their values, and say what is wrong with each row.
@@ -134,5 +136,5 @@ def _faults(result_set: ResultSet) -> str:
                      (field, cell) -> {verdict("field", number_fault("cell", kind), "cell")})"""
         for kind, cells in _number_cells(result_set).items()
     ]
-    verdicts = ", ".join([f"array({', '.join(on_keys)})", *on_numbers])
+    verdicts = ", ".join([f"CAST(array({', '.join(on_keys)}) AS {FAULTS_TYPE})", *on_numbers])
     return f"filter(concat({verdicts}), verdict -> verdict.code IS NOT NULL)"

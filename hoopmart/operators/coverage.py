@@ -9,6 +9,7 @@ from hoopmart.operators.frames import aggregate
 from hoopmart.operators.intake import newest_answers, with_run
 from hoopmart.operators.ordered import with_place
 from hoopmart.operators.payloads import inspect_payloads, open_another_set, typed_rows, unnest_rows
+from hoopmart.runtime import spread
 
 LISTING = (*RUN, "request_key")
 LISTING_AS_REPORTED = ("season", "run_league_id AS league_id", "request_key AS player_id")
@@ -23,7 +24,7 @@ def listings(roster_payloads: DataFrame) -> DataFrame:
 
 def inspect_answers(career_payloads: DataFrame) -> DataFrame:
     """Each run's newest career payload per requested player, opened."""
-    return inspect_payloads(newest_answers(with_run(career_payloads)), CAREER_SET)
+    return inspect_payloads(spread(newest_answers(with_run(career_payloads)), "payload_seq"), CAREER_SET)
 
 
 def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """General DataFrame steps that the other operators share."""
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.scalars import any_null, struct_of
-from hoopmart.runtime import materialize
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -79,11 +77,3 @@ def count_each(frames: Mapping[str, DataFrame], per: Sequence[str] = ()) -> Data
     """The row counts of several frames side by side, one column each, for every value of ``per``."""
     tagged = stack(rows.selectExpr(*per, f"{number} AS _frame") for number, rows in enumerate(frames.values()))
     return aggregate(tagged, per, *(f"count_if(_frame = {number}) AS {name}" for number, name in enumerate(frames)))
-
-
-def in_waves(rows: DataFrame, keys: Sequence[str], size: int) -> Iterator[DataFrame]:
-    """All rows, in parts of about ``size`` that can be committed one by one. Equal keys stay together."""
-    rows = materialize(rows)
-    waves = math.ceil(rows.count() / size)
-    for wave in range(waves):
-        yield rows if waves == 1 else rows.where(f"pmod(xxhash64({', '.join(keys)}), {waves}) = {wave}")

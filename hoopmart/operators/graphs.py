@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.frames import aggregate, lookup, stack
-from hoopmart.runtime import iterate, materialize
+from hoopmart.runtime import iterate, measured
 
 JUMPS_PER_PASS = 3
-LEVELS_PER_CHECKPOINT = 32
+LEVELS_PER_TABLE = 32
 
 
 def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -70,21 +70,21 @@ def steps_from_origins(
 
     Two groups are a step apart if they share a member. The search goes from groups to members and back,
     so the members of a group are never paired with each other. ``memberships`` is read at every step and
-    should be materialized.
+    should be computed beforehand.
     """
 
     def adjacent(known: DataFrame, side: Sequence[str], other_side: Sequence[str]) -> DataFrame:
         return lookup(memberships, known, side, "left_semi").selectExpr(*other_side).distinct()
 
-    frontier = materialize(adjacent(origins, member, group))
+    frontier = measured(adjacent(origins, member, group))
     recent, levels, steps = frontier, [], 1
     while True:
         levels.append(frontier.selectExpr("*", f"{steps} AS steps"))
-        if len(levels) == LEVELS_PER_CHECKPOINT:
-            levels = [materialize(stack(levels))]
+        if len(levels) == LEVELS_PER_TABLE:
+            levels = [measured(stack(levels))]
         # A neighbour that was seen before lies in this level or the last, so no others need be kept at hand.
         neighbours = adjacent(adjacent(frontier, group, member), member, group)
-        discovered = materialize(neighbours.join(recent, list(group), "left_anti"))
+        discovered = measured(neighbours.join(recent, list(group), "left_anti"))
         if discovered.isEmpty():
             return stack(levels)
         recent, frontier, steps = stack([frontier, discovered]), discovered, steps + 1

@@ -70,18 +70,20 @@ def open_result_set(parsed: DataFrame, result_set: ResultSet) -> DataFrame:
     declared ones. ``row_set`` is null unless it is a list, and so is each of its rows. ``shape_fault``
     names the first thing that makes the payload unsound, and ``row_count`` is set if nothing does.
     """
-    headers = "try_variant_get(wanted, '$.headers')"
+    required, known = text_array(result_set.required_headers), text_array(result_set.known_headers)
     opened = compute_once(
         find_result_set(parsed, result_set).selectExpr("*", "get(sets, set_no - 1) AS wanted"),
-        f"schema_of_variant({headers}) IN ('ARRAY<STRING>', 'ARRAY<VOID>') AS all_text",
         "try_variant_get(wanted, '$.headers', 'array<string>') AS header_texts",
         "try_variant_get(wanted, '$.rowSet', 'array<array<string>>') AS row_set",
     )
+    all_strings = """schema_of_variant(try_variant_get(wanted, '$.headers')) IN ('ARRAY<STRING>', 'ARRAY<VOID>')
+                     AND forall(header_texts, header -> header IS NOT NULL)"""
     return opened.selectExpr(
-        "* EXCEPT (all_text, header_texts)",
-        "IF(all_text AND forall(header_texts, header -> header IS NOT NULL), header_texts, NULL) AS headers",
-        f"array_except({text_array(result_set.required_headers)}, headers) AS missing",
-        f"array_except(headers, {text_array(result_set.known_headers)}) AS unknown",
+        "* EXCEPT (header_texts)",
+        f"header_texts = {required} AS as_declared",
+        f"IF(as_declared OR {all_strings}, header_texts, NULL) AS headers",
+        f"IF(as_declared, array(), array_except({required}, headers)) AS missing",
+        f"IF(as_declared, array(), array_except(headers, {known})) AS unknown",
         """CASE WHEN outcome = 'empty' THEN NULL
                 WHEN outcome <> 'found' THEN outcome
                 WHEN headers IS NULL THEN 'bad_headers'

@@ -7,15 +7,16 @@ task. Ranks and medians are worked out on counts per distinct value.
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.labels import team_label
-from hoopmart.model import COUNTING_STATS, FACT_KEY, Star
+from hoopmart.model import COUNTING_STATS, FACT_KEY
 from hoopmart.operators.frames import aggregate, first_per_group, lookup_group, melt
 from hoopmart.operators.ordered import with_running_sums
 from hoopmart.operators.reports import with_current_team
+from hoopmart.runtime import measured
 
 
-def leaderboards_by_league(star: Star, places: int = 10) -> DataFrame:
+def leaderboards_by_league(players: DataFrame, facts: DataFrame, places: int = 10) -> DataFrame:
     """For every league and counting stat, the career rows of known players in the first places, ties included."""
-    known = star.facts.join(star.players, "player_id", "left_semi")
+    known = facts.join(players, "player_id", "left_semi")
     entries = melt(known, FACT_KEY, COUNTING_STATS).where("value IS NOT NULL")
     board, mark = ["league_id", "stat"], ["league_id", "stat", "value"]
 
@@ -23,22 +24,22 @@ def leaderboards_by_league(star: Star, places: int = 10) -> DataFrame:
     ahead = "sum(holders) OVER (PARTITION BY league_id, stat ORDER BY value DESC) - holders"
     placed_values = best_values.selectExpr(*mark, f"{ahead} + 1 AS place").where(f"place <= {places}")
 
-    placed = lookup_group(melt(star.facts, FACT_KEY, COUNTING_STATS), placed_values, mark, "inner")
-    return placed.join(star.players, "player_id").selectExpr(
+    placed = lookup_group(melt(facts, FACT_KEY, COUNTING_STATS), measured(placed_values), mark, "inner")
+    return placed.join(players, "player_id").selectExpr(
         *board, "int(place) AS place", "player_id", "team_id", "display_first_last", "value AS stat_value"
     )
 
 
-def top_scorers_by_team(star: Star, places: int = 3) -> DataFrame:
+def top_scorers_by_team(players: DataFrame, teams: DataFrame, facts: DataFrame, places: int = 3) -> DataFrame:
     """The players with the most career points on each current team."""
-    scorers = star.players.join(_career_points(star.facts), "player_id")
+    scorers = players.join(_career_points(facts), "player_id")
     best = first_per_group(
         scorers.where("points IS NOT NULL AND current_team_id IS NOT NULL"),
         ["current_team_id"],
         ["points DESC", "display_first_last", "player_id"],
         places,
     )
-    return with_current_team(best, star.teams).selectExpr(
+    return with_current_team(best, teams).selectExpr(
         "current_team_id", "place", f"{team_label()} AS current_team", "player_id", "display_first_last", "points"
     )
 
@@ -59,7 +60,7 @@ def rates_and_ranks(facts: DataFrame) -> DataFrame:
     return lookup_group(rates, ranks, level)
 
 
-def league_team_totals(star: Star) -> DataFrame:
+def league_team_totals(players: DataFrame, facts: DataFrame) -> DataFrame:
     """Totals of known players' career rows by league and current team, by each alone, and overall."""
     both_shots = "fgm IS NOT NULL AND fga IS NOT NULL"
     sums = {
@@ -71,12 +72,12 @@ def league_team_totals(star: Star) -> DataFrame:
     }
     # With one row per player within each league and one across leagues, players are counted without DISTINCT.
     careers = aggregate(
-        star.facts.selectExpr("*", "explode(array(true, false)) AS by_league"),
+        facts.selectExpr("*", "explode(array(true, false)) AS by_league"),
         ["player_id", "by_league", "IF(by_league, league_id, NULL) AS league_id"],
         *(f"sum({value}) AS {name}" for name, value in sums.items()),
     )
     totals = aggregate(
-        careers.join(star.players, "player_id").selectExpr("*", "explode(array(true, false)) AS by_team"),
+        careers.join(players, "player_id").selectExpr("*", "explode(array(true, false)) AS by_team"),
         ["by_league", "league_id", "by_team", "IF(by_team, current_team_id, NULL) AS current_team_id"],
         "count(*) AS player_count",
         *(f"sum({name}) AS {name}" for name in sums),
@@ -93,10 +94,10 @@ def league_team_totals(star: Star) -> DataFrame:
     )
 
 
-def debut_cohorts(star: Star) -> DataFrame:
+def debut_cohorts(players: DataFrame, facts: DataFrame) -> DataFrame:
     """Per first season: its players, how many are active or have totals, and their exact median points."""
     levels = aggregate(
-        star.players.join(_career_points(star.facts), "player_id", "left"),
+        players.join(_career_points(facts), "player_id", "left"),
         ["from_year", "points"],
         "count(*) AS players",
         "count(points) AS scorers",

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.scalars import any_null, double_literal
-from hoopmart.model import FACT_KEY, Star, Table
+from hoopmart.model import FACT_KEY, Table
 from hoopmart.operators.frames import aggregate
 from hoopmart.sources.tables import literal_table
 
@@ -81,19 +81,19 @@ def estimate_minutes(examples: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def status_examples(star: Star) -> DataFrame:
+def status_examples(players: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per player with the status model's inputs, and whether it is for ``training``.
 
     A missing input is 0, and has a flag beside it from which the model learns what missing means.
     """
     careers = aggregate(
-        star.facts,
+        facts,
         ["player_id"],
         "max(gp) AS games",
         f"max(IF({PLAUSIBLE_MINUTES}, try_divide(min, gp), NULL)) AS minutes_per_game",
         "max(IF(gp > 0, try_divide(pts, gp), NULL)) AS points_per_game",
     )
-    return star.players.join(careers, "player_id", "left").selectExpr(
+    return players.join(careers, "player_id", "left").selectExpr(
         "player_id",
         "roster_status",
         f"coalesce(roster_status IN (0, 1), false) AND NOT {HELD_OUT} AS training",

@@ -9,6 +9,9 @@ from hoopmart.functions.labels import fact_team_label, summary_team_label, team_
 from hoopmart.model import FACT_KEY, FACTS, HEADLINE_STATS, PLAYERS, TEAMS, Star, Table
 from hoopmart.operators.frames import aggregate, lookup
 from hoopmart.operators.tallies import Comparison, Keys, compare_keys
+from hoopmart.runtime import is_small, materialize
+
+SHORTLIST_PER_PLACE = 10
 
 # The stats that team summaries add up, and the names of their sums.
 SUMMED_STATS = {"pts": "career_points", "reb": "career_rebounds", "ast": "career_assists"}
@@ -22,10 +25,22 @@ def with_current_team(rows: DataFrame, teams: DataFrame) -> DataFrame:
 def leaderboard(star: Star, stat: str, tie_breakers: Sequence[str], size: int) -> DataFrame:
     """The career rows of known players with the most of a stat, with names and current teams.
 
-    Ties go by name, then by fact key, then by ``tie_breakers``, so the board is the same in every run.
+    Ties go by name, then by fact key, then by ``tie_breakers``, so the board is the same in every run. For
+    large tables it is first tried on a shortlist, which needs no shuffle. Only if ties or unknown players
+    leave that too short are all rows joined.
     """
     order = [F.desc_nulls_last(stat), *map(F.asc_nulls_last, ["display_first_last", *FACT_KEY, *tie_breakers])]
-    best = star.facts.join(star.players, "player_id").orderBy(*order).limit(size)
+    facts = star.facts.selectExpr(*FACT_KEY, stat, *tie_breakers)
+    players = star.players.selectExpr("player_id", "display_first_last", "current_team_id")
+
+    best = facts.join(players, "player_id").orderBy(*order).limit(size)
+    if not is_small(facts):
+        shortlist = materialize(facts.orderBy(order[0]).limit(SHORTLIST_PER_PLACE * size))
+        # Rows at the shortlist's lowest value may tie with rows that were left out, so only those above it count.
+        certain = shortlist.where(F.expr(stat) > shortlist.selectExpr(f"min({stat})").scalar())
+        quick = materialize(players.join(certain, "player_id").orderBy(*order).limit(size))
+        if quick.count() == size:
+            best = quick
     return with_current_team(best, star.teams).selectExpr("*", f"{team_label()} AS current_team").orderBy(*order)
 
 
@@ -62,10 +77,10 @@ def team_summary(star: Star) -> DataFrame:
     return by_label.orderBy(F.desc("player_count"), F.asc_nulls_last("current_team"))
 
 
-def team_id_distribution(star: Star) -> DataFrame:
+def team_id_distribution(facts: DataFrame, teams: DataFrame) -> DataFrame:
     """Rows, games and points per team id that the career rows themselves carry."""
-    totals = aggregate(star.facts, ["team_id"], "count(*) AS fact_rows", "sum(gp) AS gp", "sum(pts) AS pts")
-    labelled = totals.join(star.teams, "team_id", "left").selectExpr(
+    totals = aggregate(facts, ["team_id"], "count(*) AS fact_rows", "sum(gp) AS gp", "sum(pts) AS pts")
+    labelled = totals.join(teams, "team_id", "left").selectExpr(
         "team_id",
         f"{fact_team_label()} AS team_abbreviation",
         "fact_rows AS career_total_rows",
@@ -75,11 +90,11 @@ def team_id_distribution(star: Star) -> DataFrame:
     return labelled.orderBy(F.desc("career_total_rows"), F.asc_nulls_last("team_id"))
 
 
-def uncovered_players(star: Star) -> DataFrame:
+def uncovered_players(players: DataFrame, facts: DataFrame) -> DataFrame:
     """The players without any career row, by name."""
-    players = star.players.selectExpr("player_id", "display_first_last", "current_team_id", "source_season")
-    covered = star.facts.selectExpr("player_id").distinct()
-    return players.join(covered, "player_id", "left_anti").orderBy("display_first_last", "player_id")
+    listed = players.selectExpr("player_id", "display_first_last", "current_team_id", "source_season")
+    covered = facts.selectExpr("player_id").distinct()
+    return listed.join(covered, "player_id", "left_anti").orderBy("display_first_last", "player_id")
 
 
 def quality_summary(star: Star) -> DataFrame:
@@ -135,11 +150,13 @@ def careers_counted_once(facts: DataFrame) -> DataFrame:
     )
 
 
-STANDARD_REPORTS = {
-    "top_career_scorers": top_scorers,
-    "top_career_games_played": top_games_played,
-    "current_team_career_summary": team_summary,
-    "career_team_id_distribution": team_id_distribution,
-    "players_without_career_totals": uncovered_players,
-    "data_quality_summary": quality_summary,
-}
+def standard_reports(star: Star) -> dict[str, DataFrame]:
+    """The six reports that go with every load, by name."""
+    return {
+        "top_career_scorers": top_scorers(star),
+        "top_career_games_played": top_games_played(star),
+        "current_team_career_summary": team_summary(star),
+        "career_team_id_distribution": team_id_distribution(star.facts, star.teams),
+        "players_without_career_totals": uncovered_players(star.players, star.facts),
+        "data_quality_summary": quality_summary(star),
+    }

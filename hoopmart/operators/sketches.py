@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hoopmart.functions.scalars import is_finite, utc_week
 from hoopmart.model import FACT_KEY
 from hoopmart.operators.frames import aggregate, lookup
+from hoopmart.runtime import measured, task_slots
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG2_REGISTERS = 14
@@ -23,7 +24,7 @@ BITS_PER_KEY = 6
 def weekly_distinct_counts(careers: DataFrame) -> DataFrame:
     """Per UTC week of typed career rows: its rows, and estimates of its players, its keys and all keys so far."""
     weeks = aggregate(
-        careers,
+        _in_few_tasks(careers),
         [f"{utc_week('fetched_at')} AS week_start"],
         "count(*) AS row_count",
         f"hll_sketch_agg(player_id, {LOG2_REGISTERS}) AS players",
@@ -54,7 +55,7 @@ def stat_percentiles(facts: DataFrame) -> DataFrame:
         estimates = f"percentile_approx({value}, array({shares}), {round(1 / QUANTILE_RANK_ERROR)})"
         return f"struct('{stat}' AS stat, count({value}) AS value_count, {estimates} AS estimates)"
 
-    leagues = aggregate(facts, ["league_id"], f"array({', '.join(map(summary, QUANTILE_STATS))}) AS summaries")
+    leagues = aggregate(_in_few_tasks(facts), ["league_id"], f"array({', '.join(map(summary, QUANTILE_STATS))}) AS summaries")
     estimates = leagues.selectExpr("league_id", "inline(summaries)").selectExpr(
         "*", "posexplode(estimates) AS (index, estimate)"
     )
@@ -68,7 +69,7 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     three quarters of it is a safe place to cut.
     """
     top = f"approx_top_k({key}, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
-    counts = aggregate(rows, [], f"{top} AS top", "count(*) AS total_rows").selectExpr(
+    counts = aggregate(_in_few_tasks(rows), [], f"{top} AS top", "count(*) AS total_rows").selectExpr(
         f"inline(top) AS ({key}, estimated_rows)", "total_rows"
     )
     return counts.where(f"estimated_rows >= {0.75 * share!r}D * total_rows")
@@ -84,5 +85,10 @@ def surely_unloaded_keys(careers: DataFrame, facts: DataFrame) -> DataFrame:
     word = f"pmod(xxhash64({key}), {facts.count() // KEYS_PER_BLOOM_WORD + 1}L) AS word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * n}) & 63))" for n in range(BITS_PER_KEY))
     bloom_filter = aggregate(facts.dropna(subset=list(FACT_KEY)), [word], f"bit_or({bits}) AS stored_bits")
-    probed = lookup(careers.selectExpr(*FACT_KEY, word, f"{bits} AS bits"), bloom_filter, ["word"])
+    probed = lookup(careers.selectExpr(*FACT_KEY, word, f"{bits} AS bits"), measured(bloom_filter), ["word"])
     return probed.where("(coalesce(stored_bits, 0) & bits) <> bits").selectExpr(*FACT_KEY).distinct()
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task hands on a sketch for one task to merge, so their number follows the cluster and not the data."""
+    return rows.coalesce(2 * task_slots(rows.sparkSession))

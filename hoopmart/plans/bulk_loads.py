@@ -24,7 +24,7 @@ from hoopmart.model import (
 )
 from hoopmart.operators import runs
 from hoopmart.operators.conform import as_players
-from hoopmart.operators.frames import count_each, in_waves, lookup, stack
+from hoopmart.operators.frames import count_each, lookup, stack
 from hoopmart.operators.intake import (
     FETCHED_TOTALS,
     LISTED_PLAYERS,
@@ -37,7 +37,7 @@ from hoopmart.operators.intake import (
     rejections,
     with_run,
 )
-from hoopmart.runtime import concurrently, materialize, staging
+from hoopmart.runtime import concurrently, in_waves, materialize, staging
 from hoopmart.sources.store import Store, open_tables
 from hoopmart.sources.tables import TableFolder
 

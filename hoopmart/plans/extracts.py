@@ -32,7 +32,7 @@ def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the career extract, typed."""
-    return conform.valid_career_rows(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS))
+    return conform.valid_career_rows(open_tables(spark, data_dir).read(CAREER_ROWS))
 
 
 def build_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def normalize_players(
 
 def normalize_career_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The valid career rows as typed facts. The others are published as ``invalid_rows``."""
-    typed = conform.type_cells(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS), CAREER_SET)
+    typed = conform.type_cells(open_tables(spark, data_dir).read(CAREER_ROWS), CAREER_SET)
     return _sort_out(typed, Store(spark, output_dir)).selectExpr(*SOURCE_ORDER, "request_key", *FACTS.columns)
 
 

@@ -19,10 +19,10 @@ from hoopmart.model import (
 from hoopmart.operators import attempts
 from hoopmart.operators.coverage import LISTING, LISTING_AS_REPORTED, inspect_answers, listings
 from hoopmart.operators.fetch import Clock, FetchPolicy, Transport, fetch
-from hoopmart.operators.frames import in_waves, last_per_key, stack
+from hoopmart.operators.frames import last_per_key, stack
 from hoopmart.operators.intake import of_run, with_run
 from hoopmart.operators.payloads import inspect_payloads
-from hoopmart.runtime import materialize
+from hoopmart.runtime import concurrently, in_waves, materialize
 from hoopmart.sources.services import NO_WAITING, RecordedService, Service, play_back
 from hoopmart.sources.store import open_tables
 from hoopmart.sources.tables import TableFolder, literal_table
@@ -40,6 +40,9 @@ LANDED_ROSTERS = replace(ROSTER_PAYLOADS, columns={**ROSTER_PAYLOADS.columns, **
 LANDED_CAREERS = replace(CAREER_PAYLOADS, columns={**CAREER_PAYLOADS.columns, **_HOW_IT_WENT})
 _RUNS = Table("runs", {"season": "string", "league_id": "string"})
 
+# The range that monotonically_increasing_id gives each task.
+_NUMBERS_PER_TASK = 1 << 33
+
 
 def fetch_season(
     spark: SparkSession,
@@ -141,25 +144,25 @@ def _complete_careers(
     wanted: DataFrame, folders: Sequence[TableFolder], landing: TableFolder, service: Service, policy: FetchPolicy
 ) -> DataFrame:
     """Request and land the careers of the wanted players for whom ``folders`` hold no sound newest answer."""
+    landed = stack(folder.read_if_present(CAREER_PAYLOADS) for folder in folders)
+    answers = inspect_answers(landed).selectExpr(*LISTING, "row_count")
+    standing, first_number = concurrently(
+        landing.spark,
+        lambda: materialize(wanted.selectExpr(*LISTING).join(answers, list(LISTING), "left")),
+        lambda: _next_payload_seq(landed),
+    )
 
-    def landed() -> DataFrame:
-        return stack(folder.read_if_present(CAREER_PAYLOADS) for folder in folders)
-
-    answers = inspect_answers(landed()).selectExpr(*LISTING, "row_count")
-    standing = materialize(wanted.selectExpr(*LISTING).join(answers, list(LISTING), "left"))
     pending = standing.where("row_count IS NULL").selectExpr("season", "run_league_id AS league_id", "request_key")
-
-    results = [standing.where("row_count IS NOT NULL").selectExpr("*", "'kept' AS action")]
-    first_numbers = []
-    for wave in in_waves(service.career_requests(pending), pending.columns, policy.wave_size):
-        first_numbers.append(_next_payload_seq(landed()))
+    for turn, wave in enumerate(in_waves(service.career_requests(pending), pending.columns, policy.wave_size)):
         fetched = fetch(wave, service.transport, policy, service.clock)
-        landing.append(LANDED_CAREERS, _numbered(fetched, first_numbers[-1]))
-    if first_numbers:
-        new = with_run(landing.read(CAREER_PAYLOADS)).where(f"payload_seq >= {first_numbers[0]}")
-        action = "IF(row_count IS NULL, 'failed', 'refetched') AS action"
-        results.append(inspect_payloads(new, CAREER_SET).selectExpr(*LISTING, "row_count", action))
-    return stack(results).selectExpr(*LISTING_AS_REPORTED, "action", "row_count")
+        landing.append(LANDED_CAREERS, _numbered(fetched, first_number + turn * policy.concurrency * _NUMBERS_PER_TASK))
+
+    new = with_run(landing.read_if_present(CAREER_PAYLOADS)).where(f"payload_seq >= {first_number}")
+    requested = inspect_payloads(new, CAREER_SET).selectExpr(
+        *LISTING_AS_REPORTED, "IF(row_count IS NULL, 'failed', 'refetched') AS action", "row_count"
+    )
+    kept = standing.where("row_count IS NOT NULL").selectExpr(*LISTING_AS_REPORTED, "'kept' AS action", "row_count")
+    return stack([kept, requested])
 
 
 def _next_payload_seq(payloads: DataFrame) -> int:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.model import FACTS
+from hoopmart.model import FACTS, PLAYERS
 from hoopmart.operators import profiles, regression
 from hoopmart.operators.neighbours import nearest_neighbours
 from hoopmart.runtime import materialize
-from hoopmart.sources.store import Store, open_star, open_tables
+from hoopmart.sources.store import Store, open_tables, read_tables
 
 
 def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -37,7 +37,7 @@ def impute_minutes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def predict_roster_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chance that a player is active, for held-out players and for those without a status."""
-    examples = materialize(regression.status_examples(open_star(spark, data_dir)))
+    examples = materialize(regression.status_examples(*read_tables(spark, data_dir, PLAYERS, FACTS)))
     model = regression.learn_status(examples)
     Store(spark, output_dir).replace(regression.WEIGHTS.name, model.as_table(spark))
     return regression.estimate_status(examples, model)

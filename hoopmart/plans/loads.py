@@ -22,9 +22,8 @@ from hoopmart.model import (
 from hoopmart.operators import runs
 from hoopmart.operators.frames import aggregate, count_each, first_per_group
 from hoopmart.operators.intake import WARNINGS, accepted_rows, first_rows, of_run, read_ledger
-from hoopmart.operators.reports import team_summary, with_current_team
+from hoopmart.operators.reports import standard_reports, team_summary, with_current_team
 from hoopmart.plans.publishing import audit_star
-from hoopmart.plans.reports import write_standard_reports
 from hoopmart.runtime import concurrently, staging
 from hoopmart.sources.store import Store, open_tables
 from hoopmart.sources.tables import TableFolder, empty_star, empty_table, literal_table
@@ -138,7 +137,8 @@ def ingest_and_report(
     load = _try_load(spark, data_dir, store, season, league_id)
     if load is None:
         return team_summary(empty_star(spark))
-    return write_standard_reports(load, Store(spark, f"{store.root}/reports"))["current_team_career_summary"]
+    reports = Store(spark, f"{store.root}/reports").publish(standard_reports(load.read_star()))
+    return reports["current_team_career_summary"]
 
 
 def _try_load(

@@ -7,13 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.errors import DataQualityError
-from hoopmart.model import CAREER_ROWS, CAREER_SET, EXTRACTS, FACT_KEY, FACTS, STAR, ForeignKey, ResultSet, Star, Table
+from hoopmart.model import (
+    CAREER_ROWS,
+    CAREER_SET,
+    EXTRACTS,
+    FACT_KEY,
+    FACTS,
+    PLAYERS,
+    STAR,
+    ForeignKey,
+    ResultSet,
+    Star,
+    Table,
+)
 from hoopmart.operators import audits, checks, keys
 from hoopmart.operators.conform import key_values
 from hoopmart.operators.frames import stack
 from hoopmart.plans.extracts import read_careers, read_roster
 from hoopmart.runtime import concurrently, materialize
-from hoopmart.sources.store import open_star, open_tables
+from hoopmart.sources.store import open_star, open_tables, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +121,7 @@ def aggregate_row_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose roster entry contradicts itself or their career totals."""
-    return audits.roster_contradictions(open_star(spark, data_dir))
+    return audits.roster_contradictions(*read_tables(spark, data_dir, PLAYERS, FACTS))
 
 
 def _source_keys(spark: SparkSession, data_dir: str) -> Star:

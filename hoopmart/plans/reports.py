@@ -5,12 +5,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.scalars import text_literal
-from hoopmart.model import FACTS, PLAYERS
+from hoopmart.model import FACTS, PLAYERS, TEAMS
 from hoopmart.operators import rankings, reports
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.sampling import closure, stratified_sample
 from hoopmart.runtime import materialize
-from hoopmart.sources.store import Store, open_star, open_tables
+from hoopmart.sources.store import Store, open_star, open_tables, read_tables
 from hoopmart.sources.tables import TableFolder
 
 EXAMPLE_REPORTS = str(Path(__file__).with_name("example_reports"))
@@ -33,12 +33,12 @@ def current_team_career_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def career_team_id_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How career rows, games and points spread over the team ids that the rows themselves carry."""
-    return reports.team_id_distribution(open_star(spark, data_dir))
+    return reports.team_id_distribution(*read_tables(spark, data_dir, FACTS, TEAMS))
 
 
 def players_without_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who have no career row, by name."""
-    return reports.uncovered_players(open_star(spark, data_dir))
+    return reports.uncovered_players(*read_tables(spark, data_dir, PLAYERS, FACTS))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,6 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quality_summary(open_star(spark, data_dir))
 
 
-def write_standard_reports(load: TableFolder, store: Store) -> dict[str, DataFrame]:
-    """Publish the six standard reports on one load together, and return them by name."""
-    star = load.read_star()
-    return store.publish({name: report(star) for name, report in reports.STANDARD_REPORTS.items()})
-
-
 def adhoc_sql_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sql_dir: str = EXAMPLE_REPORTS
 ) -> DataFrame:
@@ -98,12 +92,12 @@ def consolidated_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_leaderboards(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """A leaderboard for every counting stat in every league, on which ties share a place."""
-    return rankings.leaderboards_by_league(open_star(spark, data_dir), places)
+    return rankings.leaderboards_by_league(*read_tables(spark, data_dir, PLAYERS, FACTS), places)
 
 
 def team_top_scorers(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The best career scorers now on each team."""
-    return rankings.top_scorers_by_team(open_star(spark, data_dir), places)
+    return rankings.top_scorers_by_team(*open_star(spark, data_dir), places)
 
 
 def career_rates_and_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +107,9 @@ def career_rates_and_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals by league and current team, with subtotals for each and a grand total."""
-    return rankings.league_team_totals(open_star(spark, data_dir))
+    return rankings.league_team_totals(*read_tables(spark, data_dir, PLAYERS, FACTS))
 
 
 def debut_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players by first season: how many are active, how many have totals, and their median points."""
-    return rankings.debut_cohorts(open_star(spark, data_dir))
+    return rankings.debut_cohorts(*read_tables(spark, data_dir, PLAYERS, FACTS))

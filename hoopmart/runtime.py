@@ -1,8 +1,9 @@
 """Sessions, shared scratch space and concurrent actions."""
 
+import math
 import sys
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.sources.files import Files
 
+SMALL_BYTES = 1 << 30
+
 # Results never depend on these settings; they make the jobs quicker.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,9 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a table. Spark then knows their true size, and broadcasts them only if it is small."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function that computes rows once, into a table that is removed when the block ends.
+    """Gives a function like ``measured`` whose tables are removed when the block ends.
 
     For wide rows that are read many times, a table beats a checkpoint: each reader takes only its columns.
     """
@@ -84,6 +92,25 @@ def iterate(
     return state
 
 
+def in_waves(rows: DataFrame, keys: Sequence[str], size: int) -> Iterator[DataFrame]:
+    """All rows, in parts of about ``size`` that can be committed one by one. Equal keys stay together."""
+    spark, rows = rows.sparkSession, materialize(rows)
+    waves = math.ceil(rows.count() / size)
+    if waves <= 1:
+        yield from [rows] * waves
+        return
+    # With a directory for each wave, no wave has to read the others' rows.
+    folder = scratch_folder(spark)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(keys)}), {waves}) AS wave")
+    try:
+        dealt.repartition("wave").write.parquet(folder, partitionBy="wave")
+        table = spark.read.schema(dealt.schema).parquet(folder)
+        for wave in range(waves):
+            yield table.where(f"wave = {wave}").drop("wave")
+    finally:
+        Files(spark, folder).discard(folder)
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -96,6 +123,20 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects so few bytes that a shuffle of them does not matter."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < SMALL_BYTES
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small input over all cores before costly work on each row. A large one is left as it is.
+
+    Spark sizes tasks by bytes, so one or two tasks would otherwise parse a small table by themselves.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if is_small(rows) and len(rows.inputFiles()) < cores else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

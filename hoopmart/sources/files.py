@@ -19,11 +19,6 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def lone_file_size(self, path: str) -> int | None:
-        """The size in bytes if the path is a single file, and None for a folder."""
-        status = self._system.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
-
     def touch(self, path: str) -> None:
         """Create an empty file, failing if it exists."""
         self._system.create(self._path(path), False).close()

@@ -79,3 +79,8 @@ def open_tables(spark: SparkSession, path: str) -> TableFolder:
 def open_star(spark: SparkSession, path: str) -> Star:
     """The three tables at a path, all from one load."""
     return open_tables(spark, path).read_star()
+
+
+def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
+    """Some of the tables at a path, all from one version."""
+    return list(map(open_tables(spark, path).read, tables))

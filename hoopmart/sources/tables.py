@@ -10,12 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopmart.model import STAR, Star, Table
-from hoopmart.runtime import concurrently, scratch_folder
+from hoopmart.runtime import concurrently, scratch_folder, spread
 from hoopmart.sources.files import Files
 
-# A lone file below this size may well be a single row group, which one task would have to parse alone.
-SPREAD_BELOW_BYTES = 1 << 30
-
 
 class TableFolder:
     """A folder in which each table is a Parquet file or directory named ``<table>.parquet``.
@@ -40,12 +37,8 @@ class TableFolder:
         return self.read(table) if self.has(table) else empty_table(self.spark, table)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
-        """Read a table whose rows are costly to work on, spread over all cores if it is one small file."""
-        rows = self.read(table)
-        size = Files(self.spark, self.path).lone_file_size(self.location(table))
-        if size is None or size >= SPREAD_BELOW_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, next(iter(table.columns)))
+        """Read a table whose rows are costly to work on, spread over all cores if it is small."""
+        return spread(self.read(table), next(iter(table.columns)))
 
     def read_star(self) -> Star:
         return Star(*map(self.read, STAR))

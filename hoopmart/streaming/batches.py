@@ -5,7 +5,7 @@ stop finds its version published and writes nothing, so no row is lost or double
 job always agree with each other.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.model import Table
 from hoopmart.operators.frames import last_per_key, stack
-from hoopmart.runtime import materialize
+from hoopmart.runtime import staging
 from hoopmart.sources.store import Store
 from hoopmart.sources.tables import TableFolder, as_declared, empty_table
 
@@ -22,8 +22,13 @@ FILES_PER_BATCH = 1000
 # A keyed table is written whole in every so-many batches. The others write only the rows that they change.
 BATCHES_PER_SNAPSHOT = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state only grows, so it is kept on disk, and each batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -35,10 +40,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batc
 
 def read_keyed(store: Store, table: Table, only: DataFrame | None = None) -> DataFrame:
     """The current rows of a table that batches upsert into; with ``only``, those with one of its keys."""
-    parts = _parts(store, table)
-    if only is not None:
-        parts = [part.join(only, list(table.key), "left_semi") for part in parts]
-    return _overlay(parts, table)
+    return _overlay(_parts(store, table), table, only)
 
 
 def read_replaced(store: Store, table: Table) -> DataFrame:
@@ -48,32 +50,36 @@ def read_replaced(store: Store, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch: its rows, the store as it was before, and the folder of the version that it writes."""
+    """A micro-batch: its rows, the store as it was before, and the folder of the version that it writes.
+
+    Each action on ``rows`` computes them again. ``stage`` keeps rows that are needed twice until the batch ends.
+    """
 
     number: int
     rows: DataFrame
     store: Store
     folder: TableFolder
+    stage: Callable[[DataFrame], DataFrame]
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Replace or add one row per key; ``read_keyed`` gives the result."""
+        """Offer one row per key, which replaces the key's row unless that is newer by the table's ``newest_by``."""
         if self.number % BATCHES_PER_SNAPSHOT == 0 and self.number > 0:
             changes = _overlay([*_parts(self.store, table), as_declared(changes, table)], table)
         self.folder.write(table, changes)
 
-    def keep_last(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Upsert ``rows``, one per key, except where an earlier batch brought a row that is later in ``order``.
+    def upsert_with_change(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Upsert, and return the change for keeping sums up to date.
 
-        Returns the change, for keeping sums up to date: for the keys in ``rows``, the rows that now count
-        with ``sign`` 1, and those that counted before with ``sign`` -1.
+        For the keys in ``rows`` that is the rows which now count, with ``sign`` 1, and those which counted
+        before, with ``sign`` -1.
         """
-        arrived = materialize(as_declared(rows, table))
         if self.number == 0:
-            self.upsert(table, arrived)
-            return arrived.selectExpr("*", "1L AS sign")
-        before = materialize(read_keyed(self.store, table, only=arrived))
-        after = last_per_key(stack([before, arrived]), table.key, order)
-        self.upsert(table, after)
+            self.upsert(table, rows)
+            return self.folder.read(table).selectExpr("*", "1L AS sign")
+        arrived = self.stage(as_declared(rows, table))
+        before = self.stage(read_keyed(self.store, table, only=arrived))
+        self.upsert(table, arrived)
+        after = _overlay([before, arrived], table)
         return stack([after.selectExpr("*", "1L AS sign"), before.selectExpr("*", "-1L AS sign")])
 
 
@@ -85,11 +91,11 @@ def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) ->
             # The rows are not needed, but the stream's own state only advances if they are computed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.draft(number) as folder:
-            write(Batch(number, rows, store, folder))
+        with staging(store.spark) as stage, store.draft(number) as folder:
+            write(Batch(number, rows, store, folder, stage))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
     try:
         query.awaitTermination()
@@ -98,16 +104,16 @@ def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) ->
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark state only grows, so it goes to RocksDB rather than the heap unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open for a moment, in which a starting query takes its copy."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)
 
 
 def _parts(store: Store, table: Table) -> list[DataFrame]:
@@ -118,8 +124,10 @@ def _parts(store: Store, table: Table) -> list[DataFrame]:
     return parts or [empty_table(store.spark, table)]
 
 
-def _overlay(parts: Sequence[DataFrame], table: Table) -> DataFrame:
-    if len(parts) == 1:
-        return parts[0]
-    layered = stack(part.selectExpr("*", f"{layer} AS _layer") for layer, part in enumerate(parts))
-    return last_per_key(layered, table.key, ["_layer"]).selectExpr(*table.columns)
+def _overlay(parts: Sequence[DataFrame], table: Table, only: DataFrame | None = None) -> DataFrame:
+    rows = stack(part.selectExpr("*", f"{layer} AS _layer") for layer, part in enumerate(parts))
+    if only is not None:
+        rows = rows.join(only, list(table.key), "left_semi")
+    if len(parts) > 1:
+        rows = last_per_key(rows, table.key, [*table.newest_by, "_layer"])
+    return rows.selectExpr(*table.columns)

@@ -10,7 +10,7 @@ from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
 from hoopmart.operators.intake import FETCHED_TOTALS, QUARANTINE, accepted_rows, read_ledger, rejections
 from hoopmart.operators.merge import newest_facts
 from hoopmart.operators.reports import SUMMED_STATS, with_current_team
-from hoopmart.runtime import materialize, task_slots
+from hoopmart.runtime import spread
 from hoopmart.sources.store import Store, open_tables
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
@@ -30,11 +30,12 @@ DAILY_INTAKE = Table(
 )
 
 _PLACE_IN_TIME = {"fetched_at": "timestamp", "payload_seq": "bigint", "row_no": "int"}
-LATEST_TOTALS = Table("latest_totals", {**FACTS.columns, **_PLACE_IN_TIME}, key=FACT_KEY)
+LATEST_TOTALS = Table("latest_totals", {**FACTS.columns, **_PLACE_IN_TIME}, key=FACT_KEY, newest_by=TIME_ORDER)
 COUNTED_FACTS = Table(
     "counted_facts",
     {**{name: FACTS.columns[name] for name in (*FACT_KEY, *SUMMED_STATS)}, "current_team": "string", **_PLACE_IN_TIME},
     key=FACT_KEY,
+    newest_by=TIME_ORDER,
 )
 # Beside each sum stands the number of values in it, since a sum becomes null again when the last is replaced.
 _TALLIES = ("fact_rows", *SUMMED_STATS.values(), *(f"{stat}_values" for stat in SUMMED_STATS))
@@ -51,7 +52,7 @@ def stream_career_ingest(
     """
 
     def write(batch: Batch) -> None:
-        ledger = materialize(batch.rows)
+        ledger = batch.stage(read_ledger(spread(batch.rows, "payload_seq"), CAREER_SET))
         days = ledger.selectExpr(
             "season",
             "run_league_id AS league_id",
@@ -64,9 +65,7 @@ def stream_career_ingest(
         batch.folder.write_all([(FETCHED_TOTALS, accepted_rows(ledger)), (QUARANTINE, rejected), (DAILY_INTAKE, intake)])
 
     store = Store(spark, output_dir)
-    # A batch may be a single file, which one task would otherwise parse alone.
-    payloads = read_stream(spark, data_dir, CAREER_PAYLOADS, files_per_batch).repartition(task_slots(spark), "payload_seq")
-    catch_up(read_ledger(payloads, CAREER_SET), store, write)
+    catch_up(read_stream(spark, data_dir, CAREER_PAYLOADS, files_per_batch), store, write)
     return read_replaced(store, DAILY_INTAKE)
 
 
@@ -75,8 +74,8 @@ def stream_latest_totals(
 ) -> DataFrame:
     """Keep the newest totals of every fact key. An older row that arrives later changes nothing."""
     store = Store(spark, output_dir)
-    newest = newest_facts(valid_career_rows(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch)))
-    catch_up(newest, store, lambda batch: batch.upsert(LATEST_TOTALS, batch.rows))
+    careers = valid_career_rows(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch))
+    catch_up(careers, store, lambda batch: batch.upsert(LATEST_TOTALS, newest_facts(batch.rows)))
     return read_keyed(store, LATEST_TOTALS).drop("row_no")
 
 
@@ -99,7 +98,7 @@ def stream_team_summary(
 
     def write(batch: Batch) -> None:
         counted = lookup(last_per_key(batch.rows, FACT_KEY, TIME_ORDER), labels, ["player_id"], "inner")
-        change = batch.keep_last(COUNTED_FACTS, counted, TIME_ORDER).selectExpr(
+        change = batch.upsert_with_change(COUNTED_FACTS, counted).selectExpr(
             "current_team",
             "sign AS fact_rows",
             *(f"sign * {stat} AS {total}" for stat, total in SUMMED_STATS.items()),

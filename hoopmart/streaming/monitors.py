@@ -7,7 +7,7 @@ from hoopmart.operators.attempts import hourly_health
 from hoopmart.operators.drift import header_drifts, with_endpoint
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.payloads import inspect_payloads
-from hoopmart.runtime import concurrently, materialize, task_slots
+from hoopmart.runtime import concurrently, task_slots
 from hoopmart.sources.store import Store
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_stream
 
@@ -38,7 +38,7 @@ def stream_drift_alerts(
     """
 
     def write(batch: Batch) -> None:
-        changed = materialize(batch.rows)
+        changed = batch.stage(batch.rows)
         new = changed.join(read_keyed(batch.store, DRIFTS), list(DRIFTS.key), "left_anti")
         concurrently(spark, lambda: batch.folder.write(ALERTS, new), lambda: batch.upsert(DRIFTS, changed))
 

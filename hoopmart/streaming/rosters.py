@@ -6,16 +6,17 @@ from hoopmart.functions.scalars import MICROS_PER_SECOND, SECONDS_PER_DAY, perio
 from hoopmart.model import CAREER_ROWS, ROSTER_ROWS, SOURCE_ORDER, TEAM_ATTRIBUTES, TEAMS, TIME_ORDER, Table
 from hoopmart.operators.conform import first_description, valid_roster_rows
 from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
-from hoopmart.runtime import materialize
+from hoopmart.runtime import concurrently
 from hoopmart.sources.store import Store
-from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_replaced, read_stream
+from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
 _LISTING = {"payload_seq": "bigint", "row_no": "int", "player_id": "bigint", "fetched_at": "timestamp"}
-NEWEST_LISTINGS = Table("newest_listings", {**_LISTING, "team_id": "bigint"}, key=("player_id",))
+NEWEST_LISTINGS = Table("newest_listings", {**_LISTING, "team_id": "bigint"}, key=("player_id",), newest_by=TIME_ORDER)
 UNANSWERED_LISTINGS = Table("unanswered_listings", _LISTING)
+# For a player and a UTC day: the last answer of that day and the first of the next, in microseconds.
 ANSWER_TIMES = Table(
     "answer_times",
-    {"player_id": "bigint", "day": "bigint", "earliest": "bigint", "latest": "bigint"},
+    {"player_id": "bigint", "day": "bigint", "today": "bigint", "tomorrow": "bigint"},
     key=("player_id", "day"),
 )
 # Each attribute is kept with the place where it was seen, because an earlier row may yet arrive.
@@ -35,9 +36,9 @@ def stream_team_dimension(
     """Keep the team table, with the number of players whose newest listing names each team."""
 
     def write(batch: Batch) -> None:
-        rows = materialize(batch.rows)
+        rows = batch.stage(batch.rows)
         newest = last_per_key(rows.drop(*TEAM_ATTRIBUTES), ["player_id"], TIME_ORDER)
-        moves = batch.keep_last(NEWEST_LISTINGS, newest, TIME_ORDER).selectExpr("team_id", "sign AS current_players")
+        moves = batch.upsert_with_change(NEWEST_LISTINGS, newest).selectExpr("team_id", "sign AS current_players")
         seen = aggregate(rows, ["team_id"], *(f"{first_description(name)} AS first_{name}" for name in TEAM_ATTRIBUTES))
         teams = aggregate(
             stack([read_replaced(batch.store, LIVE_TEAMS), seen, moves]).where("team_id IS NOT NULL"),
@@ -65,27 +66,25 @@ def stream_unanswered_roster(
     """
     day, instant = period_number("fetched_at", SECONDS_PER_DAY), "unix_micros(fetched_at)"
 
-    def still_unanswered(listings: DataFrame, answer_times: DataFrame) -> DataFrame:
-        # Each day's answers are filed under that day and, by the earliest of them, under the day before.
-        filed = answer_times.selectExpr(
-            "player_id", "stack(2, day, latest, NULL, day - 1, NULL, earliest) AS (day, today, tomorrow)"
-        )
-        nearest = aggregate(filed, ANSWER_TIMES.key, "max(today) AS today", "min(tomorrow) AS tomorrow")
-        answered = f"today >= {instant} OR tomorrow <= {instant} + {SECONDS_PER_DAY * MICROS_PER_SECOND}"
-        matched = lookup(listings.selectExpr("*", f"{day} AS day"), nearest, ANSWER_TIMES.key)
-        return matched.where(f"({answered}) IS NOT TRUE").selectExpr(*UNANSWERED_LISTINGS.columns)
-
     def write(batch: Batch) -> None:
-        rows = materialize(batch.rows)
-        bounds = (f"min({instant}) AS earliest", f"max({instant}) AS latest")
-        batch.folder.write(ANSWER_TIMES, aggregate(rows.where("is_answer"), ["player_id", f"{day} AS day"], *bounds))
+        rows = batch.stage(batch.rows)
+        arrived = rows.where("is_answer").selectExpr(
+            "player_id", f"stack(2, {day}, {instant}, NULL, {day} - 1, NULL, {instant}) AS (day, today, tomorrow)"
+        )
+        listings = rows.where("NOT is_answer").selectExpr(*_LISTING, f"{day} AS day")
+        touched = stack([arrived, listings]).selectExpr(*ANSWER_TIMES.key).distinct()
+        known = stack([read_keyed(batch.store, ANSWER_TIMES, only=touched), arrived])
+        times = batch.stage(aggregate(known, ANSWER_TIMES.key, "max(today) AS today", "min(tomorrow) AS tomorrow"))
 
-        listings = rows.where("NOT is_answer").drop("is_answer")
-        # Earlier answers have already had their say on the earlier listings.
-        earlier = lookup(batch.store.read_across(ANSWER_TIMES), listings.select("player_id").distinct(), ["player_id"], "left_semi")
-        waiting = stack([read_replaced(batch.store, UNANSWERED_LISTINGS), listings])
-        unanswered = still_unanswered(waiting, stack([earlier, batch.folder.read(ANSWER_TIMES)]))
-        batch.folder.write(UNANSWERED_LISTINGS, unanswered.distinct())
+        # On the days that this batch does not touch, a listing that was waiting simply goes on waiting.
+        waiting = stack([read_replaced(batch.store, UNANSWERED_LISTINGS).selectExpr("*", f"{day} AS day"), listings])
+        answered = f"today >= {instant} OR tomorrow <= {instant} + {SECONDS_PER_DAY * MICROS_PER_SECOND}"
+        unanswered = lookup(waiting, times, ANSWER_TIMES.key).where(f"({answered}) IS NOT TRUE")
+        concurrently(
+            spark,
+            lambda: batch.upsert(ANSWER_TIMES, times),
+            lambda: batch.folder.write(UNANSWERED_LISTINGS, unanswered.selectExpr(*_LISTING).distinct()),
+        )
 
     store = Store(spark, output_dir)
     roster = valid_roster_rows(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch))

@@ -26,7 +26,7 @@ def test_pointers_are_followed_to_their_end_or_into_a_loop(spark):
 
 
 def test_steps_are_counted_the_short_way_along_a_ring(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "LEVELS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(graphs, "LEVELS_PER_TABLE", 3)
     ring = [(member, group % 12) for member in range(12) for group in (member, member + 1)]
     memberships = frame(spark, "member int, squad int", [*ring, (50, 50)])
     reached = graphs.steps_from_origins(memberships, frame(spark, "member int", [(0,)]), ["member"], ["squad"])

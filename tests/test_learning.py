@@ -133,7 +133,7 @@ def test_saved_models_give_the_same_sane_estimates(spark, any_tables, tmp_path):
     assert all(0 <= row.estimated_minutes < np.inf for row in minutes.collect())
     assert all(0 < row.active_probability < 1 for row in status.collect())
     assert bag(regression.estimate_minutes(regression.minutes_examples(star.facts), saved(minutes_dir))) == bag(minutes)
-    assert bag(regression.estimate_status(regression.status_examples(star), saved(status_dir))) == bag(status)
+    assert bag(regression.estimate_status(regression.status_examples(star.players, star.facts), saved(status_dir))) == bag(status)
 
 
 def test_models_learn_nothing_from_held_out_answers(spark, delivered):
@@ -142,6 +142,6 @@ def test_models_learn_nothing_from_held_out_answers(spark, delivered):
     flipped = star.players.selectExpr("* EXCEPT (roster_status)", "IF(player_id % 5 = 0, 1 - roster_status, roster_status) AS roster_status")
 
     minutes = [regression.learn_minutes(regression.minutes_examples(facts)) for facts in (star.facts, halved)]
-    status = [regression.learn_status(regression.status_examples(each)) for each in (star, star._replace(players=flipped))]
+    status = [regression.learn_status(regression.status_examples(each, star.facts)) for each in (star.players, flipped)]
     assert minutes[0].weights == pytest.approx(minutes[1].weights)
     assert status[0].weights == pytest.approx(status[1].weights)

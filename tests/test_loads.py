@@ -7,7 +7,7 @@ from hoopmart.errors import DataQualityError, NothingPublishedError, ResponseSha
 from hoopmart.model import FACTS, PLAYERS, STAR, TEAMS
 from hoopmart.operators.checks import gate_verdict, quality_checks
 from hoopmart.operators.intake import QUARANTINE, WARNINGS
-from hoopmart.operators.reports import STANDARD_REPORTS
+from hoopmart.operators.reports import standard_reports
 from hoopmart.plans import bulk_loads, loads
 from hoopmart.plans.publishing import QUALITY_CHECKS
 from hoopmart.sources.store import Store
@@ -78,7 +78,7 @@ def test_a_load_keeps_its_side_outputs(store):
 
 def test_the_six_reports_are_published_together(spark, store):
     folder = Path(Store(spark, f"{store.root}/reports").current().path)
-    assert {path.stem for path in folder.iterdir()} == set(STANDARD_REPORTS)
+    assert {path.stem for path in folder.iterdir()} == set(standard_reports(store.current().read_star()))
 
 
 def test_a_rerun_from_the_command_line_gives_the_same_tables(store, landing, capsys):
