@@ -12,17 +12,19 @@ WHITE_SPACE = (
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 
-# The spellings of each kind of number that are sure to be readable and in range.
+_ANY_DECIMAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+
+# The spellings of each kind of number that are sure to be readable and in range, the commonest first.
 PLAIN_SPELLING = {
     "bigint": "[+-]?+[0-9]{1,18}+",
-    "int": "[+-]?+(?>[0-9][.][0-9]*+[eE][0-8]|[0-9]{1,9}+(?:[.][0-9]{0,6}+)?+)",
-    "double": "[+-]?+[0-9]++[.]?+[0-9]*+",
+    "int": "(?:[0-9]{1,9}+|[+-][0-9]{1,9}+|[0-9]{1,9}+[.][0-9]*+|[0-9][.][0-9]*+[eE][0-8])",
+    "double": _ANY_DECIMAL,
 }
 NUMBER_KINDS = tuple(PLAIN_SPELLING)
 
 _ESCAPED_WHITE_SPACE = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
 _DIGITS = r"r'\A[+-]?+[0-9]++\z'"
-_DECIMAL = r"r'\A[+-]?+([0-9]++[.]?+[0-9]*+|[.][0-9]++)([eE][+-]?+[0-9]++)?+\z'"
+_DECIMAL = rf"r'\A{_ANY_DECIMAL}\z'"
 _NAN = r"r'(?i)\A[+-]?nan\z'"
 _INFINITY = r"r'(?i)\A[+-]?inf(inity)?\z'"
 

@@ -37,7 +37,9 @@ def failed_keys(attempts: DataFrame, most: int) -> DataFrame:
     )
     decisive = "min_by(struct(verdict, http_status), place) FILTER (WHERE verdict IS NOT NULL) AS decisive"
     latest = last_per_key(aggregate(_first_calls(judged, most), REQUEST, decisive), ["request_key"], ["request_id"])
-    errors = latest.selectExpr("request_key", "coalesce(decisive.verdict, 'exhausted') AS error", "decisive.http_status")
+    errors = latest.selectExpr(
+        "request_key", "coalesce(decisive.verdict, 'exhausted') AS error", "decisive.http_status"
+    )
     return errors.where("error <> 'ok'")
 
 

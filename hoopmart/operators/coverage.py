@@ -24,7 +24,7 @@ def listings(roster_payloads: DataFrame) -> DataFrame:
 
 def inspect_answers(career_payloads: DataFrame) -> DataFrame:
     """Each run's newest career payload per requested player, opened."""
-    return inspect_payloads(spread(newest_answers(with_run(career_payloads)), "payload_seq"), CAREER_SET)
+    return inspect_payloads(spread(newest_answers(with_run(career_payloads))), CAREER_SET)
 
 
 def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def season_sum_mismatches(career_payloads: DataFrame) -> DataFrame:
     """
     contents = "wanted, headers, row_set, shape_fault"
     careers = inspect_payloads(career_payloads, CAREER_SET)
-    both_sets = open_another_set(careers, SEASON_SET, ["payload_seq", f"struct(false AS is_line, {contents}) AS totals"])
+    both_sets = open_another_set(
+        careers, SEASON_SET, ["payload_seq", f"struct(false AS is_line, {contents}) AS totals"]
+    )
     either_set = both_sets.selectExpr(
         "payload_seq", f"inline(IF(row_count > 0, array(totals, struct(true AS is_line, {contents})), NULL))"
     )

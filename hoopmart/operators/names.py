@@ -53,9 +53,13 @@ def _one_edit_apart(named: DataFrame) -> DataFrame:
         named.selectExpr("spelling", "from_year", "name")
         .distinct()
         .selectExpr("*", "explode(sequence(0, length(name))) AS gap")
-        .selectExpr("xxhash64(from_year, concat(left(name, gap - 1), substr(name, gap + 1))) AS rest", "spelling", "gap")
+        .selectExpr(
+            "xxhash64(from_year, concat(left(name, gap - 1), substr(name, gap + 1))) AS rest", "spelling", "gap"
+        )
     )
     # Spark's size estimate overlooks the explosion, and would broadcast many times what it thinks it does.
     others = deletions.toDF("rest", "other_spelling", "other_gap").hint("merge")
-    met = deletions.join(others, "rest").where("spelling < other_spelling AND (gap = other_gap OR 0 IN (gap, other_gap))")
+    met = deletions.join(others, "rest").where(
+        "spelling < other_spelling AND (gap = other_gap OR 0 IN (gap, other_gap))"
+    )
     return met.selectExpr("spelling", "other_spelling").distinct()

@@ -89,7 +89,9 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
 
     def answer_visitors(cell: pd.DataFrame) -> pd.DataFrame:
         residents = cell[cell["home"] == cell["cell"]].sort_values("id")
-        distances, found = _search(residents[axes].to_numpy(), cell[axes].to_numpy(), cell["radius"].to_numpy(), count + 1)
+        distances, found = _search(
+            residents[axes].to_numpy(), cell[axes].to_numpy(), cell["radius"].to_numpy(), count + 1
+        )
         visitor, rank = np.nonzero(found >= 0)
         return pd.DataFrame(
             {

@@ -133,7 +133,9 @@ def _standardize(profiles: DataFrame, means: np.ndarray, scales: np.ndarray) ->
 
 def _squared_distances(centres: np.ndarray) -> str:
     def to(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({stat} - {double_literal(at)}, 2)" for stat, at in zip(PROFILE_STATS, centre, strict=True))
+        return " + ".join(
+            f"pow({stat} - {double_literal(at)}, 2)" for stat, at in zip(PROFILE_STATS, centre, strict=True)
+        )
 
     return f"array({', '.join(map(to, centres))})"
 
@@ -144,7 +146,9 @@ def _nearest(distances: str) -> str:
 
 def _assign(points: DataFrame, centres: np.ndarray, measured_from: np.ndarray) -> DataFrame:
     nearest = points.selectExpr("*", f"{_squared_distances(centres)} AS gaps", f"{_nearest('gaps')} AS archetype")
-    return nearest.selectExpr("player_id", "archetype", f"sqrt({_squared_distances(measured_from)}[archetype]) AS distance")
+    return nearest.selectExpr(
+        "player_id", "archetype", f"sqrt({_squared_distances(measured_from)}[archetype]) AS distance"
+    )
 
 
 def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int, list[float] | None]:
@@ -154,7 +158,9 @@ def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tupl
     nearest centre among the ``earlier`` ones; and the point farthest from its centre, unless all lie on one.
     """
     stats = ", ".join(PROFILE_STATS)
-    measured = points.selectExpr("*", f"{_squared_distances(centres)} AS gaps", f"{_squared_distances(earlier)} AS before")
+    measured = points.selectExpr(
+        "*", f"{_squared_distances(centres)} AS gaps", f"{_squared_distances(earlier)} AS before"
+    )
     clusters = aggregate(
         measured.selectExpr("*", f"{_nearest('gaps')} AS cluster"),
         ["cluster"],

@@ -97,7 +97,10 @@ def status_examples(players: DataFrame, facts: DataFrame) -> DataFrame:
         "player_id",
         "roster_status",
         f"coalesce(roster_status IN (0, 1), false) AND NOT {HELD_OUT} AS training",
-        *(f"IF({value} IS NULL, 0D, {_clamp(value, *bounds)}) AS {name}" for name, (value, *bounds) in STATUS_INPUTS.items()),
+        *(
+            f"IF({value} IS NULL, 0D, {_clamp(value, *bounds)}) AS {name}"
+            for name, (value, *bounds) in STATUS_INPUTS.items()
+        ),
         *(f"double({value} IS NULL) AS no_{name}" for name, (value, *_) in STATUS_INPUTS.items()),
     )
 

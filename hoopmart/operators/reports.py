@@ -9,8 +9,9 @@ from hoopmart.functions.labels import fact_team_label, summary_team_label, team_
 from hoopmart.model import FACT_KEY, FACTS, HEADLINE_STATS, PLAYERS, TEAMS, Star, Table
 from hoopmart.operators.frames import aggregate, lookup
 from hoopmart.operators.tallies import Comparison, Keys, compare_keys
-from hoopmart.runtime import is_small, materialize
+from hoopmart.runtime import estimated_bytes, materialize
 
+SHORTLIST_FROM_BYTES = 128 << 20
 SHORTLIST_PER_PLACE = 10
 
 # The stats that team summaries add up, and the names of their sums.
@@ -34,7 +35,7 @@ def leaderboard(star: Star, stat: str, tie_breakers: Sequence[str], size: int) -
     players = star.players.selectExpr("player_id", "display_first_last", "current_team_id")
 
     best = facts.join(players, "player_id").orderBy(*order).limit(size)
-    if not is_small(facts):
+    if estimated_bytes(facts) >= SHORTLIST_FROM_BYTES:
         shortlist = materialize(facts.orderBy(order[0]).limit(SHORTLIST_PER_PLACE * size))
         # Rows at the shortlist's lowest value may tie with rows that were left out, so only those above it count.
         certain = shortlist.where(F.expr(stat) > shortlist.selectExpr(f"min({stat})").scalar())
@@ -139,7 +140,9 @@ def careers_counted_once(facts: DataFrame) -> DataFrame:
 
     Totals only grow, so of rows with the same key each stat takes its greatest value.
     """
-    keys = aggregate(facts.dropna(subset=list(FACT_KEY)), FACT_KEY, *(f"max({stat}) AS {stat}" for stat in HEADLINE_STATS))
+    keys = aggregate(
+        facts.dropna(subset=list(FACT_KEY)), FACT_KEY, *(f"max({stat}) AS {stat}" for stat in HEADLINE_STATS)
+    )
     has_total = "bool_or(team_id = 0)"
     return aggregate(
         keys,

@@ -55,11 +55,15 @@ def stat_percentiles(facts: DataFrame) -> DataFrame:
         estimates = f"percentile_approx({value}, array({shares}), {round(1 / QUANTILE_RANK_ERROR)})"
         return f"struct('{stat}' AS stat, count({value}) AS value_count, {estimates} AS estimates)"
 
-    leagues = aggregate(_in_few_tasks(facts), ["league_id"], f"array({', '.join(map(summary, QUANTILE_STATS))}) AS summaries")
+    leagues = aggregate(
+        _in_few_tasks(facts), ["league_id"], f"array({', '.join(map(summary, QUANTILE_STATS))}) AS summaries"
+    )
     estimates = leagues.selectExpr("league_id", "inline(summaries)").selectExpr(
         "*", "posexplode(estimates) AS (index, estimate)"
     )
-    return estimates.selectExpr("league_id", "stat", f"array{PERCENTILES}[index] AS percentile", "value_count", "estimate")
+    return estimates.selectExpr(
+        "league_id", "stat", f"array{PERCENTILES}[index] AS percentile", "value_count", "estimate"
+    )
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.scalars import any_null
+from hoopmart.functions.scalars import any_null, struct_of
 from hoopmart.operators.frames import aggregate, stack
 
 
@@ -54,9 +54,10 @@ def compare_keys(comparisons: Sequence[Comparison]) -> DataFrame:
     slot_names = {slot: f"key_{n}" for n, slot in enumerate(dict.fromkeys(slot for used in slots for slot in used))}
 
     def entry(number: int, keys: Keys, is_own: bool) -> str:
+        has_null = any_null(keys.columns)
         filled = {slot: f"`{column}`" for slot, column in zip(slots[number], keys.columns, strict=True)}
         values = [f"try_cast({filled.get(slot, 'NULL')} AS {slot[0]}) AS {name}" for slot, name in slot_names.items()]
-        return f"struct({number} AS number, {is_own} AS is_own, {any_null(keys.columns)} AS has_null, {', '.join(values)})"
+        return struct_of([f"{number} AS number", f"{is_own} AS is_own", f"{has_null} AS has_null", *values])
 
     entries: dict[DataFrame, list[str]] = {}
     for number, (own, other, _) in enumerate(comparisons):
@@ -71,7 +72,9 @@ def compare_keys(comparisons: Sequence[Comparison]) -> DataFrame:
         "count_if(NOT is_own) AS other",
     )
     # A comparison of empty tables still has to report.
-    zeros = per_key.sparkSession.sql(f"SELECT explode(sequence(0, {len(comparisons) - 1})) AS number, 0L AS own, 0L AS other")
+    zeros = per_key.sparkSession.sql(
+        f"SELECT explode(sequence(0, {len(comparisons) - 1})) AS number, 0L AS own, 0L AS other"
+    )
     totals = aggregate(stack([per_key, zeros]), ["number"], *(f"{total} AS {name}" for name, total in TOTALS.items()))
     cases = " ".join(f"WHEN {n} THEN array({', '.join(each.reports)})" for n, each in enumerate(comparisons))
     reports = totals.coalesce(1).selectExpr(f"inline(CASE number {cases} END)")

@@ -144,7 +144,9 @@ def read_run(store: Store, season: str, league_id: str) -> Star:
     raise NothingPublishedError(f"season {season} of league {league_id} has not been published to {store.root}")
 
 
-def _publish_ledger(store: Store, ledger: DataFrame, table: Table, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _publish_ledger(
+    store: Store, ledger: DataFrame, table: Table, shape: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     ledger = materialize(ledger)
     with store.draft() as folder:
         folder.write_all(

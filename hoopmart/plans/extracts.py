@@ -27,12 +27,12 @@ log = logging.getLogger(__name__)
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the roster extract, typed."""
-    return conform.valid_roster_rows(open_tables(spark, data_dir).read(ROSTER_ROWS))
+    return conform.valid_roster_rows(open_tables(spark, data_dir).read_for_parsing(ROSTER_ROWS))
 
 
 def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of the career extract, typed."""
-    return conform.valid_career_rows(open_tables(spark, data_dir).read(CAREER_ROWS))
+    return conform.valid_career_rows(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS))
 
 
 def build_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,20 +52,20 @@ def normalize_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: str = DEFAULT_SEASON
 ) -> DataFrame:
     """The valid roster rows as typed players. The others are published as ``invalid_rows``."""
-    typed = conform.type_cells(open_tables(spark, data_dir).read(ROSTER_ROWS), ROSTER_SET)
+    typed = conform.type_cells(open_tables(spark, data_dir).read_for_parsing(ROSTER_ROWS), ROSTER_SET)
     return conform.as_players(_sort_out(typed, Store(spark, output_dir)), text_literal(season), keep=SOURCE_ORDER)
 
 
 def normalize_career_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The valid career rows as typed facts. The others are published as ``invalid_rows``."""
-    typed = conform.type_cells(open_tables(spark, data_dir).read(CAREER_ROWS), CAREER_SET)
+    typed = conform.type_cells(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS), CAREER_SET)
     return _sort_out(typed, Store(spark, output_dir)).selectExpr(*SOURCE_ORDER, "request_key", *FACTS.columns)
 
 
 def coercion_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw cell that would stop a load, with its field, its value and the reason."""
     extracts = open_tables(spark, data_dir)
-    typed = {table.name: conform.type_cells(extracts.read(table), result_set) for table, result_set in EXTRACTS}
+    typed = {table.name: conform.type_cells(extracts.read_for_parsing(table), cells) for table, cells in EXTRACTS}
     return stack(conform.cell_faults(rows).selectExpr(f"'{name}' AS dataset", "*") for name, rows in typed.items())
 
 
@@ -87,7 +87,7 @@ def team_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full and readable each raw career number column is, and its range of values."""
-    return audits.number_cell_profile(open_tables(spark, data_dir).read(CAREER_ROWS), CAREER_SET)
+    return audits.number_cell_profile(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS), CAREER_SET)
 
 
 def _sort_out(typed: DataFrame, store: Store) -> DataFrame:

@@ -29,7 +29,9 @@ def teammate_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest teammate steps from each league's lowest player id to every other; null if there is no path."""
     player, squad = ["league_id", "player_id"], ["league_id", "season_id", "team_id"]
     lines = season_lines(open_tables(spark, data_dir).read_for_parsing(CAREER_PAYLOADS))
-    memberships = measured(lines.where("team_id <> 0 AND season_id IS NOT NULL").selectExpr("player_id", *squad).distinct())
+    memberships = measured(
+        lines.where("team_id <> 0 AND season_id IS NOT NULL").selectExpr("player_id", *squad).distinct()
+    )
     origins = aggregate(memberships, ["league_id"], "min(player_id) AS player_id")
 
     reached = graphs.steps_from_origins(memberships, origins, player, squad)

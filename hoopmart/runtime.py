@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.sources.files import Files
 
-SMALL_BYTES = 1 << 30
+ROW_GROUP_BYTES = 128 << 20
 
 # Results never depend on these settings; they make the jobs quicker.
 SESSION_SETTINGS = {
@@ -123,18 +123,20 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark expects so few bytes that a shuffle of them does not matter."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < SMALL_BYTES
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which starts from the size of the input files."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores before costly work on each row. A large one is left as it is.
 
-    Spark sizes tasks by bytes, so one or two tasks would otherwise parse a small table by themselves.
+    Spark sizes tasks by bytes and cannot split a row group, so one or two tasks would otherwise do it all.
+    Parsing a ``payload`` costs ten times its shuffle, so for those this pays up to several row groups.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if is_small(rows) and len(rows.inputFiles()) < cores else rows
+    is_small = estimated_bytes(rows) < ROW_GROUP_BYTES * (8 if "payload" in rows.columns else 1)
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def ship_with_tasks(module_name: str) -> None:

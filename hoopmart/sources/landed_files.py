@@ -45,7 +45,9 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
             for files in batched(entries(folder, fs.FileType.File), 10_000):
-                yield pa.record_batch({"path": [file.path for file in files], "byte_count": [file.size for file in files]})
+                yield pa.record_batch(
+                    {"path": [file.path for file in files], "byte_count": [file.size for file in files]}
+                )
 
     def content(path: str) -> bytes | None:
         try:

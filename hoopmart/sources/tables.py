@@ -38,7 +38,7 @@ class TableFolder:
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """Read a table whose rows are costly to work on, spread over all cores if it is small."""
-        return spread(self.read(table), next(iter(table.columns)))
+        return spread(self.read(table))
 
     def read_star(self) -> Star:
         return Star(*map(self.read, STAR))

@@ -52,7 +52,7 @@ def stream_career_ingest(
     """
 
     def write(batch: Batch) -> None:
-        ledger = batch.stage(read_ledger(spread(batch.rows, "payload_seq"), CAREER_SET))
+        ledger = batch.stage(read_ledger(spread(batch.rows), CAREER_SET))
         days = ledger.selectExpr(
             "season",
             "run_league_id AS league_id",
@@ -62,7 +62,9 @@ def stream_career_ingest(
         so_far = stack([read_replaced(batch.store, DAILY_INTAKE), days])
         intake = aggregate(so_far, DAILY_INTAKE.key, *(f"sum({name}) AS {name}" for name in _INTAKE))
         rejected = rejections(ledger).hint("rebalance")
-        batch.folder.write_all([(FETCHED_TOTALS, accepted_rows(ledger)), (QUARANTINE, rejected), (DAILY_INTAKE, intake)])
+        batch.folder.write_all(
+            [(FETCHED_TOTALS, accepted_rows(ledger)), (QUARANTINE, rejected), (DAILY_INTAKE, intake)]
+        )
 
     store = Store(spark, output_dir)
     catch_up(read_stream(spark, data_dir, CAREER_PAYLOADS, files_per_batch), store, write)
@@ -73,9 +75,12 @@ def stream_latest_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the newest totals of every fact key. An older row that arrives later changes nothing."""
+
+    def write(batch: Batch) -> None:
+        batch.upsert(LATEST_TOTALS, newest_facts(valid_career_rows(spread(batch.rows))))
+
     store = Store(spark, output_dir)
-    careers = valid_career_rows(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch))
-    catch_up(careers, store, lambda batch: batch.upsert(LATEST_TOTALS, newest_facts(batch.rows)))
+    catch_up(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch), store, write)
     return read_keyed(store, LATEST_TOTALS).drop("row_no")
 
 
@@ -97,7 +102,8 @@ def stream_team_summary(
     )
 
     def write(batch: Batch) -> None:
-        counted = lookup(last_per_key(batch.rows, FACT_KEY, TIME_ORDER), labels, ["player_id"], "inner")
+        careers = valid_career_rows(spread(batch.rows)).selectExpr(*FACT_KEY, *SUMMED_STATS, *TIME_ORDER)
+        counted = lookup(last_per_key(careers, FACT_KEY, TIME_ORDER), labels, ["player_id"], "inner")
         change = batch.upsert_with_change(COUNTED_FACTS, counted).selectExpr(
             "current_team",
             "sign AS fact_rows",
@@ -114,6 +120,5 @@ def stream_team_summary(
         batch.folder.write(TEAM_SUMMARY, summary.where("fact_rows > 0"))
 
     store = Store(spark, output_dir)
-    careers = valid_career_rows(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch))
-    catch_up(careers.selectExpr(*FACT_KEY, *SUMMED_STATS, *TIME_ORDER), store, write)
+    catch_up(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch), store, write)
     return read_replaced(store, TEAM_SUMMARY).selectExpr("current_team", "fact_rows", *SUMMED_STATS.values())

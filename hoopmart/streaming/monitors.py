@@ -7,9 +7,9 @@ from hoopmart.operators.attempts import hourly_health
 from hoopmart.operators.drift import header_drifts, with_endpoint
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.payloads import inspect_payloads
-from hoopmart.runtime import concurrently, task_slots
+from hoopmart.runtime import spread
 from hoopmart.sources.store import Store
-from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_stream
+from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
 _DRIFT = {"endpoint": "string", "kind": "string", "header": "string"}
 _FIRST_SIGHT = {"first_seen": "timestamp", "first_payload_seq": "bigint"}
@@ -37,27 +37,34 @@ def stream_drift_alerts(
     The batch that first shows a drift adds one row for it to ``alerts``, which ``Store.read_across`` reads.
     """
 
-    def write(batch: Batch) -> None:
-        changed = batch.stage(batch.rows)
-        new = changed.join(read_keyed(batch.store, DRIFTS), list(DRIFTS.key), "left_anti")
-        concurrently(spark, lambda: batch.folder.write(ALERTS, new), lambda: batch.upsert(DRIFTS, changed))
+    def sightings(batch: Batch, wanted: ResultSet) -> DataFrame:
+        payloads = spread(batch.rows.where(f"endpoint = '{wanted.endpoint}'"))
+        return header_drifts(inspect_payloads(payloads, wanted)).selectExpr(
+            *DRIFTS.key,
+            "1L AS payloads",
+            "fetched_at AS first_seen",
+            "payload_seq AS first_payload_seq",
+            "fetched_at AS last_seen",
+        )
 
-    def sightings(table: Table, wanted: ResultSet) -> DataFrame:
-        # A batch may be a single file, which one task would otherwise parse alone.
-        payloads = read_stream(spark, data_dir, table, files_per_batch).repartition(task_slots(spark), "payload_seq")
-        return header_drifts(inspect_payloads(with_endpoint(payloads, wanted), wanted))
+    def write(batch: Batch) -> None:
+        known = read_replaced(batch.store, DRIFTS).selectExpr("*", "true AS known")
+        drifts = aggregate(
+            stack([known, *(sightings(batch, wanted) for _, wanted in ENDPOINTS)]),
+            DRIFTS.key,
+            "sum(payloads) AS payloads",
+            "min(first_seen) AS first_seen",
+            "min_by(first_payload_seq, struct(first_seen, first_payload_seq)) AS first_payload_seq",
+            "max(last_seen) AS last_seen",
+            "count(known) = 0 AS is_new",
+        )
+        drifts = batch.stage(drifts)
+        batch.folder.write_all([(DRIFTS, drifts), (ALERTS, drifts.where("is_new"))])
 
     store = Store(spark, output_dir)
-    drifts = aggregate(
-        stack(sightings(*endpoint) for endpoint in ENDPOINTS),
-        DRIFTS.key,
-        "count(*) AS payloads",
-        "min(fetched_at) AS first_seen",
-        "min(struct(fetched_at, payload_seq)).payload_seq AS first_payload_seq",
-        "max(fetched_at) AS last_seen",
-    )
-    catch_up(drifts, store, write)
-    return read_keyed(store, DRIFTS)
+    streams = (with_endpoint(read_stream(spark, data_dir, table, files_per_batch), each) for table, each in ENDPOINTS)
+    catch_up(stack(streams), store, write)
+    return read_replaced(store, DRIFTS)
 
 
 def stream_fetch_health(
@@ -68,5 +75,6 @@ def stream_fetch_health(
     calls = read_stream(spark, data_dir, FETCH_ATTEMPTS, files_per_batch).selectExpr(
         "attempt_id", "sent_at", "http_status", "elapsed_ms"
     )
-    catch_up(hourly_health(calls.dropDuplicates(["attempt_id"])), store, lambda batch: batch.upsert(FETCH_HEALTH, batch.rows))
+    windows = hourly_health(calls.dropDuplicates(["attempt_id"]))
+    catch_up(windows, store, lambda batch: batch.upsert(FETCH_HEALTH, batch.rows))
     return read_keyed(store, FETCH_HEALTH)

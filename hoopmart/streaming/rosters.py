@@ -6,7 +6,7 @@ from hoopmart.functions.scalars import MICROS_PER_SECOND, SECONDS_PER_DAY, perio
 from hoopmart.model import CAREER_ROWS, ROSTER_ROWS, SOURCE_ORDER, TEAM_ATTRIBUTES, TEAMS, TIME_ORDER, Table
 from hoopmart.operators.conform import first_description, valid_roster_rows
 from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
-from hoopmart.runtime import concurrently
+from hoopmart.runtime import concurrently, spread
 from hoopmart.sources.store import Store
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
@@ -36,7 +36,8 @@ def stream_team_dimension(
     """Keep the team table, with the number of players whose newest listing names each team."""
 
     def write(batch: Batch) -> None:
-        rows = batch.stage(batch.rows)
+        roster = valid_roster_rows(spread(batch.rows))
+        rows = batch.stage(roster.selectExpr("person_id AS player_id", *TEAMS.columns, *TIME_ORDER))
         newest = last_per_key(rows.drop(*TEAM_ATTRIBUTES), ["player_id"], TIME_ORDER)
         moves = batch.upsert_with_change(NEWEST_LISTINGS, newest).selectExpr("team_id", "sign AS current_players")
         seen = aggregate(rows, ["team_id"], *(f"{first_description(name)} AS first_{name}" for name in TEAM_ATTRIBUTES))
@@ -50,8 +51,7 @@ def stream_team_dimension(
         batch.folder.write(LIVE_TEAMS, teams)
 
     store = Store(spark, output_dir)
-    roster = valid_roster_rows(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch))
-    catch_up(roster.selectExpr("person_id AS player_id", *TEAMS.columns, *TIME_ORDER), store, write)
+    catch_up(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch), store, write)
     return read_replaced(store, LIVE_TEAMS).selectExpr(*TEAMS.columns, "current_players")
 
 

@@ -14,15 +14,22 @@ HOT_PLAYER = 17
 PLAYER_IDS = (*range(1, 60), -4, 0, 2**53 + 1, 2**63 - 1, -(2**63))
 TEAM_IDS = (0, 0, 0, 1, 2, 3, 4, 9, 2**40, None)
 LEAGUES = ("00", "00", "00", "10", "A", "123")
-NAMES = ("Ann Lee", "ann  lee ", "Anne Lee", "An Lee", "Nan Lee", "Ann Lée", "Ann Leé", "ЖОР", "жар", "a", "b", "😀a", "12")
+NAMES = (
+    *("Ann Lee", "ann  lee ", "Anne Lee", "An Lee", "Nan Lee", "Ann Lée", "Ann Lee\N{COMBINING ACUTE ACCENT}"),
+    *("ЖОР", "жар", "a", "b", "😀a", "12"),
+)
 ODD_NUMBERS = (
-    *(None, "", " 12 ", "\xa012　", "12.9", "-12.9", "+7", "007", "1.2e1", "1E3", ".5", "5.", "-0", "2147483647.9"),
-    *("0.99999999999999999999", "9.9e8", "-2147483648", "1e-400", " ", "N/A", "1,204", "12d", "0x1p3", "1_0", "\x0112"),
-    *("nan", "-NaN", "inf", "-Infinity", "1e400", "3000000000", "9223372036854775808", "9.3e18", "١٢", "true", ".", "1e"),
+    *(None, "", " 12 ", "\xa012\N{IDEOGRAPHIC SPACE}", "12.9", "-12.9", "+7", "007", "1.2e1", "1E3", ".5", "5.", "-0"),
+    *("2147483647.9", "0.99999999999999999999", "9.9e8", "-2147483648", "1e-400"),
+    *(" ", "N/A", "1,204", "12d", "0x1p3", "1_0", "\x0112", "nan", "-NaN", "inf", "-Infinity"),
+    *("1e400", "3000000000", "9223372036854775808", "9.3e18", "١٢", "true", ".", "1e"),
+)
+ODD_JSON_NUMBERS = ODD_NUMBERS + (True, False, [1], {"a": 1}, 12.5, 1e3, -0.0, 10**30, 1e-7) * 3
+ODD_TEXTS = (None, "", " ", "\tpadded\N{EM SPACE}", "\N{ZERO WIDTH SPACE}kept")
+BROKEN_BODIES = (
+    *(None, "", "<html>", "[1]", "null", '"{}"', "{}", " { } "),
+    *('{"resultSets": [{"na', '{"resultSets": 3}', '{"a": 1}'),
 )
-ODD_JSON_NUMBERS = (True, False, [1], {"a": 1}, 12.5, 1e3, -0.0, 10**30, 1e-7)
-ODD_TEXTS = (None, "", " ", "\tpadded ", "​kept")
-BROKEN_BODIES = (None, "", "<html>", "[1]", "null", '"{}"', "{}", " { } ", '{"resultSets": [{"na', '{"resultSets": 3}', '{"a": 1}')
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -75,7 +82,10 @@ class _Maker(Random):
         }
 
     def stored_fact(self) -> dict:
-        odd = {"int": (None, 0, -3, 2**31 - 1), "double": (None, math.nan, math.inf, -math.inf, 0.0, -0.25, 0.45, 1e300)}
+        odd = {
+            "int": (None, 0, -3, 2**31 - 1),
+            "double": (None, math.nan, math.inf, -math.inf, 0.0, -0.25, 0.45, 1e300),
+        }
         return {
             "player_id": self.sometimes(0.05, (None,), self.player_id()),
             "league_id": self.sometimes(0.1, (None, "0"), self.choice(LEAGUES)),
@@ -101,7 +111,9 @@ class _Maker(Random):
         def cell(name: str, kind: str) -> object:
             if kind == "text":
                 return self.sometimes(0.3, ODD_TEXTS, usual[name])
-            return self.sometimes(dirt * (3 if name in declared.key else 1), ODD_TEXTS if kind == "code" else odd, usual[name])
+            return self.sometimes(
+                dirt * (3 if name in declared.key else 1), ODD_TEXTS if kind == "code" else odd, usual[name]
+            )
 
         return {name: cell(name, kind) for name, kind in declared.cells.items()}
 
@@ -112,14 +124,19 @@ class _Maker(Random):
             for row_no in range(1, self.randint(2, 6)):
                 answered = self.sometimes(1 if declared is ROSTER_SET else 0.2, (self.player_id(),), asked)
                 cells = self.row(declared, answered, dirt=0.025)
-                place = {"row_no": row_no, "request_key": asked, "fetched_at": self.sometimes(0.1, (self.instant(),), fetched_at)}
+                place = {
+                    "row_no": row_no,
+                    "request_key": asked,
+                    "fetched_at": self.sometimes(0.1, (self.instant(),), fetched_at),
+                }
                 rows.append(extracted(payload_seq, cells, **place))
         return rows
 
     def drifted_set(self, declared: ResultSet, player_ids: list[int], dirt: float) -> dict:
         headers = self.sample(declared.required_headers, len(declared.cells))
         headers = self.sometimes(0.6, (list(declared.required_headers),), headers)
-        found = result_set(declared, [self.row(declared, player, dirt / 10, ODD_NUMBERS + ODD_JSON_NUMBERS * 3) for player in player_ids], headers)
+        rows = [self.row(declared, player, dirt / 10, ODD_JSON_NUMBERS) for player in player_ids]
+        found = result_set(declared, rows, headers)
         for header in self.sometimes(0.3, (["Pts"], ["TEAM_ID", "x y", "x y"], ["PLAYERCODE"], [""]), []):
             found["headers"].insert(0, header)
             for cells in found["rowSet"]:
@@ -127,7 +144,10 @@ class _Maker(Random):
         if self.random() < dirt:
             found |= self.choice(
                 (
-                    *({"headers": wrong} for wrong in (None, "A", [], [1, *headers], [None, *headers], ["NEW", *headers[2:]])),
+                    *(
+                        {"headers": wrong}
+                        for wrong in (None, "A", [], [1, *headers], [None, *headers], ["NEW", *headers[2:]])
+                    ),
                     *({"rowSet": wrong} for wrong in (None, {}, "[]", [*found["rowSet"], None, [1], {"a": 1}, 2, []])),
                     *({"name": wrong, "Name": declared.name} for wrong in (None, 5, f" {declared.name}")),
                 )
@@ -143,23 +163,40 @@ class _Maker(Random):
             return self.choice((*BROKEN_BODIES, json.dumps({"resultSets": None, "resultSet": wanted})))
         others = [None, 3, {"name": "ÄRGER", "rowSet": [1, 2]}, lines]
         shapes = ({"resultSet": wanted}, {"resultSets": wanted}, {"resultSet": [wanted, {"name": declared.name}]})
-        return json.dumps(self.sometimes(0.2, shapes, {"resultSets": [*others[self.randrange(4) :], wanted]}), indent=self.choice((None, 1)))
+        return json.dumps(
+            self.sometimes(0.2, shapes, {"resultSets": [*others[self.randrange(4) :], wanted]}),
+            indent=self.choice((None, 1)),
+        )
 
     def responses(self) -> dict[str, list[dict]]:
         """One run that can be published despite its replaced answers, and others that cannot."""
         rosters, careers = [], []
 
-        def land(table: list[dict], body: str | None, key: int | None, season: str, league_id: str, when: object) -> None:
+        def land(
+            table: list[dict], body: str | None, key: int | None, season: str, league_id: str, when: object
+        ) -> None:
             table.append(landed(len(table) * 7 % 1009, body, key, season=season, league_id=league_id, fetched_at=when))
 
         for start in range(0, len(PLAYER_IDS) + 3, 3):
-            land(rosters, self.body(ROSTER_SET, list(PLAYER_IDS[start : start + 3]), 0), None, "2022-23", "00", self.instant())
+            land(
+                rosters,
+                self.body(ROSTER_SET, list(PLAYER_IDS[start : start + 3]), 0),
+                None,
+                "2022-23",
+                "00",
+                self.instant(),
+            )
         for asked in PLAYER_IDS[2:]:
             land(careers, self.body(CAREER_SET, [asked], 0.5), asked, "2022-23", "00", at(-1))
             answer = self.body(CAREER_SET, [1] if asked == 3 else self.sometimes(0.1, ([],), [asked]), 0)
             land(careers, self.sometimes(0.1, ("{}",), answer), asked, "2022-23", "00", self.instant())
 
-        for season, league_id, pages, dirt in (("2022-23", "0", 25, 0.3), ("it's 9/9", "0+%", 3, 0), ("", "00", 1, 0), ("none", "1", 0, 0)):
+        for season, league_id, pages, dirt in (
+            ("2022-23", "0", 25, 0.3),
+            ("it's 9/9", "0+%", 3, 0),
+            ("", "00", 1, 0),
+            ("none", "1", 0, 0),
+        ):
             for _ in range(pages):
                 listed = [self.player_id() for _ in range(self.randrange(5))]
                 land(rosters, self.body(ROSTER_SET, listed, dirt), None, season, league_id, self.instant())

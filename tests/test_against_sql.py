@@ -16,7 +16,10 @@ def results(spark, any_tables, request):
     """The selected jobs, started side by side: on small tables a job spends most of its time planning."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(lambda job: job(spark, any_tables).toArrow(), JOBS[name]) for name in dict.fromkeys(selected)}
+        yield {
+            name: pool.submit(lambda job: job(spark, any_tables).toArrow(), JOBS[name])
+            for name in dict.fromkeys(selected)
+        }
         pool.shutdown(cancel_futures=True)
 
 

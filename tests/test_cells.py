@@ -14,7 +14,9 @@ NOT_A_NUMBER, OUT_OF_RANGE = "not_a_number", "out_of_range"
 ANY_INTEGER = {
     **dict.fromkeys(["12", " 12 ", "\xa012\n", "+12", "0012", "12.", "12.0", "12.9", "1.2e1", "120E-1"], 12),
     **{"-12.9": -12, ".5": 0, "-0": 0, "1e3": 1000, "0.99999999999999999999": 1, "": None, None: None},
-    **dict.fromkeys([" ", "N/A", "1,204", "12d", "12f", "0x1p3", "1_000", "١٢", "\x0112", "nan", "inf", "."], NOT_A_NUMBER),
+    **dict.fromkeys(
+        [" ", "N/A", "1,204", "12d", "12f", "0x1p3", "1_000", "١٢", "\x0112", "nan", "inf", "."], NOT_A_NUMBER
+    ),
     "1e400": OUT_OF_RANGE,
 }
 CELLS = {
@@ -34,7 +36,12 @@ CELLS = {
         **{"INF": math.inf, "+infinity": math.inf, "-Inf": -math.inf, "1e400": math.inf, "-nan": math.nan},
         **dict.fromkeys([" ", "12d", "0x1p3", "45%", "infinit", "1e"], NOT_A_NUMBER),
     },
-    "text": {f"{WHITE_SPACE}A  é{WHITE_SPACE}": "A  é", WHITE_SPACE: None, "": None, "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"},
+    "text": {
+        f"{WHITE_SPACE}A  é{WHITE_SPACE}": "A  é",
+        WHITE_SPACE: None,
+        "": None,
+        "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}",
+    },
     "code": {"0": "00", " 7 ": "07", "00": "00", "123": "123", "A": "A", "٣": "٣", " ": None, None: None},
 }
 
@@ -52,11 +59,17 @@ def test_cells_give_their_value_or_their_fault(spark, kind, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     outcomes = read(session, kind, CELLS[kind])
-    assert {cell: repr(outcomes[cell]) for cell in outcomes} == {cell: repr(value) for cell, value in CELLS[kind].items()}
+    assert {cell: repr(outcomes[cell]) for cell in outcomes} == {
+        cell: repr(value) for cell, value in CELLS[kind].items()
+    }
 
 
 def test_a_key_cell_needs_a_value(spark):
-    assert read(spark, "bigint", [None, "", " "], key=("cell",)) == {None: "required", "": "required", " ": NOT_A_NUMBER}
+    assert read(spark, "bigint", [None, "", " "], key=("cell",)) == {
+        None: "required",
+        "": "required",
+        " ": NOT_A_NUMBER,
+    }
     assert set(read(spark, "code", [None, "", " "], key=("cell",)).values()) == {"required"}
 
 

@@ -15,13 +15,16 @@ def rows_of(statement, data_dir):
 
 
 def test_weekly_estimates_are_close(spark, any_tables):
-    careers = rows_of("SELECT *, date_trunc('week', fetched_at AT TIME ZONE 'UTC')::DATE AS week FROM valid_careers", any_tables)
+    careers = rows_of(
+        "SELECT *, date_trunc('week', fetched_at AT TIME ZONE 'UTC')::DATE AS week FROM valid_careers", any_tables
+    )
     keys = [(row["week"], (row["player_id"], row["league_id"], row["team_id"])) for row in careers]
     weeks = estimates.approx_distinct_keys(spark, any_tables).collect()
 
     assert {row.week_start: row.row_count for row in weeks} == Counter(week for week, _ in keys)
     for row in weeks:
-        own, so_far = {key for week, key in keys if week == row.week_start}, {key for week, key in keys if week <= row.week_start}
+        own = {key for week, key in keys if week == row.week_start}
+        so_far = {key for week, key in keys if week <= row.week_start}
         exact = [len({key[0] for key in own}), len(own), len(so_far)]
         assert [row.week_players, row.week_keys, row.keys_to_date] == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -69,7 +72,8 @@ def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
 
 
 def test_nearly_all_missing_keys_are_reported_and_no_others(spark, any_tables):
-    statement = "SELECT player_id, league_id, team_id FROM valid_careers EXCEPT SELECT player_id, league_id, team_id FROM facts"
-    missing, reported = bag(run_sql(with_shared_relations(statement), any_tables)), bag(estimates.approx_missing_keys(spark, any_tables))
+    keys = "SELECT player_id, league_id, team_id"
+    missing = bag(run_sql(with_shared_relations(f"{keys} FROM valid_careers EXCEPT {keys} FROM facts"), any_tables))
+    reported = bag(estimates.approx_missing_keys(spark, any_tables))
     assert reported <= missing
     assert len(missing) - len(reported) <= max(3, 0.03 * len(missing))

@@ -43,7 +43,9 @@ def noting_calls(folder: Path):
 
 def recording(spark, roster, careers):
     answer = "array(struct(http_status, string(NULL) AS retry_after, payload)) AS target"
-    pages = frame(spark, "season string, league_id string, http_status int, payload string", [("2022-23", "00", *roster)])
+    pages = frame(
+        spark, "season string, league_id string, http_status int, payload string", [("2022-23", "00", *roster)]
+    )
     answers = frame(spark, "request_key bigint, http_status int, payload string", careers)
     return RecordedService(answers.selectExpr("request_key", answer), pages.selectExpr("season", "league_id", answer))
 
@@ -92,7 +94,14 @@ def test_a_raising_transport_costs_only_its_request_and_concurrency_is_bounded(s
 
 def test_after_a_stop_only_unlanded_requests_are_made(spark, tmp_path, output, monkeypatch):
     calls = [
-        {"attempt_id": n, "request_id": n, "request_key": 1, "sent_at": at(0), "http_status": 200, "payload": f'{{"n": {n}}}'}
+        {
+            "attempt_id": n,
+            "request_id": n,
+            "request_key": 1,
+            "sent_at": at(0),
+            "http_status": 200,
+            "payload": f'{{"n": {n}}}',
+        }
         for n in range(12)
     ]
     folder, append = write_tables(tmp_path, fetch_attempts=calls), TableFolder.append

@@ -9,7 +9,13 @@ from tests.comparing import tuples
 
 def test_long_chains_and_hubs_form_groups(spark):
     chain = Random(0).sample(range(1000), 300)
-    links = [*pairwise(chain), *((5000, spoke) for spoke in range(2000, 2200)), (7000, 7001), (7001, 7000), (8000, 8000)]
+    links = [
+        *pairwise(chain),
+        *((5000, spoke) for spoke in range(2000, 2200)),
+        (7000, 7001),
+        (7001, 7000),
+        (8000, 8000),
+    ]
     groups = [chain, [*range(2000, 2200), 5000], [7000, 7001]]
 
     found = graphs.connected_groups(frame(spark, "a bigint, b bigint", links), "a", "b")
@@ -44,5 +50,7 @@ def test_near_namesakes_equal_a_comparison_of_all_pairs(spark):
         return 1 + min(edits(one[1:], other), edits(one, other[1:]), edits(one[1:], other[1:]))
 
     pairs = [(a, b, 2020, edits(names[a].lower(), names[b].lower())) for a, b in combinations(range(len(names)), 2)]
-    players = frame(spark, "player_id bigint, display_first_last string", enumerate(names)).selectExpr("*", "2020 AS from_year")
+    players = frame(spark, "player_id bigint, display_first_last string", enumerate(names)).selectExpr(
+        "*", "2020 AS from_year"
+    )
     assert sorted(tuples(near_namesakes(players))) == [pair for pair in pairs if pair[3] <= 1]

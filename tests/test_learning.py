@@ -89,7 +89,8 @@ def test_outliers_have_their_mahalanobis_scores(spark, delivered):
     expected = {key: score for key, score in zip(ids, scores, strict=True) if score > 22.5}
 
     assert expected
-    assert {row.player_id: row.score for row in learning.stat_outliers(spark, delivered).collect()} == pytest.approx(expected)
+    outliers = learning.stat_outliers(spark, delivered)
+    assert {row.player_id: row.score for row in outliers.collect()} == pytest.approx(expected)
     rescaled = profiles.outlying_profiles(as_profiles(spark, points * [1e9, 1, 1e-9, 1, 1, 1]))
     assert {ids[row.player_id]: row.score for row in rescaled.collect()} == pytest.approx(expected)
 
@@ -133,13 +134,16 @@ def test_saved_models_give_the_same_sane_estimates(spark, any_tables, tmp_path):
     assert all(0 <= row.estimated_minutes < np.inf for row in minutes.collect())
     assert all(0 < row.active_probability < 1 for row in status.collect())
     assert bag(regression.estimate_minutes(regression.minutes_examples(star.facts), saved(minutes_dir))) == bag(minutes)
-    assert bag(regression.estimate_status(regression.status_examples(star.players, star.facts), saved(status_dir))) == bag(status)
+    examples = regression.status_examples(star.players, star.facts)
+    assert bag(regression.estimate_status(examples, saved(status_dir))) == bag(status)
 
 
 def test_models_learn_nothing_from_held_out_answers(spark, delivered):
     star = open_star(spark, delivered)
     halved = star.facts.selectExpr("* EXCEPT (min)", "IF(player_id % 5 = 0, min / 2, min) AS min")
-    flipped = star.players.selectExpr("* EXCEPT (roster_status)", "IF(player_id % 5 = 0, 1 - roster_status, roster_status) AS roster_status")
+    flipped = star.players.selectExpr(
+        "* EXCEPT (roster_status)", "IF(player_id % 5 = 0, 1 - roster_status, roster_status) AS roster_status"
+    )
 
     minutes = [regression.learn_minutes(regression.minutes_examples(facts)) for facts in (star.facts, halved)]
     status = [regression.learn_status(regression.status_examples(each, star.facts)) for each in (star.players, flipped)]

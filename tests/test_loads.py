@@ -33,7 +33,9 @@ def landing(tmp_path_factory):
     """A good run, a run without any career, and one that fails at each stage, under that stage's name as its season."""
     rosters = [
         landed(2, roster_body(listing(3, team_abbreviation="LATE", team_city="Late"), listing(4, team_id=None))),
-        landed(1, roster_body(listing(2, team_city="Early"), listing(1, display_first_last=" ", team_abbreviation="AB"))),
+        landed(
+            1, roster_body(listing(2, team_city="Early"), listing(1, display_first_last=" ", team_abbreviation="AB"))
+        ),
         landed(3, roster_body(listing(1)), season="no careers"),
     ]
     careers = [
@@ -69,7 +71,9 @@ def test_a_load_keeps_its_side_outputs(store):
     load = store.current()
     assert tuples(load.read(loads.RUN_SUMMARY)) == [("published", 4, 4, 3, 3, 3, 2, 1)]
     assert sorted(tuples(load.read(loads.MISSING_CAREERS))) == [(3, 2, 1), (4, 2, 2)]
-    assert [(row.check_no, row.passed) for row in load.read(QUALITY_CHECKS).collect()] == [(n, True) for n in range(1, 16)]
+    assert [(row.check_no, row.passed) for row in load.read(QUALITY_CHECKS).collect()] == [
+        (n, True) for n in range(1, 16)
+    ]
     assert {row.warning for row in load.read(WARNINGS).collect()} == {
         "career endpoint for player_id=2 returned PLAYER_ID=3",
         "the response is an empty object",
@@ -140,7 +144,9 @@ def test_a_stopped_backfill_finishes_without_loading_any_run_twice(spark, landin
     outcomes = bulk_loads.backfill_all_runs(spark, landing, output)
 
     published = [("2022-23", "00", "published", 4, 3, 3), ("no careers", "00", "published", 1, 1, 0)]
-    assert sorted(tuples(outcomes)) == sorted(published + [(stage, "00", stage, None, None, None) for stage in FAILING_RUNS])
+    assert sorted(tuples(outcomes)) == sorted(
+        published + [(stage, "00", stage, None, None, None) for stage in FAILING_RUNS]
+    )
     assert sorted(tuples(store.read_across(bulk_loads.BACKFILLED_RUNS).where("verdict = 'published'"))) == published
     assert [rows.count() for rows in bulk_loads.read_run(store, "2022-23", "00")] == [4, 3, 3]
     assert not list(Path(output).glob("*/*/season=orphan_fact"))

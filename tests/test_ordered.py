@@ -11,7 +11,9 @@ from tests.comparing import bag, tuples
 def made_up_rows(hot_share):
     """Rows of a group, a unique place and a value. Two groups, one of them null, hold ``hot_share`` of them."""
     random = Random(0)
-    groups = [random.choice([None, "hot"]) if random.random() < hot_share else str(random.randrange(500)) for _ in range(2000)]
+    groups = [
+        random.choice([None, "hot"]) if random.random() < hot_share else str(random.randrange(500)) for _ in range(2000)
+    ]
     return [(group, place, random.choice([None, 1, 1, 1, place])) for place, group in enumerate(groups)]
 
 
@@ -21,9 +23,12 @@ def test_a_sliced_scan_equals_a_plain_window(spark, hot_share, groups, is_needed
     slicing = Slicing(rows, groups, ["place"])
     scanned = slicing.scan(rows, total=sum_of("value"), most=greatest_of("value"), known=latest_of("value"))
 
-    window = f"OVER ({'PARTITION BY g' if groups else ''} ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    partition = "PARTITION BY g" if groups else ""
+    window = f"OVER ({partition} ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     assert slicing.is_needed == is_needed
-    assert bag(scanned) == bag(rows.selectExpr("*", f"sum(value) {window}", f"max(value) {window}", f"last(value, true) {window}"))
+    assert bag(scanned) == bag(
+        rows.selectExpr("*", f"sum(value) {window}", f"max(value) {window}", f"last(value, true) {window}")
+    )
 
 
 @pytest.mark.parametrize("hot_share", [0, 0.7])
@@ -32,7 +37,9 @@ def test_stretches_equal_those_found_one_row_at_a_time(spark, hot_share):
     rows = made_up_rows(hot_share) + [("hot", place, 5) for place in range(2000, 2000 + int(1000 * hot_share))]
     expected = []
     for group in {group for group, _, _ in rows}:
-        found = [list(stretch) for _, stretch in groupby((row for row in rows if row[0] == group), key=lambda row: row[2])]
+        found = [
+            list(stretch) for _, stretch in groupby((row for row in rows if row[0] == group), key=lambda row: row[2])
+        ]
         starts = [(stretch[0][1],) for stretch in found] + [None]
         expected += [
             (group, stretch[0][2], number + 1, len(stretch), starts[number], (stretch[-1][1],), starts[number + 1])

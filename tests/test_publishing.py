@@ -73,7 +73,9 @@ def test_the_gate_names_every_failed_check_of_any_schema(spark):
     ]
 
 
-@pytest.mark.parametrize(("job", "message"), [(quality.quality_suite, "players.row_count"), (quality.validate_source, "null_keys")])
+@pytest.mark.parametrize(
+    ("job", "message"), [(quality.quality_suite, "players.row_count"), (quality.validate_source, "null_keys")]
+)
 def test_strict_gates_raise(spark, messy, job, message):
     with pytest.raises(DataQualityError, match=message):
         job(spark, messy, strict=True)

@@ -3,7 +3,6 @@ from collections import Counter
 
 import pytest
 
-from hoopmart import runtime
 from hoopmart.cli import main
 from hoopmart.equivalent_sql import equivalent_sql
 from hoopmart.operators.sampling import stratified_sample
@@ -48,12 +47,12 @@ def test_leaderboards_rank_rows_by_value_and_then_by_name(spark, league):
 
 @pytest.mark.parametrize("job", [reports.top_career_scorers, reports.top_career_games_played])
 def test_the_shortlist_for_large_tables_gives_the_same_board(spark, any_tables, job, monkeypatch):
-    monkeypatch.setattr(runtime, "SMALL_BYTES", 0)
+    monkeypatch.setattr("hoopmart.operators.reports.SHORTLIST_FROM_BYTES", 0)
     assert_same_rows(job(spark, any_tables), run_sql(equivalent_sql(job), any_tables))
 
 
 def test_a_shortlist_full_of_ties_is_not_trusted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "SMALL_BYTES", 0)
+    monkeypatch.setattr("hoopmart.operators.reports.SHORTLIST_FROM_BYTES", 0)
     ids = range(99, 9, -1)
     folder = write_tables(tmp_path, teams=[], players=map(player, ids), facts=[*map(totals, ids), totals(50, pts=101)])
     assert [row.player_id for row in reports.top_career_scorers(spark, folder, size=2).collect()] == [50, 10]
@@ -74,8 +73,12 @@ def test_the_other_reports_come_in_order(spark, league, messy):
         (1, "AB", 1, 2, 20),
         (None, "UNKNOWN", 1, None, None),
     ]
-    assert [row.display_first_last for row in reports.players_without_career_totals(spark, league).collect()] == ["Zoe", "élan"]
-    for rows in (tuples(reports.data_quality_summary(spark, league)), tuples(extracts.build_team_dimension(spark, messy))):
+    uncovered = reports.players_without_career_totals(spark, league)
+    assert [row.display_first_last for row in uncovered.collect()] == ["Zoe", "élan"]
+    for rows in (
+        tuples(reports.data_quality_summary(spark, league)),
+        tuples(extracts.build_team_dimension(spark, messy)),
+    ):
         assert rows == sorted(rows)
 
 
@@ -84,7 +87,10 @@ def test_users_run_their_own_sql_without_touching_the_session(spark, league, tmp
     (tmp_path / "labelled.sql").write_text("SELECT count(*) FROM players JOIN teams ON team_id = current_team_id")
     results = reports.adhoc_sql_reports(spark, league, output, sql_dir=str(tmp_path))
 
-    assert {report: json.loads(record) for report, record in results.collect()} == {"best": {"best": 99}, "labelled": {"count(1)": 3}}
+    assert {report: json.loads(record) for report, record in results.collect()} == {
+        "best": {"best": 99},
+        "labelled": {"count(1)": 3},
+    }
     assert not spark.catalog.tableExists("players")
 
 
