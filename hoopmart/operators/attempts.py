@@ -17,6 +17,16 @@ DENIED, THROTTLED = 403, 429
 BLOCKING_WINDOW_SECONDS = 600
 BLOCKING_SHARE = 0.25
 
+QUARTER_HOUR_SECONDS = 900
+HEALTH_TALLIES = {
+    "attempts": "count(*)",
+    "transport_errors": "count_if(http_status IS NULL)",
+    "transient_errors": f"count_if(http_status IN {TRANSIENT_STATUSES})",
+    "denied": f"count_if(http_status = {DENIED})",
+    "timed_attempts": "count(elapsed_ms)",
+    "total_elapsed_ms": "sum(elapsed_ms)",
+}
+
 
 def recorded_answers(attempts: DataFrame, most: int) -> DataFrame:
     """One row per request, with the first ``most`` answers that it got, in order, as its ``target``."""
@@ -95,17 +105,17 @@ def recovery_after_retries(attempts: DataFrame) -> DataFrame:
 
 
 def hourly_health(calls: DataFrame) -> DataFrame:
-    """Errors and latency of distinct calls over one-hour windows that start every UTC quarter hour."""
-    windows = aggregate(
+    """The ``HEALTH_TALLIES`` of distinct calls, over one-hour windows that start every UTC quarter hour."""
+    quarters = aggregate(
         calls,
-        ["window(sent_at, '1 hour', '15 minutes')"],
-        "count(*) AS attempts",
-        "count_if(http_status IS NULL) AS transport_errors",
-        f"count_if(http_status IN {TRANSIENT_STATUSES}) AS transient_errors",
-        f"count_if(http_status = {DENIED}) AS denied",
-        "avg(elapsed_ms) AS mean_elapsed_ms",
+        [f"{period_number('sent_at', QUARTER_HOUR_SECONDS)} AS quarter"],
+        *(f"{tally} AS {name}" for name, tally in HEALTH_TALLIES.items()),
+    )
+    return aggregate(
+        quarters.selectExpr("*", "explode(sequence(quarter - 3, quarter)) AS first_quarter"),
+        [f"timestamp_seconds(first_quarter * {QUARTER_HOUR_SECONDS}) AS window_start"],
+        *(f"sum({name}) AS {name}" for name in HEALTH_TALLIES),
     )
-    return windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
 
 
 def _first_calls(calls: DataFrame, most: int) -> DataFrame:

@@ -28,12 +28,12 @@ def type_cells(rows: DataFrame, result_set: ResultSet) -> DataFrame:
     """
 
     def value(cell: str, kind: str) -> str:
-        # Ids do without the row's verdict: joins push filters on them down, and would evaluate it again.
+        # Ids are read on their own, so that a filter on them runs before any other cell is looked at.
         if kind in ("int", "double"):
             return f"IF(_plain, {plain_value(cell, kind)}, {cell_value(cell, kind)})"
         return cell_value(cell, kind)
 
-    typed = rows.selectExpr("*", f"{_is_plain(result_set)} AS _plain").selectExpr(
+    typed = compute_once(rows, f"{_is_plain(result_set)} AS _plain").selectExpr(
         f"* EXCEPT (_plain, {', '.join(result_set.cells)})",
         *(f"{value(cell, kind)} AS {cell}" for cell, kind in result_set.cells.items()),
         f"IF(_plain, NULL, {_faults(result_set)}) AS _faults",

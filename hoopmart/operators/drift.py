@@ -51,7 +51,10 @@ def malformed_rows(opened: DataFrame) -> DataFrame:
     """The entries of otherwise usable row lists that cannot be matched to their headers."""
     lengths = "IF(shape_fault = 'malformed_row', transform(row_set, cells -> array_size(cells)), NULL)"
     entries = opened.selectExpr(
-        "endpoint", "payload_seq", "array_size(headers) AS header_count", f"posexplode({lengths}) AS (index, cell_count)"
+        "endpoint",
+        "payload_seq",
+        "array_size(headers) AS header_count",
+        f"posexplode({lengths}) AS (index, cell_count)",
     )
     return entries.where("NOT cell_count <=> header_count").selectExpr(
         "endpoint",

@@ -59,7 +59,11 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     start = pointers.selectExpr("*", "next_id AS reached", "1L AS hops", "false AS ended", "true AS progressed")
     return iterate(start, jump, lambda paths: paths.where("progressed").isEmpty()).selectExpr(
-        "id", "next_id", "IF(ended, reached, NULL) AS final_id", "int(IF(ended, hops, NULL)) AS hops", "NOT ended AS endless"
+        "id",
+        "next_id",
+        "IF(ended, reached, NULL) AS final_id",
+        "int(IF(ended, hops, NULL)) AS hops",
+        "NOT ended AS endless",
     )
 
 

@@ -1,5 +1,6 @@
 """Fetching from the service and landing what it answers."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -27,6 +28,8 @@ from hoopmart.sources.services import NO_WAITING, RecordedService, Service, play
 from hoopmart.sources.store import open_tables
 from hoopmart.sources.tables import TableFolder, literal_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_POLICY = FetchPolicy()
 
 _HOW_IT_WENT = {"outcome": "string", "attempts": "int", "http_status": "int", "wait_seconds": "double"}
@@ -156,6 +159,7 @@ def _complete_careers(
     for turn, wave in enumerate(in_waves(service.career_requests(pending), pending.columns, policy.wave_size)):
         fetched = fetch(wave, service.transport, policy, service.clock)
         landing.append(LANDED_CAREERS, _numbered(fetched, first_number + turn * policy.concurrency * _NUMBERS_PER_TASK))
+        log.info("Landed wave %d of career responses in %s", turn + 1, landing.path)
 
     new = with_run(landing.read_if_present(CAREER_PAYLOADS)).where(f"payload_seq >= {first_number}")
     requested = inspect_payloads(new, CAREER_SET).selectExpr(

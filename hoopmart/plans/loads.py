@@ -85,7 +85,12 @@ def load_run(
             outputs.append((ROSTER_PLACES, first_per_group(accepted_rows(roster), RUN, SOURCE_ORDER, max_players)))
         with store.draft() as folder:
             folder.write_all(outputs)
-            concurrently(store.spark, partial(audit_star, folder, source), partial(_write_summary, folder, source))
+            concurrently(
+                store.spark,
+                partial(audit_star, folder, source),
+                partial(_write_summary, folder, source),
+                partial(_log_warnings, folder),
+            )
     return folder
 
 
@@ -166,6 +171,12 @@ def _stop_on_issues(roster: DataFrame, issues: DataFrame) -> None:
         raise error(f"{stage}: {count} found, beginning with {texts}")
 
 
+def _log_warnings(folder: TableFolder) -> None:
+    count, example = folder.read(WARNINGS).selectExpr("count(*)", "max(warning)").first()
+    if count:
+        log.warning("%d warnings, such as '%s'; see %s", count, example, folder.location(WARNINGS))
+
+
 def _write_summary(folder: TableFolder, source: Star) -> None:
     loaded = folder.read_star()
     counts = count_each(

@@ -7,7 +7,8 @@ WITH keys AS (
     SELECT name || '.duplicate_keys' AS check_name, 'duplicate_key_groups' AS label, count(*) FILTER (copies > 1) AS n
     FROM keys GROUP BY name
     UNION ALL
-    SELECT name || '.null_keys', 'null_key_rows', sum(copies) FILTER (list_count(key) < len(key)) FROM keys GROUP BY name
+    SELECT name || '.null_keys', 'null_key_rows', sum(copies) FILTER (list_count(key) < len(key))
+    FROM keys GROUP BY name
     UNION ALL
     SELECT 'customer.c_nationkey_relationship', 'missing_parent_rows', count(c_nationkey)
     FROM customer ANTI JOIN nation ON c_nationkey = n_nationkey

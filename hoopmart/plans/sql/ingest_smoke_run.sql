@@ -3,7 +3,8 @@ WITH kept AS (
     FROM run_rosters WHERE season = '2022-23' AND run_league = '00'
     QUALIFY place <= 5
 ), answers AS (
-    SELECT * FROM run_answers WHERE (season, run_league, request_key) IN (SELECT (season, run_league, person_id) FROM kept)
+    SELECT * FROM run_answers
+    WHERE (season, run_league, request_key) IN (SELECT (season, run_league, person_id) FROM kept)
 ), careers AS (
     SELECT * FROM run_careers WHERE payload_seq IN (SELECT payload_seq FROM answers)
 ), faults AS (

@@ -14,8 +14,10 @@ WITH keys AS (
 ), orphans AS (
     SELECT 13 AS check_no, 'players.current_team_id' AS link, count(*) AS n
     FROM players ANTI JOIN teams ON team_id = current_team_id WHERE current_team_id IS NOT NULL
-    UNION ALL SELECT 14, 'career_totals_regular_season.player_id', count(*) FROM facts ANTI JOIN players USING (player_id)
-    UNION ALL SELECT 15, 'career_totals_regular_season.team_id', count(*) FROM facts ANTI JOIN teams USING (team_id)
+    UNION ALL SELECT 14, 'career_totals_regular_season.player_id', count(*)
+    FROM facts ANTI JOIN players USING (player_id)
+    UNION ALL SELECT 15, 'career_totals_regular_season.team_id', count(*)
+    FROM facts ANTI JOIN teams USING (team_id)
 )
 SELECT place + unnest([0, 3, 6, 9]) AS check_no,
     table_name || unnest(['.row_count', '.duplicate_keys', '.null_keys', '.source_key_reconciliation']) AS name,

@@ -8,6 +8,8 @@ WITH listed AS (
     SELECT season, league_id AS run_league, request_key, payload_seq, sound, is_empty, row_count
     FROM wanted_sets
     WHERE endpoint = 'career'
-    QUALIFY row_number() OVER (PARTITION BY season, league_id, request_key ORDER BY fetched_at DESC, payload_seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY season, league_id, request_key ORDER BY fetched_at DESC, payload_seq DESC
+    ) = 1
 )
 SELECT * FROM listed LEFT JOIN newest USING (season, run_league, request_key)

@@ -1,5 +1,6 @@
 """Publishing several tables at once."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -11,6 +12,8 @@ from hoopmart.model import Star, Table
 from hoopmart.sources.files import Files
 from hoopmart.sources.tables import TableFolder, empty_table, table_like
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """Numbered versions of a set of tables, of which readers see whole ones only.
@@ -52,6 +55,7 @@ class Store:
             self._files.discard(folder.path)
             raise
         self._files.touch(f"{self.root}/_published/{name}")
+        log.info("Published %s", folder.path)
 
     def publish(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish a version with a table for each named frame, and read them back."""

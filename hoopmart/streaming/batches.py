@@ -3,13 +3,16 @@
 Micro-batch *n* writes all its tables as version *n* of the store. A batch that Spark repeats after a
 stop finds its version published and writes nothing, so no row is lost or doubled, and the tables of one
 job always agree with each other.
+
+What a job must remember is kept in those tables too. No row may be dropped for being late, so there can
+be no watermark, and Spark's state store would only ever grow.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.model import Table
 from hoopmart.operators.frames import last_per_key, stack
@@ -22,14 +25,6 @@ FILES_PER_BATCH = 1000
 # A keyed table is written whole in every so-many batches. The others write only the rows that they change.
 BATCHES_PER_SNAPSHOT = 16
 
-# Without a watermark state only grows, so it is kept on disk, and each batch checkpoints only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table as a stream of its files, however old they are."""
@@ -87,35 +82,18 @@ def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) ->
     """Process everything that the stream has to offer, calling ``write`` once per micro-batch, and then stop."""
 
     def commit(rows: DataFrame, number: int) -> None:
-        if number in store.versions():
-            # The rows are not needed, but the stream's own state only advances if they are computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        with staging(store.spark) as stage, store.draft(number) as folder:
-            write(Batch(number, rows, store, folder, stage))
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+        if number not in store.versions():
+            with staging(store.spark) as stage, store.draft(number) as folder:
+                write(Batch(number, rows, store, folder, stage))
+
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_checkpoint")
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open for a moment, in which a starting query takes its copy."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
-
-
 def _parts(store: Store, table: Table) -> list[DataFrame]:
     """A keyed table's last snapshot and the changes since, oldest first."""
     versions = store.versions()
@@ -127,7 +105,9 @@ def _parts(store: Store, table: Table) -> list[DataFrame]:
 def _overlay(parts: Sequence[DataFrame], table: Table, only: DataFrame | None = None) -> DataFrame:
     rows = stack(part.selectExpr("*", f"{layer} AS _layer") for layer, part in enumerate(parts))
     if only is not None:
-        rows = rows.join(only, list(table.key), "left_semi")
+        # The bounds reach the scan, so for keys that rise with time nearly all old row groups are skipped.
+        least, greatest = (only.selectExpr(f"{bound}({table.key[0]})").scalar() for bound in ("min", "max"))
+        rows = rows.where(F.expr(table.key[0]).between(least, greatest)).join(only, list(table.key), "left_semi")
     if len(parts) > 1:
         rows = last_per_key(rows, table.key, [*table.newest_by, "_layer"])
     return rows.selectExpr(*table.columns)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.model import ENDPOINTS, FETCH_ATTEMPTS, ResultSet, Table
-from hoopmart.operators.attempts import hourly_health
+from hoopmart.operators.attempts import HEALTH_TALLIES, hourly_health
 from hoopmart.operators.drift import header_drifts, with_endpoint
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.payloads import inspect_payloads
-from hoopmart.runtime import spread
+from hoopmart.runtime import concurrently, spread
 from hoopmart.sources.store import Store
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
 
@@ -15,16 +15,10 @@ _DRIFT = {"endpoint": "string", "kind": "string", "header": "string"}
 _FIRST_SIGHT = {"first_seen": "timestamp", "first_payload_seq": "bigint"}
 DRIFTS = Table("drifts", {**_DRIFT, "payloads": "bigint", **_FIRST_SIGHT, "last_seen": "timestamp"}, key=tuple(_DRIFT))
 ALERTS = Table("alerts", {**_DRIFT, **_FIRST_SIGHT})
+SEEN_CALLS = Table("seen_calls", {"attempt_id": "bigint"}, key=("attempt_id",))
 FETCH_HEALTH = Table(
     "fetch_health",
-    {
-        "window_start": "timestamp",
-        "attempts": "bigint",
-        "transport_errors": "bigint",
-        "transient_errors": "bigint",
-        "denied": "bigint",
-        "mean_elapsed_ms": "double",
-    },
+    {"window_start": "timestamp", **dict.fromkeys(HEALTH_TALLIES, "bigint"), "mean_elapsed_ms": "double"},
     key=("window_start",),
 )
 
@@ -71,10 +65,20 @@ def stream_fetch_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the fetcher's error counts and latency over a sliding hour. A call that is logged twice counts once."""
+
+    def write(batch: Batch) -> None:
+        calls = batch.stage(batch.rows.distinct())
+        new = calls.join(read_keyed(batch.store, SEEN_CALLS, only=calls), "attempt_id", "left_anti")
+        added = hourly_health(new)
+        windows = aggregate(
+            stack([read_keyed(batch.store, FETCH_HEALTH).join(added, "window_start", "left_semi"), added]),
+            FETCH_HEALTH.key,
+            *(f"sum({name}) AS {name}" for name in HEALTH_TALLIES),
+            "try_divide(sum(total_elapsed_ms), sum(timed_attempts)) AS mean_elapsed_ms",
+        )
+        concurrently(spark, lambda: batch.upsert(SEEN_CALLS, new), lambda: batch.upsert(FETCH_HEALTH, windows))
+
     store = Store(spark, output_dir)
-    calls = read_stream(spark, data_dir, FETCH_ATTEMPTS, files_per_batch).selectExpr(
-        "attempt_id", "sent_at", "http_status", "elapsed_ms"
-    )
-    windows = hourly_health(calls.dropDuplicates(["attempt_id"]))
-    catch_up(windows, store, lambda batch: batch.upsert(FETCH_HEALTH, batch.rows))
-    return read_keyed(store, FETCH_HEALTH)
+    logged = read_stream(spark, data_dir, FETCH_ATTEMPTS, files_per_batch)
+    catch_up(logged.selectExpr("attempt_id", "sent_at", "http_status", "elapsed_ms"), store, write)
+    return read_keyed(store, FETCH_HEALTH).drop("timed_attempts", "total_elapsed_ms")
