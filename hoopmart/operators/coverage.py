@@ -40,7 +40,7 @@ def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame)
 
 def players_without_season_line(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:
     """The listed players whose answer has career totals, but no line for the season of the run."""
-    opened = open_another_set(inspect_answers(career_payloads).where("array_size(row_set) > 0"), SEASON_SET, LISTING)
+    opened = open_another_set(inspect_answers(career_payloads).where("array_size(lengths) > 0"), SEASON_SET, LISTING)
     lines = type_cells(unnest_rows(opened, SEASON_SET, LISTING, outer=True), SEASON_SET)
     detail = aggregate(
         lines,
@@ -65,7 +65,7 @@ def season_sum_mismatches(career_payloads: DataFrame) -> DataFrame:
     A total under team 0 is compared with all of the player's lines in the league, any other with that
     team's. The windows stay within one payload, so none can be larger than a single input row.
     """
-    contents = "wanted, headers, row_set, shape_fault"
+    contents = "wanted, headers, shape_fault"
     careers = inspect_payloads(career_payloads, CAREER_SET)
     both_sets = open_another_set(
         careers, SEASON_SET, ["payload_seq", f"struct(false AS is_line, {contents}) AS totals"]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.model import ResultSet
 from hoopmart.operators.frames import aggregate
+from hoopmart.operators.payloads import ROWS_AS_TEXT
 
 
 def with_endpoint(payloads: DataFrame, result_set: ResultSet) -> DataFrame:
@@ -31,7 +32,7 @@ def schema_issues(opened: DataFrame) -> DataFrame:
     issues = f"""CASE WHEN outcome <> 'found' THEN NULL
                       WHEN headers IS NULL THEN {each("bad_headers")}
                       WHEN array_size(missing) > 0 THEN {each("missing_header", "missing")}
-                      WHEN row_set IS NULL THEN concat({each("unknown_header", "unknown")}, {each("bad_rowset")})
+                      WHEN lengths IS NULL THEN concat({each("unknown_header", "unknown")}, {each("bad_rowset")})
                       ELSE {each("unknown_header", "unknown")} END"""
     return opened.selectExpr("endpoint", "payload_seq", f"inline({issues})").selectExpr(
         "*", "IF(code = 'unknown_header', 'warning', 'error') AS severity"
@@ -49,12 +50,11 @@ def header_drifts(opened: DataFrame) -> DataFrame:
 
 def malformed_rows(opened: DataFrame) -> DataFrame:
     """The entries of otherwise usable row lists that cannot be matched to their headers."""
-    lengths = "IF(shape_fault = 'malformed_row', transform(row_set, cells -> array_size(cells)), NULL)"
     entries = opened.selectExpr(
         "endpoint",
         "payload_seq",
         "array_size(headers) AS header_count",
-        f"posexplode({lengths}) AS (index, cell_count)",
+        "posexplode(IF(shape_fault = 'malformed_row', lengths, NULL)) AS (index, cell_count)",
     )
     return entries.where("NOT cell_count <=> header_count").selectExpr(
         "endpoint",
@@ -97,14 +97,13 @@ def set_catalog(parsed: DataFrame) -> DataFrame:
 
 def unknown_cells(opened: DataFrame) -> DataFrame:
     """The cells of sound payloads that stand under a header which the schema does not know."""
-    places = "transform(unknown, header -> struct(header, -int(array_position(reverse(headers), header))))"
     rows = opened.selectExpr(
         "endpoint",
         "payload_seq",
-        f"{places} AS places",
-        "IF(shape_fault IS NULL AND array_size(unknown) > 0, row_set, NULL) AS row_set",
-    ).selectExpr("* EXCEPT (row_set)", "posexplode_outer(row_set) AS (index, cells)")
-    cells = rows.where("index IS NOT NULL").selectExpr("*", "inline_outer(places) AS (header, place)")
-    return cells.selectExpr(
-        "endpoint", "payload_seq", "index + 1 AS row_no", "header", "element_at(cells, place) AS cell_text"
+        "headers",
+        "unknown",
+        f"posexplode(IF(shape_fault IS NULL AND array_size(unknown) > 0, {ROWS_AS_TEXT}, NULL)) AS (index, cells)",
     )
+    cells = rows.selectExpr("*", "explode_outer(unknown) AS header")
+    last_under_header = "element_at(cells, -int(array_position(reverse(headers), header))) AS cell_text"
+    return cells.selectExpr("endpoint", "payload_seq", "index + 1 AS row_no", "header", last_under_header)

@@ -28,7 +28,7 @@ _SHAPE_DETAIL = """
         WHEN 'not_found' THEN concat('not_found: the sets are ', to_json(array_compact(set_names)))
         WHEN 'missing_header' THEN concat('missing_header: ', to_json(missing))
         WHEN 'malformed_row' THEN concat('malformed_row: row ',
-            array_position(transform(row_set, cells -> array_size(cells) <=> array_size(headers)), false))
+            array_position(transform(lengths, length -> length <=> array_size(headers)), false))
         ELSE shape_fault END"""
 _WARNING = """
     CASE WHEN outcome = 'empty' THEN 'the response is an empty object'

@@ -18,7 +18,8 @@ from hoopmart.runtime import materialize, ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 
-POINTS_PER_CELL = 100_000
+FEWEST_POINTS_PER_CELL = 500
+MOST_POINTS_PER_CELL = 100_000
 CELLS_PER_TASK = 2
 MAX_CELLS = 1 << 16
 SAMPLED_POINTS_PER_CELL = 32
@@ -71,7 +72,8 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
     spark, axes = rows.sparkSession, list(axes)
     rows = materialize(rows.selectExpr(f"{key} AS id", *axes))
     row_count = rows.count()
-    cell_count = min(max(CELLS_PER_TASK * task_slots(spark), math.ceil(row_count / POINTS_PER_CELL)), MAX_CELLS)
+    to_fill_cluster = min(CELLS_PER_TASK * task_slots(spark), row_count // FEWEST_POINTS_PER_CELL)
+    cell_count = min(max(to_fill_cluster, row_count // MOST_POINTS_PER_CELL + 1), MAX_CELLS)
     pilot = pilot_sample(rows, "id", axes, cell_count * SAMPLED_POINTS_PER_CELL, row_count)
     # The tree has a few nodes per cell, and MAX_CELLS bounds those.
     splits = spark.sparkContext.broadcast(Cells.around(pilot, SAMPLED_POINTS_PER_CELL * 3 // 2).splits)
@@ -109,7 +111,7 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
 
     located = f"id bigint, {', '.join(f'{axis} double' for axis in axes)}, cell bigint"
     # The searches cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
-    task_count = max(task_slots(spark), cell_count // CELLS_PER_TASK)
+    task_count = math.ceil(cell_count / CELLS_PER_TASK)
     candidates = (
         searched.mapInPandas(lambda batches: (send(batch) for batch in batches if len(batch)), located)
         .repartition(task_count, "cell")

@@ -18,12 +18,15 @@ from hoopmart.operators.frames import compute_once
 _SETS = "coalesce(try_variant_get(document, '$.resultSets'), try_variant_get(document, '$.resultSet'))"
 _NAME = "coalesce(try_variant_get(entry, '$.name'), try_variant_get(entry, '$.Name'))"
 
+# The rows of an opened set. Casting cells is the costliest step of all, so it is left until they are needed.
+ROWS_AS_TEXT = "try_variant_get(wanted, '$.rowSet', 'array<array<string>>')"
+
 # JSON true and false mean 1 and 0, but the strings "true" and "false" do not. Only a variant tells them apart.
-_ROWS_WITH_NUMERIC_BOOLEANS = """
-    IF(arrays_overlap(flatten(row_set), array('true', 'false')),
+_WITH_NUMERIC_BOOLEANS = """
+    IF(arrays_overlap(flatten(_texts), array('true', 'false')),
        transform(try_variant_get(wanted, '$.rowSet', 'array<array<variant>>'),
                  cells -> transform(cells, cell -> decode(to_json(cell), 'true', '1', 'false', '0', string(cell)))),
-       row_set)"""
+       _texts)"""
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -64,17 +67,19 @@ def find_result_set(parsed: DataFrame, result_set: ResultSet) -> DataFrame:
 
 
 def open_result_set(parsed: DataFrame, result_set: ResultSet) -> DataFrame:
-    """Add the wanted set's contents and a verdict on its shape.
+    """Add the wanted set and a verdict on its shape.
 
-    ``headers`` is null unless it is a list of strings; ``missing`` and ``unknown`` compare it with the
-    declared ones. ``row_set`` is null unless it is a list, and so is each of its rows. ``shape_fault``
-    names the first thing that makes the payload unsound, and ``row_count`` is set if nothing does.
+    ``wanted`` is the set itself. ``headers`` is null unless it is a list of strings; ``missing`` and ``unknown``
+    compare it with the declared ones. ``lengths`` has the length of each row, and is null where the rows or a
+    row are no list. ``shape_fault`` names the first thing that makes the payload unsound, and ``row_count`` is
+    set if nothing does.
     """
     required, known = text_array(result_set.required_headers), text_array(result_set.known_headers)
     opened = compute_once(
         find_result_set(parsed, result_set).selectExpr("*", "get(sets, set_no - 1) AS wanted"),
         "try_variant_get(wanted, '$.headers', 'array<string>') AS header_texts",
-        "try_variant_get(wanted, '$.rowSet', 'array<array<string>>') AS row_set",
+        # Asked for as a list, a cell is simply null, which measures a row without converting anything.
+        "transform(try_variant_get(wanted, '$.rowSet', 'array<array<array<int>>>'), row -> array_size(row)) AS lengths",
     )
     all_strings = """schema_of_variant(try_variant_get(wanted, '$.headers')) IN ('ARRAY<STRING>', 'ARRAY<VOID>')
                      AND forall(header_texts, header -> header IS NOT NULL)"""
@@ -88,10 +93,10 @@ def open_result_set(parsed: DataFrame, result_set: ResultSet) -> DataFrame:
                 WHEN outcome <> 'found' THEN outcome
                 WHEN headers IS NULL THEN 'bad_headers'
                 WHEN array_size(missing) > 0 THEN 'missing_header'
-                WHEN row_set IS NULL THEN 'bad_rowset'
-                WHEN exists(row_set, cells -> NOT array_size(cells) <=> array_size(headers)) THEN 'malformed_row'
+                WHEN lengths IS NULL THEN 'bad_rowset'
+                WHEN exists(lengths, length -> NOT length <=> array_size(headers)) THEN 'malformed_row'
            END AS shape_fault""",
-        "IF(shape_fault IS NULL, coalesce(array_size(row_set), 0), NULL) AS row_count",
+        "IF(shape_fault IS NULL, coalesce(array_size(lengths), 0), NULL) AS row_count",
     )
 
 
@@ -110,7 +115,8 @@ def unnest_rows(opened: DataFrame, result_set: ResultSet, keep: Sequence[str], o
     from_the_end = ", ".join(f"-int(array_position(_reversed, '{header}'))" for header in required)
     located = opened.selectExpr(
         *keep,
-        f"IF(shape_fault IS NULL, {_ROWS_WITH_NUMERIC_BOOLEANS}, NULL) AS _rows",
+        f"IF(shape_fault IS NULL, {ROWS_AS_TEXT}, NULL) AS _texts",
+        f"{_WITH_NUMERIC_BOOLEANS} AS _rows",
         "reverse(headers) AS _reversed",
         f"IF(headers = {text_array(required)}, sequence(-{len(required)}, -1), array({from_the_end})) AS _places",
     )

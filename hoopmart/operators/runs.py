@@ -62,9 +62,9 @@ def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:
         .where("listed = 0")
         .selectExpr(*RUN, "'roster_empty' AS stage", "'the roster has no rows' AS detail")
     )
-    orphans = lookup(
-        accepted_rows(answers), listed_players(roster, "player_id"), [*RUN, "player_id"], "left_anti"
-    ).selectExpr(
+    # Only listed players' answers are read, so only a row about someone else can be an orphan.
+    about_others = accepted_rows(answers).where("player_id <> request_key")
+    orphans = lookup(about_others, listed_players(roster, "player_id"), [*RUN, "player_id"], "left_anti").selectExpr(
         *RUN,
         "request_key",
         *SOURCE_ORDER,
