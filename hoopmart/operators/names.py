@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hoopmart.operators.frames import aggregate, stack
+from hoopmart.runtime import task_slots
 
 # The players who share a name are dealt into this many blocks, so that many tasks write their pairs.
 NAMESAKE_BLOCKS = 32
@@ -31,6 +32,7 @@ def near_namesakes(players: DataFrame) -> DataFrame:
     pairs = (
         named.join(matches, "spelling")
         .selectExpr("*", f"explode(sequence(0, {NAMESAKE_BLOCKS - 1})) AS block")
+        .repartition(task_slots(players.sparkSession), "other_spelling", "block")
         .join(others, ["other_spelling", "block"])
         .where("from_year = other.from_year AND (spelling <> other_spelling OR player_id < other.player_id)")
     )

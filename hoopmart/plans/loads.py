@@ -158,11 +158,12 @@ def _try_load(
 
 def _stop_on_issues(roster: DataFrame, issues: DataFrame) -> None:
     """Fail at the first stage that has issues, with their number and the first few of them."""
-    if roster.isEmpty():
-        raise DataQualityError("roster_empty: no roster has landed for this run")
     first = issues.orderBy(F.expr(runs.STAGE_NUMBER), *SOURCE_ORDER, "detail").limit(EXAMPLES_PER_FAILURE)
     place = "'payload ' || payload_seq, 'row ' || row_no, 'player ' || request_key"
-    examples = first.selectExpr("stage", f"concat_ws(', ', {place}, detail) AS text").collect()
+    described = first.selectExpr("stage", f"concat_ws(', ', {place}, detail) AS text")
+    examples, nothing_landed = concurrently(roster.sparkSession, described.collect, roster.isEmpty)
+    if nothing_landed:
+        raise DataQualityError("roster_empty: no roster has landed for this run")
     if examples:
         stage = examples[0].stage
         count = issues.where(f"stage = '{stage}'").count()

@@ -1,5 +1,7 @@
 import math
+import re
 import sys
+from random import Random
 
 import pytest
 
@@ -64,6 +66,22 @@ def test_cells_give_their_value_or_their_fault(spark, kind, ansi):
     }
 
 
+@pytest.mark.parametrize(("kind", "bits"), [("int", 32), ("bigint", 64)])
+def test_random_spellings_are_read_as_python_reads_them(spark, kind, bits):
+    random = Random(bits)
+    pieces = ["0", "1", "9", "99999", "2147483647", "922337203685477580", ".", ".", "e", "E", "+", "-", " ", ",", "\n"]
+    cells = {"".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(20_000)}
+
+    def expected(text):
+        if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", text):
+            return NOT_A_NUMBER
+        number = int(text) if text.lstrip("+-").isdigit() else float(text)
+        fits = abs(number) != math.inf and -(2 ** (bits - 1)) <= int(number) < 2 ** (bits - 1)
+        return int(number) if fits else OUT_OF_RANGE
+
+    assert read(spark, kind, cells) == {cell: expected(cell.strip()) for cell in cells}
+
+
 def test_a_key_cell_needs_a_value(spark):
     assert read(spark, "bigint", [None, "", " "], key=("cell",)) == {
         None: "required",
