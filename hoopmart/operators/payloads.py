@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.scalars import text_array, text_literal
+from hoopmart.functions.scalars import text_array
 from hoopmart.model import ResultSet
 from hoopmart.operators.conform import type_cells, valid_rows
 from hoopmart.operators.frames import compute_once
@@ -53,8 +53,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def find_result_set(parsed: DataFrame, result_set: ResultSet) -> DataFrame:
     """Add ``set_no``, the place of the first set with the wanted name, and the ``outcome`` of the search."""
-    wanted = text_literal(result_set.name.lower())
-    searched = compute_once(parsed, f"array_position(transform(set_names, name -> lower(name)), {wanted}) AS place")
+    is_wanted = rf"name RLIKE r'(?i)\A\Q{result_set.name}\E\z'"
+    searched = compute_once(parsed, f"array_position(transform(set_names, name -> {is_wanted}), true) AS place")
     return searched.selectExpr(
         "* EXCEPT (place)",
         "IF(place > 0, int(place), NULL) AS set_no",

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +58,9 @@ ISSUES = Table(
         "detail": "string",
     },
 )
+# These hold many runs, so they have names of their own: a report must never take them for a single load.
 STAR_BY_RUN = tuple(
-    replace(table, columns={**table.columns, **dict.fromkeys(RUN, "string")}, partition_by=RUN) for table in STAR
+    Table(f"{table.name}_by_run", {**table.columns, **dict.fromkeys(RUN, "string")}, partition_by=RUN) for table in STAR
 )
 
 

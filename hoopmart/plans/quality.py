@@ -60,13 +60,13 @@ def validate_source(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """
     extracts = open_tables(spark, data_dir)
 
-    def judge(table: Table, result_set: ResultSet) -> DataFrame:
+    def verdict_on(table: Table, result_set: ResultSet) -> DataFrame:
         checks.require_columns(table, spark.read.parquet(extracts.location(table)))
         rows = key_values(extracts.read(table), result_set)
         report = keys.source_key_report(rows, result_set.key, may_be_empty=table is CAREER_ROWS)
         return report.selectExpr(f"'{table.name}' AS dataset", "*")
 
-    verdicts = stack(concurrently(spark, *(partial(judge, *extract) for extract in EXTRACTS)))
+    verdicts = stack(concurrently(spark, *(partial(verdict_on, *extract) for extract in EXTRACTS)))
     if strict and (failed := verdicts.where("verdict <> 'passed'").selectExpr("to_json(struct(*))").collect()):
         raise DataQualityError(f"the source cannot be loaded: {'; '.join(report for (report,) in failed)}")
     return verdicts

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -18,7 +19,6 @@ ROW_GROUP_BYTES = 128 << 20
 # Results never depend on these settings; they make the jobs quicker.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -42,7 +42,7 @@ def scratch_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="hoopmart-")
-    if context.getCheckpointDir() is None:
+    if urlparse(root).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -1,11 +1,10 @@
 """The statistics service, over HTTP or played back from a recording."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import partial
-from typing import Protocol
-from urllib.error import HTTPError
-from urllib.request import Request, urlopen
+from functools import cached_property
+from importlib import import_module
+from importlib.util import find_spec
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -34,14 +33,20 @@ class Service(Protocol):
         """One request for each row's ``request_key`` and ``league_id``."""
 
 
-def call_over_http(url: str, attempt: int, timeout_seconds: float, headers: Mapping[str, str]) -> Answer:
-    try:
-        response = urlopen(Request(url, headers=dict(headers)), timeout=timeout_seconds)
-    except HTTPError as refusal:
-        response = refusal
-    with response:
-        body = response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
-        return Answer(response.status, response.headers.get("Retry-After"), body)
+class HttpTransport:
+    """Calls a URL. Each task gets its own copy, and keeps its connection open from call to call."""
+
+    def __init__(self, headers: Mapping[str, str]) -> None:
+        self._headers = {"Accept": "application/json", **headers}
+
+    @cached_property
+    def session(self) -> Any:
+        return import_module("requests").Session()
+
+    def __call__(self, url: str, attempt: int, timeout_seconds: float) -> Answer:
+        response = self.session.get(url, headers=self._headers, timeout=timeout_seconds)
+        body = response.content.decode("utf-8-sig", errors="replace")
+        return Answer(response.status_code, response.headers.get("Retry-After"), body)
 
 
 def play_back(answers: list[dict] | None, attempt: int, timeout_seconds: float) -> Answer:
@@ -52,18 +57,16 @@ def play_back(answers: list[dict] | None, attempt: int, timeout_seconds: float)
 NO_WAITING = Clock(sleep=lambda seconds: None)
 
 
-@dataclass(frozen=True)
 class HttpService:
     """The live service. ``headers`` go with every call, for whatever the provider asks of its callers."""
 
-    roster_url: str
-    career_url: str
-    headers: Mapping[str, str] = field(default_factory=dict)
-    clock: Clock = Clock()
+    clock = Clock()
 
-    @property
-    def transport(self) -> Transport:
-        return partial(call_over_http, headers={"Accept": "application/json", **self.headers})
+    def __init__(self, roster_url: str, career_url: str, headers: Mapping[str, str] | None = None) -> None:
+        if find_spec("requests") is None:
+            raise ModuleNotFoundError("fetching over HTTP needs the requests package, on the executors too")
+        self.roster_url, self.career_url = roster_url, career_url
+        self.transport = HttpTransport(headers or {})
 
     def roster_requests(self, runs: DataFrame) -> DataFrame:
         query = f"format_string('{ROSTER_QUERY}', url_encode(league_id), url_encode(season))"

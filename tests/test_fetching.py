@@ -2,19 +2,18 @@
 
 import io
 from collections import Counter
-from email.message import Message
 from pathlib import Path
-from urllib.error import HTTPError
 from uuid import uuid4
 
 import pytest
 
+from hoopmart import cli
 from hoopmart.errors import FetchError
 from hoopmart.model import CAREER_PAYLOADS
 from hoopmart.operators.fetch import Answer, Clock, FetchPolicy, fetch, make_request
 from hoopmart.plans import fetching
 from hoopmart.plans.loads import ingest_full_refresh
-from hoopmart.sources import services
+from hoopmart.plans.reports import top_career_scorers
 from hoopmart.sources.services import NO_WAITING, HttpService, RecordedService, play_back
 from hoopmart.sources.tables import TableFolder
 from tests.building import at, career_body, frame, landed, listing, roster_body, totals, write_tables
@@ -153,24 +152,39 @@ def test_a_fetched_season_loads_once_no_player_is_left_failed(spark, output):
     assert tuples(ingest_full_refresh(spark, output)) == [("published", 2, 2, 2, 1, 1, 1, 0)]
 
 
-def test_the_http_service_addresses_both_endpoints(spark):
-    service = HttpService("https://stats.invalid/roster", "https://stats.invalid/career")
-    wanted = spark.sql("SELECT '2022/23' AS season, '00' AS league_id, 17L AS request_key")
-    assert service.roster_requests(wanted).first().target == (
-        "https://stats.invalid/roster?leagueId=00&season=2022%2F23&isOnlyCurrentSeason=1"
-    )
-    assert service.career_requests(wanted).first().target == (
-        "https://stats.invalid/career?perMode=Totals&playerId=17&leagueId=00"
-    )
-
-
-def test_the_http_transport_reports_a_refusal_as_an_answer(monkeypatch):
-    def refuse(request, timeout):
-        assert (request.get_header("Referer"), timeout) == ("https://example.invalid/", 5)
-        headers = Message()
-        headers["Retry-After"] = "2"
-        raise HTTPError(request.full_url, 429, "slow down", headers, io.BytesIO("später".encode()))
-
-    monkeypatch.setattr(services, "urlopen", refuse)
-    service = HttpService("", "", headers={"Referer": "https://example.invalid/"})
-    assert service.transport("https://stats.invalid/career", 1, 5) == Answer(429, "2", "später")
+def test_the_command_line_fetches_over_http_and_loads(spark, tmp_path, output, monkeypatch):
+    requests = pytest.importorskip("requests")
+    pages = {
+        "https://stats.invalid/roster?leagueId=00&season=2022%2F23&isOnlyCurrentSeason=1": roster_body(
+            listing(17, display_first_last="Zoë"), listing(18)
+        ),
+        "https://stats.invalid/career?perMode=Totals&playerId=17&leagueId=00": career_body(totals(17)),
+    }
+
+    class ThrottlesFirstCall(requests.adapters.BaseAdapter):
+        calls = 0
+
+        def send(self, request, timeout, **settings):
+            self.calls += 1
+            as_asked = (request.headers["Referer"], timeout) == ("https://example.invalid/", 5)
+            response = requests.Response()
+            response.status_code = 403 if not as_asked else 429 if self.calls == 1 else 200
+            response.headers["Retry-After"] = "0.1"
+            response.raw = io.BytesIO(pages[request.url].encode())
+            return response
+
+    def offline_service(*arguments):
+        service, session = HttpService(*arguments), requests.Session()
+        session.mount("https://", ThrottlesFirstCall())
+        service.transport.session = session
+        return service
+
+    monkeypatch.setattr(cli, "HttpService", offline_service)
+    landing = str(tmp_path / "landing")
+    options = """--season 2022/23 --max-players 1 --timeout-seconds 5 --header Referer=https://example.invalid/
+                 --roster-url https://stats.invalid/roster --career-url https://stats.invalid/career"""
+    assert cli.main(["load", landing, output, *options.split()]) == 0
+
+    (fetched,) = TableFolder(spark, landing).read(fetching.LANDED_CAREERS).collect()
+    assert (fetched.request_key, fetched.outcome, fetched.attempts, fetched.wait_seconds) == (17, "ok", 2, 0.1)
+    assert tuples(top_career_scorers(spark, output).select("display_first_last", "pts")) == [("Zoë", 100)]
