@@ -43,9 +43,9 @@ def listed_players(roster: DataFrame, alias: str) -> DataFrame:
 
 def read_answers(roster: DataFrame, career_payloads: DataFrame) -> DataFrame:
     """The ledger of each listed player's newest career payload. No other payload is parsed."""
-    key = [*RUN, "request_key"]
-    answers = newest_answers(with_run(career_payloads)).join(listed_players(roster, "request_key"), key, "left_semi")
-    return read_ledger(spread(answers), CAREER_SET)
+    newest = spread(newest_answers(with_run(career_payloads)))
+    answers = newest.join(listed_players(roster, "request_key"), [*RUN, "request_key"], "left_semi")
+    return read_ledger(answers, CAREER_SET)
 
 
 def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hoopmart.model import Table
 from hoopmart.operators.frames import last_per_key, stack
 from hoopmart.runtime import staging
+from hoopmart.sources.files import Files
 from hoopmart.sources.store import Store
 from hoopmart.sources.tables import TableFolder, as_declared, empty_table
 
@@ -80,13 +81,16 @@ class Batch:
 
 def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) -> None:
     """Process everything that the stream has to offer, calling ``write`` once per micro-batch, and then stop."""
+    checkpoint = f"{store.root}/_checkpoint"
+    if store.versions() and not Files(store.spark, checkpoint).exists(checkpoint):
+        raise ValueError(f"{store.root} has versions but no stream checkpoint, so new batches would pass for old ones")
 
     def commit(rows: DataFrame, number: int) -> None:
         if number not in store.versions():
             with staging(store.spark) as stage, store.draft(number) as folder:
                 write(Batch(number, rows, store, folder, stage))
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -12,7 +12,7 @@ from tests.messy import messy_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that any result which depends on the session's time zone shows."""
+    """A session far from UTC, so that a result which depends on the time zone shows. Failed tasks are retried."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -20,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = session_builder("hoopmart-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("hoopmart-tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,13 +1,16 @@
 """The answers, addresses and headers in these tests are made up, and none of them uses the network."""
 
 import io
+import os
 from collections import Counter
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 
 from hoopmart import cli
+from hoopmart.equivalent_sql import equivalent_sql
 from hoopmart.errors import FetchError
 from hoopmart.model import CAREER_PAYLOADS
 from hoopmart.operators.fetch import Answer, Clock, FetchPolicy, fetch, make_request
@@ -17,7 +20,7 @@ from hoopmart.plans.reports import top_career_scorers
 from hoopmart.sources.services import NO_WAITING, HttpService, RecordedService, play_back
 from hoopmart.sources.tables import TableFolder
 from tests.building import at, career_body, frame, landed, listing, roster_body, totals, write_tables
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 
 OK = Answer(200, None, "{}")
 
@@ -121,6 +124,17 @@ def test_after_a_stop_only_unlanded_requests_are_made(spark, tmp_path, output, m
     assert sorted(path.read_text() for path in (tmp_path / "calls").iterdir()) == bodies
 
 
+def test_a_worker_that_dies_midway_lands_nothing_twice(spark, messy):
+    def dying_transport(answers, attempt, timeout_seconds):
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber(), attempt) == (0, 0, 2):
+            os._exit(1)
+        return play_back(answers, attempt, timeout_seconds)
+
+    results = fetching.fetch_career_totals(spark, messy, transport=dying_transport)
+    assert_same_rows(results, run_sql(equivalent_sql(fetching.fetch_career_totals), messy))
+
+
 def test_resuming_requests_only_what_is_absent_or_unusable(spark, tmp_path, output):
     roster = roster_body(listing(1), listing(2), listing(3))
     earlier = [landed(1, career_body(totals(1)), 1), landed(2, "<html>", 2)]
