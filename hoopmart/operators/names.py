@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from hoopmart.operators.frames import aggregate, stack
-from hoopmart.runtime import task_slots
+from hoopmart.operators.frames import aggregate, lookup, stack
+from hoopmart.runtime import materialize, measured, task_slots
 
 # The players who share a name are dealt into this many blocks, so that many tasks write their pairs.
 NAMESAKE_BLOCKS = 32
 
+PARTS_PER_NAME = 3
+FEW_SPELLINGS = 12
+
 
 def near_namesakes(players: DataFrame) -> DataFrame:
     """Every pair of players with one first season whose names differ in one code point at most.
@@ -15,12 +18,13 @@ def near_namesakes(players: DataFrame) -> DataFrame:
     Names are compared in lower case and with single spaces. The search runs on distinct spellings, and
     only the spellings found to match are turned back into players.
     """
-    named = players.selectExpr(
+    compared = players.selectExpr(
         "player_id",
         "from_year",
         "trim(regexp_replace(lower(display_first_last), ' +', ' ')) AS name",
         "xxhash64(from_year, name) AS spelling",
-    ).where("from_year IS NOT NULL AND name RLIKE '[^0-9]'")
+    )
+    named = materialize(compared.where("from_year IS NOT NULL AND name RLIKE '[^0-9]'"))
 
     shared = aggregate(named, ["spelling"], "count(*) AS bearers").where("bearers > 1")
     matches = stack([shared.selectExpr("spelling", "spelling AS other_spelling"), _one_edit_apart(named)])
@@ -46,22 +50,39 @@ def near_namesakes(players: DataFrame) -> DataFrame:
 
 
 def _one_edit_apart(named: DataFrame) -> DataFrame:
-    """Pairs of spellings that become equal when one drops a character, or both drop the same position.
+    """Pairs of spellings that are one edit apart.
 
-    Each spelling is filed under itself and under each of its one-character deletions, so two spellings
-    meet only if they are already nearly equal, however common a first or last name is.
+    An edit falls in one third of a name, so each spelling is filed under its *frames*: the name with one
+    third blanked out. Most frames hold one spelling, or a few that can be compared. In a crowded frame, as a
+    common first or last name makes, each spelling is filed again with each character of that third dropped,
+    so that only nearly equal ones meet.
     """
-    deletions = (
+    # Of two names that differ in length, both are cut where the shorter one would be.
+    parts = (
         named.selectExpr("spelling", "from_year", "name")
         .distinct()
-        .selectExpr("*", "explode(sequence(0, length(name))) AS gap")
+        .selectExpr("*", "explode(array(length(name), length(name) - 1)) AS size")
+        .selectExpr("*", f"explode(sequence(0, {PARTS_PER_NAME - 1})) AS part")
         .selectExpr(
-            "xxhash64(from_year, concat(left(name, gap - 1), substr(name, gap + 1))) AS rest", "spelling", "gap"
+            "spelling",
+            "name",
+            "size",
+            f"int(part * size DIV {PARTS_PER_NAME}) AS head",
+            f"size - int((part + 1) * size DIV {PARTS_PER_NAME}) AS tail",
+            "xxhash64(from_year, size, part, left(name, head), right(name, tail)) AS frame",
         )
     )
-    # Spark's size estimate overlooks the explosion, and would broadcast many times what it thinks it does.
-    others = deletions.toDF("rest", "other_spelling", "other_gap").hint("merge")
-    met = deletions.join(others, "rest").where(
-        "spelling < other_spelling AND (gap = other_gap OR 0 IN (gap, other_gap))"
+    frames = aggregate(parts, ["frame"], "count(*) AS spellings", "bool_or(length(name) = size) AS has_shorter")
+    shared = frames.where("spellings > 1 AND has_shorter").selectExpr(
+        "frame", f"spellings > {FEW_SPELLINGS} AS crowded"
+    )
+
+    rest = "IF(gap = head, name, concat(left(name, gap - 1), substr(name, gap + 1)))"
+    filed = measured(
+        lookup(parts, shared, ["frame"], "inner")
+        .selectExpr("*", "explode(sequence(head, IF(crowded, length(name) - tail, head))) AS gap")
+        .selectExpr(f"xxhash64(frame, IF(crowded, {rest}, NULL)) AS file", "spelling", "name")
     )
-    return met.selectExpr("spelling", "other_spelling").distinct()
+    met = filed.join(filed.toDF("file", "other_spelling", "other_name"), "file")
+    matched = met.where("spelling < other_spelling AND levenshtein(name, other_name, 1) = 1")
+    return matched.selectExpr("spelling", "other_spelling").distinct()

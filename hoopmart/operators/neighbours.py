@@ -1,6 +1,6 @@
 """Exact nearest neighbours in a few dimensions.
 
-Space is cut into cells of about equally many points. A first pass finds each point's neighbours within
+Space is cut into cells of about equally many points. A first pass finds each point some neighbours in
 its own cell, which bounds how far away its true ones can be. A second pass sends the point to the few
 cells that lie within that distance, and the best of their answers are kept.
 """
@@ -83,10 +83,8 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
         copies = points.iloc[np.concatenate(list(reached.values()))]
         return copies.assign(cell=np.repeat(list(reached), [len(indexes) for indexes in reached.values()]))
 
-    def search_at_home(cell: pd.DataFrame) -> pd.DataFrame:
-        points = cell[axes].to_numpy()
-        distances, _ = _search(points, points, np.full(len(points), np.inf), count + 1)
-        radii = np.nextafter(distances[:, -1] * (1 + 1e-9), np.inf)
+    def send_visitors(cell: pd.DataFrame) -> pd.DataFrame:
+        radii = _sufficient_radii(cell[axes].to_numpy(), count + 1)
         return send(cell.assign(home=cell["cell"], radius=radii), radii)
 
     def answer_visitors(cell: pd.DataFrame) -> pd.DataFrame:
@@ -105,18 +103,19 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
 
     # No cut can part equal points. Of a crowd of them, count + 1 are enough to answer every search, and
     # the rest need none, because those are their neighbours.
-    searched = first_per_group(rows, axes, ["id"], count + 1).drop("place")
-    crowds = aggregate(searched, axes, "sort_array(collect_list(id)) AS ids").where(f"size(ids) > {count}")
+    searched = first_per_group(rows, axes, ["id"], count + 1)
+    crowds = aggregate(searched.where("place > 1"), axes, "collect_list(id) AS ids").where(f"size(ids) = {count}")
     in_crowds = lookup(rows, crowds, axes, "inner").where("id > array_max(ids)")
 
     located = f"id bigint, {', '.join(f'{axis} double' for axis in axes)}, cell bigint"
     # The searches cost far more than their bytes suggest, so the number of tasks is not left to adaptive execution.
     task_count = math.ceil(cell_count / CELLS_PER_TASK)
     candidates = (
-        searched.mapInPandas(lambda batches: (send(batch) for batch in batches if len(batch)), located)
+        searched.drop("place")
+        .mapInPandas(lambda batches: (send(batch) for batch in batches if len(batch)), located)
         .repartition(task_count, "cell")
         .groupBy("cell")
-        .applyInPandas(search_at_home, f"{located}, home bigint, radius double")
+        .applyInPandas(send_visitors, f"{located}, home bigint, radius double")
         .repartition(task_count, "cell")
         .groupBy("cell")
         .applyInPandas(answer_visitors, "id bigint, neighbour bigint, distance double")
@@ -126,6 +125,21 @@ def nearest_neighbours(rows: DataFrame, key: str, axes: Sequence[str], count: in
     return nearest.selectExpr(f"id AS {key}", "place", "neighbour", "distance")
 
 
+def _distances(queries: np.ndarray, block: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum((queries[:, axis, None] - block[:, axis]) ** 2 for axis in range(block.shape[1])))
+
+
+def _sufficient_radii(points: np.ndarray, count: int) -> np.ndarray:
+    """For each point, a radius that surely holds ``count`` points, judging by its own block alone."""
+    radii = np.full(len(points), np.inf)
+    for _, inside in Cells.around(points, POINTS_PER_BLOCK).reached_by(points):
+        # Any points give a bound, so a block that is too small borrows some.
+        others = inside if len(inside) >= count else np.arange(min(len(points), POINTS_PER_BLOCK + count))
+        if len(others) >= count:
+            radii[inside] = np.partition(_distances(points[inside], points[others]), count - 1)[:, count - 1]
+    return np.nextafter(radii * (1 + 1e-9), np.inf)
+
+
 def _search(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The distances and indexes of each query's nearest points within its radius; index -1 where there are fewer."""
     blocks = Cells.around(points, POINTS_PER_BLOCK)
@@ -134,10 +148,11 @@ def _search(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, count: i
     found = np.full(distances.shape, -1)
 
     def scan(block: int, asking: np.ndarray) -> None:
-        inside = members[block]
-        squares = sum((queries[asking, axis, None] - points[inside, axis]) ** 2 for axis in range(points.shape[1]))
-        pooled = np.hstack([distances[asking], np.sqrt(squares)])
-        indexes = np.hstack([found[asking], np.broadcast_to(inside, squares.shape)])
+        inside, asked = points[members[block]], queries[asking]
+        to_block = np.linalg.norm(asked - asked.clip(inside.min(axis=0), inside.max(axis=0)), axis=1)
+        asking = asking[to_block < distances[asking, -1]]
+        pooled = np.hstack([distances[asking], _distances(queries[asking], inside)])
+        indexes = np.hstack([found[asking], np.tile(members[block], (len(asking), 1))])
         best = np.argpartition(pooled, count - 1, axis=1)[:, :count]
         distances[asking] = np.take_along_axis(pooled, best, axis=1)
         found[asking] = np.take_along_axis(indexes, best, axis=1)

@@ -69,15 +69,16 @@ def learn_styles(profiles: DataFrame, count: int = 5) -> tuple[Styles, DataFrame
     points = _standardize(profiles, means, scales)
 
     centres = _seed(pilot_sample(points, "player_id", PROFILE_STATS, SEEDING_SAMPLE_SIZE, size), count)
-    members_mean, _, misfit = _refine(points, centres, centres)
+    members_mean, _ = _refine(points, centres, centres)
     for _ in range(MAX_PASSES):
-        unused = np.flatnonzero(np.isnan(members_mean[:, 0]))
         moved_on = np.where(np.isnan(members_mean), centres, members_mean)
-        reseeded = len(unused) > 0 and misfit is not None
-        if reseeded:
+        # A centre without members starts again at the point that fits worst.
+        unused = np.flatnonzero(np.isnan(members_mean[:, 0]))
+        misfit = _farthest(points, centres) if len(unused) else None
+        if misfit:
             moved_on[unused[0]] = misfit
-        next_mean, switched, misfit = _refine(points, moved_on, centres)
-        if not reseeded and switched <= SETTLED_SHARE * size:
+        next_mean, switched = _refine(points, moved_on, centres)
+        if not misfit and switched <= SETTLED_SHARE * size:
             break
         centres, members_mean = moved_on, next_mean
     members_mean = np.where(np.isnan(members_mean), centres, members_mean)
@@ -151,29 +152,31 @@ def _assign(points: DataFrame, centres: np.ndarray, measured_from: np.ndarray) -
     )
 
 
-def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int, list[float] | None]:
+def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int]:
     """One pass of k-means over all points.
 
-    Returns the mean of the points nearest each centre, NaN if there are none; how many points had another
-    nearest centre among the ``earlier`` ones; and the point farthest from its centre, unless all lie on one.
+    Returns the mean of the points nearest each centre, NaN if there are none, and how many points had
+    another nearest centre among the ``earlier`` ones.
     """
-    stats = ", ".join(PROFILE_STATS)
-    measured = points.selectExpr(
-        "*", f"{_squared_distances(centres)} AS gaps", f"{_squared_distances(earlier)} AS before"
+    placed = points.selectExpr(
+        "*",
+        f"{_squared_distances(centres)} AS gaps",
+        f"{_squared_distances(earlier)} AS earlier_gaps",
+        f"{_nearest('gaps')} AS cluster",
     )
-    clusters = aggregate(
-        measured.selectExpr("*", f"{_nearest('gaps')} AS cluster"),
-        ["cluster"],
-        f"array({', '.join(f'avg({stat})' for stat in PROFILE_STATS)}) AS mean",
-        f"count_if(cluster <> {_nearest('before')}) AS switched",
-        "max(array_min(gaps)) AS widest_gap",
-        f"max_by(array({stats}), array_min(gaps)) AS farthest",
-    ).collect()
-    means = np.full_like(centres, np.nan)
-    for row in clusters:
+    mean = f"array({', '.join(f'avg({stat})' for stat in PROFILE_STATS)}) AS mean"
+    clusters = aggregate(placed, ["cluster"], mean, f"count_if(cluster <> {_nearest('earlier_gaps')}) AS switched")
+    means, switched = np.full_like(centres, np.nan), 0
+    for row in clusters.collect():
         means[row.cluster] = row.mean
-    misfits = [(row.widest_gap, row.farthest) for row in clusters if row.widest_gap > 1e-20]
-    return means, sum(row.switched for row in clusters), max(misfits)[1] if misfits else None
+        switched += row.switched
+    return means, switched
+
+
+def _farthest(points: DataFrame, centres: np.ndarray) -> tuple[float, ...] | None:
+    """The point that is farthest from all centres, or None if every point lies on one."""
+    off_centre = points.selectExpr("*", f"array_min({_squared_distances(centres)}) AS gap").where("gap > 1e-20")
+    return off_centre.orderBy("gap", "player_id", ascending=False).selectExpr(*PROFILE_STATS).first()
 
 
 def _seed(sample: np.ndarray, count: int) -> np.ndarray:

@@ -7,20 +7,37 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hoopmart.model import Star
-from hoopmart.operators.frames import stack
-from hoopmart.operators.ordered import with_running_sums
+from hoopmart.operators.frames import aggregate, lookup_group, stack
+from hoopmart.runtime import measured
+
+BAND_BITS = 12
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, share: float, seed: int) -> DataFrame:
-    """Exactly ``share`` of each stratum, rounded up: the rows whose unique key draws the lowest lots."""
+    """Exactly ``share`` of each stratum, rounded up: the rows whose unique key draws the lowest lots.
+
+    Lots are even, so their leading bits cut any stratum into equal bands. Counts per band show which bands
+    are reached at all, and only the rows in those are ranked, each band on its own.
+    """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
     # As a double, a tenth of 30 is a little more than 3.
     exact = Fraction(share).limit_denominator(1_000_000)
-    drawn = rows.selectExpr("*", f"xxhash64({int(seed)}L, {key}) AS _lot")
-    counted = with_running_sums(drawn, [stratum], ["_lot", key], drawn="1L")
-    chosen = counted.where(f"drawn_before * {exact.denominator} < drawn_total * {exact.numerator}")
-    return chosen.selectExpr(*rows.columns)
+
+    def within_share(rows_before: str) -> str:
+        return f"({rows_before}) * {exact.denominator} < _stratum_size * {exact.numerator}"
+
+    lot, band = f"xxhash64({int(seed)}L, {key})", [stratum, "_band"]
+    drawn = rows.selectExpr("*", f"shiftright({lot}, {64 - BAND_BITS}) AS _band")
+    bands = aggregate(drawn, band, "count(*) AS size").selectExpr(
+        *band,
+        f"sum(size) OVER (PARTITION BY {stratum} ORDER BY _band) - size AS _in_lower_bands",
+        f"sum(size) OVER (PARTITION BY {stratum}) AS _stratum_size",
+    )
+    ranked = lookup_group(drawn, measured(bands.where(within_share("_in_lower_bands"))), band, "inner").selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {stratum}, _band ORDER BY {lot}, {key}) - 1 AS _in_own_band"
+    )
+    return ranked.where(within_share("_in_lower_bands + _in_own_band")).selectExpr(*rows.columns)
 
 
 def closure(star: Star, players: DataFrame) -> Star:

@@ -70,9 +70,11 @@ def load_run(
     """
     with staging(store.spark) as stage:
         roster = stage(read_ledger(of_run(landed.read_for_parsing(ROSTER_PAYLOADS), season, league_id), ROSTER_SET))
+        careers = of_run(landed.read(CAREER_PAYLOADS), season, league_id)
         if max_players is not None:
             roster = stage(first_rows(roster, max_players))
-        answers = stage(runs.read_answers(roster, of_run(landed.read(CAREER_PAYLOADS), season, league_id)))
+            careers = careers.join(runs.listed_players(roster, "request_key"), "request_key", "left_semi")
+        answers = stage(runs.read_answers(roster, careers))
         _stop_on_issues(roster, runs.load_issues(roster, answers))
 
         source = runs.as_star(roster, answers)

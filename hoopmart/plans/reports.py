@@ -9,7 +9,7 @@ from hoopmart.model import FACTS, PLAYERS, TEAMS
 from hoopmart.operators import rankings, reports
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.sampling import closure, stratified_sample
-from hoopmart.runtime import materialize
+from hoopmart.runtime import measured
 from hoopmart.sources.store import Store, open_star, open_tables, read_tables
 from hoopmart.sources.tables import TableFolder
 
@@ -77,7 +77,7 @@ def closed_player_sample(
 ) -> DataFrame:
     """Publish a share of every team's players, with all their facts and teams, as a small store for trials."""
     star = open_star(spark, data_dir)
-    chosen = materialize(stratified_sample(star.players, "current_team_id", "player_id", share, seed))
+    chosen = measured(stratified_sample(star.players, "current_team_id", "player_id", share, seed))
     with Store(spark, output_dir).draft() as folder:
         folder.write_star(closure(star, chosen))
     fact_counts = aggregate(folder.read(FACTS), ["player_id"], "count(*) AS fact_rows")

@@ -1,6 +1,8 @@
 from itertools import combinations, pairwise, product
 from random import Random
 
+import pytest
+
 from hoopmart.operators import graphs
 from hoopmart.operators.names import near_namesakes
 from tests.building import frame
@@ -39,7 +41,9 @@ def test_steps_are_counted_the_short_way_along_a_ring(spark, monkeypatch):
     assert sorted(tuples(reached)) == list(enumerate([1, 1, 2, 3, 4, 5, 6, 6, 5, 4, 3, 2]))
 
 
-def test_near_namesakes_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("few_spellings", [0, 12])
+def test_near_namesakes_equal_a_comparison_of_all_pairs(spark, monkeypatch, few_spellings):
+    monkeypatch.setattr("hoopmart.operators.names.FEW_SPELLINGS", few_spellings)
     names = ["".join(letters) for length in range(1, 5) for letters in product("aж😀", repeat=length)] + ["aa", "AA"]
 
     def edits(one, other):
