@@ -60,13 +60,15 @@ class TableFolder:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table. After a stop at any point, each row is there once or not at all.
 
-        The files are finished in a folder of their own and then moved in. Spark's append mode would
-        also commit what the tasks of an earlier, killed job left behind, and so double those rows.
+        The files are finished in a folder of their own and then moved in, all at once if the table is
+        new. Spark's append mode would also commit what a killed job left behind, and so double those rows.
         """
         files = Files(self.spark, self.path)
         incoming = f"{self.path}/_incoming-{uuid4().hex}"
         try:
             as_declared(rows, table).write.parquet(incoming)
+            if not self.has(table):
+                files.move(incoming, self.location(table))
             for name in files.names(incoming):
                 if name.endswith(".parquet"):
                     files.move(f"{incoming}/{name}", f"{self.location(table)}/{name}")
