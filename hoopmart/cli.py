@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hoopmart import plans, streaming
@@ -26,7 +27,7 @@ log = logging.getLogger("hoopmart")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit code: 1 if the data made it fail."""
+    """Run a command and return the exit code: 1 if bad or missing data made it fail."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command is _load and bool(options.roster_url) != bool(options.career_url):
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(options.log_level)
     try:
         options.command(options)
-    except HoopmartError as error:
+    except (HoopmartError, AnalysisException) as error:
         log.error("%s", error, exc_info=options.log_level == "DEBUG")
         return 1
     return 0

@@ -47,10 +47,12 @@ def valid_rows(typed: DataFrame) -> DataFrame:
 
 
 def valid_roster_rows(roster_rows: DataFrame) -> DataFrame:
+    """The valid rows of a roster extract, typed."""
     return valid_rows(type_cells(roster_rows, ROSTER_SET))
 
 
 def valid_career_rows(career_rows: DataFrame) -> DataFrame:
+    """The valid rows of a career extract, typed."""
     return valid_rows(type_cells(career_rows, CAREER_SET))
 
 

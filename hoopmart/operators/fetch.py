@@ -50,6 +50,8 @@ Transport = Callable[[Any, int, float], Answer]
 
 @dataclass(frozen=True)
 class Clock:
+    """How tasks tell the time and wait, so that a playback or a test need not really wait."""
+
     now: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
 

@@ -78,6 +78,7 @@ def read_ledger(payloads: DataFrame, result_set: ResultSet) -> DataFrame:
 
 
 def accepted_rows(ledger: DataFrame) -> DataFrame:
+    """The entries that are rows and have not been rejected."""
     return ledger.where("row_no IS NOT NULL AND reason IS NULL")
 
 

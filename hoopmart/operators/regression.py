@@ -41,6 +41,7 @@ class LinearModel:
     intercept: float = 0.0
 
     def score(self) -> str:
+        """The weighted sum of a row's inputs, as a SQL expression."""
         terms = [f"`{column}` * {double_literal(weight)}" for column, weight in self.weights.items()]
         return f"({' + '.join([double_literal(self.intercept), *terms])})"
 

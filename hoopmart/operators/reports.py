@@ -46,11 +46,13 @@ def leaderboard(star: Star, stat: str, tie_breakers: Sequence[str], size: int) -
 
 
 def top_scorers(star: Star, size: int = 10) -> DataFrame:
+    """The leaderboard by points."""
     board = leaderboard(star, "pts", ["gp", "reb", "ast"], size)
     return board.selectExpr("player_id", "display_first_last", "current_team", "gp", "pts", "reb", "ast")
 
 
 def top_games_played(star: Star, size: int = 10) -> DataFrame:
+    """The leaderboard by games, with minutes to one decimal."""
     board = leaderboard(star, "gp", ["pts", "min"], size)
     return board.selectExpr("player_id", "display_first_last", "current_team", "gp", "round(min, 1) AS minutes", "pts")
 

@@ -2,6 +2,7 @@
 
 Spark's file sources pass over empty files, and hold the whole listing on one machine. Here the tasks
 list and read the files themselves, so that every file is accounted for, however many there are.
+They do so through PyArrow, which takes its own credentials for object stores and needs libhdfs for HDFS.
 """
 
 import logging

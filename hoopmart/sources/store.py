@@ -37,6 +37,7 @@ class Store:
         return {int(name.split("-")[0]): TableFolder(self.spark, f"{self.root}/{name}") for name in names}
 
     def current(self) -> TableFolder:
+        """The newest version. Read all tables from this one folder, and they belong to the same load."""
         versions = self.versions()
         if not versions:
             raise NothingPublishedError(f"nothing has been published to {self.root}")

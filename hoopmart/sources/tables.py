@@ -31,6 +31,7 @@ class TableFolder:
         return Files(self.spark, self.path).exists(self.location(table))
 
     def read(self, table: Table) -> DataFrame:
+        """A table with its declared columns. One that the files lack reads as null."""
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def read_if_present(self, table: Table) -> DataFrame:
@@ -82,6 +83,7 @@ def table_like(name: str, rows: DataFrame) -> Table:
 
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns of ``rows``, in its order and with its types."""
     return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()))
 
 
