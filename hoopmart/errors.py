@@ -17,5 +17,9 @@ class FetchError(HoopmartError):
     """The service gave no usable answer to one or more requests."""
 
 
+class ConvergenceError(HoopmartError):
+    """An iterative fit did not settle."""
+
+
 class NothingPublishedError(HoopmartError):
     """A store was read before anything was published to it."""

@@ -25,6 +25,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Intermediate tables are written once and soon read, often by more tasks than wrote them.
+_SCRATCH_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
+
 
 def session_builder(app_name: str = "hoopmart") -> SparkSession.Builder:
     """A builder with the recommended settings. The master and the cluster's size are the caller's to give."""
@@ -145,5 +148,5 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
