@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.errors import ConvergenceError
 from hoopmart.functions.scalars import any_null, double_literal, is_finite
 from hoopmart.model import Table
 from hoopmart.operators.frames import aggregate
-from hoopmart.operators.sampling import pilot_sample
 from hoopmart.runtime import materialize
 from hoopmart.sources.tables import literal_table
 
@@ -18,10 +20,10 @@ LEAST_MINUTES = 500
 # The 99.9th percentile of the chi-squared distribution with six degrees of freedom, rounded.
 OUTLIER_SCORE = 22.5
 
-SEEDING_SAMPLE_SIZE = 2000
-SEEDING_ATTEMPTS = 10
+FINE_CLUSTERS_PER_STYLE = 20
+SEEDING_ATTEMPTS = 30
 SEEDING_PASSES = 15
-MAX_PASSES = 50
+MAX_PASSES = 200
 SETTLED_SHARE = 0.005
 
 STYLES = Table("styles", {"stat": "string", "mean": "double", "scale": "double", "centres": "array<double>"})
@@ -60,15 +62,16 @@ def production_profiles(facts: DataFrame) -> DataFrame:
 def learn_styles(profiles: DataFrame, count: int = 5) -> tuple[Styles, DataFrame]:
     """Cluster profiles by k-means. Returns the styles, and each player's ``archetype`` and ``distance`` to its mean.
 
-    A single start often ends with two styles merged, so several are tried on a small sample. The best is
-    then refined over all profiles, which takes only a pass or two.
+    A single start often ends with two styles merged. So MLlib first sums up all profiles as many fine
+    clusters, and several starts are tried on those. The best is refined over all profiles until hardly
+    any changes its style, and the fit fails if that does not happen.
     """
     profiles = materialize(profiles)
     size, means, covariance = _moments(profiles)
     scales = _scales(means, covariance)
     points = _standardize(profiles, means, scales)
 
-    centres = _seed(pilot_sample(points, "player_id", PROFILE_STATS, SEEDING_SAMPLE_SIZE, size), count)
+    centres = _seed(points, count) if size else np.zeros((count, len(PROFILE_STATS)))
     members_mean, _ = _refine(points, centres, centres)
     for _ in range(MAX_PASSES):
         moved_on = np.where(np.isnan(members_mean), centres, members_mean)
@@ -81,6 +84,8 @@ def learn_styles(profiles: DataFrame, count: int = 5) -> tuple[Styles, DataFrame
         if not misfit and switched <= SETTLED_SHARE * size:
             break
         centres, members_mean = moved_on, next_mean
+    else:
+        raise ConvergenceError(f"the styles had not settled after {MAX_PASSES} passes")
     members_mean = np.where(np.isnan(members_mean), centres, members_mean)
     return Styles(means, scales, members_mean), _assign(points, centres, members_mean)
 
@@ -179,24 +184,26 @@ def _farthest(points: DataFrame, centres: np.ndarray) -> tuple[float, ...] | Non
     return off_centre.orderBy("gap", "player_id", ascending=False).selectExpr(*PROFILE_STATS).first()
 
 
-def _seed(sample: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ runs on a sample."""
-    if not len(sample):
-        return np.zeros((count, len(PROFILE_STATS)))
-    random = np.random.default_rng(0)
+def _seed(points: DataFrame, count: int) -> np.ndarray:
+    """The best of several k-means++ runs on fine clusters of all points, each weighing as much as its members."""
+    rows = VectorAssembler(inputCols=list(PROFILE_STATS), outputCol="features").transform(points)
+    summary = KMeans(k=FINE_CLUSTERS_PER_STYLE * count, maxIter=1, seed=0).fit(rows)
+    fine = np.array(summary.clusterCenters())
+    sizes = np.array(summary.summary.clusterSizes[: len(fine)])
+    fine, sizes, random = fine[sizes > 0], sizes[sizes > 0], np.random.default_rng(0)
 
     def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((fine[:, None] - centres) ** 2).sum(axis=2)
 
     def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
+        centres = random.choice(fine, 1, p=sizes / sizes.sum())
         while len(centres) < count:
-            weights = gaps(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum() if weights.any() else None)])
+            weights = sizes * gaps(centres).min(axis=1)
+            centres = np.vstack([centres, random.choice(fine, p=weights / weights.sum() if weights.any() else None)])
         for _ in range(SEEDING_PASSES):
             nearest = gaps(centres).argmin(axis=1)
             for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
+                centres[cluster] = np.average(fine, axis=0, weights=sizes * (nearest == cluster))
         return centres
 
-    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda centres: gaps(centres).min(axis=1).sum())
+    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda centres: sizes @ gaps(centres).min(axis=1))

@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.errors import ConvergenceError
 from hoopmart.functions.scalars import any_null, double_literal
 from hoopmart.model import FACT_KEY, Table
 from hoopmart.operators.frames import aggregate
@@ -29,6 +30,7 @@ STATUS_INPUTS = {
     "points_per_game": ("points_per_game", 0, 60),
 }
 LEAST_PROBABILITY = 1e-4
+MAX_PASSES = 100
 
 WEIGHTS = Table("weights", {"input": "string", "weight": "double"})
 
@@ -122,9 +124,11 @@ def estimate_status(examples: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def _fit(training: DataFrame, inputs: list[str], **settings: object) -> LinearModel:
-    """Reweighted least squares needs few passes over the rows. A slight ridge keeps collinear inputs solvable."""
+    """Reweighted least squares, until the weights stand still. A slight ridge keeps collinear inputs solvable."""
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
-    fitted = GeneralizedLinearRegression(regParam=1e-3, maxIter=5, **settings).fit(rows)
+    fitted = GeneralizedLinearRegression(regParam=1e-3, maxIter=MAX_PASSES, tol=1e-4, **settings).fit(rows)
+    if fitted.summary.numIterations >= MAX_PASSES:
+        raise ConvergenceError(f"the weights had not settled after {MAX_PASSES} passes")
     return LinearModel(dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True)), fitted.intercept)
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from hoopmart.errors import ConvergenceError
 from hoopmart.model import FACTS
 from hoopmart.operators import profiles, regression
 from hoopmart.operators.neighbours import nearest_neighbours
@@ -82,6 +83,17 @@ def test_every_style_is_used_that_can_be(spark, distinct):
     assert used == distinct and farthest < 1e-9
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "passes"),
+    [(learning.player_archetypes, profiles, 0), (learning.predict_roster_status, regression, 2)],
+)
+def test_a_fit_that_has_not_settled_fails_and_saves_nothing(spark, delivered, output, monkeypatch, job, module, passes):
+    monkeypatch.setattr(module, "MAX_PASSES", passes)
+    with pytest.raises(ConvergenceError):
+        job(spark, delivered, output)
+    assert not Store(spark, output).versions()
+
+
 def test_outliers_have_their_mahalanobis_scores(spark, delivered):
     ids, points = true_profiles(delivered)
     centred = points - points.mean(axis=0)

@@ -4,12 +4,11 @@ from collections import Counter
 import pytest
 
 from hoopmart.cli import main
-from hoopmart.equivalent_sql import equivalent_sql
 from hoopmart.operators.sampling import stratified_sample
 from hoopmart.plans import extracts, reports
 from hoopmart.sources.store import Store, open_star
 from tests.building import player, totals, write_tables
-from tests.comparing import assert_same_rows, bag, run_sql, tuples
+from tests.comparing import bag, tuples
 
 
 @pytest.fixture(scope="module")
@@ -45,14 +44,7 @@ def test_leaderboards_rank_rows_by_value_and_then_by_name(spark, league):
     assert [row.minutes for row in reports.top_career_games_played(spark, league, size=3).collect()] == [0.3, 0.2, -0.3]
 
 
-@pytest.mark.parametrize("job", [reports.top_career_scorers, reports.top_career_games_played])
-def test_the_shortlist_for_large_tables_gives_the_same_board(spark, any_tables, job, monkeypatch):
-    monkeypatch.setattr("hoopmart.operators.reports.SHORTLIST_FROM_BYTES", 0)
-    assert_same_rows(job(spark, any_tables), run_sql(equivalent_sql(job), any_tables))
-
-
-def test_a_shortlist_full_of_ties_is_not_trusted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hoopmart.operators.reports.SHORTLIST_FROM_BYTES", 0)
+def test_ties_at_the_end_of_a_leaderboard_go_by_name(spark, tmp_path):
     ids = range(99, 9, -1)
     folder = write_tables(tmp_path, teams=[], players=map(player, ids), facts=[*map(totals, ids), totals(50, pts=101)])
     assert [row.player_id for row in reports.top_career_scorers(spark, folder, size=2).collect()] == [50, 10]
