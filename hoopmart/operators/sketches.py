@@ -1,34 +1,32 @@
 """Estimates from summaries of fixed size, for monitoring where the exact answer would shuffle every key."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.scalars import is_finite, utc_week
 from hoopmart.model import FACT_KEY
-from hoopmart.operators.frames import aggregate, lookup
-from hoopmart.runtime import measured, task_slots
+from hoopmart.operators.frames import aggregate, melt
+from hoopmart.runtime import task_slots
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG2_REGISTERS = 14
 
 QUANTILE_STATS = ("gp", "min", "pts", "reb", "ast")
 PERCENTILES = (25, 50, 75, 90, 99)
-QUANTILE_RANK_ERROR = 0.0005
-
-# With three keys in a 64-bit word and six bits for each, about 0.2% of absent keys look present.
-KEYS_PER_BLOOM_WORD = 3
-BITS_PER_KEY = 6
+# A KLL sketch of this size errs by about 0.05% in rank.
+QUANTILE_SKETCH_SIZE = 6000
 
 
 def weekly_distinct_counts(careers: DataFrame) -> DataFrame:
     """Per UTC week of typed career rows: its rows, and estimates of its players, its keys and all keys so far."""
-    weeks = aggregate(
-        _in_few_tasks(careers),
-        [f"{utc_week('fetched_at')} AS week_start"],
-        "count(*) AS row_count",
-        f"hll_sketch_agg(player_id, {LOG2_REGISTERS}) AS players",
-        f"hll_sketch_agg(xxhash64({', '.join(FACT_KEY)}), {LOG2_REGISTERS}) AS keys",
+    weeks = _in_two_levels(
+        careers.selectExpr("*", f"{utc_week('fetched_at')} AS week_start"),
+        ["week_start"],
+        row_count=("count(*)", "sum"),
+        players=(f"hll_sketch_agg(player_id, {LOG2_REGISTERS})", "hll_union_agg"),
+        keys=(f"hll_sketch_agg(xxhash64({', '.join(FACT_KEY)}), {LOG2_REGISTERS})", "hll_union_agg"),
     )
 
     def estimate(sketch: str) -> str:
@@ -47,22 +45,18 @@ def weekly_distinct_counts(careers: DataFrame) -> DataFrame:
 
 
 def stat_percentiles(facts: DataFrame) -> DataFrame:
-    """Per league and main stat, percentiles of the finite values, each within ``QUANTILE_RANK_ERROR`` in rank."""
+    """Per league and main stat, percentiles of the finite values. Each is a true value of nearly the right rank."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-
-    def summary(stat: str) -> str:
-        value = f"IF({is_finite(f'double({stat})')}, double({stat}), NULL)"
-        estimates = f"percentile_approx({value}, array({shares}), {round(1 / QUANTILE_RANK_ERROR)})"
-        return f"struct('{stat}' AS stat, count({value}) AS value_count, {estimates} AS estimates)"
-
-    leagues = aggregate(
-        _in_few_tasks(facts), ["league_id"], f"array({', '.join(map(summary, QUANTILE_STATS))}) AS summaries"
-    )
-    estimates = leagues.selectExpr("league_id", "inline(summaries)").selectExpr(
-        "*", "posexplode(estimates) AS (index, estimate)"
+    doubles = facts.selectExpr("league_id", *(f"double({stat}) AS {stat}" for stat in QUANTILE_STATS))
+    groups = _in_two_levels(
+        melt(doubles, ["league_id"], QUANTILE_STATS).where(is_finite("value")),
+        ["league_id", "stat"],
+        value_count=("count(*)", "sum"),
+        sketch=(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})", "kll_merge_agg_double"),
     )
+    estimates = groups.selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({shares})))")
     return estimates.selectExpr(
-        "league_id", "stat", f"array{PERCENTILES}[index] AS percentile", "value_count", "estimate"
+        "league_id", "stat", f"array{PERCENTILES}[pos] AS percentile", "value_count", "col AS estimate"
     )
 
 
@@ -72,27 +66,21 @@ def heavy_hitters(rows: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     A frequent-items sketch that tracks ``16 / share`` keys errs by less than a quarter of ``share``, so
     three quarters of it is a safe place to cut.
     """
-    top = f"approx_top_k({key}, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
-    counts = aggregate(_in_few_tasks(rows), [], f"{top} AS top", "count(*) AS total_rows").selectExpr(
-        f"inline(top) AS ({key}, estimated_rows)", "total_rows"
+    sketch = f"approx_top_k_accumulate({key}, {math.ceil(16 / share)})"
+    merged = _in_two_levels(rows, [], total_rows=("count(*)", "sum"), sketch=(sketch, "approx_top_k_combine"))
+    counts = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS ({key}, estimated_rows)", "total_rows"
     )
     return counts.where(f"estimated_rows >= {0.75 * share!r}D * total_rows")
 
 
-def surely_unloaded_keys(careers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Nearly all fact keys of typed career rows that no stored fact has, and never one that is stored.
+def _in_two_levels(rows: DataFrame, keys: Sequence[str], /, **measures: tuple[str, str]) -> DataFrame:
+    """Aggregate by way of one partial result per task slot, so that no task merges a sketch from every other.
 
-    The stored keys become a blocked Bloom filter of about five bytes a key. It is a table of 64-bit
-    words, so Spark broadcasts it while it is small and joins it like any other table once it is not.
+    Each measure is an aggregate of the rows, and the name of the aggregate that merges its results.
     """
-    key = ", ".join(FACT_KEY)
-    word = f"pmod(xxhash64({key}), {facts.count() // KEYS_PER_BLOOM_WORD + 1}L) AS word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * n}) & 63))" for n in range(BITS_PER_KEY))
-    bloom_filter = aggregate(facts.dropna(subset=list(FACT_KEY)), [word], f"bit_or({bits}) AS stored_bits")
-    probed = lookup(careers.selectExpr(*FACT_KEY, word, f"{bits} AS bits"), measured(bloom_filter), ["word"])
-    return probed.where("(coalesce(stored_bits, 0) & bits) <> bits").selectExpr(*FACT_KEY).distinct()
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task hands on a sketch for one task to merge, so their number follows the cluster and not the data."""
-    return rows.coalesce(2 * task_slots(rows.sparkSession))
+    slot = f"spark_partition_id() % {task_slots(rows.sparkSession)} AS _slot"
+    partials = (f"{measure} AS {name}" for name, (measure, _) in measures.items())
+    by_slot = aggregate(rows.selectExpr("*", slot), [*keys, "_slot"], *partials)
+    merges = (f"{merge}({name}) AS {name}" for name, (_, merge) in measures.items())
+    return aggregate(by_slot, keys or ["true"], *merges)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.model import CAREER_ROWS, FACTS
+from hoopmart.model import CAREER_ROWS, FACT_KEY, FACTS
 from hoopmart.operators import sketches
 from hoopmart.plans.extracts import read_careers
 from hoopmart.sources.store import open_tables
@@ -24,6 +24,6 @@ def approx_hot_request_keys(spark: SparkSession, data_dir: str, share: float = 0
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Nearly all fetched fact keys that are not stored yet, without false alarms."""
-    stored = open_tables(spark, store_dir or data_dir).read(FACTS)
-    return sketches.surely_unloaded_keys(read_careers(spark, data_dir), stored)
+    """The fetched fact keys that are not stored yet. Distinct keys shuffle less than a filter would, so it is exact."""
+    stored = open_tables(spark, store_dir or data_dir).read(FACTS).select(*FACT_KEY).distinct()
+    return read_careers(spark, data_dir).select(*FACT_KEY).distinct().join(stored, list(FACT_KEY), "left_anti")

@@ -54,6 +54,13 @@ def test_percentiles_are_true_values_of_nearly_the_right_rank(spark, any_tables)
         assert (values < row.estimate).mean() <= share + 0.005 and (values <= row.estimate).mean() >= share - 0.005
 
 
+def test_percentiles_hold_for_more_values_and_tasks_than_one_sketch_or_slot(spark):
+    stats = (f"int(id * 7919 % 500000) AS {stat}" for stat in sketches.QUANTILE_STATS)
+    results = sketches.stat_percentiles(spark.range(0, 500_000, 1, 40).selectExpr("'00' AS league_id", *stats))
+    for row in results.collect():
+        assert row.value_count == 500_000 and row.estimate / 500_000 == pytest.approx(row.percentile / 100, abs=0.002)
+
+
 def assert_heavy_hitters(reported, counts):
     total = counts.total()
     assert {key for key, count in counts.items() if count >= 0.001 * total} <= {key for key, _, _ in reported}
@@ -71,9 +78,7 @@ def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
     assert_heavy_hitters(tuples(sketches.heavy_hitters(rows, "key")), Counter(rows.toArrow()["key"].to_pylist()))
 
 
-def test_nearly_all_missing_keys_are_reported_and_no_others(spark, any_tables):
+def test_all_missing_keys_are_reported_and_no_others(spark, any_tables):
     keys = "SELECT player_id, league_id, team_id"
     missing = bag(run_sql(with_shared_relations(f"{keys} FROM valid_careers EXCEPT {keys} FROM facts"), any_tables))
-    reported = bag(estimates.approx_missing_keys(spark, any_tables))
-    assert reported <= missing
-    assert len(missing) - len(reported) <= max(3, 0.03 * len(missing))
+    assert bag(estimates.approx_missing_keys(spark, any_tables)) == missing
