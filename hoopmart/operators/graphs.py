@@ -1,6 +1,7 @@
 """Graph searches as repeated joins. No step gathers a node's neighbours, so hubs do no harm."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -73,22 +74,24 @@ def steps_from_origins(
     """The groups that can be reached from the origin members, each with its ``steps``; an origin's own have 1.
 
     Two groups are a step apart if they share a member. The search goes from groups to members and back,
-    so the members of a group are never paired with each other. ``memberships`` is read at every step and
-    should be computed beforehand.
+    so the members of a group are never paired with each other. Each step uses up the memberships of the
+    members and groups that it reaches, and leaves fewer for the next.
     """
 
-    def adjacent(known: DataFrame, side: Sequence[str], other_side: Sequence[str]) -> DataFrame:
-        return lookup(memberships, known, side, "left_semi").selectExpr(*other_side).distinct()
+    def with_mark(rows: DataFrame, marked: DataFrame, side: Sequence[str], name: str) -> DataFrame:
+        return lookup(rows, marked.selectExpr(*side).distinct().selectExpr("*", f"true AS {name}"), side)
 
-    frontier = measured(adjacent(origins, member, group))
-    recent, levels, steps = frontier, [], 1
-    while True:
-        levels.append(frontier.selectExpr("*", f"{steps} AS steps"))
+    levels, steps = [memberships.selectExpr(*group, "0 AS steps").limit(0)], count(1)
+
+    def advance(left: DataFrame) -> DataFrame:
+        frontier = measured(left.where("is_reached").selectExpr(*group).distinct())
+        levels.append(frontier.selectExpr("*", f"{next(steps)} AS steps"))
         if len(levels) == LEVELS_PER_TABLE:
-            levels = [measured(stack(levels))]
-        # A neighbour that was seen before lies in this level or the last, so no others need be kept at hand.
-        neighbours = adjacent(adjacent(frontier, group, member), member, group)
-        discovered = measured(neighbours.join(recent, list(group), "left_anti"))
-        if discovered.isEmpty():
-            return stack(levels)
-        recent, frontier, steps = stack([frontier, discovered]), discovered, steps + 1
+            levels[:] = [measured(stack(levels))]
+        rest = with_mark(left.where("is_reached IS NULL").drop("is_reached"), frontier, group, "in_frontier")
+        others = rest.where("in_frontier IS NULL").drop("in_frontier")
+        return with_mark(others, rest.where("in_frontier"), member, "is_reached")
+
+    start = with_mark(memberships, origins, member, "is_reached")
+    iterate(start, advance, lambda left: left.where("is_reached").isEmpty())
+    return stack(levels)

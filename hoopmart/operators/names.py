@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from hoopmart.operators.frames import aggregate, lookup, stack
 from hoopmart.runtime import materialize, measured, task_slots
 
-# The players who share a name are dealt into this many blocks, so that many tasks write their pairs.
-NAMESAKE_BLOCKS = 32
+# The players who share a name are dealt into blocks of about this many, so that many tasks write their pairs.
+NAMESAKES_PER_BLOCK = 64
 
 PARTS_PER_NAME = 3
 FEW_SPELLINGS = 12
@@ -26,16 +26,19 @@ def near_namesakes(players: DataFrame) -> DataFrame:
     )
     named = materialize(compared.where("from_year IS NOT NULL AND name RLIKE '[^0-9]'"))
 
-    shared = aggregate(named, ["spelling"], "count(*) AS bearers").where("bearers > 1")
-    matches = stack([shared.selectExpr("spelling", "spelling AS other_spelling"), _one_edit_apart(named)])
-    others = named.selectExpr(
-        "spelling AS other_spelling",
-        f"int(pmod(xxhash64(player_id), {NAMESAKE_BLOCKS})) AS block",
-        "struct(player_id, from_year, name) AS other",
+    shared = measured(
+        aggregate(named, ["spelling"], "count(*) AS bearers")
+        .where("bearers > 1")
+        .selectExpr("spelling AS other_spelling", f"ceil(bearers / {NAMESAKES_PER_BLOCK}) AS blocks")
+    )
+    matches = stack([shared.selectExpr("other_spelling AS spelling", "other_spelling"), _one_edit_apart(named)])
+    bearers = named.selectExpr("spelling AS other_spelling", "struct(player_id, from_year, name) AS other")
+    others = lookup(bearers, shared, ["other_spelling"]).selectExpr(
+        "other_spelling", "pmod(xxhash64(other.player_id), coalesce(blocks, 1)) AS block", "other"
     )
     pairs = (
-        named.join(matches, "spelling")
-        .selectExpr("*", f"explode(sequence(0, {NAMESAKE_BLOCKS - 1})) AS block")
+        named.join(lookup(matches, shared, ["other_spelling"]), "spelling")
+        .selectExpr("*", "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS block")
         .repartition(task_slots(players.sparkSession), "other_spelling", "block")
         .join(others, ["other_spelling", "block"])
         .where("from_year = other.from_year AND (spelling <> other_spelling OR player_id < other.player_id)")
