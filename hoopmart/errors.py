@@ -21,5 +21,9 @@ class ConvergenceError(HoopmartError):
     """An iterative fit did not settle."""
 
 
+class MissingTableError(HoopmartError):
+    """A folder lacks a table that the job needs."""
+
+
 class NothingPublishedError(HoopmartError):
     """A store was read before anything was published to it."""

@@ -12,6 +12,7 @@ DEFAULT_LEAGUE_ID = "00"
 SOURCE_ORDER = ("payload_seq", "row_no")
 TIME_ORDER = ("fetched_at", *SOURCE_ORDER)
 PAYLOAD_TIME_ORDER = ("fetched_at", "payload_seq")
+PLACE_IN_TIME = {"fetched_at": "timestamp", "payload_seq": "bigint", "row_no": "int"}
 
 # A run is one season of one league. Career rows carry a league_id of their own, hence the prefix.
 RUN = ("season", "run_league_id")
@@ -224,6 +225,20 @@ FETCH_ATTEMPTS = Table(
         "payload": "string",
     },
 )
+ROSTER_ATTEMPTS = Table(
+    "roster_attempts",
+    {
+        "attempt_id": "bigint",
+        "page_id": "bigint",
+        "season": "string",
+        "league_id": "string",
+        "sent_at": "timestamp",
+        "elapsed_ms": "int",
+        "http_status": "int",
+        "retry_after": "string",
+        "payload": "string",
+    },
+)
 
 # Where the responses and the weekly extracts of each wanted result set are kept.
 ENDPOINTS = ((ROSTER_PAYLOADS, ROSTER_SET), (CAREER_PAYLOADS, CAREER_SET))

@@ -14,6 +14,8 @@ from hoopmart.sources.tables import TableFolder, empty_table, table_like
 
 log = logging.getLogger(__name__)
 
+_AMENDMENT = "-amendment"
+
 
 class Store:
     """Numbered versions of a set of tables, of which readers see whole ones only.
@@ -33,8 +35,12 @@ class Store:
 
     def versions(self) -> dict[int, TableFolder]:
         """The published versions by number, oldest first."""
-        names = self._files.names(f"{self.root}/_published")
-        return {int(name.split("-")[0]): TableFolder(self.spark, f"{self.root}/{name}") for name in names}
+        versions, newest_first = {}, []
+        for name in self._files.names(f"{self.root}/_published"):
+            amended = newest_first if name.endswith(_AMENDMENT) else []
+            newest_first = [f"{self.root}/{name}", *amended]
+            versions[int(name.split("-")[0])] = TableFolder(self.spark, newest_first[0], amended)
+        return versions
 
     def current(self) -> TableFolder:
         """The newest version. Read all tables from this one folder, and they belong to the same load."""
@@ -44,11 +50,14 @@ class Store:
         return versions[max(versions)]
 
     @contextmanager
-    def draft(self, number: int | None = None) -> Iterator[TableFolder]:
-        """A folder for the next version, published if the block ends well and discarded if it raises."""
+    def draft(self, number: int | None = None, amend: bool = False) -> Iterator[TableFolder]:
+        """A folder for the next version, published if the block ends well and discarded if it raises.
+
+        With ``amend``, readers of that version get the tables that it lacks from the version before it.
+        """
         if number is None:
             number = max(self.versions(), default=0) + 1
-        name = f"{number:010d}-{uuid4().hex}"
+        name = f"{number:010d}-{uuid4().hex}{_AMENDMENT if amend else ''}"
         folder = TableFolder(self.spark, f"{self.root}/{name}")
         try:
             yield folder

@@ -1,7 +1,7 @@
 """Folders of Parquet tables, read and written with declared schemas."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,22 +17,31 @@ from hoopmart.sources.files import Files
 class TableFolder:
     """A folder in which each table is a Parquet file or directory named ``<table>.parquet``.
 
-    Without a path, it is a new folder in the shared scratch space.
+    Rows that were appended later lie beside it, in ``<table>.increments``. A table that the folder lacks
+    is looked for in the ``fallbacks``, in order. Without a path, it is a new folder in the shared scratch
+    space.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str | None, fallbacks: Sequence[str] = ()) -> None:
+        self.spark, self.fallbacks = spark, tuple(fallbacks)
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
     def location(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
+        own, *others = (f"{path}/{table.name}.parquet" for path in (self.path, *self.fallbacks))
+        return next(filter(self._files.exists, [own, *others]), own) if others else own
 
     def has(self, table: Table) -> bool:
-        return Files(self.spark, self.path).exists(self.location(table))
+        return self._files.exists(self.location(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared columns. One that the files lack reads as null."""
-        return self.spark.read.schema(table.schema).parquet(self.location(table))
+        increments = self._increments(table)
+        appended = [f"{increments}/{name}" for name in self._files.names(increments)]
+        return self.spark.read.schema(table.schema).parquet(self.location(table), *appended)
 
     def read_if_present(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else empty_table(self.spark, table)
@@ -59,22 +68,22 @@ class TableFolder:
         self.write_all(zip(STAR, star, strict=True))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table. After a stop at any point, each row is there once or not at all.
+        """Add rows to a table, which may be a single file. After a stop at any point, all are there or none.
 
-        The files are finished in a folder of their own and then moved in, all at once if the table is
-        new. Spark's append mode would also commit what a killed job left behind, and so double those rows.
+        The files are finished in a folder of their own, which is then moved into place. Spark's append mode
+        would also commit what a killed job left behind, and so double those rows.
         """
-        files = Files(self.spark, self.path)
-        incoming = f"{self.path}/_incoming-{uuid4().hex}"
+        name = uuid4().hex
+        incoming = f"{self.path}/_incoming-{name}"
         try:
             as_declared(rows, table).write.parquet(incoming)
-            if not self.has(table):
-                files.move(incoming, self.location(table))
-            for name in files.names(incoming):
-                if name.endswith(".parquet"):
-                    files.move(f"{incoming}/{name}", f"{self.location(table)}/{name}")
-        finally:
-            files.discard(incoming)
+        except Exception:
+            self._files.discard(incoming)
+            raise
+        self._files.move(incoming, f"{self._increments(table)}/{name}" if self.has(table) else self.location(table))
+
+    def _increments(self, table: Table) -> str:
+        return self.location(table).removesuffix(".parquet") + ".increments"
 
 
 def table_like(name: str, rows: DataFrame) -> Table:
