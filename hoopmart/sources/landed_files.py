@@ -1,11 +1,10 @@
-"""Responses landed as files: ``<root>/season=<season>/league_id=<league>/<payload_seq>.json``.
+"""Responses landed as files: ``<root>/season=<season>/league_id=<league>/[<shard>/]<payload_seq>.json``.
 
-Spark's file sources pass over empty files, and hold the whole listing on one machine. Here the tasks
-list and read the files themselves, so that every file is accounted for, however many there are.
-They do so through PyArrow, which takes its own credentials for object stores and needs libhdfs for HDFS.
+Spark reads the contents. Its file sources pass over empty files, so tasks look for those in the folders'
+listings, one task per run and then per shard. They list through PyArrow, which takes its own credentials
+for object stores and needs libhdfs for HDFS.
 """
 
-import logging
 import os
 import re
 from collections.abc import Iterator
@@ -16,14 +15,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.model import Table
-from hoopmart.runtime import ship_with_tasks, task_slots
+from hoopmart.operators.frames import stack
+from hoopmart.runtime import measured, ship_with_tasks, task_slots
 from hoopmart.sources.tables import literal_table
 
 ship_with_tasks(__name__)
 
-_FOLDERS = Table("folders", {"path": "string"})
-_FILES = Table("files", {"path": "string", "byte_count": "bigint"})
-_CONTENTS = Table("contents", {**_FILES.columns, "content": "binary"})
+_ENTRIES = Table("entries", {"path": "string", "is_folder": "boolean"})
 
 
 def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -32,50 +30,48 @@ def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: ``path``, ``payload_seq``, ``season``, ``league_id``, ``byte_count`` and ``payload``.
+    """One row per file: ``payload_seq``, ``season``, ``league_id``, ``byte_count`` and ``payload``.
 
-    No file stops the read. One that cannot be read, or is not UTF-8, has a null payload, and one that is
-    not named by a number has a null ``payload_seq``. The season and league in a path may be percent-encoded.
+    No file's contents stop the read. One that is not UTF-8 has a null payload, and one that is not named
+    by a number has a null ``payload_seq``. The season and league in a path may be percent-encoded.
     """
-    system, top = open_file_system(str(root))
-
-    def entries(folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
-        listed = system.get_file_info(fs.FileSelector(folder))
-        return [entry for entry in listed if entry.type == kind and not entry.base_name.startswith(("_", "."))]
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            for files in batched(entries(folder, fs.FileType.File), 10_000):
-                yield pa.record_batch(
-                    {"path": [file.path for file in files], "byte_count": [file.size for file in files]}
-                )
-
-    def content(path: str) -> bytes | None:
-        try:
-            with system.open_input_stream(path, compression=None) as stream:
-                return stream.readall()
-        except OSError as error:
-            logging.getLogger(__name__).warning("Cannot read %s: %r", path, error)
-            return None
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for few in pa.Table.from_batches([batch]).to_batches(max_chunksize=64):
-                yield few.append_column("content", pa.array(map(content, few["path"].to_pylist()), pa.binary()))
-
-    seasons = entries(top, fs.FileType.Directory)
-    runs = [(run.path,) for season in seasons for run in entries(season.path, fs.FileType.Directory)]
-    files = literal_table(spark, _FOLDERS, runs).mapInArrow(list_files, _FILES.schema)
-    return files.repartition(task_slots(spark)).mapInArrow(read_files, _CONTENTS.schema).selectExpr(
-        "path",
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root)).where("length > 0")
+    empty = _empty_files(spark, str(root)).selectExpr("path", "0L AS length", "X'' AS content")
+    return stack([filled, empty]).selectExpr(
         r"try_cast(regexp_extract(path, r'/(-?[0-9]+)\.json\z') AS BIGINT) AS payload_seq",
-        f"{_folder_value(-3)} AS season",
-        f"{_folder_value(-2)} AS league_id",
-        "byte_count",
+        _folder_value("season"),
+        _folder_value("league_id"),
+        "length AS byte_count",
         "try_validate_utf8(string(content)) AS payload",
     )
 
 
-def _folder_value(depth: int) -> str:
-    """The value in the name of a folder on the path. A plus sign there is not an encoded space."""
-    return f"try_url_decode(replace(regexp_replace(split_part(path, '/', {depth}), '^[a-z_]+=', ''), '+', '%2B'))"
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    system, top = open_file_system(root)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        entries = (entry for folder in folders for entry in _folders_and_empty_files(system, folder))
+        for found in batched(entries, 10_000):
+            yield pa.record_batch(list(zip(*found, strict=True)), ["path", "is_folder"])
+
+    levels = [literal_table(spark, _ENTRIES, [(top, True)])]
+    while not (folders := levels[-1].where("is_folder")).isEmpty():
+        levels.append(measured(folders.repartition(task_slots(spark)).mapInArrow(search, _ENTRIES.schema)))
+    return stack(levels).where("NOT is_folder")
+
+
+def _folders_and_empty_files(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """A mounted folder is read entry by entry. Other stores list a folder at once, so give a large run shards."""
+    if isinstance(system, fs.LocalFileSystem):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = system.get_file_info(fs.FileSelector(folder))
+    for entry in entries:
+        if not entry.base_name.startswith(("_", ".")) and not entry.size:
+            yield entry.path, entry.type == fs.FileType.Directory
+
+
+def _folder_value(name: str) -> str:
+    """The value in the name of the last such folder on the path. A plus sign there is not an encoded space."""
+    return f"try_url_decode(replace(regexp_extract(path, '.*/{name}=([^/]*)/'), '+', '%2B')) AS {name}"
