@@ -23,8 +23,8 @@ def listings(roster_payloads: DataFrame) -> DataFrame:
 
 
 def inspect_answers(career_payloads: DataFrame) -> DataFrame:
-    """Each run's newest career payload per requested player, opened."""
-    return inspect_payloads(spread(newest_answers(with_run(career_payloads))), CAREER_SET)
+    """The ``payload_seq``, ``outcome`` and ``row_count`` of each run's newest career payload per requested player."""
+    return newest_answers(inspect_payloads(spread(with_run(career_payloads)), CAREER_SET), "outcome", "row_count")
 
 
 def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:
@@ -40,16 +40,18 @@ def players_without_rows(roster_payloads: DataFrame, career_payloads: DataFrame)
 
 def players_without_season_line(roster_payloads: DataFrame, career_payloads: DataFrame) -> DataFrame:
     """The listed players whose answer has career totals, but no line for the season of the run."""
-    opened = open_another_set(inspect_answers(career_payloads).where("array_size(lengths) > 0"), SEASON_SET, LISTING)
-    lines = type_cells(unnest_rows(opened, SEASON_SET, LISTING, outer=True), SEASON_SET)
+    keep = [*LISTING, "payload_seq"]
+    with_totals = inspect_payloads(spread(with_run(career_payloads)), CAREER_SET).where("array_size(lengths) > 0")
+    opened = open_another_set(with_totals, SEASON_SET, keep)
     detail = aggregate(
-        lines,
-        LISTING,
+        type_cells(unnest_rows(opened, SEASON_SET, keep, outer=True), SEASON_SET),
+        keep,
         "int(count_if(faults IS NULL)) AS season_lines",
         "max(IF(faults IS NULL, season_id, NULL)) AS latest_season",
         "count_if(faults IS NULL AND season_id = season) AS lines_of_run",
     )
-    gaps = detail.where("lines_of_run = 0").join(listings(roster_payloads), list(LISTING), "left_semi")
+    chosen = newest_answers(with_run(career_payloads)).join(listings(roster_payloads), list(LISTING), "left_semi")
+    gaps = detail.where("lines_of_run = 0").join(chosen.selectExpr(*keep), keep)
     return gaps.selectExpr(*LISTING_AS_REPORTED, "season_lines", "latest_season")
 
 

@@ -50,9 +50,34 @@ def with_run(payloads: DataFrame) -> DataFrame:
     return payloads.withColumnRenamed("league_id", "run_league_id")
 
 
-def newest_answers(career_payloads: DataFrame) -> DataFrame:
-    """Each run's newest career payload per requested player."""
-    return last_per_key(career_payloads, [*RUN, "request_key"], PAYLOAD_TIME_ORDER)
+def newest_answers(answers: DataFrame, *columns: str) -> DataFrame:
+    """For each run and requested player the ``payload_seq`` of the newest answer, and some of its other columns.
+
+    Bodies are too large to sort and shuffle. Parse them where they are read, and choose among the results.
+    """
+    key = [*RUN, "request_key"]
+    return last_per_key(answers.selectExpr(*key, *PAYLOAD_TIME_ORDER, *columns), key, PAYLOAD_TIME_ORDER)
+
+
+def read_entries(payloads: DataFrame, result_set: ResultSet) -> DataFrame:
+    """The ledger's entries with their cells still as text, and their payload's ``shape_detail`` if it is unsound."""
+    request_key = "request_key" if "request_key" in payloads.columns else "bigint(NULL) AS request_key"
+    described = inspect_payloads(
+        with_run(payloads).selectExpr(*RUN, request_key, *PAYLOAD_TIME_ORDER, "payload"), result_set
+    ).selectExpr("*", f"{_SHAPE_DETAIL} AS shape_detail", f"{_WARNING} AS shape_warning")
+    keep = [*RUN, "request_key", *PAYLOAD_TIME_ORDER, "shape_detail", "shape_warning"]
+    return unnest_rows(described, result_set, keep, outer=True).selectExpr(f"'{result_set.endpoint}' AS endpoint", "*")
+
+
+def with_shape_errors(fetched: DataFrame, result_set: ResultSet) -> DataFrame:
+    """Add the ``row_count`` of fetched responses. One that is unsound gets the ``error`` ``bad_shape`` and a cause."""
+    inspected = inspect_payloads(fetched.selectExpr("struct(*) AS fetched", "payload"), result_set)
+    return inspected.selectExpr(
+        *(f"fetched.{column}" for column in fetched.columns if column not in ("error", "cause")),
+        "coalesce(fetched.error, IF(row_count IS NULL, 'bad_shape', NULL)) AS error",
+        f"coalesce(fetched.cause, {_SHAPE_DETAIL}) AS cause",
+        "row_count",
+    )
 
 
 def read_ledger(payloads: DataFrame, result_set: ResultSet) -> DataFrame:
@@ -62,18 +87,12 @@ def read_ledger(payloads: DataFrame, result_set: ResultSet) -> DataFrame:
     ``unsound_payload`` or ``invalid_row``, and ``detail`` says why. ``opens_payload`` marks one entry per
     payload, which carries the payload's ``warning``, if any.
     """
-    request_key = "request_key" if "request_key" in payloads.columns else "bigint(NULL) AS request_key"
-    described = inspect_payloads(
-        with_run(payloads).selectExpr(*RUN, request_key, *PAYLOAD_TIME_ORDER, "payload"), result_set
-    ).selectExpr("*", f"{_SHAPE_DETAIL} AS _shape_detail", f"{_WARNING} AS _warning")
-    keep = [*RUN, "request_key", *PAYLOAD_TIME_ORDER, "_shape_detail", "_warning"]
-    return type_cells(unnest_rows(described, result_set, keep, outer=True), result_set).selectExpr(
-        f"'{result_set.endpoint}' AS endpoint",
-        "* EXCEPT (_shape_detail, _warning, faults)",
-        "IF(row_no IS NULL, _shape_detail, to_json(faults)) AS detail",
+    return type_cells(read_entries(payloads, result_set), result_set).selectExpr(
+        "* EXCEPT (shape_detail, shape_warning, faults)",
+        "IF(row_no IS NULL, shape_detail, to_json(faults)) AS detail",
         "IF(detail IS NULL, NULL, IF(row_no IS NULL, 'unsound_payload', 'invalid_row')) AS reason",
         "coalesce(row_no, 1) = 1 AS opens_payload",
-        "IF(opens_payload, _warning, NULL) AS warning",
+        "IF(opens_payload, shape_warning, NULL) AS warning",
     )
 
 

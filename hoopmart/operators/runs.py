@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.scalars import struct_of, text_array
-from hoopmart.model import CAREER_SET, FACT_KEY, FACTS, PAYLOAD_TIME_ORDER, RUN, SOURCE_ORDER, Star
+from hoopmart.model import CAREER_SET, FACT_KEY, FACTS, RUN, SOURCE_ORDER, Star
 from hoopmart.operators.conform import as_players, key_mismatches, team_dimension
 from hoopmart.operators.frames import aggregate, lookup, stack
 from hoopmart.operators.intake import (
@@ -37,33 +37,34 @@ STAGE_NUMBER = f"array_position({text_array(FAILURE_STAGES)}, stage)"
 
 
 def listed_players(roster: DataFrame, alias: str) -> DataFrame:
-    """The distinct player ids of each run's accepted roster rows, in a column named ``alias``."""
-    return accepted_rows(roster).selectExpr(*RUN, f"person_id AS {alias}").distinct()
+    """The distinct readable player ids of each run's roster entries, valid or not, in a column named ``alias``."""
+    return roster.where("person_id IS NOT NULL").selectExpr(*RUN, f"person_id AS {alias}").distinct()
 
 
 def read_answers(roster: DataFrame, career_payloads: DataFrame) -> DataFrame:
-    """The ledger of each listed player's newest career payload. No other payload is parsed."""
-    newest = spread(newest_answers(with_run(career_payloads)))
-    answers = newest.join(listed_players(roster, "request_key"), [*RUN, "request_key"], "left_semi")
-    return read_ledger(answers, CAREER_SET)
+    """The ledger of each listed player's newest career payload. Only typed rows are shuffled, never a body."""
+    newest = newest_answers(with_run(career_payloads))
+    chosen = newest.join(listed_players(roster, "request_key"), [*RUN, "request_key"], "left_semi")
+    return read_ledger(spread(career_payloads), CAREER_SET).join(chosen.selectExpr("payload_seq"), "payload_seq")
 
 
-def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:
-    """Everything that stops a strict load: the run, the ``stage``, where it was found and a ``detail``."""
-    unusable = stack([rejections(roster), rejections(answers)]).selectExpr(
-        *RUN,
-        "request_key",
-        *SOURCE_ORDER,
-        "concat(endpoint, IF(row_no IS NULL, '_shape', '_value')) AS stage",
-        "detail",
-    )
+def roster_issues(roster: DataFrame) -> DataFrame:
+    """What is wrong with each run's roster: the run, the ``stage``, where it was found and a ``detail``."""
     empty = (
         aggregate(roster, RUN, "count(row_no) AS listed")
         .where("listed = 0")
         .selectExpr(*RUN, "'roster_empty' AS stage", "'the roster has no rows' AS detail")
     )
+    return stack([_unusable(roster), empty, _repeats(roster, ["person_id"], "roster_duplicate")])
+
+
+def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:
+    """Everything that stops a strict load, in the form of ``roster_issues``.
+
+    A row with an unreadable cell still counts under its key, so one fault neither hides nor invents another.
+    """
     # Only listed players' answers are read, so only a row about someone else can be an orphan.
-    about_others = accepted_rows(answers).where("player_id <> request_key")
+    about_others = answers.where("player_id <> request_key")
     orphans = lookup(about_others, listed_players(roster, "player_id"), [*RUN, "player_id"], "left_anti").selectExpr(
         *RUN,
         "request_key",
@@ -71,8 +72,7 @@ def load_issues(roster: DataFrame, answers: DataFrame) -> DataFrame:
         "'orphan_fact' AS stage",
         "concat('player ', player_id, ' is not on the roster') AS detail",
     )
-    repeats = [_repeats(roster, ["person_id"], "roster_duplicate"), _repeats(answers, FACT_KEY, "career_duplicate")]
-    return stack([unusable, empty, orphans, *repeats])
+    return stack([roster_issues(roster), _unusable(answers), orphans, _repeats(answers, FACT_KEY, "career_duplicate")])
 
 
 def run_verdicts(roster: DataFrame, issues: DataFrame) -> DataFrame:
@@ -106,9 +106,8 @@ def load_warnings(roster: DataFrame, answers: DataFrame) -> DataFrame:
 
 def salvage_answers(roster: DataFrame, careers: DataFrame) -> DataFrame:
     """The entries of each listed player's newest sound payload, with orphans and repeats rejected."""
-    key = [*RUN, "request_key"]
-    sound = careers.where("opens_payload AND NOT reason <=> 'unsound_payload'").selectExpr(*key, *PAYLOAD_TIME_ORDER)
-    chosen = newest_answers(sound).join(listed_players(roster, "request_key"), key, "left_semi")
+    roster, sound = accepted_rows(roster), careers.where("opens_payload AND NOT reason <=> 'unsound_payload'")
+    chosen = newest_answers(sound).join(listed_players(roster, "request_key"), [*RUN, "request_key"], "left_semi")
     answers = reject_repeats(careers.join(chosen.selectExpr("payload_seq"), "payload_seq", "left_semi"), FACT_KEY)
 
     listed = listed_players(roster, "player_id").selectExpr("*", "true AS _listed")
@@ -135,8 +134,14 @@ def _reject(ledger: DataFrame, condition: str, reason: str, detail: str) -> Data
     )
 
 
+def _unusable(ledger: DataFrame) -> DataFrame:
+    stage = "concat(endpoint, IF(row_no IS NULL, '_shape', '_value')) AS stage"
+    return rejections(ledger).selectExpr(*RUN, "request_key", *SOURCE_ORDER, stage, "detail")
+
+
 def _repeats(ledger: DataFrame, key: Sequence[str], stage: str) -> DataFrame:
-    keys = aggregate(accepted_rows(ledger), [*RUN, *key], "count(*) AS copies", "min(payload_seq) AS payload_seq")
+    keyed = ledger.dropna(subset=list(key))
+    keys = aggregate(keyed, [*RUN, *key], "count(*) AS copies", "min(payload_seq) AS payload_seq")
     spelled = ", ".join(f"string({column})" for column in key)
     return keys.where("copies > 1").selectExpr(
         *RUN,

@@ -8,6 +8,7 @@ from hoopmart.functions.scalars import text_literal
 from hoopmart.model import (
     CAREER_ROWS,
     CAREER_SET,
+    DEFAULT_LEAGUE_ID,
     DEFAULT_SEASON,
     ENDPOINTS,
     EXTRACTS,
@@ -18,9 +19,9 @@ from hoopmart.model import (
 )
 from hoopmart.operators import audits, conform
 from hoopmart.operators.frames import stack
-from hoopmart.operators.payloads import inspect_payloads, unnest_rows
+from hoopmart.operators.intake import ENTRY_COLUMNS, QUARANTINE, of_run, read_entries
+from hoopmart.runtime import staging
 from hoopmart.sources.store import Store, open_tables
-from hoopmart.sources.tables import as_declared
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +36,28 @@ def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.valid_career_rows(open_tables(spark, data_dir).read_for_parsing(CAREER_ROWS))
 
 
-def build_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unnest the sound responses into ``roster_rows`` and ``career_rows``, and return the latter.
+def build_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: str = DEFAULT_SEASON,
+    league_id: str = DEFAULT_LEAGUE_ID,
+) -> DataFrame:
+    """Unnest one run's responses into ``roster_rows`` and ``career_rows``, and return the latter.
 
-    Cells stay text, so nothing is lost to typing. The store can then be given to any batch job on extracts.
+    Cells stay text, so nothing is lost to typing, and unsound responses are listed in ``quarantine``. The
+    store can then be given to any batch job on extracts, with the same ``season``.
     """
-    landed, extracts = open_tables(spark, data_dir), {}
-    for (payloads, wanted), (extract, _) in zip(ENDPOINTS, EXTRACTS, strict=True):
-        keep = [column for column in extract.columns if column != "row_no" and column not in wanted.cells]
-        rows = unnest_rows(inspect_payloads(landed.read_for_parsing(payloads), wanted), wanted, keep)
-        extracts[extract.name] = as_declared(rows, extract)
-    return Store(spark, output_dir).publish(extracts)[CAREER_ROWS.name]
+    landed, extracts, unsound = open_tables(spark, data_dir), [], []
+    with staging(spark) as stage, Store(spark, output_dir).draft() as folder:
+        for (payloads, wanted), (extract, _) in zip(ENDPOINTS, EXTRACTS, strict=True):
+            entries = stage(read_entries(of_run(landed.read_for_parsing(payloads), season, league_id), wanted))
+            extracts.append((extract, entries.where("row_no IS NOT NULL")))
+            unsound.append(entries.selectExpr(*ENTRY_COLUMNS, "shape_detail AS detail").where("detail IS NOT NULL"))
+        folder.write_all([*extracts, (QUARANTINE, stack(unsound).selectExpr("*", "'unsound_payload' AS reason"))])
+    if count := folder.read(QUARANTINE).count():
+        log.warning("%d unsound responses were left out; see %s", count, folder.location(QUARANTINE))
+    return folder.read(CAREER_ROWS)
 
 
 def normalize_players(

@@ -1,11 +1,15 @@
 import json
+from collections import Counter
 
-from hoopmart.model import ResultSet
+from hoopmart.model import CAREER_PAYLOADS, ROSTER_ROWS, ResultSet
+from hoopmart.operators.intake import QUARANTINE, of_run
 from hoopmart.operators.payloads import inspect_payloads, typed_rows
 from hoopmart.plans.bulk_loads import ingest_career_totals
 from hoopmart.plans.extracts import build_extracts, normalize_career_totals
 from hoopmart.plans.responses import account_for_roster_files
-from tests.building import frame, listing, roster_body
+from hoopmart.sources.store import Store
+from hoopmart.sources.tables import TableFolder
+from tests.building import frame, landed, listing, roster_body, write_tables
 from tests.comparing import bag, tuples
 
 SCORES = ResultSet("scores", "Scores", {"id": "bigint", "score": "int", "note": "text"}, key=("id",))
@@ -55,23 +59,40 @@ def test_json_cells_are_read_by_their_type(spark):
     assert tuples(typed_rows(inspected(spark, [body]), SCORES, [])) == expected
 
 
-def test_typing_the_built_extracts_equals_reading_the_responses(spark, messy, output):
-    build_extracts(spark, messy, output)
-    assert bag(normalize_career_totals(spark, output)) == bag(ingest_career_totals(spark, messy))
+def test_typing_the_built_extracts_equals_reading_the_responses_of_their_run(spark, messy, output):
+    build_extracts(spark, messy, output, "2022-23", "0")
+    of_the_run = of_run(TableFolder(spark, messy).read(CAREER_PAYLOADS), "2022-23", "0")
+    expected = ingest_career_totals(spark, messy).join(of_the_run, "payload_seq", "left_semi")
+    assert bag(normalize_career_totals(spark, output)) == bag(expected) != Counter()
+
+
+def test_extracts_hold_one_run_and_account_for_its_unsound_responses(spark, tmp_path, output):
+    rosters = [landed(1, roster_body(listing(1))), landed(2, roster_body(listing(2)), season="1999"), landed(3, "{}")]
+    careers = [landed(1, "<html>", 1), landed(2, "{}", 1), landed(3, "<html>", 2, season="1999")]
+    build_extracts(spark, write_tables(tmp_path, roster_payloads=rosters, career_payloads=careers), output)
+
+    extracts = Store(spark, output).current()
+    assert tuples(extracts.read(ROSTER_ROWS).select("person_id")) == [("1",)]
+    assert sorted(tuples(extracts.read(QUARANTINE).select("endpoint", "payload_seq", "reason", "detail"))) == [
+        ("career", 1, "unsound_payload", "not_object"),
+        ("roster", 3, "unsound_payload", "no_sets"),
+    ]
 
 
 def test_every_landed_file_is_accounted_for(spark, tmp_path):
     folder = tmp_path / "season=2022%2F23" / "league_id=00"
-    folder.mkdir(parents=True)
+    (folder / "shard 1").mkdir(parents=True)
     on_many_lines = json.dumps(json.loads(roster_body(listing(1), listing("x"))), indent=2).encode()
     # The last three files are corrupted on purpose.
     files = {"1.json": on_many_lines, "_SUCCESS": b"", "2.json": b"", "3.json": b"\xff\xfe{}", "notes.txt": b"hello"}
-    for name, content in files.items():
+    for name, content in (files | {"shard 1/4.json": b"", "shard 1/5.json": b"{}"}).items():
         (folder / name).write_bytes(content)
 
     assert set(tuples(account_for_roster_files(spark, str(tmp_path)))) == {
         (1, "2022/23", "00", len(on_many_lines), True, 2),
         (2, "2022/23", "00", 0, False, None),
         (3, "2022/23", "00", 4, False, None),
+        (4, "2022/23", "00", 0, False, None),
+        (5, "2022/23", "00", 2, False, None),
         (None, "2022/23", "00", 5, False, None),
     }
