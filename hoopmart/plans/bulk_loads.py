@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.errors import NothingPublishedError
 from hoopmart.functions.scalars import text_literal
@@ -36,12 +37,16 @@ from hoopmart.operators.intake import (
     rejections,
     with_run,
 )
-from hoopmart.runtime import concurrently, in_waves, materialize, staging
+from hoopmart.plans.loads import MISSING_CAREERS
+from hoopmart.plans.publishing import audit_star
+from hoopmart.runtime import concurrently, in_waves, materialize, spread, staging
 from hoopmart.sources.store import Store, open_tables
-from hoopmart.sources.tables import TableFolder
+from hoopmart.sources.tables import TableFolder, empty_table
 
 log = logging.getLogger(__name__)
 
+RUNS_PER_WAVE = 25
+
 _RUN = {"season": "string", "league_id": "string"}
 _SIZES = {"player_count": "bigint", "team_count": "bigint", "fact_count": "bigint"}
 _REASONS = ("unsound_payload", "invalid_row", "orphan_row", "duplicate_row")
@@ -58,6 +63,7 @@ ISSUES = Table(
         "detail": "string",
     },
 )
+MISSING_BY_RUN = Table("missing_careers_by_run", {**dict.fromkeys(RUN, "string"), **MISSING_CAREERS.columns})
 # These hold many runs, so they have names of their own: a report must never take them for a single load.
 STAR_BY_RUN = tuple(
     Table(f"{table.name}_by_run", {**table.columns, **dict.fromkeys(RUN, "string")}, partition_by=RUN) for table in STAR
@@ -78,7 +84,7 @@ def ingest_career_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def backfill_all_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_per_wave: int = 25
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_per_wave: int = RUNS_PER_WAVE
 ) -> DataFrame:
     """Load every run by the strict rules, and say for each whether it was published or where it failed.
 
@@ -86,15 +92,23 @@ def backfill_all_runs(
     the published runs alone and tries all others. ``read_run`` opens a published run.
     """
     landed, store = open_tables(spark, data_dir), Store(spark, output_dir)
-    rosters, careers = landed.read_for_parsing(ROSTER_PAYLOADS), landed.read(CAREER_PAYLOADS)
     published = store.read_across(BACKFILLED_RUNS).where("verdict = 'published'")
     pending = landed.read(ROSTER_PAYLOADS).selectExpr(*_RUN).distinct().join(published, list(_RUN), "left_anti")
+    return stack([published, load_runs(landed, store, pending, runs_per_wave)])
+
 
-    outcomes = [published]
-    for wave in in_waves(pending, list(_RUN), runs_per_wave):
+def load_runs(landed: TableFolder, store: Store, wanted: DataFrame, runs_per_wave: int = RUNS_PER_WAVE) -> DataFrame:
+    """Load each ``season`` and ``league_id`` in ``wanted`` strictly, and give its verdict and sizes.
+
+    A run that fails writes only its ``issues``, so its earlier load stays the newest. The others of a wave
+    pass the 15 checks together, and keep their missing careers and warnings beside their tables.
+    """
+    rosters, careers = landed.read_if_present(ROSTER_PAYLOADS), landed.read_if_present(CAREER_PAYLOADS)
+    outcomes = [empty_table(store.spark, BACKFILLED_RUNS)]
+    for wave in in_waves(wanted.selectExpr(*_RUN), list(_RUN), runs_per_wave):
         few_runs = wave.collect()
         with store.draft() as folder:
-            _backfill(folder, of_runs(rosters, few_runs), of_runs(careers, few_runs))
+            _backfill(folder, spread(of_runs(rosters, few_runs)), of_runs(careers, few_runs))
         outcomes.append(folder.read(BACKFILLED_RUNS))
     return stack(outcomes)
 
@@ -140,7 +154,7 @@ def read_run(store: Store, season: str, league_id: str) -> Star:
     is_run = f"season = {text_literal(season)} AND run_league_id = {text_literal(league_id)}"
     for folder in reversed(store.versions().values()):
         if not with_run(folder.read(BACKFILLED_RUNS)).where(f"{is_run} AND player_count IS NOT NULL").isEmpty():
-            return Star(*(folder.read(table).where(is_run).drop(*RUN) for table in STAR_BY_RUN))
+            return Star(*(rows.where(is_run).drop(*RUN) for rows in _read_runs(folder)))
     raise NothingPublishedError(f"season {season} of league {league_id} has not been published to {store.root}")
 
 
@@ -169,10 +183,40 @@ def _backfill(folder: TableFolder, roster_payloads: DataFrame, career_payloads:
         folder.write(ISSUES, runs.load_issues(roster, answers).hint("rebalance"))
         verdicts = stage(runs.run_verdicts(roster, folder.read(ISSUES)))
 
-        good_runs = verdicts.where("verdict = 'published'")
-        star = Star(*(lookup(rows, good_runs, RUN, "left_semi") for rows in runs.as_star(roster, answers)))
-        outcomes = verdicts.join(count_each(dict(zip(_SIZES, star, strict=True)), per=RUN), list(RUN), "left")
-        folder.write_all([*zip(STAR_BY_RUN, star, strict=True), (BACKFILLED_RUNS, _as_reported(outcomes))])
+        def of_good_runs(rows: DataFrame) -> DataFrame:
+            return lookup(rows, verdicts.where("verdict = 'published'"), RUN, "left_semi")
+
+        star = Star(*map(of_good_runs, runs.as_star(roster, answers)))
+        folder.write_all(
+            [
+                *zip(STAR_BY_RUN, star, strict=True),
+                (MISSING_BY_RUN, of_good_runs(runs.unanswered_players(roster, answers))),
+                (WARNINGS, of_good_runs(runs.load_warnings(roster, answers)).hint("rebalance")),
+            ]
+        )
+        written = _read_runs(folder)
+        outcomes = verdicts.join(count_each(dict(zip(_SIZES, written, strict=True)), per=RUN), list(RUN), "left")
+        concurrently(
+            folder.spark,
+            partial(audit_star, folder, _keyed_by_run(star), _keyed_by_run(written)),
+            partial(folder.write, BACKFILLED_RUNS, _as_reported(outcomes)),
+        )
+
+
+def _read_runs(folder: TableFolder) -> Star:
+    # An empty season or league comes back as null from the name of its partition.
+    return Star(*(folder.read(table).fillna("", list(RUN)) for table in STAR_BY_RUN))
+
+
+def _keyed_by_run(star: Star) -> Star:
+    """Ids that include their run, so that one set of checks holds each run's keys and parents apart."""
+
+    def qualified(rows: DataFrame) -> DataFrame:
+        for name in {"player_id", "team_id", "current_team_id"} & set(rows.columns):
+            rows = rows.withColumn(name, F.when(F.isnotnull(name), F.struct(*RUN, F.col(name).alias("id"))))
+        return rows
+
+    return Star(*map(qualified, star))
 
 
 def _as_reported(per_run: DataFrame) -> DataFrame:

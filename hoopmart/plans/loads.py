@@ -73,6 +73,7 @@ def load_run(
         careers = of_run(landed.read(CAREER_PAYLOADS), season, league_id)
         if max_players is not None:
             roster = stage(first_rows(roster, max_players))
+            # These are ``max_players`` ids at most, and spare the trial the parsing of all other answers.
             careers = careers.join(runs.listed_players(roster, "request_key"), "request_key", "left_semi")
         answers = stage(runs.read_answers(roster, careers))
         _stop_on_issues(roster, runs.load_issues(roster, answers))
@@ -103,9 +104,10 @@ def ingest_full_refresh(
     season: str = DEFAULT_SEASON,
     league_id: str = DEFAULT_LEAGUE_ID,
     max_players: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Load a run and sum it up in one row. A failure is logged, and gives the status ``failed`` without counts."""
-    load = _try_load(spark, data_dir, Store(spark, output_dir), season, league_id, max_players)
+    """Load a run and sum it up in one row. A failure raises if ``strict``, and else gives the status ``failed``."""
+    load = _try_load(data_dir, Store(spark, output_dir), season, league_id, max_players, strict)
     if load is None:
         return literal_table(spark, RUN_SUMMARY, [("failed", *[None] * (len(RUN_SUMMARY.columns) - 1))])
     return load.read(RUN_SUMMARY)
@@ -118,9 +120,10 @@ def ingest_smoke_run(
     season: str = DEFAULT_SEASON,
     league_id: str = DEFAULT_LEAGUE_ID,
     max_players: int = 5,
+    strict: bool = False,
 ) -> DataFrame:
     """Try the whole load on the first few roster rows, and list the players it published; none if it failed."""
-    load = _try_load(spark, data_dir, Store(spark, output_dir), season, league_id, max_players)
+    load = _try_load(data_dir, Store(spark, output_dir), season, league_id, max_players, strict)
     if load is None:
         return empty_table(spark, TRIAL_PLAYERS)
     star = load.read_star()
@@ -138,10 +141,11 @@ def ingest_and_report(
     output_dir: str | None = None,
     season: str = DEFAULT_SEASON,
     league_id: str = DEFAULT_LEAGUE_ID,
+    strict: bool = False,
 ) -> DataFrame:
     """Load a run, publish its six reports under ``reports``, and return the team summary; no rows on failure."""
     store = Store(spark, output_dir)
-    load = _try_load(spark, data_dir, store, season, league_id)
+    load = _try_load(data_dir, store, season, league_id, None, strict)
     if load is None:
         return team_summary(empty_star(spark))
     reports = Store(spark, f"{store.root}/reports").publish(standard_reports(load.read_star()))
@@ -149,11 +153,13 @@ def ingest_and_report(
 
 
 def _try_load(
-    spark: SparkSession, data_dir: str, store: Store, season: str, league_id: str, max_players: int | None = None
+    data_dir: str, store: Store, season: str, league_id: str, max_players: int | None, strict: bool
 ) -> TableFolder | None:
     try:
-        return load_run(open_tables(spark, data_dir), store, season, league_id, max_players)
+        return load_run(open_tables(store.spark, data_dir), store, season, league_id, max_players)
     except HoopmartError as error:
+        if strict:
+            raise
         log.error("Season %s of league %s was not published: %s", season, league_id, error)
         return None
 

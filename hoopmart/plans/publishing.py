@@ -9,9 +9,9 @@ from hoopmart.sources.tables import TableFolder
 QUALITY_CHECKS = Table("quality_checks", {"check_no": "int", "name": "string", "passed": "boolean", "detail": "string"})
 
 
-def audit_star(folder: TableFolder, source: Star) -> None:
+def audit_star(folder: TableFolder, source: Star, written: Star | None = None) -> None:
     """Check the files that were written against the rows that went in. Keeps the results, and fails on a bad one."""
-    checks = quality_checks(STAR, folder.read_star().by_table_name(), source.by_table_name())
+    checks = quality_checks(STAR, (written or folder.read_star()).by_table_name(), source.by_table_name())
     folder.write(QUALITY_CHECKS, checks)
     quality_gate(folder.read(QUALITY_CHECKS))
 

@@ -1,49 +1,64 @@
-"""Reports and exports. ``data_dir`` is a store, whose current version is used, or a folder with the three tables."""
+"""Reports and exports. ``data_dir`` is a store, whose current version is used, or a folder with the three tables.
+
+The six standard reports also read a store of many runs, given the ``season`` and ``league_id`` of one.
+"""
 
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.scalars import text_literal
-from hoopmart.model import FACTS, PLAYERS, TEAMS
+from hoopmart.model import DEFAULT_LEAGUE_ID, FACTS, PLAYERS, STAR, TEAMS, Star, Table
 from hoopmart.operators import rankings, reports
 from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.sampling import closure, stratified_sample
+from hoopmart.plans.bulk_loads import read_run
 from hoopmart.runtime import measured
 from hoopmart.sources.store import Store, open_star, open_tables, read_tables
-from hoopmart.sources.tables import TableFolder
 
 EXAMPLE_REPORTS = str(Path(__file__).with_name("example_reports"))
 
 
-def top_career_scorers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_career_scorers(
+    spark: SparkSession, data_dir: str, size: int = 10, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """The career rows with the most points, with each player's name and current team."""
-    return reports.top_scorers(open_star(spark, data_dir), size)
+    return reports.top_scorers(Star(*_read(spark, data_dir, season, league_id, *STAR)), size)
 
 
-def top_career_games_played(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def top_career_games_played(
+    spark: SparkSession, data_dir: str, size: int = 10, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """The career rows with the most games, with minutes to one decimal and the current team."""
-    return reports.top_games_played(open_star(spark, data_dir), size)
+    return reports.top_games_played(Star(*_read(spark, data_dir, season, league_id, *STAR)), size)
 
 
-def current_team_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_team_career_summary(
+    spark: SparkSession, data_dir: str, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """Per current team, how many players have career totals, and their points, rebounds and assists."""
-    return reports.team_summary(open_star(spark, data_dir))
+    return reports.team_summary(Star(*_read(spark, data_dir, season, league_id, *STAR)))
 
 
-def career_team_id_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_team_id_distribution(
+    spark: SparkSession, data_dir: str, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """How career rows, games and points spread over the team ids that the rows themselves carry."""
-    return reports.team_id_distribution(*read_tables(spark, data_dir, FACTS, TEAMS))
+    return reports.team_id_distribution(*_read(spark, data_dir, season, league_id, FACTS, TEAMS))
 
 
-def players_without_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_without_career_totals(
+    spark: SparkSession, data_dir: str, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """The players who have no career row, by name."""
-    return reports.uncovered_players(*read_tables(spark, data_dir, PLAYERS, FACTS))
+    return reports.uncovered_players(*_read(spark, data_dir, season, league_id, PLAYERS, FACTS))
 
 
-def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_summary(
+    spark: SparkSession, data_dir: str, season: str | None = None, league_id: str = DEFAULT_LEAGUE_ID
+) -> DataFrame:
     """Ten row, key and coverage counts over the three tables."""
-    return reports.quality_summary(open_star(spark, data_dir))
+    return reports.quality_summary(Star(*_read(spark, data_dir, season, league_id, *STAR)))
 
 
 def adhoc_sql_reports(
@@ -57,8 +72,8 @@ def adhoc_sql_reports(
     files = sorted(Path(sql_dir).glob("*.sql"))
     if not files:
         raise FileNotFoundError(f"there are no .sql files in {sql_dir}")
-    load, store, session = open_tables(spark, data_dir), Store(spark, output_dir), spark.newSession()
-    for name, rows in TableFolder(session, load.path).read_star().by_table_name().items():
+    store, session = Store(spark, output_dir), spark.newSession()
+    for name, rows in open_star(session, data_dir).by_table_name().items():
         rows.createTempView(name)
     published = store.publish({file.stem: session.sql(file.read_text(encoding="utf-8")) for file in files})
     return stack(
@@ -113,3 +128,10 @@ def league_team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def debut_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players by first season: how many are active, how many have totals, and their median points."""
     return rankings.debut_cohorts(*read_tables(spark, data_dir, PLAYERS, FACTS))
+
+
+def _read(spark: SparkSession, data_dir: str, season: str | None, league_id: str, *tables: Table) -> list[DataFrame]:
+    if season is None:
+        return read_tables(spark, data_dir, *tables)
+    run = read_run(Store(spark, data_dir), season, league_id).by_table_name()
+    return [run[table.name] for table in tables]
