@@ -1,4 +1,4 @@
-"""The command line: ``load`` for the main job, ``run`` for any other, and ``jobs`` to list those."""
+"""The command line: ``load`` and ``refresh`` for the main jobs, ``run`` for any other, and ``jobs`` to list those."""
 
 import argparse
 import ast
@@ -15,13 +15,13 @@ from hoopmart import plans, streaming
 from hoopmart.errors import HoopmartError
 from hoopmart.model import DEFAULT_LEAGUE_ID, DEFAULT_SEASON, SOURCE_ORDER
 from hoopmart.operators.fetch import FetchPolicy
-from hoopmart.plans.fetching import DEFAULT_POLICY, fetch_season, require_all_fetched
+from hoopmart.plans.fetching import DEFAULT_POLICY, RUNS, fetch_runs, refresh_from_service, require_all_fetched
 from hoopmart.plans.loads import MISSING_CAREERS, RUN_SUMMARY, load_run
 from hoopmart.plans.publishing import QUALITY_CHECKS
 from hoopmart.runtime import session_builder
 from hoopmart.sources.services import HttpService
 from hoopmart.sources.store import Store
-from hoopmart.sources.tables import TableFolder
+from hoopmart.sources.tables import TableFolder, literal_table
 
 log = logging.getLogger("hoopmart")
 
@@ -64,12 +64,12 @@ def _is_job(function: Callable) -> bool:
 
 def _load(options: argparse.Namespace) -> None:
     spark, run = session_builder().getOrCreate(), (options.season, options.league_id)
+    landing = TableFolder(spark, options.landing)
     if options.roster_url:
-        service = HttpService(options.roster_url, options.career_url, dict(options.header))
-        policy = FetchPolicy(options.workers, options.timeout_seconds, options.attempts, options.backoff_seconds)
-        require_all_fetched(fetch_season(spark, service, options.landing, *run, options.max_players, policy))
+        wanted = literal_table(spark, RUNS, [run])
+        require_all_fetched(fetch_runs(_service(options), wanted, landing, options.max_players, _policy(options)))
 
-    load = load_run(TableFolder(spark, options.landing), Store(spark, options.store), *run, options.max_players)
+    load = load_run(landing, Store(spark, options.store), *run, options.max_players)
     print(f"Published {load.path}")
     load.read(RUN_SUMMARY).show(vertical=True)
     load.read(QUALITY_CHECKS).show(truncate=False)
@@ -77,6 +77,20 @@ def _load(options: argparse.Namespace) -> None:
         print("The first players without career rows:", *(row.player_id for row in missing))
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    spark, run = session_builder().getOrCreate(), (options.season, options.league_id)
+    settings = {"service": _service(options), "policy": _policy(options), "landing_dir": options.landing}
+    refresh_from_service(spark, options.landing, options.store, *run, **settings, strict=True).show(vertical=True)
+
+
+def _service(options: argparse.Namespace) -> HttpService:
+    return HttpService(options.roster_url, options.career_url, dict(options.header))
+
+
+def _policy(options: argparse.Namespace) -> FetchPolicy:
+    return FetchPolicy(options.workers, options.timeout_seconds, options.attempts, options.backoff_seconds)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     parameters = inspect.signature(job).parameters
@@ -86,6 +100,8 @@ def _run(options: argparse.Namespace) -> None:
         name: text if parameters[name].annotation in (str, str | None) else ast.literal_eval(text)
         for name, text in options.settings
     }
+    if "strict" in parameters:
+        settings.setdefault("strict", True)
     spark = session_builder().getOrCreate()
     rows = job(spark, options.data_dir, **settings)
     if options.save:
@@ -112,22 +128,12 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="publish one season of one league, fetching it first if URLs are given")
     load.set_defaults(command=_load)
-    load.add_argument("landing", help="the folder of roster_payloads and career_payloads")
-    load.add_argument("store", help="the folder to publish to")
-    load.add_argument("--season", default=DEFAULT_SEASON)
-    load.add_argument("--league-id", default=DEFAULT_LEAGUE_ID)
+    _add_run_arguments(load, needs_urls=False)
     load.add_argument("--max-players", type=int, metavar="N", help="for a trial: only the first N roster rows")
-    fetching = load.add_argument_group("fetching")
-    fetching.add_argument("--roster-url", metavar="URL")
-    fetching.add_argument("--career-url", metavar="URL")
-    fetching.add_argument("--header", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    for flag, default, meaning in (
-        ("--workers", DEFAULT_POLICY.concurrency, "calls in flight at once"),
-        ("--timeout-seconds", DEFAULT_POLICY.timeout_seconds, "how long a call may stay silent"),
-        ("--attempts", DEFAULT_POLICY.attempts, "calls per request, the first included"),
-        ("--backoff-seconds", DEFAULT_POLICY.backoff_seconds, "the first wait, which doubles with each attempt"),
-    ):
-        fetching.add_argument(flag, type=type(default), default=default, metavar="N", help=f"{meaning} ({default})")
+
+    refresh = commands.add_parser("refresh", help="fetch one season of one league into a store that holds many")
+    refresh.set_defaults(command=_refresh)
+    _add_run_arguments(refresh, needs_urls=True)
 
     run = commands.add_parser("run", help="run any job and show the first rows of its result")
     run.set_defaults(command=_run)
@@ -139,3 +145,21 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
+
+
+def _add_run_arguments(command: argparse.ArgumentParser, needs_urls: bool) -> None:
+    command.add_argument("landing", help="the folder of roster_payloads and career_payloads")
+    command.add_argument("store", help="the folder to publish to")
+    command.add_argument("--season", default=DEFAULT_SEASON)
+    command.add_argument("--league-id", default=DEFAULT_LEAGUE_ID)
+    fetching = command.add_argument_group("fetching")
+    fetching.add_argument("--roster-url", metavar="URL", required=needs_urls)
+    fetching.add_argument("--career-url", metavar="URL", required=needs_urls)
+    fetching.add_argument("--header", type=_pair, action="append", default=[], metavar="NAME=VALUE")
+    for flag, default, meaning in (
+        ("--workers", DEFAULT_POLICY.concurrency, "calls in flight at once"),
+        ("--timeout-seconds", DEFAULT_POLICY.timeout_seconds, "how long a call may stay silent"),
+        ("--attempts", DEFAULT_POLICY.attempts, "calls per request, the first included"),
+        ("--backoff-seconds", DEFAULT_POLICY.backoff_seconds, "the first wait, which doubles with each attempt"),
+    ):
+        fetching.add_argument(flag, type=type(default), default=default, metavar="N", help=f"{meaning} ({default})")

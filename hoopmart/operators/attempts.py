@@ -1,5 +1,7 @@
 """Reading the log of calls made to the career endpoint."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hoopmart.functions.scalars import MICROS_PER_SECOND, period_number
@@ -7,7 +9,7 @@ from hoopmart.model import CAREER_SET
 from hoopmart.operators.fetch import TRANSIENT_STATUSES, Answer
 from hoopmart.operators.frames import aggregate, first_per_group, last_per_key, lookup
 from hoopmart.operators.ordered import latest_of, sum_of, with_preceding
-from hoopmart.operators.payloads import inspect_payloads
+from hoopmart.operators.payloads import inspect_payloads, parse_payloads
 from hoopmart.runtime import materialize
 
 REQUEST = ("request_id", "request_key")
@@ -28,12 +30,12 @@ HEALTH_TALLIES = {
 }
 
 
-def recorded_answers(attempts: DataFrame, most: int) -> DataFrame:
+def recorded_answers(attempts: DataFrame, most: int, request: Sequence[str] = REQUEST) -> DataFrame:
     """One row per request, with the first ``most`` answers that it got, in order, as its ``target``."""
     fields = ", ".join(Answer._fields)
-    calls = _first_calls(attempts.selectExpr(*REQUEST, "attempt_id", *Answer._fields), most)
-    in_order = f"sort_array(collect_list(struct(place, struct({fields}) AS answer)))"
-    return aggregate(calls, REQUEST, f"{in_order}.answer AS target")
+    calls = _first_calls(attempts.selectExpr(*request, "attempt_id", *Answer._fields), most, request)
+    in_order = f"sort_array(collect_set(struct(place, struct({fields}) AS answer)))"
+    return aggregate(calls, request, f"{in_order}.answer AS target")
 
 
 def failed_keys(attempts: DataFrame, most: int) -> DataFrame:
@@ -60,6 +62,14 @@ def failure_summary(failures: DataFrame, key: str, examples: int = 5) -> DataFra
     return counted.orderBy(key).limit(examples)
 
 
+def first_errors(failures: DataFrame, per: Sequence[str], key: str, examples: int = 5) -> DataFrame:
+    """Per group the number of ``failed_requests``, and as ``first_errors`` the lowest keys, each as ``key: error``."""
+    # Counting on a branch of its own lets Spark cut each group to its examples before the shuffle.
+    counts = aggregate(failures, per, "count(*) AS failed_requests")
+    texts = f"sort_array(collect_list(struct(place, concat({key}, ': ', error) AS text))).text AS first_errors"
+    return counts.join(aggregate(first_per_group(failures, per, [key], examples), per, texts), list(per))
+
+
 def blocked_episodes(attempts: DataFrame) -> DataFrame:
     """The longest series of adjacent ten-minute windows in which the service refused a quarter of calls or more."""
     calls = attempts.selectExpr(
@@ -90,17 +100,28 @@ def blocked_episodes(attempts: DataFrame) -> DataFrame:
 
 
 def recovery_after_retries(attempts: DataFrame) -> DataFrame:
-    """Per status and number of calls so far: how often another call followed, and how often that one succeeded."""
-    calls = attempts.selectExpr(*REQUEST, "attempt_id", "sent_at", "http_status").distinct()
+    """Per status and number of calls so far: the ``calls``, the ``retries`` that followed and those that ``recovered``.
+
+    A retry has recovered if the fetcher would accept its answer: a JSON object without an error status.
+    """
+    accepted = "coalesce(http_status NOT BETWEEN 400 AND 599 AND is_object, false) AS is_accepted"
+    calls = parse_payloads(attempts).selectExpr(*REQUEST, "attempt_id", "sent_at", "http_status", accepted).distinct()
     followed = with_preceding(
-        calls, REQUEST, ["attempt_id"], calls_so_far=sum_of("1L"), earlier=latest_of("struct(http_status, sent_at)")
+        calls, REQUEST, ["attempt_id"], before=sum_of("1L"), earlier=latest_of("struct(http_status, sent_at)")
+    )
+    # Each call counts once under its own status, and once as the retry of the call before it.
+    counted = followed.selectExpr(
+        """stack(2, http_status, coalesce(before, 0) + 1, NULL, NULL,
+                 earlier.http_status, before, is_accepted, unix_micros(sent_at) - unix_micros(earlier.sent_at))
+           AS (after_status, calls_so_far, has_recovered, gap)"""
     )
     return aggregate(
-        followed.where("earlier IS NOT NULL"),
-        ["earlier.http_status AS after_status", "calls_so_far"],
-        "count(*) AS retries",
-        "count_if(http_status BETWEEN 200 AND 299) AS recovered",
-        f"avg(unix_micros(sent_at) - unix_micros(earlier.sent_at)) / {MICROS_PER_SECOND} AS mean_gap_seconds",
+        counted.where("calls_so_far IS NOT NULL"),
+        ["after_status", "calls_so_far"],
+        "count_if(gap IS NULL) AS calls",
+        "count(gap) AS retries",
+        "count_if(has_recovered) AS recovered",
+        f"avg(gap) / {MICROS_PER_SECOND} AS mean_gap_seconds",
     )
 
 
@@ -118,5 +139,7 @@ def hourly_health(calls: DataFrame) -> DataFrame:
     )
 
 
-def _first_calls(calls: DataFrame, most: int) -> DataFrame:
-    return first_per_group(calls.distinct(), REQUEST, ["attempt_id"], most)
+def _first_calls(calls: DataFrame, most: int, request: Sequence[str] = REQUEST) -> DataFrame:
+    """Each request's first calls, numbered in ``place``. Copies share a place, which saves a shuffle to drop them."""
+    place = f"dense_rank() OVER (PARTITION BY {', '.join(request)} ORDER BY attempt_id) AS place"
+    return calls.selectExpr("*", place).where(f"place <= {most}")

@@ -7,6 +7,7 @@ import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -22,7 +23,10 @@ ship_with_tasks(__name__)
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
 _SECONDS = re.compile(r"[0-9]+(\.[0-9]+)?")
-_RESULT_SCHEMA = "outcome string, attempts int, http_status int, wait_seconds double, payload string, ended double"
+_TRANSIENT_ERRORS = {"no_response", "bad_body", *(f"http_{status}" for status in TRANSIENT_STATUSES)}
+_QUOTED_CHARACTERS = 200
+_RESULT_SCHEMA = """outcome string, attempts int, http_status int, wait_seconds double, payload string,
+                    error string, cause string, retry_errors array<string>, ended double"""
 
 
 class Answer(NamedTuple):
@@ -34,13 +38,20 @@ class Answer(NamedTuple):
 
 
 class Result(NamedTuple):
-    """How a request ended: ``ok``, with its payload, ``rejected`` or ``exhausted``. The waits leave out jitter."""
+    """How a request ended: ``ok``, with its payload, ``rejected`` or ``exhausted``. The waits leave out jitter.
+
+    An ``error`` is ``no_response``, ``bad_body`` or a status such as ``http_403``, and its ``cause`` is the
+    exception or the start of the body. ``retry_errors`` are the errors of all calls but the last.
+    """
 
     outcome: str
     attempts: int
     http_status: int | None
     wait_seconds: float
     payload: str | None
+    error: str | None
+    cause: str | None
+    retry_errors: list[str]
     ended: float
 
 
@@ -50,10 +61,14 @@ Transport = Callable[[Any, int, float], Answer]
 
 @dataclass(frozen=True)
 class Clock:
-    """How tasks tell the time and wait, so that a playback or a test need not really wait."""
+    """How tasks tell the time and wait, so that a playback or a test need not really wait.
+
+    A request that would have to wait longer than ``patience_seconds`` at once fails, and holds up no other.
+    """
 
     now: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
+    patience_seconds: float = 3600.0
 
 
 @dataclass(frozen=True)
@@ -87,7 +102,7 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, clock:
         for batch in batches:
             # Responses are far larger than requests, so they are handed on a few at a time.
             for few in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                rows = [make_request(target, transport, policy, clock) for target in few["target"].to_pylist()]
+                rows = [make_request(each.pop("target"), transport, policy, clock, each) for each in few.to_pylist()]
                 made = pa.RecordBatch.from_pylist([row._asdict() for row in rows], arrow_results)
                 yield few.drop_columns("target").append_column("result", made.to_struct_array())
 
@@ -96,35 +111,47 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy, clock:
     return fetched.selectExpr("*", "result.*", "timestamp_seconds(result.ended) AS fetched_at").drop("result", "ended")
 
 
-def make_request(target: Any, transport: Transport, policy: FetchPolicy, clock: Clock) -> Result:
-    """Call until an answer settles the request or the attempts run out. An error in a call counts as silence."""
-    attempt, waited = 1, 0.0
-    while True:
-        try:
-            answer = transport(target, attempt, policy.timeout_seconds)
-        except Exception as error:
-            logging.getLogger(__name__).warning("Attempt %d got no response: %r", attempt, error)
-            answer = Answer()
-        outcome = _outcome(answer) or ("exhausted" if attempt == policy.attempts else None)
-        if outcome:
-            payload = answer.payload if outcome == "ok" else None
-            return Result(outcome, attempt, answer.http_status, waited, payload, clock.now())
-
+def make_request(target: Any, transport: Transport, policy: FetchPolicy, clock: Clock, name: object = "") -> Result:
+    """Call until an answer settles the request or the attempts run out, with a warning before each retry."""
+    retry_errors, waited = [], 0.0
+    for attempt in count(1):
+        answer, error, cause = _call(transport, target, attempt, policy.timeout_seconds)
+        if error not in _TRANSIENT_ERRORS or attempt == policy.attempts:
+            break
         if _SECONDS.fullmatch(asked := (answer.retry_after or "").strip()):
             pause, jitter = float(asked), 0.0
         else:
             pause, jitter = policy.backoff_seconds * 2 ** (attempt - 1), random.random() * policy.jitter_seconds
+        if pause > clock.patience_seconds:
+            cause = f"the next attempt would have to wait {pause:g} seconds"
+            break
+        logging.getLogger(__name__).warning("Attempt %d failed with %s, trying again: %s", attempt, error, name)
         clock.sleep(pause + jitter)
-        attempt, waited = attempt + 1, waited + pause
+        retry_errors.append(error)
+        waited += pause
 
+    outcome = "ok" if error is None else "exhausted" if error in _TRANSIENT_ERRORS else "rejected"
+    payload = None if error else answer.payload
+    return Result(outcome, attempt, answer.http_status, waited, payload, error, cause, retry_errors, clock.now())
 
-def _outcome(answer: Answer) -> str | None:
-    """How an answer ends its request, or None if it calls for another attempt."""
-    if answer.http_status is None or answer.http_status in TRANSIENT_STATUSES:
-        return None
+
+def _call(transport: Transport, target: Any, attempt: int, timeout: float) -> tuple[Answer, str | None, str | None]:
+    """An answer with its error and the cause of that, if any. An exception counts as silence."""
+    try:
+        answer = transport(target, attempt, timeout)
+    except Exception as exception:
+        return Answer(), "no_response", repr(exception)
+    if answer.http_status is None:
+        return answer, "no_response", "nothing came back"
     if 400 <= answer.http_status <= 599:
-        return "rejected"
+        error = f"http_{answer.http_status}"
+    else:
+        error = None if _is_json_object(answer.payload) else "bad_body"
+    return answer, error, error and f"the body begins {(answer.payload or '')[:_QUOTED_CHARACTERS]!r}"
+
+
+def _is_json_object(payload: str | None) -> bool:
     try:
-        return "ok" if isinstance(json.loads(answer.payload or ""), dict) else None
+        return isinstance(json.loads(payload or ""), dict)
     except (ValueError, RecursionError):
-        return None
+        return False

@@ -3,78 +3,197 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hoopmart.errors import FetchError
 from hoopmart.model import (
     CAREER_PAYLOADS,
     CAREER_SET,
     DEFAULT_LEAGUE_ID,
-    DEFAULT_SEASON,
     FETCH_ATTEMPTS,
+    ROSTER_ATTEMPTS,
     ROSTER_PAYLOADS,
+    ROSTER_SET,
+    RUN,
     SOURCE_ORDER,
     Table,
 )
-from hoopmart.operators import attempts
+from hoopmart.operators import attempts, runs
 from hoopmart.operators.coverage import LISTING, LISTING_AS_REPORTED, inspect_answers, listings
 from hoopmart.operators.fetch import Clock, FetchPolicy, Transport, fetch
-from hoopmart.operators.frames import last_per_key, stack
-from hoopmart.operators.intake import of_run, with_run
-from hoopmart.operators.payloads import inspect_payloads
-from hoopmart.runtime import concurrently, in_waves, materialize
+from hoopmart.operators.frames import aggregate, first_per_group, last_per_key, lookup, stack
+from hoopmart.operators.intake import accepted_rows, read_ledger, with_run, with_shape_errors
+from hoopmart.operators.ordered import with_place
+from hoopmart.plans.bulk_loads import ISSUES, load_runs
+from hoopmart.runtime import concurrently, in_waves, materialize, measured, staging
 from hoopmart.sources.services import NO_WAITING, RecordedService, Service, play_back
-from hoopmart.sources.store import open_tables
+from hoopmart.sources.store import Store, open_tables
 from hoopmart.sources.tables import TableFolder, literal_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_POLICY = FetchPolicy()
 
+RUNS = Table("runs", {"season": "string", "league_id": "string"})
+_RUN = list(RUNS.columns)
+_PAGE = [*_RUN, "page_id"]
+
 _HOW_IT_WENT = {"outcome": "string", "attempts": "int", "http_status": "int", "wait_seconds": "double"}
+_ERRORS = {"error": "string", "cause": "string", "retry_errors": "array<string>"}
+_ACCOUNT = {**_HOW_IT_WENT, **_ERRORS, "row_count": "int"}
 FETCH_RESULTS = Table(
     "fetch_results",
-    {"request_id": "bigint", "request_key": "bigint", **_HOW_IT_WENT, "payload": "string"},
+    {"request_id": "bigint", "request_key": "bigint", **_HOW_IT_WENT, "payload": "string", **_ERRORS},
     key=attempts.REQUEST,
 )
-# A request that fails lands too, with a null payload. A load then stops at it instead of missing a player silently.
-LANDED_ROSTERS = replace(ROSTER_PAYLOADS, columns={**ROSTER_PAYLOADS.columns, **_HOW_IT_WENT})
-LANDED_CAREERS = replace(CAREER_PAYLOADS, columns={**CAREER_PAYLOADS.columns, **_HOW_IT_WENT})
-_RUNS = Table("runs", {"season": "string", "league_id": "string"})
+LANDED_ROSTERS = replace(ROSTER_PAYLOADS, columns={**ROSTER_PAYLOADS.columns, "page_id": "bigint", **_ACCOUNT})
+# A career request that fails lands too. A load then stops at it instead of missing a player silently.
+LANDED_CAREERS = replace(CAREER_PAYLOADS, columns={**CAREER_PAYLOADS.columns, **_ACCOUNT})
+# A refused roster does not land. These two keep its failed pages and all that was wrong with it.
+FAILED_PAGES = replace(LANDED_ROSTERS, name="failed_roster_pages")
+ROSTER_ISSUES = replace(ISSUES, name="roster_issues")
 
 # The range that monotonically_increasing_id gives each task.
 _NUMBERS_PER_TASK = 1 << 33
 
 
-def fetch_season(
-    spark: SparkSession,
+class Fetched(NamedTuple):
+    """How the fetch of some runs stands.
+
+    ``players`` has each listed player of an accepted roster, with the columns of ``LANDED_CAREERS``.
+    ``runs`` has each run's ``refusal`` of the roster if any, its ``career_calls``, and the number of
+    ``failed_requests`` with the ``first_errors``; ``page_error`` is that of the lowest failed page.
+    """
+
+    runs: DataFrame
+    players: DataFrame
+
+
+def fetch_runs(
     service: Service,
-    landing_dir: str | None = None,
-    season: str = DEFAULT_SEASON,
-    league_id: str = DEFAULT_LEAGUE_ID,
+    wanted: DataFrame,
+    landing: TableFolder,
     max_players: int | None = None,
     policy: FetchPolicy = DEFAULT_POLICY,
+) -> Fetched:
+    """Land the roster of each ``season`` and ``league_id`` in ``wanted``, and then its players' careers.
+
+    A roster is refused, and neither landed nor followed by any career request, if a page fails
+    (``roster_fetch``), a row is invalid (``roster_value``), a player repeats (``roster_duplicate``) or it
+    has no rows (``roster_empty``). Repeating the call requests only the rosters and careers that
+    ``landing`` does not yet hold in sound form. Each run that falls short is logged.
+    """
+    with staging(landing.spark) as stage:
+        wanted = stage(wanted.selectExpr(*_RUN).distinct())
+        earlier = landing.read_if_present(LANDED_ROSTERS)
+        requests = service.roster_requests(wanted.join(earlier.selectExpr(*_RUN).distinct(), _RUN, "left_anti"))
+        # Numbering the pages in their own order makes the roster's source order the same in every fetch.
+        numbered = with_place(requests, [], _PAGE).selectExpr(
+            *_PAGE, "target", f"{_next_payload_seq(earlier)}L + place - 1 AS payload_seq"
+        )
+        pages = stage(with_shape_errors(fetch(numbered, service.transport, policy, service.clock), ROSTER_SET))
+
+        roster = stage(read_ledger(stack([lookup(earlier, wanted, _RUN, "left_semi"), pages]), ROSTER_SET))
+        issues = stage(runs.roster_issues(roster))
+        refusal = "nullif(replace(verdict, 'roster_shape', 'roster_fetch'), 'published') AS refusal"
+        verdicts = stage(runs.run_verdicts(roster, issues).selectExpr("season", "run_league_id AS league_id", refusal))
+        accepted, failed_pages = verdicts.where("refusal IS NULL"), pages.where("error IS NOT NULL")
+        concurrently(
+            landing.spark,
+            lambda: landing.append(LANDED_ROSTERS, lookup(pages, accepted, _RUN, "left_semi")),
+            lambda: landing.append(FAILED_PAGES, failed_pages),
+            lambda: landing.append(ROSTER_ISSUES, issues),
+        )
+
+        listed = lookup(accepted_rows(roster), with_run(accepted), RUN, "left_semi")
+        if max_players is not None:
+            listed = first_per_group(listed, RUN, SOURCE_ORDER, max_players)
+        listed = listed.selectExpr(*RUN, "person_id AS request_key")
+        kept, requested = _complete_careers(listed, [landing], landing, service, policy)
+        landed = landing.read_if_present(LANDED_CAREERS).drop("row_count")
+        players = stack([requested, landed.join(kept.select("payload_seq", "row_count"), "payload_seq")])
+        report = measured(_report(wanted, verdicts, failed_pages, players))
+
+    for run in report.where("refusal IS NOT NULL OR failed_requests > 0").toLocalIterator():
+        log.warning("%s", _shortfall(run))
+    return Fetched(report, players)
+
+
+def require_all_fetched(fetched: Fetched) -> None:
+    """Fail if a roster was refused or a player got no usable response, with their number and the first errors."""
+    if run := fetched.runs.where("refusal IS NOT NULL OR failed_requests > 0").orderBy(*_RUN).first():
+        raise FetchError(_shortfall(run))
+
+
+def fetch_live_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: str | None = None,
+    league_id: str = DEFAULT_LEAGUE_ID,
+    service: Service | None = None,
+    policy: FetchPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Land a run's roster and then the career of each player on it, ready for any of the loads.
+    """Land rosters and careers in ``output_dir``: one row per player, or one for a run whose roster was refused.
 
-    What is already in ``landing_dir`` is not requested again, so a stopped fetch is finished by repeating
-    the call. Returns the same rows as ``resume_career_fetch``.
+    A player's ``outcome`` is ``fetched``, ``no_rows`` or ``failed``; see ``fetch_runs`` for the rest. Without
+    a ``service`` the calls recorded in ``data_dir`` are played back, and without a ``season`` all their runs.
     """
-    landing = TableFolder(spark, landing_dir)
-    earlier = landing.read_if_present(ROSTER_PAYLOADS)
-    if of_run(earlier, season, league_id).isEmpty():
-        requests = service.roster_requests(literal_table(spark, _RUNS, [(season, league_id)]))
-        pages = materialize(fetch(requests, service.transport, policy, service.clock))
-        answered, status = pages.selectExpr("count_if(outcome = 'ok')", "max(http_status)").first()
-        if not answered:
-            raise FetchError(f"the roster of season {season} in league {league_id} did not come (HTTP status {status})")
-        landing.append(LANDED_ROSTERS, _numbered(pages, _next_payload_seq(earlier)))
-
-    wanted = listings(of_run(landing.read(ROSTER_PAYLOADS), season, league_id))
-    if max_players is not None:
-        wanted = wanted.orderBy(*SOURCE_ORDER).limit(max_players)
-    return _complete_careers(wanted, [landing], landing, service, policy)
+    landing = TableFolder(spark, output_dir)
+    fetched = fetch_runs(*_source(spark, data_dir, season, league_id, service, policy), landing, policy=policy)
+    players = fetched.players.selectExpr(
+        *_RUN,
+        "request_key AS player_id",
+        "CASE WHEN row_count > 0 THEN 'fetched' WHEN row_count = 0 THEN 'no_rows' ELSE 'failed' END AS outcome",
+        "error",
+        "attempts",
+        "retry_errors",
+        "http_status",
+        "IF(error IS NULL, payload, NULL) AS payload",
+        "row_count",
+    )
+    refused = fetched.runs.where("refusal IS NOT NULL").selectExpr(*_RUN, "refusal AS outcome", "page_error AS error")
+    return stack([players, refused])
+
+
+def refresh_from_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: str | None = None,
+    league_id: str = DEFAULT_LEAGUE_ID,
+    service: Service | None = None,
+    policy: FetchPolicy = DEFAULT_POLICY,
+    landing_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Fetch, check and publish runs in one call, and say for each that it was published or where it stopped.
+
+    The fetch is that of ``fetch_live_service``. It lands in ``landing_dir``, by default ``landing`` in the
+    store: repeat the call to finish it, and name a new folder for fresh figures. A run that fails keeps its
+    earlier load and stops no other; with ``strict`` the job then raises at the end. The standard reports
+    read a published run by its season and league.
+    """
+    store = Store(spark, output_dir)
+    landing = TableFolder(spark, landing_dir or f"{store.root}/landing")
+    fetched = fetch_runs(*_source(spark, data_dir, season, league_id, service, policy), landing, policy=policy).runs
+    loaded = load_runs(landing, store, fetched.where("refusal IS NULL AND failed_requests = 0"))
+    outcomes = fetched.join(loaded, _RUN, "left").selectExpr(
+        *_RUN,
+        "coalesce(refusal, verdict, 'career_fetch') AS verdict",
+        "career_calls",
+        "failed_requests",
+        "first_errors",
+        "player_count",
+        "team_count",
+        "fact_count",
+    )
+    if strict and (run := outcomes.where("verdict <> 'published'").orderBy(*_RUN).first()):
+        errors = "".join(f"; {error}" for error in run.first_errors)
+        raise FetchError(f"season {run.season} of league {run.league_id} stopped at {run.verdict}{errors}")
+    return outcomes
 
 
 def resume_career_fetch(
@@ -87,23 +206,22 @@ def resume_career_fetch(
     """Request the careers that are absent or unusable in any run, and say for each player what was done.
 
     ``action`` is ``kept``, ``refetched`` or ``failed``. New responses are added to ``career_payloads`` in
-    ``output_dir``, which may be ``data_dir`` itself. Without a ``service``, each player's latest request in
-    ``fetch_attempts`` is played back.
+    ``output_dir``. Give ``data_dir`` itself there, and the next load reads them with the earlier ones, which
+    stay as they are. Without a ``service``, each player's latest request in ``fetch_attempts`` is played back.
     """
     landed, landing = open_tables(spark, data_dir), TableFolder(spark, output_dir)
-    if service is None:
-        recording = attempts.recorded_answers(landed.read(FETCH_ATTEMPTS), policy.attempts)
-        service = RecordedService(last_per_key(recording, ["request_key"], ["request_id"]))
-    folders = [landed] if landing.path == landed.path else [landed, landing]
-    return _complete_careers(listings(landed.read_for_parsing(ROSTER_PAYLOADS)), folders, landing, service, policy)
-
-
-def require_all_fetched(players: DataFrame) -> None:
-    """Fail if a fetch left any player without a usable response, with their number and the first few."""
-    failed = attempts.failure_summary(players.where("action = 'failed'"), "player_id").collect()
-    if failed:
-        examples = ", ".join(str(row.player_id) for row in failed)
-        raise FetchError(f"{failed[0].failed_keys} players got no usable career response, beginning with {examples}")
+    if landing.path == str(data_dir).rstrip("/"):
+        landing = landed
+    service = service or RecordedService(_recorded_careers(landed, policy))
+    wanted = listings(landed.read_for_parsing(ROSTER_PAYLOADS))
+    kept, requested = _complete_careers(wanted, list(dict.fromkeys([landed, landing])), landing, service, policy)
+    action = "IF(row_count IS NULL, 'failed', 'refetched') AS action"
+    return stack(
+        [
+            kept.selectExpr(*LISTING_AS_REPORTED, "'kept' AS action", "row_count"),
+            with_run(requested).selectExpr(*LISTING_AS_REPORTED, action, "row_count"),
+        ]
+    )
 
 
 def fetch_career_totals(
@@ -116,15 +234,15 @@ def fetch_career_totals(
 ) -> DataFrame:
     """Put every request in the call log through the fetcher, against the answers recorded for it.
 
-    This shows what a retry policy makes of real traffic. Each result lands once in ``fetch_results``, and
-    a second run with the same ``output_dir`` makes only the requests that have not landed.
+    This shows what a retry policy makes of real traffic. Each result lands once in ``fetch_results``, with
+    its errors, and a second run with the same ``output_dir`` makes only the requests that have not landed.
     """
     landing = TableFolder(spark, output_dir)
     requests = attempts.recorded_answers(open_tables(spark, data_dir).read(FETCH_ATTEMPTS), policy.attempts)
     pending = requests.join(landing.read_if_present(FETCH_RESULTS), list(FETCH_RESULTS.key), "left_anti")
     for wave in in_waves(pending, FETCH_RESULTS.key, policy.wave_size):
         landing.append(FETCH_RESULTS, fetch(wave, transport, policy, clock))
-    return landing.read_if_present(FETCH_RESULTS)
+    return landing.read_if_present(FETCH_RESULTS).drop(*_ERRORS)
 
 
 def summarize_failures(spark: SparkSession, data_dir: str, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -140,15 +258,36 @@ def access_denied_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often trying again has paid off after each status, for choosing the attempts and the backoff."""
-    return attempts.recovery_after_retries(open_tables(spark, data_dir).read(FETCH_ATTEMPTS))
+    return attempts.recovery_after_retries(open_tables(spark, data_dir).read_for_parsing(FETCH_ATTEMPTS))
+
+
+def _source(
+    spark: SparkSession, data_dir: str, season: str | None, league_id: str, service: Service | None, policy: FetchPolicy
+) -> tuple[Service, DataFrame]:
+    """The service and the runs to fetch from it. The recording in ``data_dir`` stands in for either."""
+    recording = TableFolder(spark, data_dir)
+    if service is None:
+        pages = attempts.recorded_answers(recording.read(ROSTER_ATTEMPTS), policy.attempts, _PAGE)
+        service = RecordedService(_recorded_careers(recording, policy), pages)
+    if season is None:
+        return service, recording.read(ROSTER_ATTEMPTS)
+    return service, literal_table(spark, RUNS, [(season, league_id)])
+
+
+def _recorded_careers(recording: TableFolder, policy: FetchPolicy) -> DataFrame:
+    requests = attempts.recorded_answers(recording.read(FETCH_ATTEMPTS), policy.attempts)
+    return last_per_key(requests, ["request_key"], ["request_id"])
 
 
 def _complete_careers(
     wanted: DataFrame, folders: Sequence[TableFolder], landing: TableFolder, service: Service, policy: FetchPolicy
-) -> DataFrame:
-    """Request and land the careers of the wanted players for whom ``folders`` hold no sound newest answer."""
+) -> tuple[DataFrame, DataFrame]:
+    """Request and land the careers of the wanted players for whom ``folders`` hold no sound newest answer.
+
+    Returns the ``payload_seq`` and ``row_count`` of each player who had one, and the rows that were landed.
+    """
     landed = stack(folder.read_if_present(CAREER_PAYLOADS) for folder in folders)
-    answers = inspect_answers(landed).selectExpr(*LISTING, "row_count")
+    answers = inspect_answers(landed).selectExpr(*LISTING, "payload_seq", "row_count")
     standing, first_number = concurrently(
         landing.spark,
         lambda: materialize(wanted.selectExpr(*LISTING).join(answers, list(LISTING), "left")),
@@ -157,21 +296,44 @@ def _complete_careers(
 
     pending = standing.where("row_count IS NULL").selectExpr("season", "run_league_id AS league_id", "request_key")
     for turn, wave in enumerate(in_waves(service.career_requests(pending), pending.columns, policy.wave_size)):
-        fetched = fetch(wave, service.transport, policy, service.clock)
-        landing.append(LANDED_CAREERS, _numbered(fetched, first_number + turn * policy.concurrency * _NUMBERS_PER_TASK))
+        start = first_number + turn * policy.concurrency * _NUMBERS_PER_TASK
+        fetched = with_shape_errors(fetch(wave, service.transport, policy, service.clock), CAREER_SET)
+        numbered = fetched.selectExpr(f"{start}L + monotonically_increasing_id() AS payload_seq", "*")
+        landing.append(LANDED_CAREERS, numbered)
         log.info("Landed wave %d of career responses in %s", turn + 1, landing.path)
+    requested = landing.read_if_present(LANDED_CAREERS).where(f"payload_seq >= {first_number}")
+    return standing.where("row_count IS NOT NULL"), requested
+
 
-    new = with_run(landing.read_if_present(CAREER_PAYLOADS)).where(f"payload_seq >= {first_number}")
-    requested = inspect_payloads(new, CAREER_SET).selectExpr(
-        *LISTING_AS_REPORTED, "IF(row_count IS NULL, 'failed', 'refetched') AS action", "row_count"
+def _report(wanted: DataFrame, verdicts: DataFrame, failed_pages: DataFrame, players: DataFrame) -> DataFrame:
+    requests = stack(
+        [
+            failed_pages.selectExpr(*_RUN, "page_id AS id", "error", "page_id"),
+            players.selectExpr(*_RUN, "request_key AS id", "error", "attempts"),
+        ]
+    )
+    # A run for which the service knows no page has no verdict, and its roster is empty.
+    totals = aggregate(
+        stack([wanted, verdicts.selectExpr("*", "true AS is_judged"), requests]),
+        _RUN,
+        "IF(count(is_judged) = 0, 'roster_empty', max(refusal)) AS refusal",
+        "coalesce(sum(attempts), 0) AS career_calls",
+        "min_by(error, page_id) AS page_error",
+    )
+    failures = attempts.first_errors(requests.where("error IS NOT NULL"), _RUN, "id")
+    return totals.join(failures, _RUN, "left").selectExpr(
+        *totals.columns,
+        "coalesce(failed_requests, 0) AS failed_requests",
+        "coalesce(first_errors, array()) AS first_errors",
     )
-    kept = standing.where("row_count IS NOT NULL").selectExpr(*LISTING_AS_REPORTED, "'kept' AS action", "row_count")
-    return stack([kept, requested])
 
 
-def _next_payload_seq(payloads: DataFrame) -> int:
-    return payloads.selectExpr("coalesce(max(payload_seq), 0) + 1").first()[0]
+def _shortfall(run: Row) -> str:
+    faults = [f"the roster was refused as {run.refusal}"] if run.refusal else []
+    if run.failed_requests:
+        faults.append(f"{run.failed_requests} requests failed, beginning with {'; '.join(run.first_errors)}")
+    return f"season {run.season} of league {run.league_id}: {', and '.join(faults)}"
 
 
-def _numbered(fetched: DataFrame, first_number: int) -> DataFrame:
-    return fetched.selectExpr(f"{first_number}L + monotonically_increasing_id() AS payload_seq", "*")
+def _next_payload_seq(payloads: DataFrame) -> int:
+    return payloads.selectExpr("coalesce(max(payload_seq), 0) + 1").first()[0]

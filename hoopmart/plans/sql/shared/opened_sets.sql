@@ -19,7 +19,7 @@ WITH found AS (
     FROM parsed_responses JOIN declared_sets USING (endpoint) LEFT JOIN contents USING (kind, payload_seq)
 )
 SELECT *,
-    coalesce(kind IN ('career', 'logged') AND is_empty
+    coalesce(kind IN ('career', 'call') AND is_empty
         OR len(missing) = 0 AND len([n FOR n IN lengths IF n IS DISTINCT FROM len(headers)]) = 0, false) AS sound,
     if(sound, coalesce(len(row_list), 0), NULL)::INTEGER AS row_count
 FROM compared

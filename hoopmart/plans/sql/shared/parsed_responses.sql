@@ -3,6 +3,7 @@ WITH landed AS (
     SELECT 'roster' AS endpoint, * FROM roster_payloads
     UNION ALL BY NAME SELECT 'career' AS endpoint, * FROM career_payloads
     UNION ALL BY NAME SELECT DISTINCT 'call' AS endpoint, attempt_id AS payload_seq, payload FROM fetch_attempts
+    UNION ALL BY NAME SELECT DISTINCT 'page' AS endpoint, attempt_id AS payload_seq, payload FROM roster_attempts
 ), bodies AS (
     SELECT * EXCLUDE (payload),
         CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END::JSON AS body

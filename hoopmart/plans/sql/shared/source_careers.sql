@@ -26,5 +26,5 @@ SELECT kind, payload_seq, row_no, count(code) = 0 AS valid,
     any_value(whole) FILTER (field = 'PTS')::INTEGER AS pts,
     any_value(text) FILTER (field = 'SEASON_ID') AS season_id
 FROM source_values
-WHERE kind <> 'roster'
+WHERE kind NOT IN ('roster', 'page')
 GROUP BY ALL

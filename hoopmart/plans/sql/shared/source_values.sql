@@ -21,8 +21,8 @@ WITH cleaned AS (
 )
 SELECT kind, payload_seq, row_no, field, raw, reading, text, fraction, whole,
     CASE WHEN if(reading = 'text', text IS NULL, coalesce(raw, '') = '')
-            THEN if(field IN ('PERSON_ID', 'PLAYER_ID', 'LEAGUE_ID') OR field = 'TEAM_ID' AND kind <> 'roster',
-                'required', NULL)
+            THEN if(field IN ('PERSON_ID', 'PLAYER_ID', 'LEAGUE_ID')
+                OR field = 'TEAM_ID' AND kind NOT IN ('roster', 'page'), 'required', NULL)
         WHEN reading = 'double' AND fraction IS NULL THEN 'not_a_number'
         WHEN reading IN ('id', 'int') AND whole IS NULL THEN if(is_decimal, 'out_of_range', 'not_a_number')
     END AS code

@@ -1,2 +1,2 @@
--- One row per payload.
-SELECT * FROM opened_sets WHERE kind = endpoint
+-- One row per landed payload.
+SELECT * FROM opened_sets WHERE kind IN ('roster', 'career')

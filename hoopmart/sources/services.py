@@ -1,5 +1,6 @@
 """The statistics service, over HTTP or played back from a recording."""
 
+import math
 from collections.abc import Mapping
 from functools import cached_property
 from importlib import import_module
@@ -27,7 +28,7 @@ class Service(Protocol):
     clock: Clock
 
     def roster_requests(self, runs: DataFrame) -> DataFrame:
-        """The requests for the whole roster of each ``season`` and ``league_id``."""
+        """One request per page of the roster of each ``season`` and ``league_id``, with its ``page_id``."""
 
     def career_requests(self, players: DataFrame) -> DataFrame:
         """One request for each row's ``request_key`` and ``league_id``."""
@@ -54,7 +55,7 @@ def play_back(answers: list[dict] | None, attempt: int, timeout_seconds: float)
     return Answer(**answers[attempt - 1]) if answers and attempt <= len(answers) else Answer()
 
 
-NO_WAITING = Clock(sleep=lambda seconds: None)
+NO_WAITING = Clock(sleep=lambda seconds: None, patience_seconds=math.inf)
 
 
 class HttpService:
@@ -70,7 +71,7 @@ class HttpService:
 
     def roster_requests(self, runs: DataFrame) -> DataFrame:
         query = f"format_string('{ROSTER_QUERY}', url_encode(league_id), url_encode(season))"
-        return runs.selectExpr("*", f"concat({text_literal(self.roster_url)}, {query}) AS target")
+        return runs.selectExpr("*", "1L AS page_id", f"concat({text_literal(self.roster_url)}, {query}) AS target")
 
     def career_requests(self, players: DataFrame) -> DataFrame:
         query = f"format_string('{CAREER_QUERY}', request_key, url_encode(league_id))"
@@ -80,7 +81,7 @@ class HttpService:
 class RecordedService:
     """Answers from earlier calls, for trying a fetch without the network and without waiting.
 
-    ``careers`` has one row per ``request_key``, and ``roster_pages`` one per page of a ``season`` and
+    ``careers`` has one row per ``request_key``, and ``roster_pages`` one per ``page_id``, ``season`` and
     ``league_id``. In both, ``target`` lists the answers to successive attempts. They reach the tasks by a
     join, so a recording can be as large as any table.
     """

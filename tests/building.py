@@ -24,6 +24,7 @@ INPUT_TABLES = {
         model.ROSTER_PAYLOADS,
         model.CAREER_PAYLOADS,
         model.FETCH_ATTEMPTS,
+        model.ROSTER_ATTEMPTS,
         *ORDER_SCHEMA,
     )
 }
@@ -89,6 +90,13 @@ def landed(payload_seq: int, payload: str | None, request_key: int | None = None
     return {"payload_seq": payload_seq, "request_key": request_key, "payload": payload, **run, **columns}
 
 
+def call(attempt_id: int, key: int, http_status: int | None, payload: str | None = None, **columns: object) -> dict:
+    """A row of either call log, sent ``attempt_id`` seconds in. ``key`` is the player or the page."""
+    request = {"request_id": key, "request_key": key, "page_id": key, "season": "2022-23", "league_id": "00"}
+    answer = {"sent_at": at(attempt_id / 3600), "http_status": http_status, "payload": payload}
+    return {"attempt_id": attempt_id, **request, **answer, **columns}
+
+
 def extracted(payload_seq: int, cells: dict, **columns: object) -> dict:
     """A row of either extract, with its cells as text."""
     texts = {name: None if cell is None else str(cell) for name, cell in cells.items()}

@@ -49,6 +49,7 @@ class _Maker(Random):
             "career_rows": self.with_copies(self.extract(CAREER_SET, 150)),
             **self.responses(),
             "fetch_attempts": self.with_copies([self.call(number) for number in range(400)]),
+            "roster_attempts": _Maker(0).roster_calls(),
             "nation": [{"n_nationkey": key} for key in (1, 1, None)],
             "customer": [{"c_custkey": key, "c_nationkey": self.choice((1, 2, None))} for key in (1, 2, 2, 3, None)],
             "orders": [{"o_orderkey": key, "o_custkey": self.choice((1, 2, 8, None))} for key in range(9)],
@@ -207,6 +208,18 @@ class _Maker(Random):
                     land(careers, body, asked, season, league_id, self.instant())
         return {"roster_payloads": rosters, "career_payloads": careers}
 
+    def roster_calls(self) -> list[dict]:
+        """Many small runs, so that some get through every stage."""
+        calls = []
+        for run in range(60):
+            for page_id in self.sample(range(12), self.choice((1, 1, 1, 2, 7))):
+                for status in [self.choice((None, 200, 200, 429, 503)), *self.sometimes(0.2, ([], [403]), [200])]:
+                    listed = self.choices(PLAYER_IDS, k=self.choice((0, 1, 1, 1, 1, 12)))
+                    page = {"page_id": page_id, "season": f"run {run // 2}", "league_id": "0" * (1 + run % 2)}
+                    answer = {"http_status": status, "payload": self.body(ROSTER_SET, listed, 0.1)}
+                    calls.append(self.call(len(calls)) | page | answer)
+        return self.with_copies(calls)
+
     def call(self, attempt_id: int) -> dict:
         asked = self.player_id()
         return {

@@ -12,14 +12,16 @@ from pyspark import TaskContext
 from hoopmart import cli
 from hoopmart.equivalent_sql import equivalent_sql
 from hoopmart.errors import FetchError
-from hoopmart.model import CAREER_PAYLOADS
+from hoopmart.model import CAREER_PAYLOADS, ROSTER_PAYLOADS
 from hoopmart.operators.fetch import Answer, Clock, FetchPolicy, fetch, make_request
-from hoopmart.plans import fetching
+from hoopmart.plans import bulk_loads, fetching
 from hoopmart.plans.loads import ingest_full_refresh
+from hoopmart.plans.publishing import QUALITY_CHECKS
 from hoopmart.plans.reports import top_career_scorers
 from hoopmart.sources.services import NO_WAITING, HttpService, RecordedService, play_back
+from hoopmart.sources.store import Store
 from hoopmart.sources.tables import TableFolder
-from tests.building import at, career_body, frame, landed, listing, roster_body, totals, write_tables
+from tests.building import at, call, career_body, frame, landed, listing, roster_body, totals, write_tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 OK = Answer(200, None, "{}")
@@ -43,13 +45,22 @@ def noting_calls(folder: Path):
     return transport
 
 
-def recording(spark, roster, careers):
+def recording(spark, pages, careers):
+    """A service that answers once for each ``(page or player, status, body)``."""
     answer = "array(struct(http_status, string(NULL) AS retry_after, payload)) AS target"
-    pages = frame(
-        spark, "season string, league_id string, http_status int, payload string", [("2022-23", "00", *roster)]
+    pages, careers = (frame(spark, "id bigint, http_status int, payload string", rows) for rows in (pages, careers))
+    return RecordedService(
+        careers.selectExpr("id AS request_key", answer),
+        pages.selectExpr("'2022-23' AS season", "'00' AS league_id", "id AS page_id", answer),
     )
-    answers = frame(spark, "request_key bigint, http_status int, payload string", careers)
-    return RecordedService(answers.selectExpr("request_key", answer), pages.selectExpr("season", "league_id", answer))
+
+
+def fetch_season(spark, service, landing, calls: Path):
+    """Fetch the default run. Returns how it stands, and the bodies of the calls that this made."""
+    service.transport = noting_calls(calls)
+    wanted = frame(spark, "season string, league_id string", [("2022-23", "00")])
+    fetched = fetching.fetch_runs(service, wanted, TableFolder(spark, landing))
+    return fetched, sorted(filter(None, (path.read_text() for path in calls.iterdir())))
 
 
 @pytest.mark.parametrize(
@@ -76,6 +87,24 @@ def test_waits_double_with_jitter_unless_the_service_names_seconds():
     assert result.wait_seconds == 12.5
 
 
+def test_each_retry_is_logged_and_a_failure_keeps_its_cause(caplog):
+    result, _ = scripted(Answer(), Answer(200, None, "<html>"), Answer(403, None, "blocked"))
+    assert (result.retry_errors, result.error) == (["no_response", "bad_body"], "http_403")
+    assert "blocked" in result.cause
+    assert [message.split(",")[0] for message in caplog.messages] == [
+        "Attempt 1 failed with no_response",
+        "Attempt 2 failed with bad_body",
+    ]
+
+
+def test_an_absurd_wait_ends_only_its_own_request(spark):
+    def transport(target, attempt, timeout_seconds):
+        return Answer(429, "9" * 20) if target == 0 else OK
+
+    fetched = fetch(spark.range(3).selectExpr("id", "id AS target"), transport, FetchPolicy(concurrency=1), Clock())
+    assert sorted(tuples(fetched.select("id", "attempts", "error"))) == [(0, 1, "http_429"), (1, 1, None), (2, 1, None)]
+
+
 def test_a_policy_must_make_sense():
     with pytest.raises(ValueError, match="at least 1"):
         FetchPolicy(attempts=0)
@@ -91,6 +120,7 @@ def test_a_raising_transport_costs_only_its_request_and_concurrency_is_bounded(s
     fetched = fetch(requests, transport, FetchPolicy(concurrency=3, timeout_seconds=5), NO_WAITING)
     rows = fetched.selectExpr("*", "spark_partition_id() AS task").collect()
     assert Counter((row.outcome, row.payload) for row in rows) == {("ok", '{"timeout": 5}'): 19, ("exhausted", None): 1}
+    assert [row.cause for row in rows if row.error] == ["TimeoutError()"]
     assert len({row.task for row in rows}) == 3
 
 
@@ -139,7 +169,7 @@ def test_resuming_requests_only_what_is_absent_or_unusable(spark, tmp_path, outp
     roster = roster_body(listing(1), listing(2), listing(3))
     earlier = [landed(1, career_body(totals(1)), 1), landed(2, "<html>", 2)]
     folder = write_tables(tmp_path, roster_payloads=[landed(1, roster)], career_payloads=earlier)
-    service = recording(spark, (200, roster), [(1, 200, "never asked for"), (2, 200, "{}"), (3, 403, "denied")])
+    service = recording(spark, [], [(1, 200, "never asked for"), (2, 200, "{}"), (3, 403, "denied")])
 
     def resume(name):
         service.transport = noting_calls(tmp_path / name)
@@ -152,20 +182,74 @@ def test_resuming_requests_only_what_is_absent_or_unusable(spark, tmp_path, outp
     assert len(set(numbers) - {1, 2}) == len(numbers) == 3
 
 
-def test_a_fetched_season_loads_once_no_player_is_left_failed(spark, output):
-    roster, first = (200, roster_body(listing(1), listing(2))), (1, 200, career_body(totals(1)))
-    with pytest.raises(FetchError, match="did not come"):
-        fetching.fetch_season(spark, recording(spark, (403, "denied"), []), output)
+def test_a_load_sees_what_was_resumed_beside_a_table_of_one_file(spark, tmp_path):
+    tables = {"roster_payloads": [landed(1, roster_body(listing(1)))], "fetch_attempts": [call(1, 1, 200, "{}")]}
+    folder = write_tables(tmp_path, **tables)
+    (part,) = Path(write_tables(tmp_path / "parts", career_payloads=[landed(1, "<html>", 1)])).glob("*/*")
+    (tmp_path / "career_payloads.parquet").write_bytes(part.read_bytes())
+
+    assert ingest_full_refresh(spark, folder).first().status == "failed"
+    assert [fetching.resume_career_fetch(spark, folder, folder).first().action for _ in "12"] == ["refetched", "kept"]
+    assert ingest_full_refresh(spark, folder).first().status == "published"
+    assert (tmp_path / "career_payloads.parquet").read_bytes() == part.read_bytes()
 
-    blocked = fetching.fetch_season(spark, recording(spark, roster, [first, (2, 403, "denied")]), output)
-    with pytest.raises(FetchError, match="1 players .* beginning with 2"):
+
+@pytest.mark.parametrize(
+    ("second_page", "message"),
+    [
+        ((200, "{}"), "roster_fetch, and 1 requests failed, beginning with 2: bad_shape"),
+        ((403, "denied"), "roster_fetch, and 1 requests failed, beginning with 2: http_403"),
+        ((200, roster_body(listing(2, to_year="soon"))), "roster_value"),
+        ((200, roster_body(listing("1.0"))), "roster_duplicate"),
+    ],
+)
+def test_a_refused_roster_costs_no_career_call_and_is_asked_for_again(spark, tmp_path, output, second_page, message):
+    first_page, careers = (1, 200, roster_body(listing(1))), [(1, 200, "{ }"), (2, 200, "{ }")]
+    service = recording(spark, [first_page, (2, *second_page)], careers)
+    refused, bodies = fetch_season(spark, service, output, tmp_path / "first")
+    with pytest.raises(FetchError, match=f"refused as {message}$"):
+        fetching.require_all_fetched(refused)
+    assert "{ }" not in bodies and TableFolder(spark, output).read(ROSTER_PAYLOADS).isEmpty()
+
+    service = recording(spark, [first_page, (2, 200, roster_body(listing(2)))], careers)
+    fetching.require_all_fetched(fetch_season(spark, service, output, tmp_path / "second")[0])
+    assert ingest_full_refresh(spark, output).first().loaded_player_count == 2
+
+
+def test_a_fetched_season_loads_once_no_player_is_left_failed(spark, tmp_path, output):
+    pages, first = [(1, 200, roster_body(listing(1), listing(2)))], (1, 200, career_body(totals(1)))
+    blocked, _ = fetch_season(spark, recording(spark, pages, [first, (2, 403, "denied")]), output, tmp_path / "first")
+    with pytest.raises(FetchError, match="1 requests failed, beginning with 2: http_403"):
         fetching.require_all_fetched(blocked)
+    assert "denied" in TableFolder(spark, output).read(fetching.LANDED_CAREERS).where("request_key = 2").first().cause
     assert ingest_full_refresh(spark, output).first().status == "failed"
 
-    fetching.require_all_fetched(fetching.fetch_season(spark, recording(spark, roster, [(2, 200, "{}")]), output))
+    mended, bodies = fetch_season(spark, recording(spark, pages, [first, (2, 200, "{}")]), output, tmp_path / "second")
+    fetching.require_all_fetched(mended)
+    assert bodies == ["{}"] and sorted(tuples(mended.players.select("request_key", "row_count"))) == [(1, 1), (2, 0)]
     assert tuples(ingest_full_refresh(spark, output)) == [("published", 2, 2, 2, 1, 1, 1, 0)]
 
 
+def test_a_failed_refresh_keeps_the_earlier_load_and_stops_no_other_run(spark, tmp_path, output):
+    def refresh(name, second_answer, points):
+        pages = [call(n, 1, 200, roster_body(listing(n), listing(3)), season=f"season {n}") for n in (1, 2)]
+        careers = [call(1, 1, 503), call(2, 1, 200, career_body(totals(1, pts=points))), call(3, 3, 200, "{}")]
+        folder = write_tables(tmp_path / name, roster_attempts=pages, fetch_attempts=[*careers, second_answer])
+        return folder, sorted(tuples(fetching.refresh_from_service(spark, folder, output, landing_dir=folder)))
+
+    refresh("first", call(4, 2, 200, career_body(totals(2, pts=20))), 10)
+    folder, verdicts = refresh("second", call(4, 2, 404), 11)
+    assert verdicts == [
+        ("season 1", "00", "published", 3, 0, [], 2, 2, 1),
+        ("season 2", "00", "career_fetch", 2, 1, ["2: http_404"], None, None, None),
+    ]
+    assert [top_career_scorers(spark, output, season=f"season {n}").first().pts for n in (1, 2)] == [11, 20]
+    newest = Store(spark, output).current()
+    assert [row.passed for row in newest.read(QUALITY_CHECKS).collect()] == [True] * 15
+    assert tuples(newest.read(bulk_loads.MISSING_BY_RUN).select("season", "player_id")) == [("season 1", 3)]
+    assert [cli.main(["run", "refresh_from_service", folder, f"season=season {n}"]) for n in (1, 2, 3)] == [0, 1, 1]
+
+
 def test_the_command_line_fetches_over_http_and_loads(spark, tmp_path, output, monkeypatch):
     requests = pytest.importorskip("requests")
     pages = {
@@ -202,3 +286,8 @@ def test_the_command_line_fetches_over_http_and_loads(spark, tmp_path, output, m
     (fetched,) = TableFolder(spark, landing).read(fetching.LANDED_CAREERS).collect()
     assert (fetched.request_key, fetched.outcome, fetched.attempts, fetched.wait_seconds) == (17, "ok", 2, 0.1)
     assert tuples(top_career_scorers(spark, output).select("display_first_last", "pts")) == [("Zoë", 100)]
+
+    refresh = ["refresh", landing, str(tmp_path / "runs"), *options.replace("--max-players 1", "").split()]
+    assert cli.main([*refresh, "--backoff-seconds", "0"]) == 1
+    pages["https://stats.invalid/career?perMode=Totals&playerId=18&leagueId=00"] = "{}"
+    assert cli.main(refresh) == 0

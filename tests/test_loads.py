@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from hoopmart.cli import main
+from hoopmart.cli import find_jobs, main
 from hoopmart.errors import DataQualityError, NothingPublishedError, ResponseShapeError
 from hoopmart.model import FACTS, PLAYERS, STAR, TEAMS
 from hoopmart.operators.checks import gate_verdict, quality_checks
@@ -115,6 +115,11 @@ def test_the_command_line_exits_with_1_on_failure(spark, landing, output, caplog
         Store(spark, output).current()
 
 
+@pytest.mark.parametrize("job", ["ingest_full_refresh", "ingest_smoke_run", "ingest_and_report"])
+def test_a_failed_load_exits_with_1_as_a_job_too(spark, landing, job):
+    assert main(["run", job, landing, "season=roster_duplicate"]) == 1
+
+
 def test_a_trial_of_no_players_fails(spark, landing):
     trial = loads.ingest_smoke_run(spark, landing, max_players=0)
     assert trial.isEmpty()
@@ -149,6 +154,8 @@ def test_a_stopped_backfill_finishes_without_loading_any_run_twice(spark, landin
     )
     assert sorted(tuples(store.read_across(bulk_loads.BACKFILLED_RUNS).where("verdict = 'published'"))) == published
     assert [rows.count() for rows in bulk_loads.read_run(store, "2022-23", "00")] == [4, 3, 3]
+    for report in standard_reports(bulk_loads.read_run(store, "2022-23", "00")):
+        assert find_jobs()[report](spark, output, season="2022-23", league_id="00").collect()
     assert not list(Path(output).glob("*/*/season=orphan_fact"))
     with pytest.raises(NothingPublishedError):
         bulk_loads.read_run(store, "orphan_fact", "00")
@@ -168,6 +175,14 @@ def test_a_diagnosis_lists_the_later_faults_too(spark, landing):
     }
 
 
+def test_an_unreadable_cell_neither_hides_nor_invents_a_fault(spark, tmp_path):
+    roster = roster_body(listing(1, to_year="soon"), listing(2), listing(3), listing(3, from_year="?"))
+    careers = [landed(1, "<html>", 1), landed(2, career_body(totals(1)), 2)]
+    landing = write_tables(tmp_path, roster_payloads=[landed(1, roster)], career_payloads=careers)
+    stages = sorted(issue.stage for issue in bulk_loads.diagnose_runs(spark, landing).collect())
+    assert stages == ["career_shape", "roster_duplicate", "roster_value", "roster_value"]
+
+
 def test_salvaged_runs_keep_their_keys_and_foreign_keys(spark, messy, output):
     dirtiest = bulk_loads.ingest_with_quarantine(spark, messy, output).where("league_id = '0'").first()
     store = Store(spark, output)

@@ -1,15 +1,17 @@
 """What must hold of the physical plans for the jobs to work on large, skewed tables."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from hoopmart import runtime
-from hoopmart.model import CAREER_PAYLOADS, CAREER_SET
+from hoopmart.model import CAREER_PAYLOADS, CAREER_SET, FETCH_ATTEMPTS, ROSTER_PAYLOADS, ROSTER_SET
+from hoopmart.operators import attempts, coverage, graphs, names, runs
 from hoopmart.operators.frames import aggregate, lookup
 from hoopmart.operators.intake import accepted_rows, of_run, read_ledger
 from hoopmart.operators.ordered import with_place
-from hoopmart.plans import changes, extracts, identity, quality, reports, responses
+from hoopmart.plans import changes, estimates, extracts, identity, quality, reports, responses
 from hoopmart.sources.tables import TableFolder
 from tests.comparing import bag
 
@@ -20,6 +22,11 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def inputs_of_sorts_and_keyed_shuffles(rows) -> list[str]:
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) (?:Sort|Exchange)\nInput (.*)\nArguments: (?!RoundRobin)", plan)
+
+
 def largest_task_share(rows) -> float:
     sizes = bag(rows.selectExpr("*", "spark_partition_id() AS task").toArrow().select(["task"]))
     return max(sizes.values()) / sizes.total()
@@ -67,6 +74,44 @@ def test_a_response_is_parsed_once_and_only_if_it_is_of_the_run(cluster, deliver
     assert "EqualTo(season,2022-23)" in plan
 
 
+def test_no_body_is_sorted_or_shuffled_by_key_to_find_the_newest_answer(cluster, delivered):
+    rosters, careers = map(TableFolder(cluster, delivered).read, (ROSTER_PAYLOADS, CAREER_PAYLOADS))
+    for rows in (
+        runs.read_answers(read_ledger(rosters, ROSTER_SET), careers),
+        coverage.inspect_answers(careers),
+        coverage.players_without_season_line(rosters, careers),
+    ):
+        moved = inputs_of_sorts_and_keyed_shuffles(rows)
+        assert moved and not re.search(r"\b(payload|document|sets|wanted)#", " ".join(moved))
+
+
+def test_recorded_bodies_are_shuffled_once(cluster, delivered):
+    recorded = attempts.recorded_answers(TableFolder(cluster, delivered).read(FETCH_ATTEMPTS), 3)
+    assert plan_of(recorded).count("Exchange") == 1
+
+
+def test_only_distinct_keys_are_shuffled_to_find_the_missing_ones(cluster, delivered):
+    plan = plan_of(estimates.approx_missing_keys(cluster, delivered))
+    assert plan.count("hashpartitioning") == len(re.findall(r"hashpartitioning.*\n.*HashAggregate", plan)) == 2
+
+
+def test_each_step_of_a_search_leaves_fewer_memberships(cluster, monkeypatch):
+    sizes = []
+
+    def counting(start, step, is_done):
+        return runtime.iterate(start, step, lambda left: sizes.append(left.count()) or is_done(left))
+
+    monkeypatch.setattr(graphs, "iterate", counting)
+    chain = cluster.range(8).selectExpr("(id + 1) DIV 2 AS member", "id DIV 2 AS squad")
+    graphs.steps_from_origins(chain, chain.where("member = 0"), ["member"], ["squad"])
+    assert sizes == [8, 6, 4, 2, 0]
+
+
+def test_the_pairs_of_a_common_name_are_written_by_many_tasks(cluster):
+    players = cluster.range(1500).selectExpr("id AS player_id", "'Ann Lee' AS display_first_last", "2020 AS from_year")
+    assert largest_task_share(names.near_namesakes(players)) < 0.2
+
+
 def test_a_leaderboard_reads_only_its_columns_and_never_sorts_all_rows(cluster, delivered):
     plan = plan_of(reports.top_career_scorers(cluster, delivered))
     assert "TakeOrderedAndProject" in plan and "fg_pct" not in plan and "from_year" not in plan
