@@ -1,18 +1,28 @@
 """Applying and previewing newer rows on stored tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.scalars import text_literal
-from hoopmart.model import FACT_KEY, FACTS, TIME_ORDER, Table
-from hoopmart.operators.conform import as_players
-from hoopmart.operators.frames import last_per_key, lookup, stack
+from hoopmart.functions.scalars import any_null, struct_of, text_literal
+from hoopmart.model import FACT_KEY, FACTS, PLACE_IN_TIME, TEAM_ATTRIBUTES, TEAMS, TIME_ORDER, Table
+from hoopmart.operators.conform import as_players, first_description
+from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
 from hoopmart.runtime import materialize
 
+# Each attribute is kept with the place where it was first seen, because an earlier row may yet arrive.
+FIRST_SIGHTS = {f"first_{name}": "struct<payload_seq: bigint, row_no: int, text: string>" for name in TEAM_ATTRIBUTES}
+MERGED_TEAMS = replace(TEAMS, columns={**TEAMS.columns, **FIRST_SIGHTS})
+
+
+def dated(table: Table) -> Table:
+    """A table whose rows also have their place in time. A row of a full load has none, and counts as the oldest."""
+    return replace(table, columns={**table.columns, **PLACE_IN_TIME})
+
 
 def newest_players(roster: DataFrame, season: str) -> DataFrame:
-    """Each player's newest typed roster row, as a row of the players table."""
-    listed = as_players(roster, text_literal(season), keep=TIME_ORDER)
-    return last_per_key(listed, ["player_id"], TIME_ORDER).drop(*TIME_ORDER)
+    """Each player's newest typed roster row as a row of the players table, with its place in time order."""
+    return last_per_key(as_players(roster, text_literal(season), keep=TIME_ORDER), ["player_id"], TIME_ORDER)
 
 
 def newest_facts(careers: DataFrame) -> DataFrame:
@@ -21,22 +31,46 @@ def newest_facts(careers: DataFrame) -> DataFrame:
 
 
 def upsert(table: Table, stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows with one update per key applied, and the ``action`` that gave each row.
+    """The rows of a dated table with one update per key applied, and the ``action`` that gave each row.
 
-    An update replaces all stored rows with its key. Other stored rows are kept, even repeated ones.
+    An update replaces all stored rows with its key, unless one of them is newer. Other stored rows are
+    kept, even repeated ones.
     """
-    key = list(table.key)
-    stored_keys = stored.selectExpr(*key, "'replaced' AS action").distinct()
-    applied = materialize(updates.selectExpr(*table.columns).join(stored_keys, key, "left"))
+    key, place = list(table.key), struct_of(TIME_ORDER)
+    matched = updates.selectExpr(*table.columns).join(aggregate(stored, key, f"max({place}) AS stored"), key, "left")
+    applied = materialize(matched.where(f"stored IS NULL OR stored <= {place}"))
     kept = lookup(stored, applied.selectExpr(*key), key, "left_anti")
     return stack(
         [
-            applied.selectExpr(*table.columns, "coalesce(action, 'inserted') AS action"),
+            applied.selectExpr(*table.columns, "IF(stored IS NULL, 'inserted', 'replaced') AS action"),
             kept.selectExpr(*table.columns, "'kept' AS action"),
         ]
     )
 
 
+def with_key_fault(table: Table, rows: DataFrame) -> DataFrame:
+    """Add as ``reason`` why a row cannot be in a table with a primary key: ``null_key``, ``repeated_key`` or null."""
+    repeated = aggregate(rows, table.key, "count(*) > 1 AS repeats").where("repeats")
+    reason = f"CASE WHEN {any_null(table.key)} THEN 'null_key' WHEN repeats THEN 'repeated_key' END AS reason"
+    return lookup(rows, repeated, table.key).selectExpr(*rows.columns, reason)
+
+
+def merge_teams(stored: DataFrame, roster: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of ``MERGED_TEAMS`` after adding the teams of typed roster rows, and each ``team_id`` in ``named``.
+
+    An attribute from a full load stays. Any other is the first in source order, whenever that was merged.
+    """
+    as_loaded = "IF({0} IS NULL, NULL, struct(bigint(NULL) AS payload_seq, int(NULL) AS row_no, {0} AS text))"
+    known = (f"coalesce(first_{name}, {as_loaded.format(name)}) AS first_{name}" for name in TEAM_ATTRIBUTES)
+    seen = aggregate(roster, ["team_id"], *(f"{first_description(name)} AS first_{name}" for name in TEAM_ATTRIBUTES))
+    return aggregate(
+        stack([stored.selectExpr("team_id", *known), seen, named.distinct()]).where("team_id IS NOT NULL"),
+        ["team_id"],
+        *(f"min(first_{name}).text AS {name}" for name in TEAM_ATTRIBUTES),
+        *(f"min(first_{name}) AS first_{name}" for name in TEAM_ATTRIBUTES),
+    )
+
+
 def field_changes(old: DataFrame, new: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """How a table with a unique key would change: a row per added or removed key, and per changed field."""
 

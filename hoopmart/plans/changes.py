@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.model import CAREER_ROWS, DEFAULT_SEASON, FACTS, PLAYERS, Table
+from hoopmart.model import CAREER_ROWS, DEFAULT_SEASON, FACTS, PLAYERS, STAR, TIME_ORDER, Table
 from hoopmart.operators import history, merge
 from hoopmart.operators.audits import distribution_shift
 from hoopmart.plans.extracts import read_careers, read_roster
 from hoopmart.sources.store import Store, open_tables
+from hoopmart.sources.tables import table_like
 
 
 def upsert_players(
@@ -16,7 +17,7 @@ def upsert_players(
     store_dir: str | None = None,
     season: str = DEFAULT_SEASON,
 ) -> DataFrame:
-    """Merge each player's newest roster row into the copy of the players that ``output_dir`` keeps."""
+    """Merge each player's newest roster row into the players of the store ``output_dir``; its other tables stay."""
     updates = merge.newest_players(read_roster(spark, data_dir), season)
     return _merge(Store(spark, output_dir), store_dir or data_dir, PLAYERS, updates)
 
@@ -24,7 +25,7 @@ def upsert_players(
 def upsert_career_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge each fact key's newest totals into the copy of the facts that ``output_dir`` keeps."""
+    """Merge each fact key's newest totals into the facts of the store ``output_dir``; its other tables stay."""
     updates = merge.newest_facts(read_careers(spark, data_dir))
     return _merge(Store(spark, output_dir), store_dir or data_dir, FACTS, updates)
 
@@ -63,7 +64,16 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lateness_by_day(open_tables(spark, data_dir).read(CAREER_ROWS))
 
 
-def _merge(copy: Store, original_dir: str, table: Table, updates: DataFrame) -> DataFrame:
-    """Publish the merged table as the copy's next version. The first merge starts from the original."""
-    stored = copy.current() if copy.versions() else open_tables(copy.spark, original_dir)
-    return copy.replace(table.name, merge.upsert(table, stored.read(table), updates))
+def _merge(store: Store, original_dir: str, table: Table, updates: DataFrame) -> DataFrame:
+    """Publish the merged table as the store's next version. An empty store starts as a copy of the original.
+
+    The written rows keep their place in time, so an older extract that is merged later overrides nothing.
+    """
+    is_started = bool(store.versions())
+    stored = store.current() if is_started else open_tables(store.spark, original_dir)
+    merged = merge.upsert(merge.dated(table), stored.read(merge.dated(table)), updates)
+    written = table_like(table.name, merged)
+    copied = [] if is_started else [other for other in STAR if other != table and stored.has(other)]
+    with store.draft(amend=is_started) as folder:
+        folder.write_all([(written, merged), *((other, stored.read(other)) for other in copied)])
+    return folder.read(written).drop(*TIME_ORDER)
