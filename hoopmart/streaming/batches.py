@@ -4,16 +4,17 @@ Micro-batch *n* writes all its tables as version *n* of the store. A batch that
 stop finds its version published and writes nothing, so no row is lost or doubled, and the tables of one
 job always agree with each other.
 
-What a job must remember is kept in those tables too. No row may be dropped for being late, so there can
-be no watermark, and Spark's state store would only ever grow.
+No row may be dropped for being late, so there is no watermark. What a job must remember by time is kept
+in those tables, and what it must remember by player in Spark's state store; see ``newest``.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.errors import MissingTableError
 from hoopmart.model import Table
 from hoopmart.operators.frames import last_per_key, stack
 from hoopmart.runtime import staging
@@ -29,13 +30,16 @@ BATCHES_PER_SNAPSHOT = 16
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table as a stream of its files, however old they are."""
+    folder = TableFolder(spark, data_dir)
+    if not folder.has(table):
+        raise MissingTableError(f"there is no {folder.location(table)}; a stream reads a folder of tables, not a store")
     reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # Given as a pattern, the table may be a single file as well as a directory.
-    return reader.parquet(f"{TableFolder(spark, data_dir).path}/{{{table.name}}}.parquet")
+    return reader.parquet(f"{folder.path}/{{{table.name}.parquet,{table.name}.increments/*}}")
 
 
 def read_keyed(store: Store, table: Table, only: DataFrame | None = None) -> DataFrame:
-    """The current rows of a table that batches upsert into; with ``only``, those with one of its keys."""
+    """The current rows of a table that batches upsert into; with ``only``, those that match its key columns."""
     return _overlay(_parts(store, table), table, only)
 
 
@@ -57,27 +61,16 @@ class Batch:
     folder: TableFolder
     stage: Callable[[DataFrame], DataFrame]
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Offer one row per key, which replaces the key's row unless that is newer by the table's ``newest_by``."""
+    def upsert(self, table: Table, changes: DataFrame, obsolete: str = "false") -> None:
+        """Offer one row per key, which replaces the key's row unless that is newer by the table's ``newest_by``.
+
+        A row that is ``obsolete`` serves only to replace another, and is left out of the next snapshot.
+        """
         if self.number % BATCHES_PER_SNAPSHOT == 0 and self.number > 0:
             changes = _overlay([*_parts(self.store, table), as_declared(changes, table)], table)
+            changes = changes.where(f"NOT ({obsolete})")
         self.folder.write(table, changes)
 
-    def upsert_with_change(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Upsert, and return the change for keeping sums up to date.
-
-        For the keys in ``rows`` that is the rows which now count, with ``sign`` 1, and those which counted
-        before, with ``sign`` -1.
-        """
-        if self.number == 0:
-            self.upsert(table, rows)
-            return self.folder.read(table).selectExpr("*", "1L AS sign")
-        arrived = self.stage(as_declared(rows, table))
-        before = self.stage(read_keyed(self.store, table, only=arrived))
-        self.upsert(table, arrived)
-        after = _overlay([before, arrived], table)
-        return stack([after.selectExpr("*", "1L AS sign"), before.selectExpr("*", "-1L AS sign")])
-
 
 def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) -> None:
     """Process everything that the stream has to offer, calling ``write`` once per micro-batch, and then stop."""
@@ -89,6 +82,9 @@ def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) ->
         if number not in store.versions():
             with staging(store.spark) as stage, store.draft(number) as folder:
                 write(Batch(number, rows, store, folder, stage))
+        else:
+            # The state store moves on only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
@@ -109,9 +105,16 @@ def _parts(store: Store, table: Table) -> list[DataFrame]:
 def _overlay(parts: Sequence[DataFrame], table: Table, only: DataFrame | None = None) -> DataFrame:
     rows = stack(part.selectExpr("*", f"{layer} AS _layer") for layer, part in enumerate(parts))
     if only is not None:
-        # The bounds reach the scan, so for keys that rise with time nearly all old row groups are skipped.
-        least, greatest = (only.selectExpr(f"{bound}({table.key[0]})").scalar() for bound in ("min", "max"))
-        rows = rows.where(F.expr(table.key[0]).between(least, greatest)).join(only, list(table.key), "left_semi")
+        matched = [column for column in table.key if column in only.columns]
+        rows = rows.where(_within_reach(table, only)).join(only, matched, "left_semi")
     if len(parts) > 1:
         rows = last_per_key(rows, table.key, [*table.newest_by, "_layer"])
     return rows.selectExpr(*table.columns)
+
+
+def _within_reach(table: Table, only: DataFrame) -> Column:
+    """A filter on the first key column that reaches the scan, and skips the folders or row groups of other times."""
+    column = table.key[0]
+    if column in table.partition_by:
+        return F.col(column).isin([value for (value,) in only.select(column).distinct().collect()])
+    return F.col(column).between(*(only.selectExpr(f"{bound}({column})").scalar() for bound in ("min", "max")))

@@ -6,13 +6,14 @@ from hoopmart.functions.labels import summary_team_label
 from hoopmart.functions.scalars import utc_day
 from hoopmart.model import CAREER_PAYLOADS, CAREER_ROWS, CAREER_SET, FACT_KEY, FACTS, PLAYERS, TEAMS, TIME_ORDER, Table
 from hoopmart.operators.conform import valid_career_rows
-from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
+from hoopmart.operators.frames import aggregate, stack
 from hoopmart.operators.intake import FETCHED_TOTALS, QUARANTINE, accepted_rows, read_ledger, rejections
-from hoopmart.operators.merge import newest_facts
+from hoopmart.operators.merge import dated, newest_facts
 from hoopmart.operators.reports import SUMMED_STATS, with_current_team
 from hoopmart.runtime import spread
 from hoopmart.sources.store import Store, open_tables
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
+from hoopmart.streaming.newest import BY_TIME, changes_of_newest, newest_candidates
 
 # What each ledger entry adds to its day's intake.
 _INTAKE = {
@@ -29,14 +30,7 @@ DAILY_INTAKE = Table(
     key=("season", "league_id", "fetch_day"),
 )
 
-_PLACE_IN_TIME = {"fetched_at": "timestamp", "payload_seq": "bigint", "row_no": "int"}
-LATEST_TOTALS = Table("latest_totals", {**FACTS.columns, **_PLACE_IN_TIME}, key=FACT_KEY, newest_by=TIME_ORDER)
-COUNTED_FACTS = Table(
-    "counted_facts",
-    {**{name: FACTS.columns[name] for name in (*FACT_KEY, *SUMMED_STATS)}, "current_team": "string", **_PLACE_IN_TIME},
-    key=FACT_KEY,
-    newest_by=TIME_ORDER,
-)
+LATEST_TOTALS = Table("latest_totals", dated(FACTS).columns, key=FACT_KEY, newest_by=TIME_ORDER)
 # Beside each sum stands the number of values in it, since a sum becomes null again when the last is replaced.
 _TALLIES = ("fact_rows", *SUMMED_STATS.values(), *(f"{stat}_values" for stat in SUMMED_STATS))
 TEAM_SUMMARY = Table("team_summary", {"current_team": "string", **dict.fromkeys(_TALLIES, "bigint")})
@@ -93,8 +87,8 @@ def stream_team_summary(
 ) -> DataFrame:
     """Keep career points, rebounds and assists per current team, as refetched totals replace older ones.
 
-    A batch takes the replaced rows' share out of the sums and puts the new rows' in, so its cost does not
-    include adding up all careers again. Players and teams come from ``store_dir`` if given.
+    A batch takes the replaced rows' share out of the sums and puts the new rows' in, so it reads and writes
+    no state but that of its own keys. Players and teams come from ``store_dir`` if given.
     """
     tables = open_tables(spark, store_dir or data_dir)
     labels = with_current_team(tables.read(PLAYERS), tables.read(TEAMS)).selectExpr(
@@ -102,9 +96,7 @@ def stream_team_summary(
     )
 
     def write(batch: Batch) -> None:
-        careers = valid_career_rows(spread(batch.rows)).selectExpr(*FACT_KEY, *SUMMED_STATS, *TIME_ORDER)
-        counted = lookup(last_per_key(careers, FACT_KEY, TIME_ORDER), labels, ["player_id"], "inner")
-        change = batch.upsert_with_change(COUNTED_FACTS, counted).selectExpr(
+        change = batch.rows.selectExpr(
             "current_team",
             "sign AS fact_rows",
             *(f"sign * {stat} AS {total}" for stat, total in SUMMED_STATS.items()),
@@ -120,5 +112,7 @@ def stream_team_summary(
         batch.folder.write(TEAM_SUMMARY, summary.where("fact_rows > 0"))
 
     store = Store(spark, output_dir)
-    catch_up(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch), store, write)
+    careers = valid_career_rows(read_stream(spark, data_dir, CAREER_ROWS, files_per_batch))
+    counted = newest_candidates(careers, FACT_KEY, BY_TIME, list(SUMMED_STATS)).join(labels, "player_id")
+    catch_up(changes_of_newest(counted, FACT_KEY), store, write)
     return read_replaced(store, TEAM_SUMMARY).selectExpr("current_team", "fact_rows", *SUMMED_STATS.values())

@@ -3,55 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.scalars import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number
-from hoopmart.model import CAREER_ROWS, ROSTER_ROWS, SOURCE_ORDER, TEAM_ATTRIBUTES, TEAMS, TIME_ORDER, Table
-from hoopmart.operators.conform import first_description, valid_roster_rows
-from hoopmart.operators.frames import aggregate, last_per_key, lookup, stack
-from hoopmart.runtime import concurrently, spread
+from hoopmart.model import CAREER_ROWS, ROSTER_ROWS, SOURCE_ORDER, TEAM_ATTRIBUTES, TEAMS, Table
+from hoopmart.operators.conform import valid_roster_rows
+from hoopmart.operators.frames import aggregate, lookup, stack
+from hoopmart.operators.merge import MERGED_TEAMS, merge_teams
+from hoopmart.runtime import concurrently
 from hoopmart.sources.store import Store
 from hoopmart.streaming.batches import FILES_PER_BATCH, Batch, catch_up, read_keyed, read_replaced, read_stream
+from hoopmart.streaming.newest import BY_TIME, changes_of_newest, newest_candidates
 
+LIVE_TEAMS = Table("teams", {**MERGED_TEAMS.columns, "current_players": "bigint"})
+
+_PLAYER_DAY = {"day": "bigint", "player_id": "bigint"}
 _LISTING = {"payload_seq": "bigint", "row_no": "int", "player_id": "bigint", "fetched_at": "timestamp"}
-NEWEST_LISTINGS = Table("newest_listings", {**_LISTING, "team_id": "bigint"}, key=("player_id",), newest_by=TIME_ORDER)
-UNANSWERED_LISTINGS = Table("unanswered_listings", _LISTING)
+WAITING_LISTINGS = Table(
+    "waiting_listings",
+    {**_LISTING, "is_answered": "boolean", "day": "bigint"},
+    key=(*_PLAYER_DAY, *SOURCE_ORDER),
+    partition_by=("day",),
+)
 # For a player and a UTC day: the last answer of that day and the first of the next, in microseconds.
 ANSWER_TIMES = Table(
     "answer_times",
-    {"player_id": "bigint", "day": "bigint", "today": "bigint", "tomorrow": "bigint"},
-    key=("player_id", "day"),
-)
-# Each attribute is kept with the place where it was seen, because an earlier row may yet arrive.
-LIVE_TEAMS = Table(
-    "teams",
-    {
-        **TEAMS.columns,
-        "current_players": "bigint",
-        **{f"first_{name}": "struct<payload_seq: bigint, row_no: int, text: string>" for name in TEAM_ATTRIBUTES},
-    },
+    {"player_id": "bigint", "today": "bigint", "tomorrow": "bigint", "day": "bigint"},
+    key=tuple(_PLAYER_DAY),
+    partition_by=("day",),
 )
 
 
 def stream_team_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the team table, with the number of players whose newest listing names each team."""
+    """Keep the team table, with the number of players whose newest listing names each team.
+
+    Each listing enters four contests: for its player's newest, and for the first to give each attribute of
+    its team. Only changes of a winner reach the table.
+    """
 
     def write(batch: Batch) -> None:
-        roster = valid_roster_rows(spread(batch.rows))
-        rows = batch.stage(roster.selectExpr("person_id AS player_id", *TEAMS.columns, *TIME_ORDER))
-        newest = last_per_key(rows.drop(*TEAM_ATTRIBUTES), ["player_id"], TIME_ORDER)
-        moves = batch.upsert_with_change(NEWEST_LISTINGS, newest).selectExpr("team_id", "sign AS current_players")
-        seen = aggregate(rows, ["team_id"], *(f"{first_description(name)} AS first_{name}" for name in TEAM_ATTRIBUTES))
-        teams = aggregate(
-            stack([read_replaced(batch.store, LIVE_TEAMS), seen, moves]).where("team_id IS NOT NULL"),
-            ["team_id"],
-            "coalesce(sum(current_players), 0) AS current_players",
-            *(f"min(first_{name}).text AS {name}" for name in TEAM_ATTRIBUTES),
-            *(f"min(first_{name}) AS first_{name}" for name in TEAM_ATTRIBUTES),
-        )
-        batch.folder.write(LIVE_TEAMS, teams)
+        changes, earlier = batch.stage(batch.rows), read_replaced(batch.store, LIVE_TEAMS)
+        moves = changes.where("contest = 'player'").selectExpr("team_id", "sign AS current_players")
+        counts = aggregate(stack([earlier, moves]), ["team_id"], "sum(current_players) AS current_players")
+        teams = merge_teams(earlier, changes, changes.select("team_id")).join(counts, "team_id", "left")
+        batch.folder.write(LIVE_TEAMS, teams.fillna(0, "current_players"))
 
+    contests = [
+        f"'player', person_id, {', '.join(BY_TIME)}",
+        *(f"'{name}', team_id, bigint({name} IS NOT NULL), ~payload_seq, ~row_no" for name in TEAM_ATTRIBUTES),
+    ]
+    key, order = ["contest", "about"], ["major", "middle", "minor"]
+    entries = valid_roster_rows(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch)).selectExpr(
+        "*", f"stack({len(contests)}, {', '.join(contests)}) AS ({', '.join(key + order)})"
+    )
+    candidates = newest_candidates(entries, key, order, [*TEAMS.columns, *SOURCE_ORDER])
     store = Store(spark, output_dir)
-    catch_up(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch), store, write)
+    catch_up(changes_of_newest(candidates, key), store, write)
     return read_replaced(store, LIVE_TEAMS).selectExpr(*TEAMS.columns, "current_players")
 
 
@@ -63,6 +69,7 @@ def stream_unanswered_roster(
     Either row may arrive first, and a late answer takes its listing off the table. The 24 hours after a
     listing are the rest of its day and the start of the next, so a player's first and last answer of each
     day settle every listing. No listing is paired with more than those, however often its player is polled.
+    Both they and the waiting listings are stored by day, and a batch opens only the days that it has rows for.
     """
     day, instant = period_number("fetched_at", SECONDS_PER_DAY), "unix_micros(fetched_at)"
 
@@ -72,18 +79,18 @@ def stream_unanswered_roster(
             "player_id", f"stack(2, {day}, {instant}, NULL, {day} - 1, NULL, {instant}) AS (day, today, tomorrow)"
         )
         listings = rows.where("NOT is_answer").selectExpr(*_LISTING, f"{day} AS day")
-        touched = stack([arrived, listings]).selectExpr(*ANSWER_TIMES.key).distinct()
+        touched = batch.stage(stack([arrived, listings]).selectExpr(*_PLAYER_DAY).distinct())
         known = stack([read_keyed(batch.store, ANSWER_TIMES, only=touched), arrived])
         times = batch.stage(aggregate(known, ANSWER_TIMES.key, "max(today) AS today", "min(tomorrow) AS tomorrow"))
 
-        # On the days that this batch does not touch, a listing that was waiting simply goes on waiting.
-        waiting = stack([read_replaced(batch.store, UNANSWERED_LISTINGS).selectExpr("*", f"{day} AS day"), listings])
+        waiting = read_keyed(batch.store, WAITING_LISTINGS, only=touched).where("NOT is_answered")
+        judged = aggregate(stack([waiting, listings]), [*_LISTING, "day"], "count(is_answered) > 0 AS was_waiting")
         answered = f"today >= {instant} OR tomorrow <= {instant} + {SECONDS_PER_DAY * MICROS_PER_SECOND}"
-        unanswered = lookup(waiting, times, ANSWER_TIMES.key).where(f"({answered}) IS NOT TRUE")
+        verdicts = lookup(judged, times, ANSWER_TIMES.key).selectExpr("*", f"({answered}) IS TRUE AS is_answered")
         concurrently(
             spark,
             lambda: batch.upsert(ANSWER_TIMES, times),
-            lambda: batch.folder.write(UNANSWERED_LISTINGS, unanswered.selectExpr(*_LISTING).distinct()),
+            lambda: batch.upsert(WAITING_LISTINGS, verdicts.where("is_answered = was_waiting"), obsolete="is_answered"),
         )
 
     store = Store(spark, output_dir)
@@ -96,4 +103,4 @@ def stream_unanswered_roster(
         ]
     )
     catch_up(both, store, write)
-    return read_replaced(store, UNANSWERED_LISTINGS)
+    return read_keyed(store, WAITING_LISTINGS).where("NOT is_answered").selectExpr(*_LISTING)

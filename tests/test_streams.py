@@ -2,20 +2,25 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.cli import find_jobs
 from hoopmart.equivalent_sql import equivalent_sql
+from hoopmart.errors import MissingTableError
+from hoopmart.model import CAREER_ROWS
 from hoopmart.operators.intake import FETCHED_TOTALS, QUARANTINE
 from hoopmart.plans.bulk_loads import ingest_career_totals
 from hoopmart.sources.store import Store
-from hoopmart.streaming import batches
+from hoopmart.sources.tables import TableFolder
+from hoopmart.streaming import batches, rosters
 from hoopmart.streaming.monitors import ALERTS, DRIFTS
-from tests.building import write_tables
-from tests.comparing import assert_same_rows, bag, run_sql
+from tests.building import at, extracted, listing, player, totals, write_tables
+from tests.comparing import assert_same_rows, bag, run_sql, tuples
 from tests.messy import messy_tables
 
 STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
@@ -40,7 +45,7 @@ def finished(spark, arrivals, tmp_path_factory):
 
     @contextmanager
     def draft_with_stops(store, number):
-        stop = next(stops[store.root], None) if number == 1 else None
+        stop = next(stops[store.root], None) if number == 1 and store.root in stops else None
         with draft(store, number) as folder:
             yield folder
             if stop == "before publishing":
@@ -77,3 +82,57 @@ def test_every_fact_and_rejection_is_appended_once(finished, arrivals):
 def test_each_drift_raises_one_alert(finished):
     drifts, store = finished["stream_drift_alerts"].result()
     assert bag(store.read_across(ALERTS).select(*DRIFTS.key)) == bag(drifts.select(*DRIFTS.key))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_its_input_fails(spark, tmp_path, name):
+    with pytest.raises(MissingTableError):
+        STREAMS[name](spark, write_tables(tmp_path, players=[], teams=[]))
+
+
+def test_a_stream_sees_rows_that_were_appended_beside_its_table(spark, tmp_path, output):
+    folder = write_tables(tmp_path, career_rows=[extracted(1, totals(1, pts=1))])
+    later = TableFolder(spark, write_tables(tmp_path / "later", career_rows=[extracted(2, totals(1, pts=2))]))
+    assert STREAMS["stream_latest_totals"](spark, folder, output).first().pts == 1
+    TableFolder(spark, folder).append(CAREER_ROWS, later.read(CAREER_ROWS))
+    assert STREAMS["stream_latest_totals"](spark, folder, output).first().pts == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "cells", "changed", "expected"),
+    [
+        ("stream_team_summary", "career_rows", totals, {"pts": 101}, [(None, 1000, 100_001, None, None)]),
+        ("stream_team_dimension", "roster_rows", listing, {"team_id": None}, [(7, None, None, None, 999)]),
+    ],
+)
+def test_a_small_batch_touches_only_its_own_keys(spark, tmp_path, monkeypatch, name, table, cells, changed, expected):
+    rows, output = [extracted(number, cells(number)) for number in range(1000)], str(tmp_path / "output")
+    folder = write_tables(tmp_path, players=map(player, range(1000)), teams=[], **{table: rows})
+    STREAMS[name](spark, folder, output)
+    write_tables(tmp_path, **{table: [extracted(1000, cells(5, **changed))]})
+
+    reports, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (reports.append(query.lastProgress), stop(query)))
+    assert tuples(STREAMS[name](spark, folder, output)) == expected
+    (state,) = reports[0].stateOperators
+    assert state.numRowsTotal >= 1000 and state.numRowsUpdated <= 4
+    assert len(list(Path(Store(spark, output).current().path).iterdir())) == 1
+
+
+def test_a_small_batch_opens_only_its_own_days(spark, tmp_path, output):
+    listed = [extracted(number, listing(number), fetched_at=at(number)) for number in range(24 * 30)]
+    folder = write_tables(tmp_path, roster_rows=listed, career_rows=[])
+    rosters.stream_unanswered_roster(spark, folder, output)
+    days = sorted(Path(output).glob("*/waiting_listings.parquet/day=*/*.parquet"))
+    others = {path: path.read_bytes() for path in days[2:]}
+
+    # The files of all other days are corrupted on purpose while the batch runs.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    write_tables(tmp_path, career_rows=[extracted(30, totals(25), request_key=25)])
+    unanswered = rosters.stream_unanswered_roster(spark, folder, output)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) == 28 and unanswered.count() == len(listed) - 1
+    assert Store(spark, output).current().read(rosters.WAITING_LISTINGS).count() == 1
