@@ -1,8 +1,7 @@
 """The main text of web pages, chosen by a tree-structured model over each page's elements."""
 
 import json
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,8 @@ from hoopmart.llm.page_tree import Node, describe, parse_page
 from hoopmart.llm.texts import small_batches
 from hoopmart.llm.tree_model import Forest, Tree, TreeModel
 
-MAX_TRAINING_PAGES = 600
+MAX_TRAINING_PAGES = 1500
+LEAST_MARGINAL = 0.05
 
 
 def fit_extractor(labelled_pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> TreeModel:
@@ -38,13 +38,14 @@ def fit_extractor(labelled_pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES
     return TreeModel.fit(Forest(trees), np.array(labels, np.int64))
 
 
-def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     """The same rows with the main ``text`` of their whole ``html``, in place of a column of that name.
 
-    A block of text is kept if it is content with a probability of at least ``threshold``. Character
-    references are decoded, white space within a block becomes one space, and blocks are trimmed and joined
-    by line feeds in page order. Scripts, styles, form controls and hidden elements hold no text. A null or
-    empty page gives an empty text. Each row is handled on its own, repeated or not, without a shuffle.
+    Most pages have an article, so a block is kept if it is at least half as likely to be content as the
+    page's likeliest, and reaches ``LEAST_MARGINAL``. Character references are decoded, white space within a
+    block becomes one space, and blocks are trimmed and joined by line feeds in page order. Scripts, styles,
+    form controls and hidden elements hold no text. A null or empty page gives an empty text. Each row is
+    handled on its own, repeated or not, without a shuffle.
     """
 
     @F.arrow_udf("string")
@@ -52,9 +53,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
         texts = []
         for batch in small_batches([pa.record_batch({"html": column})], "html"):
             parsed = list(_parse_all(batch["html"]))
-            verdicts = iter((model.content_marginals(Forest(map(_tree, parsed))) >= threshold).tolist())
-            kept = (zip(nodes, islice(verdicts, len(nodes)), strict=True) for nodes in parsed)
-            texts.append(pa.array(map(_join_blocks, kept), pa.string()))
+            marginals = model.content_marginals(Forest(map(_tree, parsed)))
+            by_page = np.split(marginals, np.cumsum([len(nodes) for nodes in parsed[:-1]], dtype=np.int64))
+            texts.append(pa.array(map(_likely_text, parsed, by_page), pa.string()))
         return pa.concat_arrays(texts)
 
     return pages.withColumn("text", main_text(F.expr("binary(coalesce(html, ''))")))
@@ -68,8 +69,10 @@ def _tree(nodes: list[Node]) -> Tree:
     return Tree([node.parent for node in nodes], [node.depth for node in nodes], describe(nodes))
 
 
-def _join_blocks(verdicts: Iterable[tuple[Node, bool]]) -> str:
-    return "\n".join(node.text for node, is_kept in verdicts if is_kept and node.text)
+def _likely_text(nodes: list[Node], marginals: np.ndarray) -> str:
+    blocks = [(node.text, chance) for node, chance in zip(nodes, marginals.tolist(), strict=True) if node.text]
+    least = max([LEAST_MARGINAL, *(chance / 2 for _, chance in blocks)])
+    return "\n".join(text for text, chance in blocks if chance >= least)
 
 
 def _as_tuples(value: object) -> object:

@@ -43,62 +43,82 @@ class Layout:
         self._semantic, self._named = self._random.choice([(1, 0), (1, 1), (0, 1), (0, 1), (0.5, 0.7), (0, 0)])
 
     def page(self) -> str:
-        top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
-        below = self._some(0.4, self._comments, self._sidebar, self._form, self._advert)
-        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        if (self._semantic or self._named) and self._chance(0.1):
-            story = self._some(0.7, lambda: self._line("h1", 50)) + self._several(8, self._passage)
-            return f"<body{_MAIN}>{story if self._chance(0.3) else top + story + below + bottom}"
-
-        middle = self._wrapped(self._some(0.2, self._menu, self._advert) + self._article() + below)
-        columns = self._some(0.3, self._sidebar), middle, self._some(0.4, self._sidebar)
+        clutter = self._random.choice([0.15, 0.4, 0.6])
+        top = self._some(clutter, self._notice, self._header, self._advert) + self._some(0.7, self._menu)
+        below = self._some(clutter, self._comments, self._sidebar, self._form, self._advert)
+        bottom = self._some(0.8, self._footer) + self._some(clutter / 3, self._notice)
+        left, right = self._some(clutter / 2, self._sidebar), self._some(clutter, self._sidebar)
+        if self._chance(0.1):
+            return f"<body{_MAIN}>{self._story() if self._chance(0.2) else top + self._story() + below + bottom}"
         if self._chance(0.05):
-            story = self._line("h1", 50) + self._several(8, self._passage)
-            return f"{top}<table><tr><td>{self._links(10)}<td{_MAIN}>{story}<td>{columns[2]}</table>{bottom}"
-        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+            row = f"<tr><td>{self._links(10)}<td{_MAIN}>{self._story()}<td>{right}"
+            if self._chance(0.5):
+                return f"{top}<table>{row}</table>{bottom}"
+            return f"<table><tr><td>{self._links(10)}{row}<tr><td>{self._words(50)}{self._links(10)}</table>"
+
+        middle = self._wrapped(self._some(clutter / 3, self._menu, self._advert) + self._article() + below)
+        page = self._wrapped(top + self._wrapped(left + middle + right) + bottom)
+        return f"<form><input>{page}</form>" if self._chance(0.03) else page
 
     def _article(self) -> str:
-        title = self._line("h1" if self._chance(0.85) else "h2", 50)
+        if self._chance(0.07):
+            return f"<h1{_MAIN}>{self._words(50)}</h1>" + self._part("content", self._body(), _MAIN)
+        if self._named and self._chance(0.07):
+            first, second = (self._part("content", half, _MAIN, telling=True) for half in (self._story(), self._body()))
+            return first + self._advert() + second
+        return self._part("content", self._story(), _MAIN)
+
+    def _story(self) -> str:
+        title = self._line(self._random.choice(["h1"] * 7 + ["h2", "h2", "div"]), 50)
         if self._chance(0.2):
             title = self._part("header", title + self._some(0.5, self._byline), _MAIN)
-        passage = self._random.choice([self._passage] * 6 + [self._plain_division, self._bare_text])
-        inserts = (self._advert, self._sidebar, self._form, self._sharing, self._notice, self._menu)
-        length = self._random.choice([0, 1, 2, 4, 7, 16])
-        body = "".join(passage() + self._some(0.04, *inserts, telling=True) for _ in range(length))
-        if self._chance(0.15):
-            body += self._several(3, lambda: f"<section>{self._line('h2', 30)}{self._several(3, passage)}</section>")
+        body = self._body()
         if self._chance(0.25):
             body = f"<div{self._name('content', self._chance(self._named))}>{body}</div>"
-        body += self._some(0.15, self._sharing, self._footer, self._comments, telling=True)
-        if self._chance(0.1):
-            return f"<h1{_MAIN}>{self._words(50)}</h1>" + self._part("content", body, _MAIN)
-        return self._part("content", (title if self._chance(0.9) else "") + body, _MAIN)
+        ending = self._some(0.15, self._sharing, self._footer, self._comments, telling=True)
+        return (title if self._chance(0.8) else "") + body + ending
+
+    def _body(self) -> str:
+        name = self._name("content", self._chance(0.2))
+
+        def division() -> str:
+            return f"<div{name}>{self._words(200)}</div>"
+
+        def section() -> str:
+            heading = self._line("h2", 30) if self._chance(0.5) else ""
+            return f"<section>{heading}{self._several(4, self._passage)}</section>"
+
+        passage = self._random.choice([self._passage] * 6 + [division, division, section, self._bare_text])
+        inserts = (self._advert, self._sidebar, self._form, self._sharing, self._notice, self._menu)
+        length, clutter = self._random.choice([1, 1, 2, 4, 7, 16]), self._random.choice([0, 0.03, 0.1])
+        return "".join(passage() + self._some(clutter, *inserts, telling=True) for _ in range(length))
 
     def _passage(self) -> str:
+        def item() -> str:
+            return f"<li>{self._link(25) if self._chance(0.2) else self._words(50)}</li>"
+
         if self._chance(0.7):
-            return self._line("p", 200)
+            return self._line("p", self._random.choice([10, 200, 300]))
         return self._random.choice(
             [
                 self._line(self._random.choice(["h2", "h3", "h4", "pre", "blockquote"]), 50),
                 f"<p>{self._words(100)}{self._link(15)}{self._words(60)}</p>",
+                f"<p>{self._link(30)}{self._words(15)}</p>",
                 f"<p>{self._words(100)}<br>{self._words(100)}</p>",
                 f"<blockquote>{self._line('p', 120)}</blockquote>",
                 f"<figure><img>{self._line('figcaption', 50)}</figure>",
-                f"<ul>{self._several(5, lambda: self._line('li', 40))}</ul>",
-                f"<ol>{self._several(5, lambda: self._line('li', 80))}</ol>",
-                f"<table>{self._several(3, lambda: f'<tr>{self._line("td", 15) * 2}</tr>')}</table>",
+                f"<ul>{self._line('li', 40)}{self._several(4, item)}</ul>",
+                f"<ol>{self._line('li', 80)}{self._several(4, item)}</ol>",
+                f"<table>{self._several(3, lambda: '<tr>' + self._line('td', 15) * 2)}</table>",
             ]
         )
 
-    def _plain_division(self) -> str:
-        return self._line("div", 200)
-
     def _bare_text(self) -> str:
         return self._words(200) + "<br>"
 
     def _header(self) -> str:
         link = self._link(12)
-        name = self._random.choice([link, f"<h1>{link}</h1>", "<h1>name</h1>", self._line("div", 12)])
+        name = self._random.choice([link, f"<h1>{link}</h1>", self._line("h1", 10), self._line("div", 12)])
         return self._part("header", name + self._some(0.4, lambda: self._line("p", 50), self._menu, self._form))
 
     def _menu(self, telling: bool = False) -> str:
@@ -149,7 +169,7 @@ class Layout:
             tag, named = self._random.choice(_SEMANTIC_TAGS[hint]), self._chance(self._named / 2)
         else:
             tag = self._random.choice(["div", "div", "div", "section"])
-            named = telling or self._chance(max(self._named, 0.8 * self._semantic))
+            named = telling or self._chance(max(self._named, 0.6 * self._semantic))
             if named and "<" not in inner and self._chance(0.3):
                 tag = "p"
         return f"<{tag}{self._name(hint, named)}{label}>{inner}</{tag}>"

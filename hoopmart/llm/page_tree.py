@@ -48,6 +48,7 @@ HINT_WORDS = {
 _HINT_OF_WORD = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,8 +89,9 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, each after its parent. Broken markup is mended much as a browser would."""
     builder = _TreeBuilder()
-    # The standard parser rejects unknown marked sections. To a browser they are comments, and so is this form.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    # The standard parser raises on unknown marked sections, which a browser takes for comments, and on huge numbers.
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_block()
     for node in reversed(builder.nodes[1:]):
@@ -102,7 +104,11 @@ def parse_page(html: str) -> list[Node]:
 
 
 def describe(nodes: list[Node]) -> list[tuple]:
-    """The traits of each node, from markup and from the amounts of text alone. The first is its kind."""
+    """The traits of each node, from markup and from the amounts of text alone. The first is its kind.
+
+    Containers are placed by two landmarks: the page's headline, and the *fullest* container, which has the
+    most text outside links and outside other containers.
+    """
     kinds = [node.kind for node in nodes]
     holders, own_prose = list(range(len(nodes))), Counter()
     for number, node in enumerate(nodes):
@@ -115,7 +121,9 @@ def describe(nodes: list[Node]) -> list[tuple]:
     headings = [number for number, node in enumerate(nodes) if node.tag == "h1" and node.link_chars < node.chars]
     headline = max(headings, key=lambda number: nodes[number].chars, default=0)
     above_headline, above_fullest = _steps_up(nodes, headline), _steps_up(nodes, fullest)
-    look_alikes = Counter((node.parent, node.tag, node.style) for node in nodes)
+    first_children = {node.parent: (node.tag, node.link_chars > 0) for node in reversed(nodes)}
+    looks = [(node.parent, node.tag, node.style, first_children.get(number)) for number, node in enumerate(nodes)]
+    look_alikes = Counter(looks)
     page_prose = max(nodes[0].chars - nodes[0].link_chars, 1)
 
     descriptions = []
@@ -127,15 +135,20 @@ def describe(nodes: list[Node]) -> list[tuple]:
             around = nodes[node.parent]
             traits += (("headline in a header", around.tag == "header" or "named header" in around.marks),)
         elif kind == "container":
+            to_headline = headline and above_headline.get(number, "after" if number > headline else "before")
+            to_fullest = above_fullest.get(number, "after" if number > fullest else "before")
             traits += (
                 ("share", min(5 * (node.chars - node.link_chars) // page_prose, 4)),
                 ("whole page", node.chars == nodes[0].chars),
                 ("blocks", min(node.blocks.bit_length(), 3)),
                 ("block length", min((node.chars // (20 * node.blocks + 1)).bit_length(), 4)),
                 ("controls", node.controls > 0),
-                ("look-alikes", min(look_alikes[node.parent, node.tag, node.style], 3), bool(node.style)),
-                ("headline", headline and above_headline.get(number, "after" if number > headline else "before")),
-                ("fullest", above_fullest.get(number, "after" if number > fullest else "before")),
+                ("look-alikes", min(look_alikes[looks[number]], 3), node.blocks > 1),
+                ("opens with", first_children.get(number)),
+                ("beside", above_fullest.get(node.parent), node.blocks > 1),
+                ("headline", to_headline),
+                ("fullest", to_fullest),
+                ("headline and fullest", to_headline, to_fullest),
             )
         descriptions.append(traits)
     return descriptions

@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-TRAINING_STEPS = 300
+TRAINING_STEPS = 150
 LEARNING_RATE = 0.2
-WEIGHT_DECAY = 0.3
+WEIGHT_DECAY = 1.0
 
 
 class Tree(NamedTuple):

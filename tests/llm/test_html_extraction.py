@@ -2,13 +2,14 @@ import html
 import re
 from collections import Counter
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 
 from hoopmart.llm.html_extraction import MAX_TRAINING_PAGES, extract_main_text, fit_extractor
 from hoopmart.llm.page_layouts import Layout, labelled_layouts
-from hoopmart.llm.page_tree import parse_page
+from hoopmart.llm.page_tree import describe, parse_page
 from hoopmart.llm.queries import main_texts, read_table
 from hoopmart.llm.tree_model import Forest, Tree
 from hoopmart.model import Table
@@ -73,17 +74,33 @@ def test_message_passing_agrees_with_summing_over_all_labellings():
         ("a<span hidden>b<p>c</p></span><button>d</button><select><option>e</select>f", ["af"]),
         ("<div style='display: none'><p>a<p>b</div><ul><li>c<li>d</ul>e", ["c", "d", "e"]),
         ("<![if x]><![odd]>1 < 2</div></p>3", ["1 < 2", "3"]),
+        pytest.param(f"&#{'9' * 5000};&#xD800;", ["\N{REPLACEMENT CHARACTER}" * 2], id="impossible references"),
     ],
 )
 def test_blocks_of_broken_and_awkward_markup(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
 
 
+def test_random_scraps_of_markup_always_make_a_tree():
+    tags = "p li td tr div a b span button svg script h1 br body table".split()
+    scraps = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{}/>", "<{} hidden>", "<{} href=/")]
+    random = Random(0)
+    for _ in range(3000):
+        nodes = parse_page("".join(random.choices([*scraps, *["text "] * 20, "<!--", "<![", "&#", "<?", '"'], k=30)))
+        assert len(describe(nodes)) == len(nodes) and all(node.parent < number for number, node in enumerate(nodes))
+
+
 def test_hand_written_layouts(spark, model):
     texts = dict(extract(spark, model, enumerate(LAYOUTS.values())))
     assert {name: texts[number] for number, name in enumerate(LAYOUTS) if texts[number] != TEXT} == {}
 
 
+def test_an_article_needs_no_heading_but_a_page_need_have_no_article(spark, model):
+    plain = f"<div>{LINKS}</div><div><p>{FIRST}<p>{SECOND}</div><div>Since 1900 <a href=/>Contact</a></div>"
+    bare = f"<nav>{LINKS}</nav><div class=ad>{OPINION}</div><article></article><footer>{FIRST}</footer>"
+    assert sorted(extract(spark, model, enumerate([plain, bare]))) == [(0, f"{FIRST}\n{SECOND}"), (1, "")]
+
+
 def test_layouts_that_training_did_not_see(spark, model):
     pages = [Layout(seed).page() for seed in range(10_000, 10_300)]
     wanted = ["\n".join(node.text for node in parse_page(page) if node.text and node.is_main) for page in pages]
