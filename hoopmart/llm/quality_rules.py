@@ -26,6 +26,7 @@ RULES = {
     "few_letters": "100 * n_letter_words < 60 * n_words",
     "odd_word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
     "too_many_words": "n_words > 100000",
+    "stammering": "100 * n_doubled_words > 30 * n_words",
 }
 
 
@@ -47,7 +48,8 @@ class Policy(NamedTuple):
 
 BASE_POLICY = Policy("1", ("too_few_words", "repeated_passages"))
 CURRENT_POLICY = Policy(
-    "2", (*BASE_POLICY.rules, "many_symbols", "duplicate_lines", "shouting", "few_letters", "odd_word_length")
+    "2",
+    (*BASE_POLICY.rules, "many_symbols", "duplicate_lines", "shouting", "few_letters", "odd_word_length", "stammering"),
 )
 
 
@@ -57,8 +59,9 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words, and ``n_symbols`` the characters ``#*$%&|<>``.
     ``n_lines`` counts the lines that have a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts the words in windows of eight that occur twice or more. ``n_letter_words``
-    have a letter, and ``n_capital_words`` two capitals in a row. A null text measures like an empty one.
-    Every row is measured on its own, also if it is repeated or its ``doc_id`` is null.
+    have a letter, ``n_capital_words`` two capitals in a row, and ``n_doubled_words`` equal the word before.
+    A null text measures like an empty one. Every row is measured on its own, also if it is repeated or its
+    ``doc_id`` is null, and an empty table gives an empty ledger.
     """
     texts = documents.selectExpr("doc_id", "coalesce(text, '') AS text")
     split = compute_once(
@@ -87,6 +90,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
         "n_lines": "size(lines)",
         "n_letter_words": rf"regexp_count(text, r'\p{{L}}[^{SPACES}]*')",
         "n_capital_words": rf"regexp_count(text, r'\p{{Lu}}\p{{Lu}}[^{SPACES}]*')",
+        "n_doubled_words": "size(filter(words, (word, n) -> word = get(words, n - 1)))",
     }
     failures = " | ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(RULES.values()))
     ledger = compute_once(located, *(f"bigint({value}) AS {name}" for name, value in measurements.items()))

@@ -46,6 +46,23 @@ def test_the_base_policy_at_its_limits(spark):
     assert [row.kept for row in sorted(judged.collect())] == [False, True, False, True]
 
 
+def test_each_rule_catches_its_own_kind_of_junk(spark):
+    plain = numbered_words(0, 40)
+    texts = {
+        "too_few_words": numbered_words(0, 5),
+        "repeated_passages": f"{plain} {plain}",
+        "many_symbols": plain.replace(" ", "# "),
+        "duplicate_lines": plain + "\nyes\nno" * 4,
+        "shouting": plain.replace("w", "ÉW"),
+        "few_letters": plain.replace("w", "1"),
+        "odd_word_length": plain.replace("w", "w" * 20),
+        "too_many_words": numbered_words(0, 100_001),
+        "stammering": " ".join(f"{word} {word}" for word in plain.split()),
+    }
+    ledger = rule_ledger(documents(spark, enumerate([*(texts[rule] for rule in RULES), plain])))
+    assert [row.failures for row in sorted(ledger.collect())] == [*(1 << bit for bit in range(len(RULES))), 0]
+
+
 def test_an_ablation_predicts_what_changing_the_policy_does(spark):
     random = Random(1)
     texts = ODD_TEXTS + [make(random, random.randint(5, 80)) for make in (prose, junk) for _ in range(40)]
