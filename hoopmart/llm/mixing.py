@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from hoopmart.errors import ConvergenceError
 from hoopmart.functions.scalars import double_literal
 from hoopmart.llm.texts import WORD
-from hoopmart.operators.frames import aggregate, compute_once, lookup_group
+from hoopmart.operators.frames import aggregate, compute_once, first_per_group, lookup_group
 from hoopmart.operators.ordered import sum_of, with_place, with_preceding
 from hoopmart.runtime import iterate, measured
 
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
+CLOSE_CALLS = 32
 
 
 class Recipe(NamedTuple):
@@ -89,11 +90,12 @@ def _with_rates(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFra
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
-    return _with_rates(sized, plan, recipe).selectExpr("*", "int(floor(rate)) + IF(rank <= last_rank, 1, 0) AS copies")
+    goes_up = "rank < first_close_rank OR array_contains(close_ranks_up, rank)"
+    return _with_rates(sized, plan, recipe).selectExpr("*", f"int(floor(rate)) + IF({goes_up}, 1, 0) AS copies")
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source ``source_size``, ``target``, ``tilt`` and the ``last_rank`` that is rounded up."""
+    """Per source ``source_size``, ``target``, ``tilt`` and which ranks are rounded up."""
     histogram = measured(aggregate(sized, ["source", "size"], "sum(size) AS words"))
     sources = _with_weights(aggregate(histogram, ["source"], "sum(words) AS source_size"), recipe.weights)
     tilted = _solve_tilts(histogram, _with_targets(measured(sources), recipe), recipe)
@@ -101,11 +103,36 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     rounded_down = lookup_group(histogram, tilted, ["source"])
     owed = aggregate(rounded_down, ["source"], f"max(target) - sum(words * floor({recipe.rate})) AS owed")
     candidates = _with_rates(sized, tilted, recipe).where("rank IS NOT NULL")
-    queue = aggregate(candidates, ["source", "rank"], "sum(size) AS words")
-    queued = with_preceding(queue, ["source"], ["rank"], before=sum_of("words"))
-    rounded_up = lookup_group(queued, measured(owed), ["source"]).where("coalesce(before, 0) + words / 2 <= owed")
-    cuts = aggregate(rounded_up, ["source"], "max(rank) AS last_rank")
-    return measured(lookup_group(tilted, cuts, ["source"]))
+    rounding = _round_up(aggregate(candidates, ["source", "rank"], "sum(size) AS words"), measured(owed))
+    return measured(lookup_group(tilted, rounding, ["source"]))
+
+
+def _round_up(queue: DataFrame, owed: DataFrame) -> DataFrame:
+    """Per source, the ranks that make up the words ``owed``: those below ``first_close_rank``, and ``close_ranks_up``.
+
+    Documents go up in the order of their rank while more than half of each is still owed. The calls closest
+    to that limit are then reviewed: a trial turns one of them, or none, and then each other one, longest
+    first, that brings the total nearer. The trial that misses least is kept.
+    """
+    queued = with_preceding(queue, ["source"], ["rank"], before=sum_of("words")).fillna(0, "before")
+    called = lookup_group(queued, owed, ["source"]).selectExpr("*", "before + words / 2 - owed AS excess")
+    close = aggregate(
+        first_per_group(called, ["source"], ["abs(excess)", "rank"], CLOSE_CALLS),
+        ["source"],
+        "min(rank) AS first_close_rank",
+        "max(owed) - min(before) - sum(IF(excess <= 0, words, 0)) AS miss",
+        "sort_array(collect_list(struct(words, rank, IF(excess <= 0, words, -words) AS change)), false) AS calls",
+    )
+    trial = """aggregate(
+        sequence(0, size(calls) - 1),
+        struct(miss + coalesce(get(calls, first).change, 0) AS miss, shiftleft(1L, first) AS turned),
+        (state, n) -> IF(n != first AND abs(state.miss + calls[n].change) < abs(state.miss),
+                         struct(state.miss + calls[n].change AS miss, state.turned | shiftleft(1L, n) AS turned),
+                         state),
+        state -> struct(abs(state.miss) AS miss, state.turned AS turned))"""
+    reviewed = compute_once(close, f"array_min(transform(sequence(0, size(calls)), first -> {trial})).turned AS turned")
+    ups = "filter(calls, (each, n) -> (each.change > 0) != (getbit(turned, n) = 1)).rank"
+    return reviewed.selectExpr("source", "first_close_rank", f"{ups} AS close_ranks_up")
 
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:

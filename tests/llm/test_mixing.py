@@ -7,7 +7,7 @@ import pytest
 from hoopmart.errors import ConvergenceError
 from hoopmart.llm import mixing
 from hoopmart.llm.mixing import Recipe, count_copies, mix_documents
-from hoopmart.llm.queries import MIX
+from hoopmart.llm.queries import MIX, source_mix
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
 
@@ -86,3 +86,8 @@ def test_unfinished_rates_are_refused(spark, monkeypatch):
 @pytest.mark.parametrize(("rows", "copies"), [([], []), ([(1, None)], [0]), ([(1, "a b"), (2, "c")], [1, 1])])
 def test_corpora_with_nothing_to_mix(spark, rows, copies):
     assert [row.copies for row in count_copies(documents(spark, rows), MIX).collect()] == copies
+
+
+def test_even_sources_of_fifty_documents_come_near_their_targets(spark, delivered):
+    totals = source_mix(spark, delivered).groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.01) for _, target, taken in totals)
