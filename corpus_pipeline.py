@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return rows with the columns of those documents.
+All but the last return rows with the columns of those documents. To publish the result to a store:
+
+    spark-submit corpus_pipeline.py TABLES STORE
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from hoopmart.llm.queries import MIX, PACKING_TOKENIZER, learn_quality, read_tab
 from hoopmart.llm.simhash import drop_near_duplicates
 from hoopmart.llm.substring_dedup import remove_repeats
 from hoopmart.llm.tokens import tokenizer_file
-from hoopmart.runtime import measured, spread
+from hoopmart.runtime import measured, session_builder, spread, staging
+from hoopmart.sources.store import Store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +66,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    The tables go to the shared scratch space, and all but the last are removed at the end.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = measured(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging(spark) as write_and_read:
+        for stage in earlier:
+            docs = write_and_read(stage(spark, docs, sf_dir))
+        return measured(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("store", help="the folder to publish the packed pieces to")
+    options, spark = parser.parse_args(), session_builder("corpus-pipeline").getOrCreate()
+    Store(spark, options.store).replace("pieces", run(spark, options.tables))
+
+
+if __name__ == "__main__":
+    main()
