@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.operators.frames import aggregate, lookup
 from hoopmart.operators.graphs import connected_groups
+from hoopmart.runtime import measured
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +30,8 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_groups(links, "node", "other").selectExpr("id AS node", "group_id")
     members = lookup(groups, nodes.select("node", "least_id"), ["node"], "inner")
     labels = lookup(groups, aggregate(members, ["group_id"], "min(least_id) AS label"), ["group_id"], "inner")
-    return lookup(nodes, labels, ["node"]).selectExpr(
+    labelled = lookup(nodes, labels, ["node"]).selectExpr(
         "node", "coalesce(group_id, node) AS component", "coalesce(label, least_id) AS component_id"
     )
+    # Read from a table, the labels are shuffled anew for the next join, which lets Spark split a node of many copies.
+    return measured(labelled)
