@@ -11,11 +11,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.scalars import text_array, text_literal
-from hoopmart.operators.frames import aggregate, compute_once, lookup
+from hoopmart.operators.frames import aggregate, lookup
+from hoopmart.runtime import measured
 
 PREFIX_BYTES = 4
 
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
+# Neither a host nor a path holds a number sign, so no two expressions are spelled alike.
+_DIGEST = "unhex(sha2(concat(suffix, '#', prefix), 256))"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -48,16 +51,14 @@ def judge_urls(
         f"{_lower_ascii('host')} AS suffix", "coalesce(path, '') AS prefix", "verdict"
     )
 
-    def hashed(expressions: DataFrame, digest: str) -> DataFrame:
-        digested = compute_once(expressions, f"unhex(sha2(concat(suffix, '#', prefix), 256)) AS {digest}")
-        return digested.selectExpr("*", f"substr({digest}, 1, {prefix_bytes}) AS short_hash")
+    short_hash = f"substr({_DIGEST}, 1, {prefix_bytes}) AS short_hash"
+    precedence = "length(suffix || prefix) AS size, length(suffix) AS host_size, verdict = 'block' AS blocks"
+    ruling = f"struct({precedence}, suffix || prefix AS rule, verdict, {_DIGEST} AS digest)"
+    listed = aggregate(rules, [short_hash], f"collect_set({ruling}) AS rulings")
 
-    precedence = "length(rule) AS size, length(suffix) AS host_size, verdict = 'block' AS blocks"
-    listed = hashed(rules, "rule_digest").selectExpr(
-        "short_hash", "rule_digest", "concat(suffix, prefix) AS rule", f"struct({precedence}, rule, verdict) AS ruling"
-    )
-    candidates = hashed(_expressions(located, rules), "digest").join(listed, "short_hash")
-    rulings = aggregate(candidates.where("digest = rule_digest"), ["host", "path"], "max(ruling) AS ruling")
+    hits = lookup(_expressions(located, rules).selectExpr("*", short_hash), measured(listed), ["short_hash"], "inner")
+    confirmed = f"array_max(filter(rulings, ruling -> ruling.digest = {_DIGEST}))"
+    rulings = aggregate(hits, ["host", "path"], f"max({confirmed}) AS ruling")
     return lookup(located, rulings, ["host", "path"]).selectExpr(
         "page_id", "host", "path", "ruling.rule", f"coalesce(ruling.verdict, {text_literal(default)}) AS verdict"
     )
