@@ -111,7 +111,7 @@ def _round_up(queue: DataFrame, owed: DataFrame) -> DataFrame:
     """Per source, the ranks that make up the words ``owed``: those below ``first_close_rank``, and ``close_ranks_up``.
 
     Documents go up in the order of their rank while more than half of each is still owed. The calls closest
-    to that limit are then reviewed: a trial turns one of them, or none, and then each other one, longest
+    to that limit get a second look: a trial turns one of them, or none, and then each other one, longest
     first, that brings the total nearer. The trial that misses least is kept.
     """
     queued = with_preceding(queue, ["source"], ["rank"], before=sum_of("words")).fillna(0, "before")
@@ -130,9 +130,9 @@ def _round_up(queue: DataFrame, owed: DataFrame) -> DataFrame:
                          struct(state.miss + calls[n].change AS miss, state.turned | shiftleft(1L, n) AS turned),
                          state),
         state -> struct(abs(state.miss) AS miss, state.turned AS turned))"""
-    reviewed = compute_once(close, f"array_min(transform(sequence(0, size(calls)), first -> {trial})).turned AS turned")
+    settled = compute_once(close, f"array_min(transform(sequence(0, size(calls)), first -> {trial})).turned AS turned")
     ups = "filter(calls, (each, n) -> (each.change > 0) != (getbit(turned, n) = 1)).rank"
-    return reviewed.selectExpr("source", "first_close_rank", f"{ups} AS close_ranks_up")
+    return settled.selectExpr("source", "first_close_rank", f"{ups} AS close_ranks_up")
 
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
