@@ -53,7 +53,7 @@ LANDED_ROSTERS = replace(ROSTER_PAYLOADS, columns={**ROSTER_PAYLOADS.columns, "p
 LANDED_CAREERS = replace(CAREER_PAYLOADS, columns={**CAREER_PAYLOADS.columns, **_ACCOUNT})
 # A refused roster does not land. These two keep its failed pages and all that was wrong with it.
 FAILED_PAGES = replace(LANDED_ROSTERS, name="failed_roster_pages")
-ROSTER_ISSUES = replace(ISSUES, name="roster_issues")
+ROSTER_ISSUES = Table("roster_issues", {**ISSUES.columns, "refused_at": "timestamp"})
 
 # The range that monotonically_increasing_id gives each task.
 _NUMBERS_PER_TASK = 1 << 33
@@ -104,7 +104,7 @@ def fetch_runs(
             landing.spark,
             lambda: landing.append(LANDED_ROSTERS, lookup(pages, accepted, _RUN, "left_semi")),
             lambda: landing.append(FAILED_PAGES, failed_pages),
-            lambda: landing.append(ROSTER_ISSUES, issues),
+            lambda: landing.append(ROSTER_ISSUES, issues.selectExpr("*", "current_timestamp() AS refused_at")),
         )
 
         listed = lookup(accepted_rows(roster), with_run(accepted), RUN, "left_semi")
