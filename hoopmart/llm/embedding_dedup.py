@@ -3,6 +3,9 @@
 Equal vectors become one *node* first. Each node lives in its nearest cell and visits as many cells as the
 target recall takes. A crowded cell is compared in tiles of bounded size, and a tile reports only link
 counts and a spanning forest, so the pairs of a large group never leave the task that finds them.
+
+A very large group of near copies shows in the sample. The nodes within half the threshold's angle of its
+centre form a *clique*: by the triangle inequality all are linked, so they are counted and never compared.
 """
 
 import logging
@@ -30,6 +33,7 @@ SAMPLE_PER_CENTROID = 64
 RECALL_QUERIES = 1024
 NODES_PER_CELL = 64
 TILE_SIDE = 1024
+LEAST_SAMPLED_CLIQUE = 16
 
 _CELL = ("width", "cell")
 
@@ -45,8 +49,8 @@ def embedding_groups(
 
     Rows are linked only if their cosine, in double precision, is at least ``threshold``. ``n_links``
     counts a row's direct links, ``component_id`` is the least ``vec_id`` that links lead to, and the row
-    with that id is ``kept``. ``recall``, the same in every row, is the share of true links that the index
-    finds for up to ``RECALL_QUERIES`` vectors, measured by brute force against all the others.
+    with that id is ``kept``. ``recall``, the same in every row, is the share of true links that the visits
+    find for up to ``RECALL_QUERIES`` vectors, measured by brute force against all the others.
 
     The codebooks are fitted on a sample of at most ``sample_values`` numbers; every row is indexed. A
     vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
@@ -60,7 +64,8 @@ def embedding_groups(
 
     with staging(embeddings.sparkSession) as stage:
         indexed, recall = _index(nodes, threshold, target_recall, sample_values)
-        found = stage(_compare_cells(stage(indexed), threshold, tile_side))
+        indexed = stage(indexed)
+        found = stage(stack([_compare_cells(indexed, threshold, tile_side), _count_cliques(indexed)]))
         counted = lookup(nodes, aggregate(found, ["node"], "sum(links) AS links"), ["node"])
         outcome = measured(
             counted.selectExpr("node", "coalesce(links, 0) + copies - 1 AS n_links").join(
@@ -78,18 +83,18 @@ def embedding_groups(
 
 
 def _index(nodes: DataFrame, threshold: float, target_recall: float, sample_values: int) -> tuple[DataFrame, float]:
-    """The nodes with the ``cells`` that they visit, and the measured recall.
+    """The nodes with the ``cells`` that they visit and their ``clique`` or -1, and the measured recall.
 
     Visits are added until the target holds for the hardest pairs, made up at the threshold itself, and
     then until it holds for the true links of the sampled queries.
     """
     usual = aggregate(nodes, ["width"], "count(*) AS nodes").orderBy(F.desc("nodes"), "width").first()
     if usual is None:
-        return nodes.selectExpr("*", "array(0) AS cells"), 1.0
+        return _unplaced(nodes), 1.0
     affordable = max(sample_values // usual.width, 1)
     size = min(math.ceil(math.sqrt(usual.nodes / NODES_PER_CELL)), math.ceil(affordable / 8))
     wanted = min(max(size * SAMPLE_PER_CENTROID, RECALL_QUERIES), affordable)
-    drawn = nodes.where(f"width = {usual.width}").select("node", "vector", F.xxhash64("vector").alias("lot"))
+    drawn = nodes.where(f"width = {usual.width}").withColumn("lot", F.xxhash64("vector"))
     sample = drawn.orderBy("lot").limit(wanted).toArrow()
     units = unit_rows(_matrix(sample["vector"]))
     index, queries = MultiIndex.train(units, size), units[:RECALL_QUERIES]
@@ -104,16 +109,44 @@ def _index(nodes: DataFrame, threshold: float, target_recall: float, sample_valu
         visits = min(math.ceil(visits * 1.25), index.size**2)
     log.info("Visiting %d of %d cells gives a recall of %.4f", visits, index.size**2, recall)
 
-    @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        widths, cells = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), visits), np.int32)
-        for width in np.unique(widths):
-            alike = np.flatnonzero(widths == width)
-            for block in np.split(alike, range(ROWS_AT_ONCE, len(alike), ROWS_AT_ONCE)):
-                cells[block] = index.nearest_cells(unit_rows(_matrix(vectors.take(block))), visits)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * visits, cells.ravel())
+    centres = _dense_centres(queries, threshold)
+    return _place(nodes, index, visits, centres, math.sqrt((1 + threshold) / 2)), recall
+
+
+def _dense_centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    linked, centres = units @ units.T >= threshold, []
+    while (sizes := linked.sum(axis=1)).max() >= LEAST_SAMPLED_CLIQUE:
+        members = linked[sizes.argmax()].copy()
+        centres.append(units[members].mean(axis=0))
+        linked[members] = linked[:, members] = False
+    return unit_rows(np.reshape(centres, (-1, units.shape[1])))
+
+
+def _place(nodes: DataFrame, index: MultiIndex, visits: int, centres: np.ndarray, clique_cosine: float) -> DataFrame:
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, units in _blocks(batches):
+            cells, cliques = index.nearest_cells(units, visits), np.full(len(units), -1, np.int32)
+            if len(centres) and units.shape[1] == centres.shape[1]:
+                member, clique = np.nonzero(units @ centres.T > clique_cosine + 1e-9)
+                cliques[member] = clique
+            lists = pa.ListArray.from_arrays(np.arange(len(cells) + 1) * visits, cells.ravel())
+            yield block.append_column("cells", lists).append_column("clique", pa.array(cliques))
+
+    return nodes.mapInArrow(place, _unplaced(nodes).schema.toNullable())
 
-    return nodes.withColumn("cells", cells_of("vector")), recall
+
+def _unplaced(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "array(0) AS cells", "-1 AS clique")
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The nodes in small batches of one width, each with its unit vectors."""
+    for batch in batches:
+        for width in batch["width"].unique():
+            alike = batch.filter(pc.equal(batch["width"], width))
+            for start in range(0, alike.num_rows, ROWS_AT_ONCE):
+                block = alike.slice(start, ROWS_AT_ONCE)
+                yield block, unit_rows(_matrix(block["vector"]))
 
 
 def _measure_recall(
@@ -122,40 +155,51 @@ def _measure_recall(
     query_cells = index.nearest_cells(queries, visits)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                block = batch.slice(start, ROWS_AT_ONCE)
-                units = unit_rows(_matrix(block["vector"]))
-                is_other = query_nodes[: len(queries), None] != block["node"].to_numpy()
-                linked, cells = (queries @ units.T >= threshold) & is_other, index.nearest_cells(units, visits)
-                found = sum(
-                    int(meet(cells[linked[query]], query_cells[query, None]).sum())
-                    for query in np.flatnonzero(linked.any(axis=1))
-                )
-                yield pa.record_batch({"links": [int(linked.sum())], "found": [found]})
+        for block, units in _blocks(batches):
+            is_other = query_nodes[: len(queries), None] != block["node"].to_numpy()
+            linked = (queries @ units.T >= threshold) & is_other
+            partners = linked.any(axis=0)
+            linked, cells = linked[:, partners], index.nearest_cells(units[partners], visits)
+            met = (meet(cells[linked[query]], query_cells[query, None]) for query in np.flatnonzero(linked.any(axis=1)))
+            yield pa.record_batch({"links": [int(linked.sum())], "found": [sum(int(each.sum()) for each in met)]})
 
     counts = nodes.mapInArrow(count, "links long, found long")
     return counts.selectExpr("coalesce(try_divide(sum(found), sum(links)), 1)").first()[0]
 
 
+def _count_cliques(indexed: DataFrame) -> DataFrame:
+    members = indexed.where("clique >= 0").select("clique", "node", "copies")
+    cliques = aggregate(members, ["clique"], "sum(copies) AS size", "min(node) AS other")
+    return lookup(members, cliques, ["clique"]).selectExpr("node", "size - copies AS links", "other")
+
+
 def _compare_cells(indexed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """Rows that add ``links`` to a ``node``, and rows that connect it to an ``other``."""
-    member = ("node", "copies", "vector")
-    visitors = indexed.selectExpr(*member, "width", "explode(cells) AS cell", "slice(cells, 1, 1) AS cells")
-    residents = indexed.selectExpr(*member, "width", "cells[0] AS cell", "cells")
-    loads = aggregate(
+    member = ("node", "copies", "vector", "width", "clique")
+    visitors = indexed.selectExpr(*member, "explode(cells) AS cell", "slice(cells, 1, 1) AS cells")
+    residents = indexed.selectExpr(*member, "cells[0] AS cell", "cells")
+    # A cell has a part for each clique in it and one for all other nodes, with so many rows and columns of tiles.
+    parts = aggregate(
         visitors,
-        _CELL,
+        [*_CELL, "clique"],
         f"ceil(count(*) / {tile_side}) AS rows",
         f"ceil(count_if(cell = cells[0]) / {tile_side}) AS columns",
     )
-    crowded = measured(loads.where("rows > 1"))
+    is_split = "bool_or(rows > 1 OR clique >= 0) AS is_split"
+    cells = aggregate(parts, _CELL, "collect_list(struct(clique, rows, columns)) AS parts", is_split)
+    split = measured(cells.where("is_split"))
 
     def dealt(side: DataFrame, own: str, every: str) -> DataFrame:
-        return lookup(side, crowded, _CELL).selectExpr(
+        known = "coalesce(parts, array(struct(-1 AS clique, 1L AS rows, 1L AS columns)))"
+        block = f"pmod(xxhash64(node), filter({known}, each -> each.clique = clique)[0].{own}s)"
+        facing = lookup(side, split, _CELL).selectExpr(*side.columns, f"{block} AS block", f"explode({known}) AS part")
+        tiled = facing.where(f"(clique < 0 OR clique != part.clique) AND part.{every}s > 0").selectExpr(
+            "*", f"explode(sequence(0L, part.{every}s - 1)) AS other_block"
+        )
+        return tiled.selectExpr(
             *side.columns,
-            f"pmod(xxhash64(node), greatest({own}s, 1)) AS tile_{own}",
-            f"explode(sequence(0L, greatest({every}s, 1) - 1)) AS tile_{every}",
+            f"array(clique, block) AS tile_{own}",
+            f"array(part.clique, other_block) AS tile_{every}",
             f"{side is residents} AS is_resident",
         )
 

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hoopmart.llm import embedding_dedup
 from hoopmart.llm.components import spanning_links
 from hoopmart.llm.embedding_dedup import embedding_groups
 from hoopmart.llm.multi_index import MultiIndex, unit_rows
@@ -62,6 +63,23 @@ def test_visiting_all_cells_gives_the_brute_force_result_however_they_are_tiled(
     assert sorted(tuples(found)) == [(n, links[n], least[n], least[n] == n, 1) for n in range(len(vectors))]
 
 
+def test_a_third_of_all_rows_in_one_cloud_is_counted_without_being_compared(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    others = unit_rows(random.normal(size=(1200, 32)))
+    spread = np.r_[np.full(560, 0.015), np.linspace(0.02, 0.07, 40)][:, None]
+    vectors = np.concatenate([others, others[0] + random.normal(size=(600, 32)) * spread])
+    compared, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare_tile
+
+    def counting(visitors, residents, threshold):
+        compared.add(visitors.num_rows * residents.num_rows)
+        return compare(visitors, residents, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tile", counting)
+    found = embedding_groups(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), target_recall=float("inf"))
+    assert [row[1:3] for row in sorted(tuples(found))] == list(zip(*brute_force(vectors), strict=True))
+    assert 0 < compared.value <= len(vectors) ** 2 - 560**2
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, float("nan"), 0.0], [float("inf"), 1.0, 0.0]] * 2
     rows = [(20, [1.0, 0.0, 0.0]), (20, [1.0, -0.0, 0.0]), (21, [1e300, 1e298, 0.0]), (None, [1e-300, 0.0, 0.0])]
