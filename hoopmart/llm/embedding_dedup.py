@@ -31,7 +31,7 @@ TARGET_RECALL = 0.99
 SAMPLE_VALUES = 1 << 22
 SAMPLE_PER_CENTROID = 64
 RECALL_QUERIES = 1024
-NODES_PER_CELL = 64
+NODES_PER_CELL = 256
 TILE_SIDE = 1024
 LEAST_SAMPLED_CLIQUE = 16
 
@@ -49,8 +49,8 @@ def embedding_groups(
 
     Rows are linked only if their cosine, in double precision, is at least ``threshold``. ``n_links``
     counts a row's direct links, ``component_id`` is the least ``vec_id`` that links lead to, and the row
-    with that id is ``kept``. ``recall``, the same in every row, is the share of true links that the visits
-    find for up to ``RECALL_QUERIES`` vectors, measured by brute force against all the others.
+    with that id is ``kept``. ``recall``, the same in every row, is the mean share of its true links that
+    the visits find for each of up to ``RECALL_QUERIES`` vectors, by brute force against all the others.
 
     The codebooks are fitted on a sample of at most ``sample_values`` numbers; every row is indexed. A
     vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
@@ -86,24 +86,26 @@ def _index(nodes: DataFrame, threshold: float, target_recall: float, sample_valu
     """The nodes with the ``cells`` that they visit and their ``clique`` or -1, and the measured recall.
 
     Visits are added until the target holds for the hardest pairs, made up at the threshold itself, and
-    then until it holds for the true links of the sampled queries.
+    then until it holds for the true links of the sampled queries. Those are kept out of the codebooks' fit,
+    which would flatter them.
     """
     usual = aggregate(nodes, ["width"], "count(*) AS nodes").orderBy(F.desc("nodes"), "width").first()
     if usual is None:
         return _unplaced(nodes), 1.0
-    affordable = max(sample_values // usual.width, 1)
-    size = min(math.ceil(math.sqrt(usual.nodes / NODES_PER_CELL)), math.ceil(affordable / 8))
-    wanted = min(max(size * SAMPLE_PER_CENTROID, RECALL_QUERIES), affordable)
-    drawn = nodes.where(f"width = {usual.width}").withColumn("lot", F.xxhash64("vector"))
-    sample = drawn.orderBy("lot").limit(wanted).toArrow()
-    units = unit_rows(_matrix(sample["vector"]))
-    index, queries = MultiIndex.train(units, size), units[:RECALL_QUERIES]
+    size = math.ceil(math.sqrt(usual.nodes / NODES_PER_CELL))
+    wanted = min(RECALL_QUERIES + size * SAMPLE_PER_CENTROID, max(sample_values // usual.width, 1))
+    alike = nodes.where(f"width = {usual.width}")
+    # The filter lets twice the sample through, so that only a few rows of each task have to be merged.
+    drawn = alike.selectExpr("node", "vector", f"abs(xxhash64(vector) / {2**63}D) * {usual.nodes} AS lot")
+    sample = drawn.where(f"lot <= {2 * wanted + 100}").orderBy("lot").limit(wanted).toArrow()
+    units, held_out = unit_rows(_matrix(sample["vector"])), min(RECALL_QUERIES, sample.num_rows * 3 // 4)
+    index, queries = MultiIndex.train(units[held_out:], size), units[: max(held_out, 1)]
 
     visits = 1
     while True:
         is_exhaustive = visits == index.size**2
         if is_exhaustive or index.recall_at(queries, threshold, visits) >= target_recall:
-            recall = _measure_recall(drawn, index, visits, sample["node"].to_numpy(), queries, threshold)
+            recall = _measure_recall(alike, index, visits, sample["node"].to_numpy(), queries, threshold)
             if is_exhaustive or recall >= target_recall:
                 break
         visits = min(math.ceil(visits * 1.25), index.size**2)
@@ -160,11 +162,13 @@ def _measure_recall(
             linked = (queries @ units.T >= threshold) & is_other
             partners = linked.any(axis=0)
             linked, cells = linked[:, partners], index.nearest_cells(units[partners], visits)
-            met = (meet(cells[linked[query]], query_cells[query, None]) for query in np.flatnonzero(linked.any(axis=1)))
-            yield pa.record_batch({"links": [int(linked.sum())], "found": [sum(int(each.sum()) for each in met)]})
+            active = np.flatnonzero(linked.any(axis=1))
+            found = np.array([meet(cells[linked[each]], query_cells[each, None]).sum() for each in active], np.int64)
+            yield pa.record_batch({"query": active, "links": linked[active].sum(axis=1), "found": found})
 
-    counts = nodes.mapInArrow(count, "links long, found long")
-    return counts.selectExpr("coalesce(try_divide(sum(found), sum(links)), 1)").first()[0]
+    counts = nodes.mapInArrow(count, "query long, links long, found long")
+    shares = aggregate(counts, ["query"], "sum(found) / sum(links) AS share")
+    return shares.selectExpr("coalesce(round(avg(share), 6), 1)").first()[0]
 
 
 def _count_cliques(indexed: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def test_spanning_links_connect_the_same_nodes():
     assert [found.get(node, node) for node in range(300)] == least
 
 
-def test_few_links_are_missed_and_none_is_invented(spark):
+@pytest.mark.parametrize("nodes_per_cell", [1, embedding_dedup.NODES_PER_CELL])
+def test_few_links_are_missed_and_none_is_invented(spark, monkeypatch, nodes_per_cell):
+    monkeypatch.setattr(embedding_dedup, "NODES_PER_CELL", nodes_per_cell)
     vectors = planted_vectors()
     links, least = brute_force(vectors)
     found = sorted(embedding_groups(frame(spark, EMBEDDINGS, enumerate(vectors.tolist()))).collect())
@@ -54,6 +56,15 @@ def test_few_links_are_missed_and_none_is_invented(spark):
     assert sum(row.n_links for row in found) >= 0.99 * links.sum() and found[0].recall >= 0.99
 
 
+def test_the_target_holds_for_pairs_at_the_threshold_that_the_sample_never_saw(spark):
+    random = np.random.default_rng(4)
+    base, noise = unit_rows(random.normal(size=(10_000, 64))), random.normal(size=(10_000, 64))
+    aside = unit_rows(noise - base * (noise * base).sum(axis=1, keepdims=True))
+    vectors = np.concatenate([base, 0.9501 * base + np.sqrt(1 - 0.9501**2) * aside])
+    found = embedding_groups(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())))
+    assert 0.98 <= found.selectExpr("avg(n_links)").first()[0] <= 1
+
+
 @pytest.mark.parametrize("tile_side", [150, 5000])
 def test_visiting_all_cells_gives_the_brute_force_result_however_they_are_tiled(spark, tile_side):
     vectors = planted_vectors()[np.r_[:200, 1500:1700, 2100:2500]]
