@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.model import Star
 from hoopmart.operators.frames import aggregate, lookup_group, stack
@@ -47,6 +48,13 @@ def closure(star: Star, players: DataFrame) -> Star:
     return Star(players, star.teams.join(named, "team_id", "left_semi"), facts)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows, or all if fewer, whose unique key has the lowest hash, in that order."""
+    lot = F.abs(F.xxhash64(key) / 2.0**63)
+    # The filter lets twice the sample through, so that only a few rows of each task have to be merged.
+    return rows.where(lot * rows.count() <= 2 * size + 100).orderBy(lot).limit(size)
+
+
 def pilot_sample(rows: DataFrame, key: str, columns: Sequence[str], size: int, row_count: int) -> np.ndarray:
     """About ``size`` of ``row_count`` rows with a unique key, as a local matrix from which to start a search."""
     drawn = rows.where(f"abs(xxhash64({key}) / {2**63}D) <= {size / max(row_count, 1)!r}D")
