@@ -22,6 +22,7 @@ from hoopmart.functions.scalars import double_literal, is_finite
 from hoopmart.llm.components import label_components, spanning_links
 from hoopmart.llm.multi_index import ROWS_AT_ONCE, MultiIndex, meet, unit_rows
 from hoopmart.operators.frames import aggregate, lookup, stack
+from hoopmart.operators.sampling import bounded_sample
 from hoopmart.runtime import measured, staging
 
 log = logging.getLogger(__name__)
@@ -95,9 +96,7 @@ def _index(nodes: DataFrame, threshold: float, target_recall: float, sample_valu
     size = math.ceil(math.sqrt(usual.nodes / NODES_PER_CELL))
     wanted = min(RECALL_QUERIES + size * SAMPLE_PER_CENTROID, max(sample_values // usual.width, 1))
     alike = nodes.where(f"width = {usual.width}")
-    # The filter lets twice the sample through, so that only a few rows of each task have to be merged.
-    drawn = alike.selectExpr("node", "vector", f"abs(xxhash64(vector) / {2**63}D) * {usual.nodes} AS lot")
-    sample = drawn.where(f"lot <= {2 * wanted + 100}").orderBy("lot").limit(wanted).toArrow()
+    sample = bounded_sample(alike.select("node", "vector"), "vector", wanted).toArrow()
     units, held_out = unit_rows(_matrix(sample["vector"])), min(RECALL_QUERIES, sample.num_rows * 3 // 4)
     index, queries = MultiIndex.train(units[held_out:], size), units[: max(held_out, 1)]
 

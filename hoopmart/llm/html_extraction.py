@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hoopmart.llm.page_tree import Node, describe, parse_page
 from hoopmart.llm.texts import small_batches
 from hoopmart.llm.tree_model import Forest, Tree, TreeModel
+from hoopmart.operators.sampling import bounded_sample
+from hoopmart.runtime import measured
 
 MAX_TRAINING_PAGES = 1500
 LEAST_MARGINAL = 0.05
@@ -28,8 +30,8 @@ def fit_extractor(labelled_pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES
         outlines = ([*_tree(nodes), [node.is_main for node in nodes]] for nodes in _parse_all(pages))
         return pa.array(map(json.dumps, outlines), pa.string())
 
-    pages = labelled_pages.where("html IS NOT NULL").selectExpr("binary(html) AS html")
-    sample = pages.orderBy(F.xxhash64("html")).limit(max_pages).select(outline("html"))
+    pages = measured(labelled_pages.selectExpr("binary(html) AS html")).where("html IS NOT NULL")
+    sample = bounded_sample(pages, "html", max_pages).select(outline("html"))
     trees, labels = [], []
     for (text,) in sorted(sample.collect()):
         parents, depths, descriptions, is_main = json.loads(text)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.texts import TEXT_AS_BYTES, Packed, Words, scramble, small_batches
 from hoopmart.operators.frames import aggregate, lookup
+from hoopmart.operators.sampling import bounded_sample
+from hoopmart.runtime import measured
 
 MAX_EXAMPLES = 8192
 DIMENSIONS = 32
@@ -67,8 +69,8 @@ def fit_quality_model(
     several labels has their mean, and one with several texts gives one of them.
     """
     rated = aggregate(labels.where("quality IN (0, 1)"), ["doc_id"], "avg(quality) AS label")
-    present = rated.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    present = measured(rated.join(documents.select("doc_id").distinct(), "doc_id"))
+    chosen = F.broadcast(bounded_sample(present, "doc_id", max_examples))
     texts = lookup(documents.selectExpr("doc_id", TEXT_AS_BYTES), chosen, ["doc_id"], "inner")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
