@@ -9,13 +9,13 @@ from typing import NamedTuple
 # In a labelled page this attribute says whether an element and what it holds is main content: "1" or "0".
 LABEL_ATTRIBUTE = "data-main"
 
-# Kinds of HTML elements. Any that is not listed is a container.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var".split()
+# Kinds of HTML elements. As in a browser, any that is not listed runs inline.
+_CONTAINERS = frozenset(
+    "address article aside center details dialog div fieldset footer form header legend main menu nav section".split()
 )
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption summary".split())
 _LISTS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
+_BLOCKS = _CONTAINERS | _PARAGRAPHS | _LISTS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset(
     "script style title template noscript svg canvas iframe object audio video select datalist textarea button".split()
@@ -179,18 +179,17 @@ class _TreeBuilder(HTMLParser):
             self.nodes[0].is_main, self._stack[0] = True, self._stack[0]._replace(is_main=True)
         if tag in _VOID or tag in _FRAME:
             return
-        is_block = tag not in _INLINE and tag not in _NOT_PROSE
-        if is_block:
+        if tag in _BLOCKS:
             self._end_implied(tag)
 
         around, given = self._stack[-1], {name: value or "" for name, value in attrs}
         is_hidden = tag in _NOT_PROSE or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         is_main = given[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in given else around.is_main
         node, marks = around.node, _marks(tag, given)
-        if is_block and around.is_prose:
+        if tag in _BLOCKS and around.is_prose:
             self.end_block()
             self.nodes.append(Node(tag, node, self.nodes[node].depth + 1, is_main, marks, given.get("class", "")))
-            node, marks = len(self.nodes) - 1, frozenset()
+            node, marks = len(self.nodes) - 1, around.marks
         else:
             marks |= around.marks
         self._places[tag].append(len(self._stack))
@@ -198,7 +197,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         places = self._places.get(tag)
-        if places and (tag not in _INLINE or self._stack[places[-1]].node == self._stack[-1].node):
+        if places and (tag in _BLOCKS or self._stack[places[-1]].node == self._stack[-1].node):
             self._close(places[-1])
         elif tag in ("p", "br"):
             self.end_block()

@@ -73,6 +73,7 @@ def test_message_passing_agrees_with_summing_over_all_labellings():
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title=">">a', ["a"]),
         ("a<span hidden>b<p>c</p></span><button>d</button><select><option>e</select>f", ["af"]),
         ("<div style='display: none'><p>a<p>b</div><ul><li>c<li>d</ul>e", ["c", "d", "e"]),
+        ("<p>a <x-icon>b</x-icon> <math><mi>c</mi></math><a href=/><p>d</p></a>", ["a b c", "d"]),
         ("<![if x]><![odd]>1 < 2</div></p>3", ["1 < 2", "3"]),
         pytest.param(f"&#{'9' * 5000};&#xD800;", ["\N{REPLACEMENT CHARACTER}" * 2], id="impossible references"),
     ],
