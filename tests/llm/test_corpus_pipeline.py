@@ -1,10 +1,13 @@
+import os
 from collections import Counter
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from hoopmart.llm.texts import Packed
 from hoopmart.runtime import measured
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, words_of
 
@@ -23,10 +26,16 @@ def folder(spark, tmp_path_factory) -> str:
     return path
 
 
-def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, folder):
-    tables = [spark.read.parquet(f"{folder}/documents.parquet")]
+@pytest.fixture(scope="module")
+def tables(spark, folder) -> list:
+    """The documents, and the result of each stage."""
+    results = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in STAGES:
-        tables.append(measured(stage(spark, tables[-1], folder)))
+        results.append(measured(stage(spark, results[-1], folder)))
+    return results
+
+
+def test_each_stage_does_its_part_on_what_the_last_one_kept(tables):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     _, good, distinct, cut, mixed, packed = (table.collect() for table in tables)
 
@@ -37,7 +46,20 @@ def test_each_stage_does_its_part_on_what_the_last_one_kept(spark, folder):
     assert set(mixed) <= set(cut)
     assert sum(row.source == "a" for row in mixed) / len(mixed) == pytest.approx(5 / 8, abs=0.02)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
-    assert Counter(row[:5] for row in run(spark, folder).collect()) == Counter(row[:5] for row in packed)
+
+
+def test_a_run_whose_workers_die_gives_the_same_pieces(spark, folder, tables, tmp_path, monkeypatch):
+    unpack = Packed.from_binary.__func__
+
+    def dying(cls, *arguments):
+        if (task := TaskContext.get()) and (task.partitionId(), task.attemptNumber()) == (0, 0):
+            (tmp_path / str(task.stageId())).touch()
+            os._exit(1)
+        return unpack(cls, *arguments)
+
+    monkeypatch.setattr(Packed, "from_binary", classmethod(dying))
+    assert Counter(row[:5] for row in run(spark, folder).collect()) == Counter(row[:5] for row in tables[-1].collect())
+    assert len(list(tmp_path.iterdir())) >= 4
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
