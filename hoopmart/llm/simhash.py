@@ -93,7 +93,8 @@ def link_fingerprints(
         "node", *_BUCKET, "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS block"
     )
     near = f"filter(members, other -> bit_count(node ^ other) BETWEEN 1 AND {max_distance}) AS near"
-    verified = compute_once(fetches.join(tables, [*_BUCKET, "block"]), near).where("size(near) > 0")
+    # Spark's size estimates overlook what ``explode`` adds, and without the hint it may broadcast the probes.
+    verified = compute_once(fetches.join(tables.hint("merge"), [*_BUCKET, "block"]), near).where("size(near) > 0")
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
