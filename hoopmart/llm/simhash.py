@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from hoopmart.functions.scalars import struct_of
 from hoopmart.llm.components import label_components, spanning_links
 from hoopmart.llm.texts import AS_DOCUMENT_KEY, DOCUMENT_KEY, TEXT_AS_BYTES, small_batches
 from hoopmart.operators.frames import aggregate, compute_once, first_per_group, lookup
@@ -45,10 +44,10 @@ def drop_near_duplicates(
     """Exactly one row of each component, unchanged: that with the least ``doc_id``, where null comes last."""
     groups = simhash_groups(documents, shingle_words, max_distance).where("doc_id <=> component_id")
     chosen = aggregate(groups, ["doc_id", "component"], "min(variant) AS variant")
-    # As one value the key equals itself despite nulls, and the join and the window can share a shuffle.
-    keys = measured(chosen.selectExpr(f"{struct_of(DOCUMENT_KEY)} AS key"))
-    rows = documents.selectExpr(f"{struct_of(AS_DOCUMENT_KEY)} AS key", "struct(*) AS columns")
-    return first_per_group(rows, ["key"], ["key"], 1).join(keys, "key").select("columns.*")
+    # As plain columns without nulls, the key lets the window and the join share one shuffle of the texts.
+    key, as_key = ["has_id", "id", "variant"], ("doc_id IS NOT NULL AS has_id", "coalesce(doc_id, 0) AS id", "variant")
+    rows = documents.selectExpr(*AS_DOCUMENT_KEY, "struct(*) AS columns").selectExpr(*as_key, "columns")
+    return first_per_group(rows, key, key, 1).join(measured(chosen.selectExpr(*as_key)), key).select("columns.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
