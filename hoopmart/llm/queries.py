@@ -25,6 +25,7 @@ from hoopmart.sources.store import Store
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 ARCHIVE_TOKENIZER = "byte_bpe_50k.json"
+ARROW_BATCH_SIZE = "4m"
 MIX = Recipe(weights=(5, 2, 1))
 URL_RULES = (
     ("allow", "com", "/"),
@@ -34,6 +35,7 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IS_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
@@ -41,6 +43,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def paced(texts: DataFrame) -> DataFrame:
+    """Ready a table of texts for costly work on each row.
+
+    A small one is dealt over all cores. And unless the session has a limit of its own, it will now hand rows
+    to Python a few megabytes at a time: each task holds several copies of a batch outside the JVM's heap.
+    """
+    settings = texts.sparkSession.conf
+    settings.set(_ARROW_BATCH_SETTING, settings.get(_ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    return spread(texts)
+
+
 def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality model of a folder. A quarter of the labels is held out, so that it can be tested on them."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({_IS_HELD_OUT})")
@@ -61,7 +74,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text, by a model trained on the built-in labelled layouts."""
     model = fit_extractor(labelled_layouts(spark, MAX_TRAINING_PAGES))
-    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")), model)
+    extracted = extract_main_text(paced(read_table(spark, data_dir, "pages")), model)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -119,4 +132,4 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return paced(read_table(spark, data_dir, "documents"))

@@ -15,7 +15,7 @@ from hoopmart.llm.texts import Packed, bounds_of, small_batches
 
 END_ID = 0
 REMEMBERED_BYTES = 16 << 20
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 5 << 20
 CHUNKS_AT_ONCE = 1000
 
 # The first bytes of UTF-8 characters that cannot be white space.
@@ -133,6 +133,7 @@ class SharedTokenizer:
             state["encoder"] = Encoder(state["definition"], self._end_id, self.dtype)
         for batch in small_batches(batches, max_bytes=TEXT_BYTES_AT_ONCE, max_rows=TEXT_BYTES_AT_ONCE):
             yield batch, state["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
 
 
 def _load(definition: str) -> Tokenizer:
