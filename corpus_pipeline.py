@@ -14,27 +14,27 @@ from pyspark.sql import functions as F
 from hoopmart.llm.mixing import mix_documents
 from hoopmart.llm.packing import cut_into_pieces, place_pieces
 from hoopmart.llm.quality_classifier import drop_low_quality
-from hoopmart.llm.queries import MIX, PACKING_TOKENIZER, learn_quality, read_table
+from hoopmart.llm.queries import MIX, PACKING_TOKENIZER, learn_quality, paced, read_table
 from hoopmart.llm.simhash import drop_near_duplicates
 from hoopmart.llm.substring_dedup import remove_repeats
 from hoopmart.llm.tokens import tokenizer_file
-from hoopmart.runtime import measured, session_builder, spread, staging
+from hoopmart.runtime import measured, session_builder, staging
 from hoopmart.sources.store import Store
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the model of the folder's labelled documents accepts. Texts without words go."""
-    return drop_low_quality(spread(docs), learn_quality(spark, sf_dir))
+    return drop_low_quality(paced(docs), learn_quality(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least ``doc_id`` of each SimHash group, and that only once."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(paced(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and count ``n_chars`` anew. A row that loses all its words goes."""
-    cleaned = remove_repeats(spread(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
+    cleaned = remove_repeats(paced(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -45,12 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that the sources get their weights. Copies keep their ``doc_id``."""
-    return mix_documents(spread(docs), MIX)
+    return mix_documents(paced(docs), MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, copies included, each with its ``ids``, their checksum and its place in a sequence."""
-    placed = place_pieces(cut_into_pieces(spread(docs), tokenizer_file(PACKING_TOKENIZER)))
+    placed = place_pieces(cut_into_pieces(paced(docs), tokenizer_file(PACKING_TOKENIZER)))
     return placed.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
     )
