@@ -100,8 +100,12 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     sources = _with_weights(aggregate(histogram, ["source"], "sum(words) AS source_size"), recipe.weights)
     tilted = _solve_tilts(histogram, _with_targets(measured(sources), recipe), recipe)
 
-    rounded_down = lookup_group(histogram, tilted, ["source"])
-    owed = aggregate(rounded_down, ["source"], f"max(target) - sum(words * floor({recipe.rate})) AS owed")
+    owed = aggregate(
+        lookup_group(histogram, tilted, ["source"]),
+        ["source"],
+        f"max(target) - sum(words * floor({recipe.rate})) AS owed",
+        "avg(size) AS usual_size",
+    )
     candidates = _with_rates(sized, tilted, recipe).where("rank IS NOT NULL")
     rounding = _round_up(aggregate(candidates, ["source", "rank"], "sum(size) AS words"), measured(owed))
     return measured(lookup_group(tilted, rounding, ["source"]))
@@ -116,8 +120,9 @@ def _round_up(queue: DataFrame, owed: DataFrame) -> DataFrame:
     """
     queued = with_preceding(queue, ["source"], ["rank"], before=sum_of("words")).fillna(0, "before")
     called = lookup_group(queued, owed, ["source"]).selectExpr("*", "before + words / 2 - owed AS excess")
+    nearby = called.where(f"abs(excess) - words / 2 <= {CLOSE_CALLS} * usual_size")
     close = aggregate(
-        first_per_group(called, ["source"], ["abs(excess)", "rank"], CLOSE_CALLS),
+        first_per_group(nearby, ["source"], ["abs(excess)", "rank"], CLOSE_CALLS),
         ["source"],
         "min(rank) AS first_close_rank",
         "max(owed) - min(before) - sum(IF(excess <= 0, words, 0)) AS miss",
