@@ -11,20 +11,21 @@ more than a sequence. At a fixed point where there are none, the prices prove th
 """
 
 from collections import defaultdict
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
-PRICING_PASSES = 90
+PRICING_PASSES = 60
 UPDATES_PER_PASS = 20
 FINAL_UPDATES = 200
 FINAL_SHARPNESS = 4.0
 NEGLIGIBLE_SHARE = 1e-4
+ROUNDING_STEPS = 5
 
 # Exact prices make the one dearest length complete every pattern. Passes with damped prices and a small
-# charge for each piece propose varied patterns of few pieces. These are (exponent, charge), used in turn.
-_PRICE_DAMPING = ((0.01, 1e-3), (0.1, 1e-3), (1.0, 0.0))
+# charge for each piece propose varied patterns of few pieces, and those that start from several pieces of
+# a length serve frequent lengths. These are (exponent, charge, repeats), used in turn.
+_PRICINGS = ((0.01, 1e-3, False), (0.01, 1e-3, True), (0.1, 1e-3, False), (1.0, 0.0, False))
 
 
 class Batch(NamedTuple):
@@ -33,6 +34,10 @@ class Batch(NamedTuple):
     count: int
     contents: tuple[tuple[int, int], ...]
 
+    @property
+    def length(self) -> int:
+        return sum(length * times for length, times in self.contents)
+
 
 class Patterns(NamedTuple):
     """A sparse matrix, ordered by pattern: ``pattern[n]`` holds ``times[n]`` pieces of ``length[n]``."""
@@ -59,20 +64,24 @@ class Patterns(NamedTuple):
 def plan_sequences(histogram: np.ndarray) -> list[Batch]:
     """Sequences with exactly ``histogram[n]`` places of length ``n``. The last index is the capacity.
 
-    The fractional solution is rounded down or to the nearest, with or without the patterns that leave a
-    gap, and the rounding that needs the fewest sequences wins.
+    Rounding is repeated. Each time the program is solved for the pieces that are left, and its fullest
+    patterns are settled until they hold half of those tokens. Each solution is also rounded to the end, and
+    the plan with the fewest sequences wins. One that leaves less than a sequence empty ends the search.
     """
-    if not histogram.any():
-        return []
-    capacity = len(histogram) - 1
-    patterns, uses = solve_relaxation(histogram)
-    gaps = capacity - patterns.totals(np.arange(capacity + 1))
-    order = np.lexsort((-uses, gaps))
-    roundings = (
-        _round(histogram, patterns, np.floor(uses + lift).astype(np.int64) * (gaps <= widest_gap), order)
-        for lift, widest_gap in product((0.5, 0.0), (capacity, 0))
-    )
-    return min(roundings, key=lambda batches: sum(batch.count for batch in batches))
+    capacity, left = len(histogram) - 1, histogram.copy()
+    lengths = np.arange(capacity + 1)
+    settled, plans, fewest_possible = [], [], -(-int(histogram @ lengths) // capacity)
+    for _ in range(ROUNDING_STEPS):
+        if not left.any() or any(_size(plan) == fewest_possible for plan in plans):
+            break
+        patterns, uses = solve_relaxation(left)
+        wishes = _wishes(patterns, uses, capacity)
+        certain = [wish for wish in _wishes(patterns, np.floor(uses), capacity) if wish.length == capacity]
+        for chosen in (wishes, certain):
+            rest = left.copy()
+            plans.append(_fit_rest(settled + _grant(chosen, rest, fewest_possible), rest))
+        settled = settled + _grant(wishes, left, int(left @ lengths) // (2 * capacity) + 1)
+    return min(plans, key=_size, default=[])
 
 
 def solve_relaxation(histogram: np.ndarray) -> tuple[Patterns, np.ndarray]:
@@ -85,9 +94,10 @@ def solve_relaxation(histogram: np.ndarray) -> tuple[Patterns, np.ndarray]:
 
     for done in range(PRICING_PASSES):
         sharpness = FINAL_SHARPNESS ** (done / (PRICING_PASSES - 1))
-        exponent, charge = _PRICE_DAMPING[done % len(_PRICE_DAMPING)]
+        exponent, charge, repeats = _PRICINGS[done % len(_PRICINGS)]
         prices = shares * scarcity**exponent
-        proposed = best_patterns(lengths, prices - charge)
+        times = alone - done // len(_PRICINGS) % alone if repeats else np.ones_like(lengths)
+        proposed = best_patterns(lengths, times, prices - charge)
         proposed = proposed.select(proposed.totals(prices) > 1 + 1e-6)
         patterns = patterns.extended(proposed)
         uses = np.concatenate([uses, _fair_uses(proposed, histogram) / (2 * sharpness)])
@@ -100,8 +110,8 @@ def solve_relaxation(histogram: np.ndarray) -> tuple[Patterns, np.ndarray]:
     return patterns, uses
 
 
-def best_patterns(lengths: np.ndarray, prices: np.ndarray) -> Patterns:
-    """For each of the lengths the most valuable pattern that holds it, from one unbounded knapsack table.
+def best_patterns(lengths: np.ndarray, times: np.ndarray, prices: np.ndarray) -> Patterns:
+    """For each length the most valuable pattern that holds it so many ``times``, from one unbounded knapsack table.
 
     A length without a positive price stands for space left empty.
     """
@@ -113,15 +123,15 @@ def best_patterns(lengths: np.ndarray, prices: np.ndarray) -> Patterns:
         rest = options.argmax()
         best[room], last_length[room] = options[rest], room - rest
 
-    unfinished, room = np.arange(len(lengths)), capacity - lengths
-    entries = [unfinished * (capacity + 1) + lengths]
+    unfinished, room = np.arange(len(lengths)), capacity - lengths * times
+    entries = [np.repeat(unfinished * (capacity + 1) + lengths, times)]
     while room.any():
         unfinished, room = unfinished[room > 0], room[room > 0]
         added = last_length[room]
         entries.append((unfinished * (capacity + 1) + added)[prices[added] > 0])
         room = room - added
-    distinct, times = np.unique(np.concatenate(entries), return_counts=True)
-    return Patterns(*np.divmod(distinct, capacity + 1), times)
+    distinct, counts = np.unique(np.concatenate(entries), return_counts=True)
+    return Patterns(*np.divmod(distinct, capacity + 1), counts)
 
 
 def _fair_uses(patterns: Patterns, histogram: np.ndarray) -> np.ndarray:
@@ -132,8 +142,38 @@ def _fair_uses(patterns: Patterns, histogram: np.ndarray) -> np.ndarray:
     return uses
 
 
-def _round(histogram: np.ndarray, patterns: Patterns, counts: np.ndarray, order: np.ndarray) -> list[Batch]:
-    """Use each pattern ``counts`` times while its pieces last. The rest go, longest first, where they fit best."""
+def _wishes(patterns: Patterns, uses: np.ndarray, capacity: int) -> list[Batch]:
+    """The uses as whole numbers of the same total, by largest remainders. The fullest patterns come first."""
+    counts = np.floor(uses).astype(np.int64)
+    counts[np.argsort(counts - uses)[: round(uses.sum() - counts.sum())]] += 1
+    order = np.lexsort((-uses, -patterns.totals(np.arange(capacity + 1))))
+    bounds = np.searchsorted(patterns.pattern, np.arange(len(uses) + 1))
+
+    def contents(number: int) -> tuple[tuple[int, int], ...]:
+        entries = slice(bounds[number], bounds[number + 1])
+        return tuple(zip(patterns.length[entries].tolist(), patterns.times[entries].tolist(), strict=True))[::-1]
+
+    return [Batch(int(counts[number]), contents(number)) for number in order[counts[order] > 0]]
+
+
+def _grant(wishes: list[Batch], left: np.ndarray, most: int) -> list[Batch]:
+    """Up to ``most`` of the wished sequences, as far as their pieces are ``left``. Those are taken out of it."""
+    granted = []
+    for wished, contents in wishes:
+        if count := min(wished, most, *(int(left[length]) // times for length, times in contents)):
+            for length, times in contents:
+                left[length] -= count * times
+            granted.append(Batch(count, contents))
+            most -= count
+    return granted
+
+
+def _size(plan: list[Batch]) -> int:
+    return sum(batch.count for batch in plan)
+
+
+def _fit_rest(batches: list[Batch], histogram: np.ndarray) -> list[Batch]:
+    """Add the pieces of a histogram, longest first, each to the smallest gap that takes it or to a new sequence."""
     capacity, left = len(histogram) - 1, histogram.tolist()
     by_gap, has_gap = defaultdict(list), np.zeros(capacity + 1, bool)
 
@@ -142,15 +182,8 @@ def _round(histogram: np.ndarray, patterns: Patterns, counts: np.ndarray, order:
             by_gap[gap].append(batch)
         has_gap[gap] = bool(by_gap[gap])
 
-    bounds = np.searchsorted(patterns.pattern, np.arange(len(counts) + 1))
-    for number in order[counts[order] > 0]:
-        entries = slice(bounds[number], bounds[number + 1])
-        contents = tuple(zip(patterns.length[entries].tolist(), patterns.times[entries].tolist(), strict=True))[::-1]
-        count = min(int(counts[number]), *(left[length] // times for length, times in contents))
-        for length, times in contents:
-            left[length] -= count * times
-        add(Batch(count, contents), capacity - sum(length * times for length, times in contents))
-
+    for batch in batches:
+        add(batch, capacity - batch.length)
     add(Batch(sum(left), ()), capacity)
     for length in range(capacity, 0, -1):
         while left[length]:

@@ -1,5 +1,6 @@
 import math
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 from random import Random
@@ -55,12 +56,28 @@ def test_the_program_solves_the_classic_case_that_greedy_packing_cannot():
     assert sum(batch.count for batch in plan_sequences(histogram)) == 900
 
 
+@pytest.mark.parametrize(
+    "draw",
+    [
+        pytest.param(lambda random: random.integers(1, 2049, 300), id="any length"),
+        pytest.param(lambda random: random.integers(400, 900, 1000), id="no short piece"),
+        pytest.param(lambda random: np.r_[random.integers(150, 700, 4000), [308] * 2000], id="one frequent length"),
+    ],
+)
+def test_a_plan_is_no_longer_than_best_fit_decreasing(draw):
+    lengths, gaps = draw(np.random.default_rng(0)), []
+    for length in sorted(lengths, reverse=True):
+        place = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(place) if place < len(gaps) else 2048) - length)
+    assert sum(batch.count for batch in plan_sequences(np.bincount(lengths, minlength=2049))) <= len(gaps)
+
+
 def test_pricing_finds_the_most_valuable_pattern_for_each_length():
     lengths, prices = np.array([3, 4, 7, 9]), np.zeros(16)
     prices[lengths] = [0.21, 0.3, 0.55, 0.6]
     fitting = [each for size in range(1, 6) for each in combinations_with_replacement(lengths, size) if sum(each) <= 15]
     best = [max(prices[list(each)].sum() for each in fitting if length in each) for length in lengths]
-    assert best_patterns(lengths, prices).totals(prices) == pytest.approx(best)
+    assert best_patterns(lengths, np.ones(4, int), prices).totals(prices) == pytest.approx(best)
 
 
 def test_odd_and_repeated_rows_are_packed_whole(spark):
