stream_team_dimension: keep each key's state in the JVM

Symptom: The stream spent about a millisecond of Python on every player in a batch.
Evidence: On 271,222 rows the applyInPandasWithState stage took 150 of 156 task seconds, building pandas frames and state for one key at a time.
Fix: Pick a batch's newest rows in Arrow, a bucket of keys at a time, and keep each key's two newest in a streaming aggregate, as typed columns instead of JSON and hex text. A batch still touches only its own keys. stream_team_summary shares this code; Spark refuses the older checkpoints of both, so they need a new output_dir once.
Effect: at 1 GB of input CPU 1775 -> 427 s, shuffle 0.20 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10484 -> 954 s, shuffle 1.20 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 64 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2238 -> 452 s, shuffle 0.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.07 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -86,7 +86,8 @@ def catch_up(stream: DataFrame, store: Store, write: Callable[[Batch], None]) ->
             # The state store moves on only if the batch is computed.
             rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    # An aggregate hands on only the keys that the batch has rows for. Other streams hand on all their rows.
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -3,17 +3,25 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from hoopmart.functions.scalars import struct_of
+from hoopmart.runtime import ship_with_tasks, task_slots
+
+ship_with_tasks(__name__)
 
 # Time order as 64-bit numbers.
 BY_TIME = ("unix_micros(fetched_at)", "payload_seq", "row_no")
 
+# A task hands its keys to Python in about so many buckets, one at a time.
+BUCKETS_PER_TASK = 32
+
+# Tells micro-batches apart, and is greater for an earlier one. Spark logs a batch's time, so a repeat keeps it.
+_THIS_BATCH = "-unix_micros(current_timestamp())"
+
 
 def newest_candidates(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The ``key``, ``values`` and ``_order`` of the rows that may be their key's last by the numbers in ``order``.
@@ -21,35 +29,38 @@ def newest_candidates(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     Each task keeps one row per key and Arrow batch, so a hot key shrinks before any shuffle. A streaming
     aggregate would do the same, but no other stateful step may follow one.
     """
-    # With the sign bit flipped, hexadecimal digits sort like the numbers that they spell.
-    digits = ", ".join(f"lpad(hex(bigint({number}) ^ {-(1 << 63)}L), 16, '0')" for number in order)
+    # Arrow sorts a null last and Spark first. As the least number it counts as the oldest in both.
+    numbers = [f"coalesce(bigint({number}), {-(1 << 63)}L) AS _order_{place}" for place, number in enumerate(order)]
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by("_order")
-            numbered = pa.table(ordered).append_column("row", pa.array(np.arange(batch.num_rows)))
-            yield ordered.take(numbered.group_by(list(key)).aggregate([("row", "max")])["row_max"].to_numpy())
+            yield from _last_rows(pa.table(batch), key, ["_order"]).to_batches()
 
-    narrow = rows.selectExpr(*key, *values, f"concat({digits}) AS _order")
+    narrow = rows.selectExpr(*key, *values, f"{struct_of(numbers)} AS _order")
     return narrow.mapInArrow(reduce, narrow.schema.toNullable())
 
 
 def changes_of_newest(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For keeping sums current: each row that becomes the newest with ``sign`` 1, and the one it replaces with -1."""
-    row_type = candidates.drop("_order").schema
-
-    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order, row = max(max(zip(frame["_order"], frame["row"], strict=True)) for frame in frames)
-        earlier_order, earlier_row = state.getOption or ("", None)
-        if order > earlier_order:
-            state.update((order, row))
-            yield pd.DataFrame([(row, earlier_row)], columns=["added", "removed"])
-
-    packed = candidates.selectExpr(
-        f"to_json({struct_of(key)}) AS key", "_order", f"to_json({struct_of(row_type.names)}) AS row"
-    )
-    changes = packed.groupBy("key").applyInPandasWithState(
-        update, "added string, removed string", "place string, row string", "append", GroupStateTimeout.NoTimeout
+    """For keeping sums current: each row that becomes the newest with ``sign`` 1, and the one it replaces with -1.
+
+    A batch offers one row for each of its keys, and a streaming aggregate keeps each key's two newest offers.
+    If the first is this batch's, it has replaced the second. Of equally new offers the earlier stays first.
+    ``max_by`` would forget the replaced row, which only a scan of all state could then find again.
+    """
+    values = candidates.drop(*key, "_order").columns
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_TASK * task_slots(candidates.sparkSession)))
+    offers = candidates.groupBy(bucket).applyInArrow(
+        lambda rows: _last_rows(rows, key, ["_order", *values]), candidates.schema
     )
-    signed = changes.selectExpr("stack(2, added, 1L, removed, -1L) AS (row, sign)").where("row IS NOT NULL")
-    return signed.withColumn("row", F.from_json("row", row_type)).select("row.*", "sign")
+
+    offer = struct_of(["_order.*", f"{_THIS_BATCH} AS _batch", *values])
+    stamped = offers.selectExpr(*key, f"{offer} AS offer")
+    kept = stamped.groupBy(*key).agg(InternalFunction.collect_top_k(F.col("offer"), 2, reverse=False).alias("newest"))
+    changes = kept.where(f"newest[0]._batch = {_THIS_BATCH}").selectExpr(*key, "posexplode(newest) AS (place, offer)")
+    return changes.selectExpr(*key, *(f"offer.{name}" for name in values), "IF(place = 0, 1L, -1L) AS sign")
+
+
+def _last_rows(rows: pa.Table, key: Sequence[str], order: Sequence[str]) -> pa.Table:
+    ordered = rows.sort_by([(column, "ascending") for column in order])
+    numbered = ordered.append_column("row", pa.array(np.arange(rows.num_rows)))
+    return ordered.take(numbered.group_by(list(key)).aggregate([("row", "max")])["row_max"])

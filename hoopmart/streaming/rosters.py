@@ -48,14 +48,16 @@ def stream_team_dimension(
         batch.folder.write(LIVE_TEAMS, teams.fillna(0, "current_players"))
 
     contests = [
-        f"'player', person_id, {', '.join(BY_TIME)}",
-        *(f"'{name}', team_id, bigint({name} IS NOT NULL), ~payload_seq, ~row_no" for name in TEAM_ATTRIBUTES),
+        f"person_id, 'player', {', '.join(BY_TIME)}",
+        *(f"team_id, '{name}', bigint({name} IS NOT NULL), ~payload_seq, ~row_no" for name in TEAM_ATTRIBUTES),
     ]
-    key, order = ["contest", "about"], ["major", "middle", "minor"]
+    # The id comes first because Spark sorts fastest when the first column tells the keys apart.
+    key, order = ["about", "contest"], ["major", "middle", "minor"]
     entries = valid_roster_rows(read_stream(spark, data_dir, ROSTER_ROWS, files_per_batch)).selectExpr(
         "*", f"stack({len(contests)}, {', '.join(contests)}) AS ({', '.join(key + order)})"
     )
-    candidates = newest_candidates(entries, key, order, [*TEAMS.columns, *SOURCE_ORDER])
+    at_stake = [f"IF(contest = '{name}', {name}, NULL) AS {name}" for name in TEAM_ATTRIBUTES]
+    candidates = newest_candidates(entries, key, order, ["team_id", *at_stake, *SOURCE_ORDER])
     store = Store(spark, output_dir)
     catch_up(changes_of_newest(candidates, key), store, write)
     return read_replaced(store, LIVE_TEAMS).selectExpr(*TEAMS.columns, "current_players")

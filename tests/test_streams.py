@@ -119,6 +119,32 @@ def test_a_small_batch_touches_only_its_own_keys(spark, tmp_path, monkeypatch, n
     assert len(list(Path(Store(spark, output).current().path).iterdir())) == 1
 
 
+def test_no_key_state_goes_through_python(spark, tmp_path, monkeypatch):
+    reports, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (reports.append(query.lastProgress), stop(query)))
+    rosters.stream_team_dimension(spark, write_tables(tmp_path, roster_rows=[extracted(1, listing(1))]))
+    assert [state.operatorName for state in reports[0].stateOperators] == ["stateStoreSave"]
+
+
+def test_teams_stay_right_through_repeated_late_null_and_empty_rows(spark, tmp_path, output):
+    def after_batch(*files):
+        for rows in files:
+            write_tables(tmp_path, roster_rows=rows)
+        return sorted(tuples(rosters.stream_team_dimension(spark, str(tmp_path), output)))
+
+    listed = [extracted(10, listing(1, team_city=" ")), extracted(11, listing(2, team_name="Owls"))]
+    assert after_batch(listed, listed) == [(7, None, None, "Owls", 2)]
+
+    # Three tasks of one batch each see a newer row of player 1.
+    moves = [[extracted(20 + number, listing(1, team_id=team))] for number, team in enumerate([0, None, 8])]
+    moved = [(0, None, None, None, 0), (7, None, None, "Owls", 1), (8, None, None, None, 1)]
+    assert after_batch(*moves) == moved
+    assert after_batch([], [extracted(30, listing(None, team_id=9))]) == moved
+
+    late, released = extracted(5, listing(1, team_name="Larks")), extracted(31, listing(2, team_id=None))
+    assert after_batch(moves[-1], [late, released]) == [moved[0], (7, None, None, "Larks", 0), moved[2]]
+
+
 def test_a_small_batch_opens_only_its_own_days(spark, tmp_path, output):
     listed = [extracted(number, listing(number), fetched_at=at(number)) for number in range(24 * 30)]
     folder = write_tables(tmp_path, roster_rows=listed, career_rows=[])
