@@ -119,10 +119,12 @@ def test_a_small_batch_touches_only_its_own_keys(spark, tmp_path, monkeypatch, n
     assert len(list(Path(Store(spark, output).current().path).iterdir())) == 1
 
 
-def test_no_key_state_goes_through_python(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", ["stream_team_dimension", "stream_team_summary"])
+def test_no_key_state_goes_through_python(spark, tmp_path, monkeypatch, name):
+    extracts = {"roster_rows": [extracted(1, listing(1))], "career_rows": [extracted(1, totals(1))]}
     reports, stop = [], StreamingQuery.stop
     monkeypatch.setattr(StreamingQuery, "stop", lambda query: (reports.append(query.lastProgress), stop(query)))
-    rosters.stream_team_dimension(spark, write_tables(tmp_path, roster_rows=[extracted(1, listing(1))]))
+    STREAMS[name](spark, write_tables(tmp_path, players=[player(1)], teams=[], **extracts))
     assert [state.operatorName for state in reports[0].stateOperators] == ["stateStoreSave"]
 
 
@@ -145,6 +147,26 @@ def test_teams_stay_right_through_repeated_late_null_and_empty_rows(spark, tmp_p
     assert after_batch(moves[-1], [late, released]) == [moved[0], (7, None, None, "Larks", 0), moved[2]]
 
 
+def test_sums_stay_right_through_repeated_late_null_and_empty_rows(spark, tmp_path, output):
+    def after_batch(*files):
+        for rows in files:
+            write_tables(tmp_path, career_rows=rows)
+        return tuples(STREAMS["stream_team_summary"](spark, str(tmp_path), output).orderBy("current_team"))
+
+    write_tables(tmp_path, players=[player(1, current_team_id=7), player(2)] * 2, teams=[{"team_id": 7}] * 2)
+    fetched = [extracted(10, totals(1, reb=5)), extracted(11, totals(2, pts=None)), extracted(12, totals(3))]
+    assert after_batch(fetched, fetched) == [(None, 1, None, None, None), ("7", 1, 100, 5, None)]
+
+    # Three tasks of one batch each see a newer row of player 1, and none has rebounds.
+    refetched = [[extracted(20 + number, totals(1, pts=number))] for number in range(3)]
+    replaced = [(None, 1, None, None, None), ("7", 1, 2, None, None)]
+    assert after_batch(*refetched) == replaced
+    assert after_batch([], [extracted(30, totals(None)), extracted(31, totals(1, league_id=None))]) == replaced
+
+    late, filled = extracted(40, totals(1, pts=9), fetched_at=at(15)), extracted(41, totals(2, ast=0))
+    assert after_batch(refetched[-1], [late, filled]) == [(None, 1, 100, None, 0), replaced[1]]
+
+
 def test_a_small_batch_opens_only_its_own_days(spark, tmp_path, output):
     listed = [extracted(number, listing(number), fetched_at=at(number)) for number in range(24 * 30)]
     folder = write_tables(tmp_path, roster_rows=listed, career_rows=[])
