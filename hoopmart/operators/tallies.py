check_any_star_schema: shuffle each key once, in narrow rows

Symptom: Checking 765,025 rows shuffled 949,146 rows, 12.0 MB.
Evidence: A parent's key was shuffled for its own checks and again for each foreign key that points to it, and every row was padded to the key columns of all checks.
Fix: compare_keys groups the checks that have a side in common and counts each group in a shuffle of its own, with that side once and only its own key columns. Keys are still counted in each task first, and nothing is broadcast.
Effect: at 1 GB of input CPU 340 -> 293 s, shuffle 1.18 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 738 -> 571 MB; at 6 GB of input CPU 2854 -> 1012 s, shuffle 4.70 -> 4.70 GB, spill 3.54 -> 0.00 GB, read 1.93 -> 3.24 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1376 -> 604 MB; with hot keys, at 1 GB of input CPU 301 -> 252 s, shuffle 1.14 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.49 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 705 -> 571 MB.

@@ -1,12 +1,12 @@
-"""Counting the keys of many tables in one pass.
+"""Counting the keys of many tables in one query.
 
 Row counts, repeated and null keys, reconciliation and foreign keys are all questions about how often
-each key occurs on two sides. Here every table is read once, whatever the number of questions, and all
-keys go through one shuffle. They are counted in each task first, so hot keys cost nothing extra.
+each key occurs on two sides. Questions with a side in common, such as a table's key and the foreign keys
+that point to it, share one shuffle, which carries that side once and no column of any other question.
+Keys are counted in each task first, so hot keys cost nothing extra.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,14 @@ class Comparison(NamedTuple):
     reports: Sequence[str]
 
 
+class _Side(NamedTuple):
+    """Keys, with the types in which they are compared."""
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+    types: tuple[str, ...]
+
+
 # What is known of a comparison, from the number of own and other rows with each key.
 TOTALS = {
     "own_rows": "sum(own)",
@@ -49,28 +57,11 @@ TOTALS = {
 
 
 def compare_keys(comparisons: Sequence[Comparison]) -> DataFrame:
-    """The reports of all comparisons as rows, ordered by their first field."""
-    slots = [_slots(comparison.own) for comparison in comparisons]
-    slot_names = {slot: f"key_{n}" for n, slot in enumerate(dict.fromkeys(slot for used in slots for slot in used))}
-
-    def entry(number: int, keys: Keys, is_own: bool) -> str:
-        has_null = any_null(keys.columns)
-        filled = {slot: f"`{column}`" for slot, column in zip(slots[number], keys.columns, strict=True)}
-        values = [f"try_cast({filled.get(slot, 'NULL')} AS {slot[0]}) AS {name}" for slot, name in slot_names.items()]
-        return struct_of([f"{number} AS number", f"{is_own} AS is_own", f"{has_null} AS has_null", *values])
-
-    entries: dict[DataFrame, list[str]] = {}
-    for number, (own, other, _) in enumerate(comparisons):
-        entries.setdefault(own.rows, []).append(entry(number, own, True))
-        if other:
-            entries.setdefault(other.rows, []).append(entry(number, other, False))
+    """The reports of all comparisons as rows, ordered by their first field.
 
-    per_key = aggregate(
-        stack(rows.selectExpr(f"inline(array({', '.join(structs)}))") for rows, structs in entries.items()),
-        ["number", "has_null", *slot_names.values()],
-        "count_if(is_own) AS own",
-        "count_if(NOT is_own) AS other",
-    )
+    A frame is read once for each set of its key columns, so give it a table, not a costly plan.
+    """
+    per_key = stack(map(_count_keys, _related(comparisons)))
     # A comparison of empty tables still has to report.
     zeros = per_key.sparkSession.sql(
         f"SELECT explode(sequence(0, {len(comparisons) - 1})) AS number, 0L AS own, 0L AS other"
@@ -81,11 +72,43 @@ def compare_keys(comparisons: Sequence[Comparison]) -> DataFrame:
     return reports.sortWithinPartitions(reports.columns[0])
 
 
-def _slots(keys: Keys) -> list[tuple[str, int]]:
-    """Where each key column goes in the row that all comparisons share: a type, and a place among those of it."""
-    types, taken, slots = dict(keys.rows.dtypes), Counter(), []
-    for column in keys.columns:
-        sql_type = "bigint" if types[column] in ("tinyint", "smallint", "int") else types[column]
-        slots.append((sql_type, taken[sql_type]))
-        taken[sql_type] += 1
-    return slots
+def _related(comparisons: Sequence[Comparison]) -> list[dict[int, list[_Side]]]:
+    """The sides of each comparison by its number, in groups. A comparison joins a group that has one of its sides."""
+    groups: dict[int, dict[int, list[_Side]]] = {}
+    group_of: dict[_Side, int] = {}
+    for number, sides in enumerate(map(_sides, comparisons)):
+        group = next((group_of[side] for side in sides if side in group_of), number)
+        groups.setdefault(group, {})[number] = sides
+        group_of.update(dict.fromkeys(sides, group))
+    return list(groups.values())
+
+
+def _sides(comparison: Comparison) -> list[_Side]:
+    """The own side and the other if any, both in the types of the own keys. All integers compare as ``bigint``."""
+    own, other, _ = comparison
+    declared = dict(own.rows.dtypes)
+    types = ["bigint" if declared[name] in ("tinyint", "smallint", "int") else declared[name] for name in own.columns]
+    return [_Side(keys.rows, tuple(keys.columns), tuple(types)) for keys in (own, other) if keys]
+
+
+def _count_keys(group: Mapping[int, Sequence[_Side]]) -> DataFrame:
+    """For each comparison ``number`` and each key of the group: ``has_null``, and its ``own`` and ``other`` rows."""
+    sides = list(dict.fromkeys(side for compared in group.values() for side in compared))
+    names = [f"key_{n}" for n in range(len(sides[0].types))]
+    counts = {side: f"rows_{n}" for n, side in enumerate(sides)}
+
+    def keys_of(n: int, side: _Side) -> DataFrame:
+        values = zip(side.columns, side.types, names, strict=True)
+        casts = [f"try_cast(`{column}` AS {sql_type}) AS {name}" for column, sql_type, name in values]
+        return side.rows.selectExpr(*casts, f"{any_null(side.columns)} AS has_null", f"{n} AS side")
+
+    def entry(number: int, own: _Side, other: _Side | None = None) -> str:
+        return struct_of([f"{number} AS number", f"{counts[own]} AS own", f"{counts.get(other, '0L')} AS other"])
+
+    per_key = aggregate(
+        stack(keys_of(n, side) for n, side in enumerate(sides)),
+        ["has_null", *names],
+        *(f"count_if(side = {n}) AS {counts[side]}" for n, side in enumerate(sides)),
+    )
+    entries = ", ".join(entry(number, *compared) for number, compared in group.items())
+    return per_key.selectExpr("has_null", f"inline(array({entries}))")

@@ -73,6 +73,37 @@ def test_the_gate_names_every_failed_check_of_any_schema(spark):
     ]
 
 
+def test_checks_that_share_a_key_keep_their_own_counts(spark):
+    def to_staff(column, nullable=False):
+        return ForeignKey(column, "staff", "id", nullable)
+
+    tables = [
+        Table("staff", {}, key=("id",), foreign_keys=(to_staff("boss", nullable=True), to_staff("id"))),
+        Table("shifts", {}, key=("worker", "day"), foreign_keys=(to_staff("worker"), to_staff("badge"))),
+        Table("leave", {}, foreign_keys=(to_staff("worker"),)),
+        Table("doors", {}, foreign_keys=(ForeignKey("badge", "shifts", "badge"), ForeignKey("by", "leave", "worker"))),
+    ]
+    shifts = [(1, 1, "1"), (1, 1, "01"), (8, None, "x"), (8, None, "x"), (None, 1, None)]
+    stored = {
+        "staff": frame(spark, "id bigint, boss int", [(1, None), (1, 2), (2, 9), (None, 9), (None, 1)]),
+        "shifts": frame(spark, "worker int, day int, badge string", shifts),
+        "leave": frame(spark, "worker bigint", []),
+        "doors": frame(spark, "badge int, by bigint", [(1, 1), (2, 1), (None, None)]),
+    }
+    assert gate_verdict(quality_checks(tables, stored)).split("; ") == [
+        "staff.duplicate_keys: duplicate_key_groups=2",
+        "shifts.duplicate_keys: duplicate_key_groups=2",
+        "staff.null_keys: null_key_rows=2",
+        "shifts.null_keys: null_key_rows=3",
+        "staff.boss_relationship: missing_parent_rows=2",
+        "staff.id_relationship: missing_parent_rows=2",
+        "shifts.worker_relationship: missing_parent_rows=3",
+        "shifts.badge_relationship: missing_parent_rows=4",
+        "doors.badge_relationship: missing_parent_rows=2",
+        "doors.by_relationship: missing_parent_rows=3",
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "message"), [(quality.quality_suite, "players.row_count"), (quality.validate_source, "null_keys")]
 )

@@ -13,6 +13,7 @@ from hoopmart.operators.intake import accepted_rows, of_run, read_ledger
 from hoopmart.operators.ordered import with_place
 from hoopmart.plans import changes, estimates, extracts, identity, quality, reports, responses
 from hoopmart.sources.tables import TableFolder
+from tests.building import write_tables
 from tests.comparing import bag
 
 ROWS = 90_000
@@ -27,6 +28,12 @@ def inputs_of_sorts_and_keyed_shuffles(rows) -> list[str]:
     return re.findall(r"\) (?:Sort|Exchange)\nInput (.*)\nArguments: (?!RoundRobin)", plan)
 
 
+def rows_shuffled(step) -> int:
+    """By a plan that has run without adaptive execution."""
+    own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(step.children().apply(n)) for n in range(step.children().size()))
+
+
 def largest_task_share(rows) -> float:
     sizes = bag(rows.selectExpr("*", "spark_partition_id() AS task").toArrow().select(["task"]))
     return max(sizes.values()) / sizes.total()
@@ -95,6 +102,18 @@ def test_only_distinct_keys_are_shuffled_to_find_the_missing_ones(cluster, deliv
     assert plan.count("hashpartitioning") == len(re.findall(r"hashpartitioning.*\n.*HashAggregate", plan)) == 2
 
 
+def test_a_key_is_shuffled_once_however_many_checks_and_rows_have_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    orders = [{"o_orderkey": number, "o_custkey": 0} for number in range(1000)]
+    lines = [{"l_orderkey": 0, "l_linenumber": 1}] * 1000
+    folder = write_tables(tmp_path, customer=[], nation=[], orders=orders, lineitem=lines)
+
+    checks = quality.check_any_star_schema(session, folder)
+    assert len(checks.collect()) == 9
+    assert 1000 <= rows_shuffled(checks._jdf.queryExecution().executedPlan()) < 1100
+
+
 def test_each_step_of_a_search_leaves_fewer_memberships(cluster, monkeypatch):
     sizes = []
 
